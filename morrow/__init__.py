@@ -4,3 +4,10 @@ A *log* has one row per reading: ``id``, ``time``, ``variable`` and ``value``. A
 row per ``id`` and ``date`` and one column per variable. The README shows the way from one to the
 other, and on to a forecast of each person's next day.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions that run inside tasks travel with the job, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

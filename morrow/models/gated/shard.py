@@ -1,0 +1,176 @@
+"""What a task does with one shard of people: an epoch of mini-batch Adam for each of its trials."""
+
+import io
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from morrow.models.arrays import to_matrix, to_vectors
+from morrow.models.gated.network import Loss, Network, Shape
+from morrow.models.gated.settings import GatedSettings
+
+# Adam's usual constants (Kingma and Ba 2015).
+_BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-8
+
+
+class Trial(NamedTuple):
+    """A network in training; `parameters` are those that all shards start the epoch from."""
+
+    settings: GatedSettings
+    loss: Loss
+    shape: Shape
+    parameters: np.ndarray
+
+
+class Examples(NamedTuple):
+    x: np.ndarray
+    person: np.ndarray
+    label: np.ndarray
+
+
+def pack_shard(feature_count: int, rows: pa.Table) -> pa.Table:
+    """One row for the whole shard: its ``people``, and their ``train`` and ``val`` examples."""
+    rows = rows.sort_by([("id", "ascending"), ("date", "ascending")])
+    people = rows["id"].combine_chunks().dictionary_encode()
+    x, is_train = to_matrix(rows["x"], feature_count), rows["is_train"].to_numpy()
+    examples = Examples(x, people.indices.to_numpy(), rows["label"].to_numpy())
+
+    def packed(chosen: np.ndarray) -> list[bytes]:
+        buffer = io.BytesIO()
+        np.savez(buffer, *(field[chosen] for field in examples))
+        return [buffer.getvalue()]
+
+    return pa.table(
+        {
+            "shard": rows["shard"][:1],
+            "people": pa.ListArray.from_arrays([0, len(people.dictionary)], people.dictionary),
+            "train": packed(is_train),
+            "val": packed(~is_train),
+        }
+    )
+
+
+@dataclass(frozen=True)
+class ShardPass:
+    """One visit to every shard: validate the trials as they stand, then train them for an epoch.
+
+    A shard's row carries its ``learners``, the embeddings and Adam moments of each of its trials,
+    from one pass to the next. It leaves ``reports`` to be added up over the shards.
+    """
+
+    trials: Sequence[Trial]
+    epoch: int
+    validates: bool
+    trains: bool
+
+    def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in batch.to_pylist():
+                train, val = (_unpack(shard[split]) for split in ("train", "val"))
+                visits = [self._visit(shard, each, train, val) for each in shard["learners"]]
+                shard["learners"], shard["reports"] = zip(*visits, strict=True)
+                yield pa.RecordBatch.from_pylist([shard], batch.schema)
+
+    def _visit(self, shard: dict, state: dict, train: Examples, val: Examples) -> tuple[dict, dict]:
+        trial = self.trials[state["trial"]]
+        learner = Learner(trial, len(shard["people"]), state["embeddings"], state["moments"])
+        report = {"trial": state["trial"], "train_loss": 0.0, "val_loss": 0.0, "val_error": 0.0}
+        if self.validates:
+            outputs = learner.network.forward(learner.inputs(val.x, val.person)).outputs
+            report["val_loss"] = trial.loss.losses(outputs, val.label).sum()
+            report["val_error"] = np.abs(trial.loss.predictions(outputs) - val.label).sum()
+        if self.trains:
+            rng = np.random.default_rng([trial.settings.seed, shard["shard"], self.epoch])
+            report["train_loss"] = learner.train(train, self.epoch, rng)
+        report["parameters"] = (learner.network.parameters * len(train.x)).tobytes()
+        kept = {"embeddings": learner.embeddings.tobytes(), "moments": learner.moments.tobytes()}
+        return state | kept, report
+
+
+class Learner:
+    """A shard's own copy of a network, in one flat vector with its people's embeddings.
+
+    Embeddings start at zero, and stay there for people without training rows.
+    """
+
+    def __init__(
+        self, trial: Trial, people: int, embeddings: bytes | None = None, moments: bytes | None = None
+    ):
+        self.trial = trial
+        size = trial.shape.size + people * trial.settings.embed_dim
+        self.values, self.gradient = np.zeros((2, size), trial.parameters.dtype)
+        self.moments = np.zeros((2, size), np.float32)
+        self.network, self.embeddings = self._views(self.values)
+        self._network_gradient, self._embedding_gradient = self._views(self.gradient)
+
+        self.network.parameters[:] = trial.parameters
+        if embeddings is not None:
+            self.embeddings[:] = np.frombuffer(embeddings, np.float32).reshape(people, -1)
+            self.moments[:] = np.frombuffer(moments, np.float32).reshape(2, size)
+
+    def inputs(self, x: np.ndarray, person: np.ndarray) -> np.ndarray:
+        return np.concatenate([x, self.embeddings.take(person, axis=0)], axis=1)
+
+    def train(self, examples: Examples, epoch: int, rng: np.random.Generator) -> float:
+        """Learn from each example once, shuffled. Returns the sum of the losses met on the way."""
+        loss, batch_size = self.trial.loss, self.trial.settings.batch_size
+        order = rng.permutation(len(examples.x))
+        x, person, label = (field[order] for field in examples)
+        targets = loss.targets(label).astype(np.float32)
+        outputs = np.empty_like(targets)
+        starts = range(0, len(x), batch_size)
+        for step, start in enumerate(starts, (epoch - 1) * len(starts) + 1):
+            batch = slice(start, start + batch_size)
+            outputs[:, batch] = self.differentiate(x[batch], person[batch], targets[:, batch])
+            self._adam_step(step)
+        return loss.losses(outputs, label).sum()
+
+    def differentiate(self, x: np.ndarray, person: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Set `gradient` to that of the batch's mean loss, and return the outputs."""
+        inputs = self.inputs(x, person)
+        seen = self.network.forward(inputs)
+        slope = self.trial.loss.slope(seen.outputs, targets) / len(x)
+        at_sums = self.network.backward(inputs, seen, slope, self._network_gradient)
+        self._embedding_gradient.fill(0)
+        at_embeddings = at_sums.T @ self.network.weights[:, x.shape[1] :]
+        np.add.at(self._embedding_gradient, person, at_embeddings)
+        return seen.outputs
+
+    def _adam_step(self, step: int) -> None:
+        mean, square = self.moments
+        mean += (1 - _BETA_1) * (self.gradient - mean)
+        square += (1 - _BETA_2) * (self.gradient * self.gradient - square)
+        correction = (1 - _BETA_2**step) ** 0.5
+        rate = self.trial.settings.learning_rate * correction / (1 - _BETA_1**step)
+        self.values -= rate * mean / (np.sqrt(square) + _EPSILON * correction)
+
+    def _views(self, flat: np.ndarray) -> tuple[Network, np.ndarray]:
+        shared, personal = np.split(flat, [self.trial.shape.size])
+        return Network(self.trial.shape, shared), personal.reshape(-1, self.trial.settings.embed_dim)
+
+
+def add_reports(reports: pa.Table) -> pa.Table:
+    """The sum of the reports of each trial, in shard order so that reruns agree exactly."""
+    sums = {}
+    for report in reports.sort_by("shard").to_pylist():
+        report["parameters"] = np.frombuffer(report["parameters"], np.float32)
+        if (total := sums.setdefault(report["trial"], report)) is not report:
+            for name in ("train_loss", "val_loss", "val_error", "parameters"):
+                total[name] = total[name] + report[name]
+    packed = [total | {"parameters": total["parameters"].tobytes()} for total in sums.values()]
+    return pa.Table.from_pylist(packed, reports.schema)
+
+
+def unpack_embeddings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows of ``people`` and ``embeddings`` to one row of ``id`` and ``vector`` per person."""
+    for batch in batches:
+        for people, packed in zip(batch["people"], batch["embeddings"], strict=True):
+            vectors = np.frombuffer(packed.as_py(), np.float32).reshape(len(people), -1)
+            yield pa.record_batch({"id": people.values, "vector": to_vectors(vectors)})
+
+
+def _unpack(packed: bytes) -> Examples:
+    return Examples(*np.load(io.BytesIO(packed)).values())

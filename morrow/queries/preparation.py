@@ -94,6 +94,11 @@ def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.agg(*outliers.outlier_counts())
 
 
+def trim_outliers_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each observed day, the pass of repeated outlier removal that takes it, if any does."""
+    return outliers.trim_until_stable(read_log(spark, data_dir), MOOD_STUDY)
+
+
 def assemble_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gated classifier's sets as vectors, person indexes and labels, for outside trainers."""
     sets = prepare.prepared_sets(read_log(spark, data_dir), prepare.SEQUENTIAL_CLASSES)
