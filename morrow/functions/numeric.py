@@ -1,4 +1,4 @@
-"""Small numeric helpers."""
+"""Small helpers for numbers and other single values."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -32,3 +32,12 @@ def translate(key: Column, mapping: Mapping) -> Column:
 def feature_vector(features: Sequence[str], precision: str = "double") -> Column:
     """The features as one array. A null feature stays a null entry."""
     return F.array(*features).cast(f"array<{precision}>")
+
+
+def computed_once(value: Column) -> Column:
+    """`value` as a column that later filters refer to by name.
+
+    The optimizer copies a column's formula into every filter on it, which for a long formula makes
+    both planning and running slow. It does not look through a generator, even one of a single row.
+    """
+    return F.explode_outer(F.array(value))

@@ -1,5 +1,6 @@
-"""Ordered classes: making them, reading them off logits, and the loss that respects their order."""
+"""Ordered classes: making them, reading them off logits, and softening them for training."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -24,7 +25,9 @@ def from_class(label: Column, step: float = CLASS_STEP) -> Column:
 
 def are_usable(logits: Column) -> Column:
     """Whether there is at least one logit and all of them are finite."""
-    return F.coalesce((F.size(logits) > 0) & F.forall(logits, is_finite), F.lit(False))
+    is_bounded = is_finite(F.array_min(logits)) & is_finite(F.array_max(logits))
+    # A search that finds nothing gives null, not false, if the array has a null entry.
+    return F.coalesce(is_bounded & ~F.array_contains(logits, math.nan), F.lit(False))
 
 
 def top_class(logits: Column) -> Column:
@@ -33,45 +36,26 @@ def top_class(logits: Column) -> Column:
     return F.when(are_usable(logits), position.cast("int"))
 
 
-def soft_label(label: Column, classes: Column, alpha: float = SMOOTHING) -> Column:
-    """A share per class that falls off as ``exp(-alpha * distance²)`` around `label`."""
-    centre = label.cast("double")
-    # Measuring from the nearest class keeps a label far out of range from underflowing to 0 / 0.
-    nearest = F.greatest(F.lit(0.0), -centre, centre - (classes - 1))
-    heights = F.transform(
-        F.sequence(F.lit(0), classes - 1),
-        lambda c: F.exp(-alpha * ((c - centre) * (c - centre) - nearest * nearest)),
-    )
-    return _once(heights, _normalized)
-
-
-def ordinal_loss(logits: Column, label: Column, alpha: float = SMOOTHING) -> Column:
-    """The Kullback-Leibler divergence of ``softmax(logits)`` from the soft label."""
-    terms = F.zip_with(
-        soft_label(label, F.size(logits), alpha),
-        _once(logits.cast("array<double>"), _log_softmax),
-        lambda share, log_p: F.when(share > 0, share * (F.log(share) - log_p)).otherwise(0.0),
-    )
-    return F.greatest(_total(terms), F.lit(0.0))
-
+def closeness(one: Column, label: Column, classes: Column, alpha: float = SMOOTHING) -> Column:
+    """``exp(-alpha * distance²)`` from `label` to the class `one`, relative to the nearest class.
 
-def _log_softmax(logits: Column) -> Column:
-    return _once(
-        _less(logits, F.array_max(logits)),
-        lambda shifted: _less(shifted, F.log(_total(F.transform(shifted, F.exp)))),
-    )
-
-
-def _normalized(values: Column) -> Column:
-    return _once(_total(values), lambda total: F.transform(values, lambda value: value / total))
+    Being relative keeps a label far out of range from making it 0 for all classes.
+    """
+    centre = label.cast("double")
+    nearest = F.greatest(F.lit(0.0), F.least(centre, classes - 1))
+    return F.exp(-alpha * (one - nearest) * (one + nearest - 2 * centre))
 
 
-def _less(values: Column, amount: Column) -> Column:
-    return _once(amount, lambda fixed: F.transform(values, lambda value: value - fixed))
+def soft_label(label: Column, classes: Column, alpha: float = SMOOTHING) -> Column:
+    """A share per class, in proportion to its `closeness` to `label`."""
 
+    def normalized(values: Column) -> Column:
+        total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+        return _once(total, lambda whole: F.transform(values, lambda value: value / whole))
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+    every_class = F.sequence(F.lit(0), classes - 1)
+    heights = F.transform(every_class, lambda one: closeness(one, label, classes, alpha))
+    return _once(heights, normalized)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

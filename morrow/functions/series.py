@@ -8,8 +8,16 @@ share one sort order and run in linear time, so any number of them cost a single
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from morrow.functions.templates import on_column
+
 DECAY_RATE = 0.1
 
+# The column {y} in the nearest row, up to this one or after it, in which {x} is known. Looking
+# ahead with `first` over a frame that runs to the end of the partition would take quadratic time.
+_WHERE_KNOWN = "(IF({x} IS NULL, NULL, {y})) IGNORE NULLS"
+_AT_LAST_KNOWN = f"last{_WHERE_KNOWN} OVER (PARTITION BY id ORDER BY date ROWS UNBOUNDED PRECEDING)"
+_AT_NEXT_KNOWN = f"lead{_WHERE_KNOWN} OVER (PARTITION BY id ORDER BY date)"
+
 
 def per_person() -> WindowSpec:
     return Window.partitionBy("id")
@@ -29,12 +37,12 @@ def all_time() -> WindowSpec:
 
 
 def zero_filled(name: str) -> Column:
-    return F.coalesce(name, F.lit(0))
+    return on_column("coalesce({x}, 0)", name)
 
 
 def forward_filled(name: str) -> Column:
     """The latest known value, at any distance."""
-    return F.last(name, ignorenulls=True).over(so_far())
+    return _at_last_known(name, name)
 
 
 def backward_filled(name: str) -> Column:
@@ -49,7 +57,7 @@ def carried(name: str) -> Column:
 
 def interpolated(name: str) -> Column:
     """The straight line between the nearest known values; null before and after them."""
-    before, since = forward_filled(name), _step_of_last_known(name)
+    before, since = forward_filled(name), _at_last_known(name, "step")
     after, until = _at_next_known(name, name), _at_next_known(name, "step")
     return F.coalesce(name, on_line(before, after, F.col("step") - since, until - since))
 
@@ -57,7 +65,7 @@ def interpolated(name: str) -> Column:
 def decayed(name: str, rate: float = DECAY_RATE) -> Column:
     """The latest known value, moved by `rate` toward the person's mean in each missing period."""
     mean = F.avg(name).over(all_time())
-    elapsed = F.col("step") - _step_of_last_known(name)
+    elapsed = F.col("step") - _at_last_known(name, "step")
     return F.coalesce(name, decay(forward_filled(name), mean, elapsed, rate), mean)
 
 
@@ -83,14 +91,9 @@ def trailing_mean(value: Column, periods: int) -> Column:
     return trailing_sum(value, periods) / periods
 
 
-def _step_of_last_known(name: str) -> Column:
-    return F.last(F.when(F.isnotnull(name), F.col("step")), ignorenulls=True).over(so_far())
+def _at_last_known(name: str, column: str) -> Column:
+    return on_column(_AT_LAST_KNOWN, name, y=column)
 
 
 def _at_next_known(name: str, column: str) -> Column:
-    """`column` in the next row that has a value for `name`.
-
-    ``first`` over a frame that runs to the end of the partition would take quadratic time, and
-    only SQL offers ``lead`` with IGNORE NULLS.
-    """
-    return F.expr(f"lead(IF(`{name}` IS NULL, NULL, `{column}`)) IGNORE NULLS").over(in_time())
+    return on_column(_AT_NEXT_KNOWN, name, y=column)

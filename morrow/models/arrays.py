@@ -8,10 +8,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from morrow.functions.numeric import feature_vector
+from morrow.functions.templates import on_each
 
-_GRID = 2.0**20
-_LARGEST = 1e30
+_BOUNDED = "greatest(-1e30, least(nvl(nanvl({x}, 0), 0), 1e30))"
+_SNAPPED = f"float(rint({_BOUNDED} * {2**20}) / {2**20})"
 
 
 def training_vector(features: Sequence[str]) -> Column:
@@ -20,13 +20,7 @@ def training_vector(features: Sequence[str]) -> Column:
     Values are snapped to a fine grid. The last bits of a distributed sum depend on how the data was
     partitioned, and a fitted model should not.
     """
-
-    def snap(value: Column) -> Column:
-        known = F.coalesce(F.nanvl(value, F.lit(0.0)), F.lit(0.0))
-        bounded = F.greatest(F.lit(-_LARGEST), F.least(known, F.lit(_LARGEST)))
-        return (F.rint(bounded * _GRID) / _GRID).cast("float")
-
-    return F.transform(feature_vector(features), snap)
+    return F.array(*on_each(_SNAPPED, features).values())
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

@@ -14,7 +14,7 @@ from morrow.functions.ordinal import top_class
 from morrow.models.arrays import to_matrix, to_vectors
 from morrow.models.gated.network import Network, Shape
 from morrow.operators.features import has_classes
-from morrow.sources.small import collect_at_most, from_records
+from morrow.sources.small import collect_at_most, from_records, read_json, store_json
 from morrow.sources.tables import store
 
 MAX_UNITS = 10_000
@@ -46,17 +46,18 @@ class GatedModel:
 
     def save(self, path: str) -> Self:
         """Write ``weights``, ``embeddings`` and the order of the ``features``."""
-        spark, order = self.embeddings.sparkSession, [{"features": list(self.features)}]
+        spark = self.embeddings.sparkSession
         store(from_records(spark, _units(self.network), _WEIGHTS), f"{path}/weights")
-        store(from_records(spark, order, "features array<string>"), f"{path}/features")
+        store_json(spark, {"features": list(self.features)}, f"{path}/features")
         return replace(self, embeddings=store(self.embeddings, f"{path}/embeddings"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        features, weights, embeddings = (
-            spark.read.parquet(f"{path}/{name}") for name in ("features", "weights", "embeddings")
+        return cls.from_tables(
+            read_json(spark, f"{path}/features")["features"],
+            spark.read.parquet(f"{path}/weights"),
+            spark.read.parquet(f"{path}/embeddings"),
         )
-        return cls.from_tables(features.first().features, weights, embeddings)
 
     def predict(self, sets: DataFrame) -> DataFrame:
         """Add the network's ``outputs``, in double precision, and the ``predicted`` label.

@@ -6,7 +6,7 @@ that side only the candidate's has an effect of its own.
 """
 
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -40,31 +40,39 @@ class Network:
     def __init__(self, shape: Shape, parameters: np.ndarray):
         inputs, hidden, outputs = self.shape = shape
         self.parameters = parameters
-        layout = [(3 * hidden, inputs), (3 * hidden, 1), (hidden, 1), (outputs, hidden), (outputs, 1)]
+        gates = 3 * hidden
+        layout = [(gates, inputs), (gates, 1), (hidden, 1), (outputs, hidden), (outputs, 1)]
         parts = np.split(parameters, np.cumsum([rows * columns for rows, columns in layout[:-1]]))
         self.weights, self.bias, self.state_bias, self.head, self.head_bias = (
             part.reshape(size) for part, size in zip(parts, layout, strict=True)
         )
 
     def forward(self, inputs: np.ndarray) -> Activations:
-        units = self.shape.hidden
         sums = self.weights @ inputs.T
         sums += self.bias
-        gates = 0.5 + 0.5 * np.tanh(0.5 * sums[: 2 * units])
-        reset, update = gates[:units], gates[units:]
-        candidate = np.tanh(sums[2 * units :] + reset * self.state_bias)
+        _sigmoid_in_place(sums[: 2 * self.shape.hidden])
+        reset, update, candidate = sums.reshape(3, self.shape.hidden, len(inputs))
+        candidate += reset * self.state_bias
+        np.tanh(candidate, out=candidate)
         hidden = (1 - update) * candidate
         return Activations(reset, update, candidate, hidden, self.head @ hidden + self.head_bias)
 
     def backward(
-        self, inputs: np.ndarray, seen: Activations, slope: np.ndarray, gradient: "Network"
+        self, inputs: np.ndarray, seen: Activations, slope: np.ndarray, gradient: Self
     ) -> np.ndarray:
         """Fill `gradient` from the loss's `slope` at the outputs; return its slope at the sums."""
-        at_hidden = self.head.T @ slope
-        at_candidate = at_hidden * (1 - seen.update - seen.hidden * seen.candidate)
+        at_sums = np.empty((len(self.weights), len(inputs)), slope.dtype)
+        at_reset, at_update, at_candidate = at_sums.reshape(3, *seen.hidden.shape)
+        at_hidden = np.dot(self.head.T, slope)
+        scaled = at_hidden * seen.hidden
+        np.multiply(-scaled, seen.update, out=at_update)
+        at_hidden *= 1 - seen.update
+        scaled *= seen.candidate
+        np.subtract(at_hidden, scaled, out=at_candidate)
         at_state_bias = at_candidate * seen.reset
-        at_reset = at_state_bias * (1 - seen.reset) * self.state_bias
-        at_sums = np.concatenate([at_reset, -at_hidden * seen.hidden * seen.update, at_candidate])
+        np.subtract(1, seen.reset, out=at_reset)
+        at_reset *= at_state_bias
+        at_reset *= self.state_bias
 
         ones = np.ones((len(inputs), 1), slope.dtype)
         np.dot(at_sums, inputs, out=gradient.weights)
@@ -99,7 +107,7 @@ class SquaredLoss:
 
 @dataclass(frozen=True)
 class OrdinalLoss:
-    """For classes: one logit each, and the loss of `morrow.functions.ordinal.ordinal_loss`."""
+    """For classes: one logit each, and the loss of `morrow.operators.metrics.mean_ordinal_loss`."""
 
     outputs: int
     alpha: float
@@ -127,6 +135,14 @@ class OrdinalLoss:
 Loss = SquaredLoss | OrdinalLoss
 
 
+def _sigmoid_in_place(values: np.ndarray) -> None:
+    """By way of tanh, which cannot overflow."""
+    values *= 0.5
+    np.tanh(values, out=values)
+    values *= 0.5
+    values += 0.5
+
+
 def _log_softmax(logits: np.ndarray) -> np.ndarray:
     shifted = logits - logits.max(axis=0)
     return shifted - np.log(np.exp(shifted).sum(axis=0))

@@ -1,6 +1,7 @@
 """What a task does with one shard of people: an epoch of mini-batch Adam for each of its trials."""
 
 import io
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -97,7 +98,11 @@ class Learner:
     """
 
     def __init__(
-        self, trial: Trial, people: int, embeddings: bytes | None = None, moments: bytes | None = None
+        self,
+        trial: Trial,
+        people: int,
+        embeddings: bytes | None = None,
+        moments: bytes | None = None,
     ):
         self.trial = trial
         size = trial.shape.size + people * trial.settings.embed_dim
@@ -105,6 +110,7 @@ class Learner:
         self.moments = np.zeros((2, size), np.float32)
         self.network, self.embeddings = self._views(self.values)
         self._network_gradient, self._embedding_gradient = self._views(self.gradient)
+        self._embedding_cells = np.arange(self.embeddings.size).reshape(self.embeddings.shape)
 
         self.network.parameters[:] = trial.parameters
         if embeddings is not None:
@@ -136,20 +142,29 @@ class Learner:
         at_sums = self.network.backward(inputs, seen, slope, self._network_gradient)
         self._embedding_gradient.fill(0)
         at_embeddings = at_sums.T @ self.network.weights[:, x.shape[1] :]
-        np.add.at(self._embedding_gradient, person, at_embeddings)
+        cells = self._embedding_cells.take(person, axis=0)
+        np.add.at(self._embedding_gradient.ravel(), cells.ravel(), at_embeddings.ravel())
         return seen.outputs
 
     def _adam_step(self, step: int) -> None:
-        mean, square = self.moments
-        mean += (1 - _BETA_1) * (self.gradient - mean)
-        square += (1 - _BETA_2) * (self.gradient * self.gradient - square)
-        correction = (1 - _BETA_2**step) ** 0.5
-        rate = self.trial.settings.learning_rate * correction / (1 - _BETA_1**step)
-        self.values -= rate * mean / (np.sqrt(square) + _EPSILON * correction)
+        """Update in place, using up `gradient`. The moments are kept as decayed sums."""
+        (total, squares), work = self.moments, self.gradient
+        total *= _BETA_1
+        total += work
+        work *= work
+        squares *= _BETA_2
+        squares += work
+        scale = math.sqrt((1 - _BETA_2**step) / (1 - _BETA_2))
+        np.sqrt(squares, out=work)
+        work += _EPSILON * scale
+        np.divide(total, work, out=work)
+        work *= self.trial.settings.learning_rate * scale * (1 - _BETA_1) / (1 - _BETA_1**step)
+        self.values -= work
 
     def _views(self, flat: np.ndarray) -> tuple[Network, np.ndarray]:
         shared, personal = np.split(flat, [self.trial.shape.size])
-        return Network(self.trial.shape, shared), personal.reshape(-1, self.trial.settings.embed_dim)
+        embeddings = personal.reshape(-1, self.trial.settings.embed_dim)
+        return Network(self.trial.shape, shared), embeddings
 
 
 def add_reports(reports: pa.Table) -> pa.Table:

@@ -5,31 +5,48 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from morrow.session import task_count
 from morrow.sources.workspace import checkpoint
 
 BROADCAST_BYTES = 32 * 2**20
-SALTS = 64
+HOT_KEYS = 256
 
 
 class Lookup:
     """A table with one row per key, stored and measured once so that it can be joined safely.
 
-    Up to `BROADCAST_BYTES` it is broadcast and the large side does not move. Beyond that it is
-    copied `SALTS` times and each input partition of the large side joins one of the copies, which
-    spreads even a single hot key over as many tasks.
+    Attributes:
+        count: The number of keys.
+        is_small: Whether the table is within `BROADCAST_BYTES`.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
         self.rows = checkpoint(rows)
         self.key = list(key)
-        row_bytes = F.octet_length(F.struct(*rows.columns).cast("string")) + 8 * len(rows.columns)
+        row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns)
         self.count, size = self.rows.agg(F.count("*"), F.sum(row_bytes)).first()
         self.is_small = (size or 0) <= BROADCAST_BYTES
 
     def join(self, large: DataFrame, how: str = "inner") -> DataFrame:
-        """`large` with the lookup's columns; `how` is ``inner``, ``left`` or ``left_semi``."""
+        """`large` with the lookup's columns; `how` is ``inner``, ``left`` or ``left_semi``.
+
+        A small lookup is broadcast and `large` does not move. Otherwise both are shuffled, and the
+        `HOT_KEYS` commonest keys are salted so that their rows stay spread over all tasks.
+        """
         if self.is_small:
             return large.join(F.broadcast(self.rows), self.key, how)
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        salted = large.withColumn("_salt", F.spark_partition_id() % SALTS)
+        digest = F.xxhash64(*(F.col(name).cast("string") for name in self.key))
+        commonest = large.groupBy(digest).count().orderBy(F.desc("count")).take(HOT_KEYS)
+        is_hot = digest.isin([value for value, _ in commonest])
+        salts = F.when(is_hot, task_count(large.sparkSession)).otherwise(1)
+        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        salted = large.withColumn("_salt", F.spark_partition_id() % salts)
         return salted.join(copies.hint("merge"), [*self.key, "_salt"], how).drop("_salt")
+
+    def narrow(self, large: DataFrame) -> DataFrame:
+        """Drop the rows of other keys if that takes no shuffle; otherwise keep them all.
+
+        This is for a table that is about to be aggregated, after which an exact join is cheap and
+        meets no hot keys.
+        """
+        return self.join(large, "left_semi") if self.is_small else large

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from morrow.functions.numeric import is_finite, ratio_or_zero
-from morrow.functions.ordinal import CLASS_STEP, SMOOTHING, are_usable, from_class, ordinal_loss
+from morrow.functions.ordinal import CLASS_STEP, SMOOTHING, are_usable, closeness, from_class
 from morrow.operators.ordering import with_position
 from morrow.operators.splits import TRAIN, VAL, in_split
 
@@ -149,11 +149,34 @@ def classification_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFram
 def mean_ordinal_loss(
     outputs: DataFrame, by: Sequence[str] = (), alpha: float = SMOOTHING
 ) -> DataFrame:
-    """The mean ordinal loss of the rows that have a ``label`` and usable ``logits``."""
-    logits, label = F.col("logits"), F.col("label")
-    groups = outputs.where(label.isNotNull() & are_usable(logits)).groupBy(*by)
-    return groups.agg(
-        F.count("*").alias("row_count"), F.avg(ordinal_loss(logits, label, alpha)).alias("loss")
+    """The mean Kullback-Leibler divergence of ``softmax(logits)`` from the soft ``label``.
+
+    Rows without a label or usable logits are left out. The loss is linear in the log-probabilities,
+    so these are averaged per label first, and each soft label is worked out only once.
+    """
+    label, one, rows = F.col("label"), F.col("class"), F.col("rows")
+    usable = outputs.where(label.isNotNull() & are_usable(F.col("logits")))
+    entries = _log_probabilities(usable).groupBy(*by, "label", "classes", "class")
+    means = entries.agg(F.count("*").alias("rows"), F.avg("log_p").alias("log_p"))
+
+    height, share = closeness(one, label, F.col("classes"), alpha), F.col("share")
+    total_height = F.sum(height).over(Window.partitionBy(*by, "label", "classes"))
+    term = F.when(share > 0, share * (F.log(share) - F.col("log_p")))
+    row_count = F.sum(F.when(one == 0, rows))
+    loss = F.greatest(F.sum(rows * term), F.lit(0.0)) / row_count
+    groups = means.withColumn("share", height / total_height).groupBy(*by)
+    return groups.agg(row_count.alias("row_count"), loss.alias("loss"))
+
+
+def _log_probabilities(outputs: DataFrame) -> DataFrame:
+    """A row per ``class`` with its ``log_p``. Measuring from the top logit avoids overflow."""
+    top = F.col("top")
+    total = F.aggregate("logits", F.lit(0.0), lambda so_far, logit: so_far + F.exp(logit - top))
+    return (
+        outputs.withColumn("top", F.array_max("logits").cast("double"))
+        .withColumns({"classes": F.size("logits"), "log_total": F.log(total)})
+        .select("*", F.posexplode_outer("logits").alias("class", "logit"))
+        .withColumn("log_p", F.col("logit") - top - F.col("log_total"))
     )
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from morrow.functions.numeric import computed_once
+from morrow.functions.templates import on_each
 from morrow.operators.resample import resample_long
 from morrow.operators.scaling import NEGLIGIBLE_DEVIATION
 from morrow.operators.splits import TRAIN, in_split
@@ -19,14 +21,10 @@ OUTLIER_LIMIT = 6.0
 
 def with_extreme(scaled: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``extreme``, the row's largest absolute z-score; null if any feature is missing."""
-    extreme = F.aggregate(
-        F.array(*features),
-        F.lit(0.0),
-        lambda top, z: F.when(top >= F.abs(z), top).when(top < F.abs(z), F.abs(z)),
-    )
-    # The one-row generator keeps filters on the result from being rewritten in terms of all
-    # features, from which the optimizer would derive a constraint for every subset of them.
-    return scaled.withColumn("extreme", F.explode_outer(F.array(extreme)))
+    # NaN is the greatest number to Spark, so it can stand in for a missing feature.
+    sizes = on_each("nvl(abs({x}), double('NaN'))", features).values()
+    extreme = F.nanvl(F.greatest(F.lit(0.0), *sizes), F.lit(None))
+    return scaled.withColumn("extreme", computed_once(extreme))
 
 
 def remove_outliers(rows: DataFrame, limit: float = OUTLIER_LIMIT) -> DataFrame:

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from morrow.functions.intervals import DAY, Interval
 from morrow.functions.numeric import finite
-from morrow.functions.series import in_time, so_far
+from morrow.functions.series import in_time, so_far, zero_filled
 from morrow.operators.joins import Lookup
 from morrow.operators.ordering import dense_index
-from morrow.sources.workspace import checkpoint
 from morrow.spec import PanelSpec
 
+# Up to here, testing each reading against every name is cheaper than a second shuffle.
+FEW_VARIABLES = 64
+
 
 def select_series(
     log: DataFrame, variables: Sequence[str], ids: Sequence | None = None
@@ -75,15 +77,7 @@ def wide_panel(log: DataFrame, spec: PanelSpec, interval: Interval = DAY) -> Dat
     A cell is null if the variable has no readings. Readings without values give a null mean but a
     sum of 0. Works on streams too, and takes one shuffle where ``pivot`` would take two.
     """
-    variable, value = F.col("variable"), F.col("value")
-    amount = F.coalesce(value, F.lit(0.0))
-
-    def cell(name: str) -> Column:
-        if name in spec.averaged:
-            return F.avg(F.when(variable == name, value))
-        return F.sum(F.when(variable == name, amount))
-
-    cells = [cell(name).alias(column) for name, column in spec.columns.items()]
+    cells = [_cell(variable, spec).alias(column) for variable, column in spec.columns.items()]
     return dated_readings(log, interval).groupBy("id", "date").agg(*cells)
 
 
@@ -96,14 +90,18 @@ def array_panel(
         The panel, with an array ``values`` per id and observed period, and the table of each
         ``variable`` with its ``position`` in that array.
     """
-    sums = sum_readings(dated_readings(log, interval))
-    values = checkpoint(sums.select("id", "date", "variable", period_value(spec).alias("value")))
-    variables = Lookup(dense_index(values, "variable", "position"), ["variable"])
-    cells = F.map_from_entries(F.collect_list(F.struct("position", "value")))
-    periods = variables.join(values).groupBy("id", "date").agg(cells.alias("cells"))
+    readings = dated_readings(log, interval)
+    variables = Lookup(dense_index(readings, "variable", "position"), ["variable"])
+    if variables.is_small and variables.count <= FEW_VARIABLES:
+        cells = F.array(*(_cell(name, spec) for name, _ in sorted(variables.rows.collect())))
+        values = cells.cast("array<double>").alias("values")
+        return readings.groupBy("id", "date").agg(values), variables.rows
+
+    cells = F.map_from_entries(F.collect_list(F.struct("position", period_value(spec))))
+    periods = variables.join(sum_readings(readings)).groupBy("id", "date").agg(cells.alias("cells"))
     positions = F.sequence(F.lit(0).cast("long"), F.lit(variables.count - 1))
-    in_order = F.transform(positions, lambda position: F.try_element_at("cells", position))
-    return periods.select("id", "date", in_order.alias("values")), variables.rows
+    values = F.transform(positions, lambda position: F.try_element_at("cells", position))
+    return periods.select("id", "date", values.alias("values")), variables.rows
 
 
 def fill_gaps(panel: DataFrame, interval: Interval = DAY) -> DataFrame:
@@ -152,3 +150,11 @@ def to_long(
     ]
     packed = panel.select("id", "date", F.array(*cells).alias("cells"))
     return packed.select("id", "date", F.inline_outer("cells"))
+
+
+def _cell(variable: str, spec: PanelSpec) -> Column:
+    """The mean of an averaged variable's readings, or the sum of any other's."""
+    is_own = F.col("variable") == variable
+    if variable in spec.averaged:
+        return F.avg(F.when(is_own, F.col("value")))
+    return F.sum(F.when(is_own, zero_filled("value")))

@@ -2,30 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morrow.functions.series import per_person
+from morrow.functions.templates import on_column
 from morrow.operators.splits import TRAIN, in_split
 
 # A deviation this small relative to the mean is rounding noise on a constant series.
 NEGLIGIBLE_DEVIATION = 1e-12
 
+_OF_TRAIN = f"(IF(split = '{TRAIN}', {{x}}, NULL)) OVER (PARTITION BY id)"
+_IS_CONSTANT = "{deviation} < greatest(1, abs({mean})) * " + repr(NEGLIGIBLE_DEVIATION)
+_DIVISOR = "IF(" + _IS_CONSTANT + ", 1, {deviation})"
+_Z_SCORE = "({x} - {mean}) / " + _DIVISOR
+
 
 def standardize(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Turn the features of every split into z-scores. People without ``train`` rows are dropped.
 
     A feature with fewer than two training values becomes null; a constant one is only centred.
     """
-    is_train, person = in_split(TRAIN), per_person()
-    statistics = {"_has_train": F.bool_or(is_train).over(person)}
-    scaled = {}
+    statistics, scaled = {"_has_train": F.bool_or(in_split(TRAIN)).over(per_person())}, {}
     for name in features:
-        value, mean = F.col(name), F.col(f"_mean_{name}")
-        known = F.when(is_train, value)
-        statistics[f"_mean_{name}"] = F.avg(known).over(person)
-        statistics[f"_deviation_{name}"] = F.stddev_samp(known).over(person)
-        scaled[name] = (value - mean) / _usable(F.col(f"_deviation_{name}"), mean)
+        mean, deviation = f"_mean_{name}", f"_deviation_{name}"
+        statistics[mean] = on_column("avg" + _OF_TRAIN, name)
+        statistics[deviation] = on_column("stddev_samp" + _OF_TRAIN, name)
+        scaled[name] = on_column(_Z_SCORE, name, mean=mean, deviation=deviation)
     return rows.withColumns(statistics).where("_has_train").withColumns(scaled).select(rows.columns)
 
 
@@ -41,8 +44,8 @@ def scaler_statistics(train: DataFrame, features: Sequence[str]) -> DataFrame:
         for name in features
     ]
     people = train.groupBy("id").agg(F.array(*summaries).alias("features"))
-    statistics = people.select("id", F.inline_outer("features"))
-    return statistics.withColumn("deviation", _usable(F.col("deviation"), F.col("mean")))
+    divisor = F.expr(_DIVISOR.format(mean="mean", deviation="deviation"))
+    return people.select("id", F.inline_outer("features")).withColumn("deviation", divisor)
 
 
 def apply_statistics(rows: DataFrame, statistics: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -54,8 +57,3 @@ def apply_statistics(rows: DataFrame, statistics: DataFrame, features: Sequence[
         name: (F.col(name) - scale[name]["mean"]) / scale[name]["deviation"] for name in features
     }
     return rows.join(people.hint("merge"), "id").withColumns(scaled).select(rows.columns)
-
-
-def _usable(deviation: Column, mean: Column) -> Column:
-    is_negligible = deviation < NEGLIGIBLE_DEVIATION * F.greatest(F.lit(1.0), F.abs(mean))
-    return F.when(is_negligible, 1.0).otherwise(deviation)

@@ -1,5 +1,6 @@
 """Approximate profiles: one pass over the log, and only fixed-size sketches are shuffled."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,17 +15,19 @@ RANK_ERROR = 0.0002
 
 
 def approx_column_profile(log: DataFrame, error: float = DISTINCT_ERROR) -> DataFrame:
-    """Estimated distinct ids, times and variables, with a relative standard `error`.
+    """Estimated distinct ids, times and variables, within a relative standard `error`.
 
-    Null counts as one value. Repeats and row order do not change the estimate.
+    Null counts as one value. Each sketch keeps the smallest hashes that it has seen, so repeats and
+    row order do not change the estimate, and small counts are exact.
     """
+    log2_of_kept_hashes = math.ceil(math.log2(2 / error**2))
 
     def profile(name: str) -> Column:
-        has_null = (F.count(name) < F.count("*")).cast("long")
+        sketch = F.theta_sketch_agg(F.xxhash64(name), log2_of_kept_hashes)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
-            (F.approx_count_distinct(name, error) + has_null).alias("distinct_estimate"),
+            F.theta_sketch_estimate(sketch).alias("distinct_estimate"),
         )
 
     columns = F.array(*map(profile, KEY_COLUMNS))

@@ -30,22 +30,26 @@ def split_off_prediction(table: DataFrame) -> DataFrame:
 
 def split_off_validation(rows: DataFrame, fraction: float = VAL_FRACTION) -> DataFrame:
     """Move the latest `fraction` of each person's ``train`` rows, rounded up, to ``val``."""
-    if not 0 <= fraction < 1:
-        raise ValueError("the validation fraction must be at least 0 and below 1")
-    is_train = in_split(TRAIN)
-    staying = F.floor(F.count_if(is_train).over(all_time()) * (1.0 - fraction))
-    is_late = is_train & (F.count_if(is_train).over(so_far()) > staying)
-    return rows.withColumn("split", F.when(is_late, VAL).otherwise(F.col("split")))
+    return rows.withColumn("split", _with_validation(fraction))
 
 
-def with_days_since_last_obs(rows: DataFrame) -> DataFrame:
-    """Add the days since the person's previous labeled row.
+def split_in_sequence(rows: DataFrame, fraction: float = VAL_FRACTION) -> DataFrame:
+    """`split_off_validation`, and add the ``days_since_last_obs``, the previous labeled row.
 
     The first labeled row gets 0, and a ``pred`` row without labeled rows before it gets null.
     """
     day = F.col("date").cast("date")
-    gap = F.datediff(day, F.lag(day).over(in_time()))
-    return rows.withColumn("days_since_last_obs", F.coalesce(gap, F.when(~in_split(PRED), 0)))
+    gap = F.coalesce(F.datediff(day, F.lag(day).over(in_time())), F.when(~in_split(PRED), 0))
+    return rows.withColumns({"split": _with_validation(fraction), "days_since_last_obs": gap})
+
+
+def _with_validation(fraction: float) -> Column:
+    if not 0 <= fraction < 1:
+        raise ValueError("the validation fraction must be at least 0 and below 1")
+    is_train = in_split(TRAIN)
+    staying = F.floor(F.count_if(is_train).over(all_time()) * (1.0 - fraction))
+    is_late = is_train & (F.count_if(is_train).over(so_far()) > staying)
+    return F.when(is_late, VAL).otherwise(F.col("split"))
 
 
 def _is_latest() -> Column:

@@ -33,6 +33,7 @@ def train_pooled(
     how: Preparation = TABULAR_CLASSES,
 ) -> tuple[PooledForest, DataFrame]:
     """Fit one forest on everybody's earlier days and save it. Returns it with the split rows."""
+    how.save(log.sparkSession, model_path)
     rows = _pooled_rows(checkpoint(prepared_sets(log, how)), how)
     return PooledForest.fit(rows.where(in_split(TRAIN)), [settings]).save(model_path), rows
 
@@ -57,11 +58,10 @@ def forecast_pooled(
     return scored
 
 
-def rescore(
-    log: DataFrame, model_path: str, output: str, how: Preparation = TABULAR_CLASSES
-) -> DataFrame:
+def rescore(log: DataFrame, model_path: str, output: str) -> DataFrame:
     """Write and return the ``forecast`` of a saved forest for a newer log, new people included."""
-    forest = PooledForest.load(log.sparkSession, model_path)
+    spark = log.sparkSession
+    forest, how = PooledForest.load(spark, model_path), Preparation.load(spark, model_path)
     last_days = checkpoint(prepared_sets(log, how).where(in_split(PRED)))
     return store_forecast(forest.predict(last_days), output, how)
 
@@ -107,31 +107,26 @@ def tune_regressor(
     return store(grid_search(train, POOLED_REGRESSOR, grid), f"{output}/search")
 
 
-def forecast_personal_classes(
-    log: DataFrame, output: str, search: DataFrame | None = None, how: Preparation = TABULAR_CLASSES
+def forecast_personal(
+    log: DataFrame,
+    output: str,
+    settings: ForestSettings = PERSONAL_SQUARED,
+    how: Preparation = TABULAR_VALUES,
 ) -> DataFrame:
-    """Forecast with a class-balanced forest per person; return the scored rows.
+    """Train, validate and forecast with a forest per person; return the scored rows.
 
-    The settings are the best of `search`, a result of `tune_classifier`. Without one, the search
-    runs first.
+    To reuse a stored search, pass its `morrow.models.selection.best_settings`.
     """
-    sets = checkpoint(prepared_sets(log, how))
-    if search is None:
-        search = _search_classifier(sets, output, CLASSIFIER_GRID, how)
-    settings = best_settings(search, BALANCED_CLASSIFIER)
-    predictions = fit_and_predict(split_off_validation(sets, how.val_fraction), settings)
-    return store_results(predictions, output, how)
+    return _forecast_personal(prepared_sets(log, how), output, settings, how)
 
 
-def forecast_personal_values(
-    log: DataFrame,
-    output: str,
-    settings: ForestSettings = PERSONAL_SQUARED,
-    how: Preparation = TABULAR_VALUES,
+def tune_and_forecast_personal(
+    log: DataFrame, output: str, grid: Grid = CLASSIFIER_GRID, how: Preparation = TABULAR_CLASSES
 ) -> DataFrame:
-    """Forecast with a regression forest per person; return the scored rows."""
-    rows = split_off_validation(prepared_sets(log, how), how.val_fraction)
-    return store_results(fit_and_predict(rows, settings), output, how)
+    """`tune_classifier`, then `forecast_personal` with the best settings and balanced classes."""
+    sets = checkpoint(prepared_sets(log, how))
+    settings = best_settings(_search_classifier(sets, output, grid, how), BALANCED_CLASSIFIER)
+    return _forecast_personal(sets, output, settings, how)
 
 
 def compare_criteria(log: DataFrame, how: Preparation = TABULAR_VALUES) -> DataFrame:
@@ -145,6 +140,13 @@ def compare_criteria(log: DataFrame, how: Preparation = TABULAR_VALUES) -> DataF
     return metrics.error_metrics(scored, ["criterion", "split"])
 
 
+def _forecast_personal(
+    sets: DataFrame, output: str, settings: ForestSettings, how: Preparation
+) -> DataFrame:
+    rows = split_off_validation(sets, how.val_fraction)
+    return store_results(fit_and_predict(rows, settings), output, how)
+
+
 def _pooled_rows(sets: DataFrame, how: Preparation) -> DataFrame:
     """The sets without the classes that are too rare to learn, and with a validation split."""
     if how.classes:

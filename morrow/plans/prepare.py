@@ -5,20 +5,22 @@ the partitioning by person that all windows share.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from morrow.functions.intervals import DAY, Interval
 from morrow.functions.ordinal import CLASS_STEP, to_class
 from morrow.functions.series import DECAY_RATE
+from morrow.functions.templates import on_each
 from morrow.operators import outliers, splits
 from morrow.operators.features import feature_names, with_calendar, with_label, with_trailing
 from morrow.operators.impute import Technique, impute
 from morrow.operators.resample import fill_gaps, wide_panel
 from morrow.operators.scaling import standardize
-from morrow.sources.small import from_records
+from morrow.sources.small import from_records, read_json, store_json
 from morrow.sources.tables import store
 from morrow.spec import CALENDAR_FEATURES, MOOD_STUDY, PanelSpec
 
@@ -56,6 +58,18 @@ class Preparation:
     val_fraction: float = splits.VAL_FRACTION
     outlier_limit: float = outliers.OUTLIER_LIMIT
 
+    def save(self, spark: SparkSession, model_path: str) -> None:
+        """Keep these choices beside a model, so that later logs are prepared as it expects."""
+        store_json(spark, asdict(self), f"{model_path}/preparation")
+
+    @classmethod
+    def load(cls, spark: SparkSession, model_path: str) -> Self:
+        saved = read_json(spark, f"{model_path}/preparation")
+        saved["spec"] = PanelSpec.from_dict(saved["spec"])
+        saved["interval"] = Interval(**saved["interval"])
+        saved["technique"] = Technique(saved["technique"])
+        return cls(**saved)
+
 
 TABULAR_VALUES = Preparation()
 TABULAR_CLASSES = Preparation(classes=True)
@@ -92,9 +106,9 @@ def scaled_rows(log: DataFrame, how: Preparation) -> DataFrame:
     """The split and standardized rows with their ``extreme`` z-score, outliers still included."""
     rows = splits.split_off_prediction(supervised_table(log, how))
     if how.sequential:
-        zero_in_history = F.when(~splits.in_split(splits.PRED), 0)
-        rows = rows.withColumns({c: F.coalesce(c, zero_in_history) for c in feature_names(rows)})
-        rows = splits.split_off_validation(splits.with_days_since_last_obs(rows), how.val_fraction)
+        zero_in_history = f"IF(split = '{splits.PRED}', {{x}}, coalesce({{x}}, 0))"
+        rows = rows.withColumns(on_each(zero_in_history, feature_names(rows)))
+        rows = splits.split_in_sequence(rows, how.val_fraction)
     features = feature_names(rows)
     rows = rows.select("id", "date", "split", "label", *features)
     return outliers.with_extreme(standardize(rows, features), features)

@@ -65,8 +65,8 @@ def refresh_features(
     if batches := _pending_batches(table, uploads):
         changed = row_versions(log, uploads).where(_changed_by(batches))
         affected = Lookup(changed.select("id").dropna().distinct(), ["id"])
-        their_log = affected.join(apply_uploads(log, uploads), "left_semi")
-        table.upsert(batches[-1], supervised_table(their_log, how), cleared=affected.rows)
+        rows = supervised_table(affected.narrow(apply_uploads(log, uploads)), how)
+        table.upsert(batches[-1], rows.join(affected.rows, "id", "left_semi"), affected.rows)
     return table.read()
 
 
@@ -83,7 +83,8 @@ def _touched_sums(versions: DataFrame, batches: list[int]) -> DataFrame:
         .groupBy(_DAILY_KEY)
         .agg(F.collect_set("batch_no").alias("batches"))
     )
-    parts = sum_readings(Lookup(touches, _DAILY_KEY).join(versions), "batches", "since", "until")
+    touched = Lookup(touches, _DAILY_KEY)
+    parts = sum_readings(touched.narrow(versions), "since", "until").join(touched.rows, _DAILY_KEY)
 
     batch_no, since, until = F.col("batch_no"), F.col("since"), F.col("until")
     stands = (since.isNull() | (since <= batch_no)) & (until.isNull() | (batch_no < until))

@@ -64,7 +64,8 @@ def carried_across_ids(value: str) -> str:
     """Over `filled_series`: the nearest earlier, else later, non-null `value` of any id."""
     return f"""coalesce(
         last_value({value} IGNORE NULLS) OVER (PARTITION BY variable ORDER BY id, date),
-        last_value({value} IGNORE NULLS) OVER (PARTITION BY variable ORDER BY id DESC, date DESC))"""
+        last_value({value} IGNORE NULLS) OVER (PARTITION BY variable ORDER BY id DESC, date DESC)
+    )"""
 
 
 RATED_DAYS = f"""

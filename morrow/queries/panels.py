@@ -7,7 +7,7 @@ from morrow.operators import resample
 from morrow.operators.ordering import with_position
 from morrow.operators.splits import latest_and_history
 from morrow.sources.tables import read_log, store
-from morrow.sources.workspace import new_folder
+from morrow.sources.workspace import checkpoint, new_folder
 from morrow.spec import MOOD_STUDY
 
 
@@ -47,9 +47,10 @@ def fill_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample.dense_panel(read_log(spark, data_dir), MOOD_STUDY).drop("step")
 
 
-def latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each person's last observed day, from which to forecast. `history_rows` has the others."""
-    latest, _ = latest_and_history(daily_panel(spark, data_dir))
+def latest_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each person's last observed day, to forecast from; the others go to ``<output>/history``."""
+    latest, history = latest_and_history(checkpoint(daily_panel(spark, data_dir)))
+    store(history, f"{output or new_folder(spark, 'panel')}/history")
     return latest.select("id", "date", "history_days", *MOOD_STUDY.columns.values())
 
 

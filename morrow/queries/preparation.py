@@ -49,8 +49,8 @@ def events_supervised_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of each person's days train, validate and get forecast, with their labels."""
     labeled = supervised_table(read_log(spark, data_dir), Preparation(PanelSpec(MOOD_STUDY.target)))
-    rows = splits.split_off_validation(splits.split_off_prediction(labeled))
-    return splits.with_days_since_last_obs(rows.select("id", "date", "split", "label"))
+    rows = splits.split_off_prediction(labeled).select("id", "date", "split", "label")
+    return splits.split_in_sequence(rows)
 
 
 def prepare_tabular_values(

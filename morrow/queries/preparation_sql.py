@@ -63,12 +63,13 @@ def _train_and_pred(table: str) -> str:
 
 
 def _train_val_and_pred(table: str) -> str:
+    zero_in_history = "if(t.split = 'pred', {0}, coalesce({0}, 0)) AS {0}"
     return f"""
         SELECT id, date,
                CASE WHEN t.split = 'pred' THEN 'pred'
                     WHEN row_number() OVER w <= 4 * count(label) OVER (PARTITION BY id) // 5
                     THEN 'train' ELSE 'val' END AS split,
-               label, {each("if(t.split = 'pred', {0}, coalesce({0}, 0)) AS {0}", TABULAR_FEATURES)},
+               label, {each(zero_in_history, TABULAR_FEATURES)},
                coalesce(date - lag(date) OVER w, if(t.split = 'pred', NULL, 0))::INTEGER
                    AS days_since_last_obs
         FROM ({_train_and_pred(table)}) t WINDOW w AS (PARTITION BY id ORDER BY date)"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from morrow.operators import profile, resample, sketches
-from morrow.sources.csv_export import judge_lines, verdict_counts
+from morrow.sources.csv_export import judge_lines, rejected_lines, verdict_counts
 from morrow.sources.tables import read_log, read_table
 from morrow.spec import MOOD_STUDY
 
@@ -23,6 +23,12 @@ def variable_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.variable_summary(read_log(spark, data_dir))
 
 
+def variables_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variables that have readings without a value, and how many."""
+    incomplete = profile.having_nulls(variable_summary(spark, data_dir))
+    return incomplete.select("variable", "null_count", "row_count")
+
+
 def null_value_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who has readings without a value, and of which variables."""
     return profile.having_nulls(profile.pair_counts(read_log(spark, data_dir)))
@@ -53,6 +59,11 @@ def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdict_counts(judge_lines(read_table(spark, data_dir, "export_lines")))
 
 
+def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported lines that would not load, with file and reason, for whoever repairs them."""
+    return rejected_lines(judge_lines(read_table(spark, data_dir, "export_lines")))
+
+
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of people, times and variables, without shuffling any of them."""
     return sketches.approx_column_profile(read_log(spark, data_dir))

@@ -26,6 +26,10 @@ VARIABLE_SUMMARY = f"""
            avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value
     FROM {_LOG} GROUP BY variable"""
 
+VARIABLES_WITH_NULLS = f"""
+    SELECT variable, count(*) - count(value) AS null_count, count(*) AS row_count
+    FROM {_LOG} GROUP BY variable HAVING count(value) < count(*)"""
+
 NULL_VALUE_PAIRS = f"""
     SELECT id, variable, count(*) - count(value) AS null_count, count(*) AS row_count
     FROM {_LOG} GROUP BY id, variable HAVING count(value) < count(*)"""
@@ -75,7 +79,7 @@ JUDGED_LINES = f"""
                 FOR f IN regexp_extract_all(line || ',', '{_FIELD},', 1)] AS fields
         FROM export_lines),
     texts AS (SELECT *, [nullif(nullif(f, 'NA'), '') FOR f IN fields] AS t FROM cut)
-    SELECT file_name, t[2] AS id, try_cast(t[3] AS TIMESTAMP) AS time, t[4] AS variable,
+    SELECT file_name, line, t[2] AS id, try_cast(t[3] AS TIMESTAMP) AS time, t[4] AS variable,
            try_cast(t[5] AS DOUBLE) AS value,
            CASE WHEN line = '' THEN 'ignored'
                 WHEN NOT is_record THEN 'bad_shape'
@@ -97,3 +101,7 @@ CSV_REJECT_REPORT = f"""
            count(*) FILTER (verdict = 'bad_value') AS bad_value,
            count(*) FILTER (verdict = 'accepted') AS accepted
     FROM ({JUDGED_LINES}) GROUP BY file_name"""
+
+CSV_REJECTED_LINES = f"""
+    SELECT file_name, line, verdict AS reason FROM ({JUDGED_LINES})
+    WHERE verdict NOT IN ('accepted', 'ignored')"""

@@ -1,11 +1,17 @@
 """The study's stored tables after its late uploads.
 
-Pass the same `output` again to apply only the batches that came in since the last run.
+Given the same `output` again, a refresh applies only the batches that came in since its last run.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from morrow.operators.features import feature_names
+from morrow.operators.scaling import apply_statistics
+from morrow.operators.splits import latest_and_history
+from morrow.operators.uploads import apply_uploads
+from morrow.plans.prepare import supervised_table
 from morrow.plans.refresh import refresh_daily_values, refresh_features, refresh_log
+from morrow.queries.preparation import scaler_statistics
 from morrow.sources.tables import read_log, read_table
 from morrow.sources.workspace import new_folder
 
@@ -28,3 +34,17 @@ def supervised_features_refresh(
     """The stored feature table, with only the people whom the uploads affect recomputed."""
     log, uploads = read_log(spark, data_dir), read_table(spark, data_dir, "late_uploads")
     return refresh_features(log, uploads, output or new_folder(spark, "features"))
+
+
+def rescale_with_saved_statistics(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each known person's last day after the uploads, on the scale stored before them.
+
+    Unlike preparing the newer log afresh, this keeps the scale that a model was trained on.
+    """
+    log, uploads = read_log(spark, data_dir), read_table(spark, data_dir, "late_uploads")
+    table = supervised_table(apply_uploads(log, uploads)).drop("label")
+    last_days, _ = latest_and_history(table)
+    statistics = scaler_statistics(spark, data_dir, output)
+    return apply_statistics(last_days.select(table.columns), statistics, feature_names(table))

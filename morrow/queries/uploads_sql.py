@@ -1,7 +1,7 @@
 """The results of `morrow.queries.uploads` in DuckDB SQL, each as a full rebuild."""
 
-from morrow.queries.common_sql import period_values
-from morrow.queries.preparation_sql import supervised
+from morrow.queries.common_sql import each, period_values
+from morrow.queries.preparation_sql import SCALER_STATISTICS, TABULAR_FEATURES, supervised
 
 MERGE_LATE_UPLOADS = """
     SELECT row_no, id, time, variable, value, batch_no
@@ -13,3 +13,11 @@ DAILY_VALUES_UPSERT = f"""
     FROM ({period_values(f"({MERGE_LATE_UPLOADS})")})"""
 
 SUPERVISED_FEATURES_REFRESH = supervised(f"({MERGE_LATE_UPLOADS})")
+
+_SCALED = "max(({0} - mean) / deviation) FILTER (feature = '{0}') AS {0}"
+
+RESCALE_WITH_SAVED_STATISTICS = f"""
+    SELECT id, date, {each(_SCALED, TABULAR_FEATURES)}
+    FROM (FROM ({SUPERVISED_FEATURES_REFRESH}) QUALIFY date = max(date) OVER (PARTITION BY id))
+    JOIN ({SCALER_STATISTICS}) USING (id)
+    GROUP BY id, date"""

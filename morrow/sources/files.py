@@ -1,16 +1,24 @@
 """A read-only look at any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the folders inside `folder` that a Spark job has finished writing."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    parent = hadoop_path(folder)
-    file_system = parent.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, parent = _locate(spark, folder)
     if not file_system.exists(parent):
         return []
     children = [status.getPath() for status in file_system.listStatus(parent)]
-    return sorted(
-        child.getName() for child in children if file_system.exists(hadoop_path(child, "_SUCCESS"))
-    )
+    return sorted(c.getName() for c in children if file_system.exists(c.suffix("/_SUCCESS")))
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects, which PySpark has no public way to reach."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

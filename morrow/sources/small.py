@@ -1,5 +1,6 @@
-"""Moving tables of a known small size, such as class lists and settings, in and out of Spark."""
+"""Moving things of a known small size, such as class lists and settings, in and out of Spark."""
 
+import json
 from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
@@ -23,3 +24,13 @@ def from_records(
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     table = pa.Table.from_pylist(list(records), to_arrow_schema(fields))
     return spark.createDataFrame(table, fields)
+
+
+def store_json(spark: SparkSession, settings: Mapping, path: str) -> None:
+    """Write `settings` as one line of JSON to a new folder."""
+    from_records(spark, [{"value": json.dumps(settings)}], "value string").write.text(path)
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """The settings that `store_json` wrote."""
+    return json.loads(spark.read.text(path).first().value)

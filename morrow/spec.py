@@ -1,7 +1,7 @@
 """What the variables of a log mean, and which features are derived from them."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Literal, Self
@@ -19,6 +19,10 @@ class Trailing:
     variables: tuple[str, ...]
     how: Literal["mean", "sum"] = "mean"
 
+    def __post_init__(self) -> None:
+        if self.how not in ("mean", "sum") or not self.variables:
+            raise ValueError(f"{self.name} must be the mean or the sum of at least one variable")
+
 
 @dataclass(frozen=True)
 class PanelSpec:
@@ -49,6 +53,16 @@ class PanelSpec:
         if undeclared := set(self.required) - set(declared):
             raise ValueError(f"trailing features use undeclared variables: {sorted(undeclared)}")
 
+    @classmethod
+    def from_dict(cls, roles: Mapping) -> Self:
+        """A spec from its attributes as JSON has them; those with defaults may be left out."""
+        lists = {name: tuple(roles.get(name, ())) for name in ("levels", "totals")}
+        trailing = (
+            Trailing(**{**feature, "variables": tuple(feature["variables"])})
+            for feature in roles.get("trailing", ())
+        )
+        return cls(**{**roles, **lists, "trailing": tuple(trailing)})
+
     @property
     def averaged(self) -> tuple[str, ...]:
         return (self.target, *self.levels)
