@@ -24,18 +24,19 @@ MAX_COLUMNS = 1000
 def column_profile(log: DataFrame) -> DataFrame:
     """Exact row, null and distinct counts per column; null counts as one distinct value."""
 
-    def profile(name: str, values: Column, distinct: Column) -> Column:
-        nulls = F.count_if(values.isNull())
-        return F.struct(
+    def profile(name: str, values: Column, distinct_count: Column) -> DataFrame:
+        rows = F.col("count")
+        frequencies = log.groupBy(values.alias("entry")).count()
+        return frequencies.agg(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            nulls.alias("null_count"),
-            (distinct + (nulls > 0).cast("long")).alias("distinct_count"),
+            F.zeroifnull(F.sum(rows)).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(F.isnull("entry"), rows))).alias("null_count"),
+            distinct_count.alias("distinct_count"),
         )
 
-    columns = [profile(name, F.col(name), F.count_distinct(name)) for name in KEY_COLUMNS]
-    columns.append(profile("value", _value(), F.lit(None)))
-    return log.agg(F.array(*columns).alias("columns")).select(F.inline_outer("columns"))
+    keys = [profile(name, F.col(name), F.count("*")) for name in KEY_COLUMNS]
+    values = profile("value", F.when(is_finite("value"), True), F.lit(None))
+    return reduce(DataFrame.unionByName, [*keys, values])
 
 
 def person_summary(log: DataFrame) -> DataFrame:

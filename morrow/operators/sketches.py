@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from morrow.operators.profile import KEY_COLUMNS, measured_values
 from morrow.operators.resample import dated_readings
+from morrow.session import task_count
 
 PERCENTS = (1, 25, 50, 75, 99)
 DISTINCT_ERROR = 0.013
 RANK_ERROR = 0.0002
+_WAVES = 4
 
 
 def approx_column_profile(log: DataFrame, error: float = DISTINCT_ERROR) -> DataFrame:
@@ -31,7 +33,7 @@ def approx_column_profile(log: DataFrame, error: float = DISTINCT_ERROR) -> Data
         )
 
     columns = F.array(*map(profile, KEY_COLUMNS))
-    return log.agg(columns.alias("columns")).select(F.inline_outer("columns"))
+    return _in_few_parts(log).agg(columns.alias("columns")).select(F.inline_outer("columns"))
 
 
 def approx_value_quantiles(
@@ -40,7 +42,7 @@ def approx_value_quantiles(
     """Per variable and percent, an actual value whose rank is off by at most the share `error`."""
     shares = [percent / 100 for percent in percents]
     variables = (
-        measured_values(log)
+        _in_few_parts(measured_values(log))
         .groupBy("variable")
         .agg(
             F.count("*").alias("value_count"),
@@ -55,7 +57,12 @@ def approx_value_quantiles(
 
 def approx_daily_coverage(log: DataFrame, error: float = DISTINCT_ERROR) -> DataFrame:
     """Per date and variable: its values, and an estimate of how many people delivered them."""
-    known = dated_readings(log).where(F.isnotnull("value"))
+    known = _in_few_parts(dated_readings(log).where(F.isnotnull("value")))
     return known.groupBy("date", "variable").agg(
         F.count("*").alias("value_count"), F.approx_count_distinct("id", error).alias("id_estimate")
     )
+
+
+def _in_few_parts(rows: DataFrame) -> DataFrame:
+    """One task merges a group's sketches, so their number should follow the cores, not the data."""
+    return rows.coalesce(_WAVES * task_count(rows.sparkSession))

@@ -1,8 +1,8 @@
 """Keeping stored tables current as late uploads come in.
 
 Each job takes the log as it was cut, all uploads received so far, and the folder of its table. It
-builds the table on the first run and applies only the batches that the table lacks, so it can be
-repeated, or resumed after a stop, at any time.
+builds the table on the first run and applies only the batches that are newer than the table, so it
+can be repeated, or resumed after a stop, at any time.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,24 +10,24 @@ from pyspark.sql import functions as F
 
 from morrow.operators.joins import Lookup
 from morrow.operators.resample import dated_readings, period_value, sum_readings
-from morrow.operators.uploads import apply_uploads, row_versions
+from morrow.operators.uploads import apply_uploads, newest_versions, row_versions
 from morrow.plans.prepare import TABULAR_VALUES, Preparation, supervised_table
 from morrow.sources.keyed_table import KeyedTable
-from morrow.sources.small import collect_at_most
 from morrow.sources.workspace import checkpoint
 from morrow.spec import MOOD_STUDY, PanelSpec
 
-MAX_BATCHES = 1_000_000
+# Each batch is a commit of its own. In a longer backlog, the oldest batches share the first one.
+COMMITS_PER_RUN = 16
 _DAILY_KEY = ["id", "date", "variable"]
 
 
 def refresh_log(log: DataFrame, uploads: DataFrame, path: str) -> DataFrame:
-    """Upsert the batches into the stored log, one commit each, and return it."""
+    """Upsert the new batches into the stored log, in order, and return it."""
     table = KeyedTable(log.sparkSession, path, ["row_no"])
     table.create(log.withColumn("batch_no", F.lit(None).cast(uploads.schema["batch_no"].dataType)))
-    for batch_no in _pending_batches(table, uploads):
-        batch = uploads.where(F.col("batch_no") == batch_no)
-        table.upsert(batch_no, batch.dropDuplicates(["row_no"]))
+    for batch_no in _due_commits(table, uploads):
+        due = uploads.where(F.col("batch_no").between(table.version() + 1, batch_no))
+        table.upsert(batch_no, newest_versions(due))
     return table.read()
 
 
@@ -41,10 +41,11 @@ def refresh_daily_values(
     columns = [*_DAILY_KEY, "row_count", period_value(spec).alias("daily_value")]
     table = KeyedTable(log.sparkSession, path, _DAILY_KEY)
     table.create(sum_readings(dated_readings(log)).select(columns))
-    if batches := _pending_batches(table, uploads):
-        sums = checkpoint(_touched_sums(dated_readings(row_versions(log, uploads)), batches))
+    if commits := _due_commits(table, uploads):
+        versions = dated_readings(row_versions(log, uploads))
+        sums = checkpoint(_touched_sums(versions, table.version(), commits[0]))
         is_empty = F.isnull("row_count")
-        for batch_no in batches:
+        for batch_no in commits:
             touched = sums.where(F.col("batch_no") == batch_no).select(columns)
             table.upsert(batch_no, touched.where(~is_empty), cleared=touched.where(is_empty))
     return table.read()
@@ -62,45 +63,46 @@ def refresh_features(
         raise ValueError("filling across ids makes people depend on each other; rebuild instead")
     table = KeyedTable(log.sparkSession, path, ["id"])
     table.create(supervised_table(log, how))
-    if batches := _pending_batches(table, uploads):
-        changed = row_versions(log, uploads).where(_changed_by(batches))
+    if commits := _due_commits(table, uploads):
+        changed = row_versions(log, uploads).where(_changed_after(table.version()))
         affected = Lookup(changed.select("id").dropna().distinct(), ["id"])
         rows = supervised_table(affected.narrow(apply_uploads(log, uploads)), how)
-        table.upsert(batches[-1], rows.join(affected.rows, "id", "left_semi"), affected.rows)
+        table.upsert(commits[-1], rows.join(affected.rows, "id", "left_semi"), affected.rows)
     return table.read()
 
 
-def _touched_sums(versions: DataFrame, batches: list[int]) -> DataFrame:
-    """Per batch and group that it touches, the group's sums just after it; null if it is empty.
+def _touched_sums(versions: DataFrame, applied: int, first_commit: int) -> DataFrame:
+    """Per commit and group that it touches, the group's sums just after it; null if it is empty.
 
-    All batches share two passes over the log. Groups are summed afresh from the versions that stand
+    All commits share two passes over the log. Groups are summed afresh from the versions that stand
     at the time, because subtracting a huge corrected value would leave its rounding error behind.
     """
+    batch_no, since, until = F.col("batch_no"), F.col("since"), F.col("until")
     touches = (
-        versions.where(_changed_by(batches))
-        .select(*_DAILY_KEY, F.explode(F.array("since", "until")).alias("batch_no"))
-        .where(F.col("batch_no").isin(batches))
+        versions.where(_changed_after(applied))
+        .select(*_DAILY_KEY, F.explode(F.array(since, until)).alias("batch_no"))
+        .where(batch_no > applied)
         .groupBy(_DAILY_KEY)
-        .agg(F.collect_set("batch_no").alias("batches"))
+        .agg(F.collect_set(F.greatest(batch_no, F.lit(first_commit))).alias("commits"))
     )
     touched = Lookup(touches, _DAILY_KEY)
     parts = sum_readings(touched.narrow(versions), "since", "until").join(touched.rows, _DAILY_KEY)
 
-    batch_no, since, until = F.col("batch_no"), F.col("since"), F.col("until")
     stands = (since.isNull() | (since <= batch_no)) & (until.isNull() | (batch_no < until))
     sums = [
         F.sum(F.when(stands, F.col(name))).alias(name)
         for name in ("row_count", "value_count", "value_sum")
     ]
-    per_batch = parts.withColumn("batch_no", F.explode("batches"))
-    return per_batch.groupBy(*_DAILY_KEY, "batch_no").agg(*sums)
+    per_commit = parts.withColumn("batch_no", F.explode("commits"))
+    return per_commit.groupBy(*_DAILY_KEY, "batch_no").agg(*sums)
 
 
-def _changed_by(batches: list[int]) -> Column:
-    """Whether one of `batches` begins or ends this version of a row."""
-    return F.col("since").isin(batches) | F.col("until").isin(batches)
+def _changed_after(batch_no: int) -> Column:
+    """Whether a later batch begins or ends this version of a row."""
+    return (F.col("since") > batch_no) | (F.col("until") > batch_no)
 
 
-def _pending_batches(table: KeyedTable, uploads: DataFrame) -> list[int]:
-    received = collect_at_most(uploads.select("batch_no").distinct(), MAX_BATCHES, "batches")
-    return table.pending([row.batch_no for row in received])
+def _due_commits(table: KeyedTable, uploads: DataFrame) -> list[int]:
+    """The last batch of each commit that `table` lacks, in order."""
+    due = uploads.where(F.col("batch_no") > table.version()).select("batch_no").distinct()
+    return sorted(row.batch_no for row in due.orderBy(F.desc("batch_no")).take(COMMITS_PER_RUN))

@@ -9,13 +9,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the folders inside `folder` that a Spark job has finished writing."""
-    file_system, parent = _locate(spark, folder)
-    if not file_system.exists(parent):
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names inside `folder`; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
         return []
-    children = [status.getPath() for status in file_system.listStatus(parent)]
-    return sorted(c.getName() for c in children if file_system.exists(c.suffix("/_SUCCESS")))
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

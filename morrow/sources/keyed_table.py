@@ -1,24 +1,34 @@
 """Repeatable upserts on plain Parquet folders."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from morrow.sources.files import finished_outputs
+from morrow.sources.files import children, exists
+
+_SNAPSHOT, _CHANGE = "snapshot", "change"
+# The version of the starting rows, below that of any change.
+_START = -(2**63)
+
+
+class _Folder(NamedTuple):
+    version: int
+    is_snapshot: bool
+    path: str
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A snapshot plus numbered changes, each in a folder that is written once and never touched.
+    """A snapshot plus changes with rising version numbers, each in a folder of its own.
 
     An upsert writes only the rows that change, and a read lets each key's newest change win. A
-    folder counts once Spark has marked it finished, so a job that stops half-way leaves the table
-    as it was, and a version that is already there is not written again. There may be one writer
-    at a time. Folders older than the newest snapshot are no longer read and may be expired.
+    folder counts once Spark has marked it finished and is never touched again, so a job that stops
+    half-way leaves the table as it was. There may be one writer at a time. Folders older than the
+    newest snapshot are no longer read and may be expired.
 
     Attributes:
         key: The unit of replacement. Rows may share a key; they are then replaced together.
@@ -32,43 +42,40 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows, unless the table exists already."""
-        if not finished_outputs(self.spark, self.path):
-            self._write(rows, "snapshot_start")
+        try:
+            self._folders()
+        except FileNotFoundError:
+            self._write(rows, _SNAPSHOT, "start")
 
-    def pending(self, versions: Sequence[int]) -> list[int]:
-        """Those of `versions` that are not applied yet, in order."""
-        snapshot_version, _, changes = self._layout()
-        missing = sorted(v for v in versions if v > snapshot_version and v not in changes)
-        if missing and changes and missing[0] < max(changes):
-            raise ValueError(f"version {missing[0]} arrived after version {max(changes)}")
-        return missing
+    def version(self) -> int:
+        """The number of the newest change."""
+        return self._folders()[0].version
 
     def upsert(self, version: int, rows: DataFrame, cleared: DataFrame | None = None) -> bool:
         """Replace the keys in `rows`, and delete those in `cleared` that `rows` does not restate.
 
-        Returns False, without evaluating either, if `version` was applied before.
+        Returns False, without evaluating either, if the table has reached `version` already.
         """
-        if not self.pending([version]):
+        folders = self._folders()
+        if version <= folders[0].version:
             return False
         change = rows.withColumn("_deleted", F.lit(False))
         if cleared is not None:
             tombstones = cleared.select(*self.key, F.lit(True).alias("_deleted"))
             change = change.unionByName(tombstones, allowMissingColumns=True)
-        self._write(change.withColumn("_version", F.lit(version).cast("long")), f"change_{version}")
-
-        _, _, changes = self._layout()
-        if len(changes) >= self.compact_after:
-            self._write(self.read(), f"snapshot_{version}")
+        self._write(change.withColumn("_version", F.lit(version).cast("long")), _CHANGE, version)
+        if len(folders) >= self.compact_after:
+            self._write(self.read(), _SNAPSHOT, version)
         return True
 
     def read(self) -> DataFrame:
         """The current rows. Later upserts do not affect a DataFrame that was already returned."""
-        _, snapshot_path, change_paths = self._layout()
+        *change_paths, snapshot_path = (folder.path for folder in self._folders())
         snapshot = self.spark.read.parquet(snapshot_path)
         if not change_paths:
             return snapshot
         schema = f"{snapshot.schema.toDDL()}, _deleted boolean, _version bigint"
-        changes = self.spark.read.schema(schema).parquet(*change_paths.values())
+        changes = self.spark.read.schema(schema).parquet(*change_paths)
         newest = F.max("_version").over(Window.partitionBy(*self.key))
         current = changes.withColumn("_newest", newest).where(
             (F.col("_version") == F.col("_newest")) & ~F.col("_deleted")
@@ -77,19 +84,22 @@ class KeyedTable:
         untouched = snapshot.join(changes, same_key, "left_anti")
         return untouched.unionByName(current.select(snapshot.columns))
 
-    def _write(self, rows: DataFrame, name: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, version: int | str) -> None:
         # A unique suffix lets a retry start afresh beside the remains of a failed attempt.
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}_{uuid4().hex}")
-
-    def _layout(self) -> tuple[float, str, dict[int, str]]:
-        """The version and path of the newest snapshot, and the path of each change after it."""
-        paths = {"snapshot": {}, "change": {}}
-        for name in finished_outputs(self.spark, self.path):
-            kind, version, _ = name.split("_")
-            paths[kind][-math.inf if version == "start" else int(version)] = f"{self.path}/{name}"
-        if not paths["snapshot"]:
-            raise FileNotFoundError(f"there is no table in {self.path}")
-        newest = max(paths["snapshot"])
-        changes = {version: path for version, path in paths["change"].items() if version > newest}
-        return newest, paths["snapshot"][newest], changes
+        writer.parquet(f"{self.path}/{kind}_{version}_{uuid4().hex}")
+
+    def _folders(self) -> list[_Folder]:
+        """The finished folders from the newest one back to the newest snapshot."""
+        written, finished = [], []
+        for name in children(self.spark, self.path):
+            if name.startswith((_SNAPSHOT, _CHANGE)):
+                kind, number, _ = name.split("_")
+                version = _START if number == "start" else int(number)
+                written.append(_Folder(version, kind == _SNAPSHOT, f"{self.path}/{name}"))
+        for folder in sorted(written, reverse=True):
+            if exists(self.spark, f"{folder.path}/_SUCCESS"):
+                finished.append(folder)
+                if folder.is_snapshot:
+                    return finished
+        raise FileNotFoundError(f"there is no table in {self.path}")

@@ -42,15 +42,17 @@ def test_resuming_and_replaying(spark, log, uploads, awkward_dir, output, job, r
     job(log, first_batch, output)
     job(log, uploads, output)
     files = set(Path(output).rglob("*"))
-    assert_same_rows(job(log, first_batch, output), run_sql(rebuild, awkward_dir))
+    for replayed in (first_batch, uploads):
+        assert_same_rows(job(log, replayed, output), run_sql(rebuild, awkward_dir))
     assert set(Path(output).rglob("*")) == files
     assert rewritten_people(spark, output) <= AFFECTED
 
 
 @JOBS
-def test_uploads_too_large_to_broadcast(
-    spark, log, uploads, awkward_dir, output, no_broadcasts, job, rebuild
+def test_a_long_backlog_too_large_to_broadcast(
+    spark, log, uploads, awkward_dir, output, no_broadcasts, monkeypatch, job, rebuild
 ):
+    monkeypatch.setattr(refresh, "COMMITS_PER_RUN", 2)
     assert_same_rows(job(log, uploads, output), run_sql(rebuild, awkward_dir))
     assert rewritten_people(spark, output) <= AFFECTED
 
