@@ -1,6 +1,6 @@
-"""Counting and weighting the classes of a label column.
+"""Counting, weighting and softening the classes of a label column.
 
-A few classes hold most rows, so nothing here joins or windows on the class. The counts are
+A few classes hold most rows, so nothing here shuffles rows by their class. The counts are
 collected, at most `MAX_CLASSES` of them, and looked up in place.
 """
 
@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morrow.functions.numeric import translate
+from morrow.functions.ordinal import SMOOTHING, soft_label
 from morrow.functions.series import per_person
+from morrow.operators.joins import Lookup
 from morrow.sources.small import collect_at_most
 
 MAX_CLASSES = 1000
@@ -53,3 +55,14 @@ def class_weights(rows: DataFrame, label: str) -> DataFrame:
             }
         )
     )
+
+
+def with_soft_labels(rows: DataFrame, alpha: float = SMOOTHING) -> DataFrame:
+    """Add the ``soft_label`` to the rows that have a ``label`` and a number of ``classes``.
+
+    Few such pairs occur, so each is worked out once and looked up.
+    """
+    label, classes = F.col("label"), F.col("classes")
+    pairs = rows.select(label, classes).where(label.isNotNull() & (classes > 0)).distinct()
+    shares = pairs.withColumn("soft_label", soft_label(label, classes, alpha))
+    return Lookup(shares, pairs.columns).join(rows)

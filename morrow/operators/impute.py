@@ -1,7 +1,7 @@
 """Filling the missing cells of a gap-free panel."""
 
 import warnings
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from enum import StrEnum, auto
 from typing import Self
 
@@ -92,26 +92,34 @@ def carry_across_ids(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Adds ``<column>_carried`` for each column: a struct of the ``value`` and the ``id`` it is from.
     """
-    panel = checkpoint(panel)
-    sourced = {
-        name: F.when(F.isnotnull(name), F.struct("id", F.col(name).alias("value")))
-        for name in columns
-    }
-    known_at = {name: F.when(F.isnotnull(name), F.struct("id", "date")) for name in columns}
-
-    last_values = panel.groupBy("id").agg(
-        *(F.max_by(sourced[name], known_at[name]).alias(f"{name}_carried") for name in columns)
-    )
-    inherited = preceding_values(last_values, ["id"], last_values.columns[1:])
-    # Rows with nothing before them all lie ahead of the same value: the first of the whole panel.
-    first = panel.agg(*(F.min_by(sourced[n], known_at[n]).alias(n) for n in columns)).first()
 
     def carried(name: str) -> Column:
-        sources = [F.last(sourced[name], True).over(series.so_far()), F.col(f"{name}_carried")]
-        if first[name] is not None:
-            source_id, value = first[name]
-            sources.append(F.struct(F.lit(source_id).alias("id"), F.lit(value).alias("value")))
-        return F.coalesce(*sources)
+        return F.coalesce(_sourced(F.col("id"), series.forward_filled(name)), f"{name}_carried")
 
-    joined = panel.join(inherited.hint("merge"), "id")
+    panel = checkpoint(panel)
+    joined = panel.join(_starting_values(panel, columns).hint("merge"), "id")
     return joined.withColumns({f"{name}_carried": carried(name) for name in columns})
+
+
+def _starting_values(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per id, the ``<column>_carried`` that fills its rows up to its first value of its own."""
+
+    def ends(pick: Callable[[str, Column], Column]) -> DataFrame:
+        values = {name: pick(name, F.when(F.isnotnull(name), F.col("date"))) for name in columns}
+        return panel.groupBy("id").agg(
+            *(_sourced(F.col("id"), values[name]).alias(f"{name}_carried") for name in columns)
+        )
+
+    carried = [f"{name}_carried" for name in columns]
+    # People with no value before them all lie ahead of the same one: the first of the whole panel.
+    earliest = (F.min_by(name, f"{name}.id").alias(name) for name in carried)
+    fallbacks = {
+        name: F.coalesce(name, _sourced(F.lit(found.id), F.lit(found.value)))
+        for name, found in ends(F.min_by).agg(*earliest).first().asDict().items()
+        if found is not None
+    }
+    return preceding_values(ends(F.max_by), ["id"], carried).withColumns(fallbacks)
+
+
+def _sourced(source: Column, value: Column) -> Column:
+    return F.when(value.isNotNull(), F.struct(source.alias("id"), value.alias("value")))

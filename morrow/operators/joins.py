@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morrow.session import task_count
@@ -10,6 +10,7 @@ from morrow.sources.workspace import checkpoint
 
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 256
+_BYTES_PER_HASH = 16
 
 
 class Lookup:
@@ -35,7 +36,7 @@ class Lookup:
         """
         if self.is_small:
             return large.join(F.broadcast(self.rows), self.key, how)
-        digest = F.xxhash64(*(F.col(name).cast("string") for name in self.key))
+        digest = self._digest()
         commonest = large.groupBy(digest).count().orderBy(F.desc("count")).take(HOT_KEYS)
         is_hot = digest.isin([value for value, _ in commonest])
         salts = F.when(is_hot, task_count(large.sparkSession)).otherwise(1)
@@ -44,9 +45,17 @@ class Lookup:
         return salted.join(copies.hint("merge"), [*self.key, "_salt"], how).drop("_salt")
 
     def narrow(self, large: DataFrame) -> DataFrame:
-        """Drop the rows of other keys if that takes no shuffle; otherwise keep them all.
+        """Drop as many rows of other keys as can be dropped without a shuffle.
 
         This is for a table that is about to be aggregated, after which an exact join is cheap and
-        meets no hot keys.
+        meets no hot keys. Only the hashes of the keys are broadcast, and only if they fit.
         """
-        return self.join(large, "left_semi") if self.is_small else large
+        if self.count * _BYTES_PER_HASH > BROADCAST_BYTES:
+            return large
+        wanted = F.broadcast(self.rows.select(self._digest().alias("_wanted")))
+        return large.join(wanted, self._digest() == F.col("_wanted"), "left_semi")
+
+    def _digest(self) -> Column:
+        """A hash of the key that is the same on both sides, whatever their types."""
+        types = self.rows.schema
+        return F.xxhash64(*(F.col(name).try_cast(types[name].dataType) for name in self.key))

@@ -36,7 +36,7 @@ class Preparation:
         interval: The length of a period.
         classes: Whether the target becomes an ordinal class before anything is derived from it.
         class_step: The width of a class.
-        technique: How missing periods are filled.
+        technique: How missing periods are filled; a name or number will do too.
         decay_rate: How fast `Technique.DECAY` returns to the person's mean.
         fill_labels: Whether decaying and carrying also fill the target, which invents labels.
         across_ids: Whether filling may reach into the neighbouring person's rows.
@@ -58,6 +58,9 @@ class Preparation:
     val_fraction: float = splits.VAL_FRACTION
     outlier_limit: float = outliers.OUTLIER_LIMIT
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "technique", Technique.parse(self.technique))
+
     def save(self, spark: SparkSession, model_path: str) -> None:
         """Keep these choices beside a model, so that later logs are prepared as it expects."""
         store_json(spark, asdict(self), f"{model_path}/preparation")
@@ -67,7 +70,6 @@ class Preparation:
         saved = read_json(spark, f"{model_path}/preparation")
         saved["spec"] = PanelSpec.from_dict(saved["spec"])
         saved["interval"] = Interval(**saved["interval"])
-        saved["technique"] = Technique(saved["technique"])
         return cls(**saved)
 
 

@@ -2,9 +2,11 @@
 
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 
+from morrow.models.gated.network import OrdinalLoss, SquaredLoss
 from morrow.queries import forests, networks
 from morrow.queries.preparation_sql import (
     PREPARE_SEQUENTIAL_CLASSES,
@@ -164,3 +166,24 @@ def test_tuned_networks(spark, study_dir, output, query, sets):
         assert list(table.val_loss[table.is_best]) == [table.val_loss.min()]
     first, *_, last = history.sort_values("epoch").train_loss
     assert last < first
+
+
+@pytest.mark.parametrize(
+    ("query", "sets"),
+    [
+        (networks.train_gated_classifier, PREPARE_SEQUENTIAL_CLASSES),
+        (networks.train_gated_regressor, PREPARE_SEQUENTIAL_VALUES),
+    ],
+    ids=["classes", "values"],
+)
+def test_default_networks_beat_the_best_constant(spark, study_dir, query, sets):
+    history = query(spark, study_dir).toPandas().set_index("epoch")
+    prepared = run_sql(sets, study_dir).to_pandas()
+    train, val = (rows.label.to_numpy() for rows in train_and_val(prepared))
+    if query is networks.train_gated_classifier:
+        loss = OrdinalLoss(int(train.max()) + 1, alpha=0.1)
+        constant = np.log(loss.targets(train).mean(axis=1, keepdims=True))
+    else:
+        loss, constant = SquaredLoss(), np.array([[train.mean()]])
+    assert history.train_loss[25] < history.train_loss[1]
+    assert history.val_loss[history.is_best].item() < loss.losses(constant, val).mean()

@@ -97,6 +97,21 @@ def test_training_repeats_on_other_partitions_and_with_staged_sums(spark, monkey
     assert_same_rows(again, history)
 
 
+def test_training_survives_losing_its_cached_shards(spark, monkeypatch):
+    sets, sum_reports = planted_sets(spark, classes=False), training._sum_reports
+    model, history = training.fit(sets, SMALL, epochs=3)
+
+    def sum_and_lose_cache(*arguments):
+        sums = sum_reports(*arguments)
+        spark.catalog.clearCache()
+        return sums
+
+    monkeypatch.setattr(training, "_sum_reports", sum_and_lose_cache)
+    rebuilt, again = training.fit(sets, SMALL, epochs=3)
+    assert_same_rows(again, history)
+    assert_same_rows(rebuilt.embeddings, model.embeddings)
+
+
 def test_validation_rows_teach_nothing_but_can_stop_training(spark):
     sets = planted_sets(spark, classes=False)
     contrary = sets.withColumn("label", F.expr("IF(split = 'val', 17 - label, label)"))
