@@ -68,11 +68,11 @@ class GatedModel:
 
         @F.arrow_udf("array<double>")
         def outputs_of(inputs: pa.Array) -> pa.Array:
-            known = np.nan_to_num(to_matrix(inputs, network.shape.inputs))
+            known = np.nan_to_num(to_matrix(inputs, 1 + network.shape.inputs))
             return to_vectors(network.forward(known).outputs.T)
 
         zeros = F.array_repeat(F.lit(0.0), network.shape.inputs - len(self.features))
-        inputs = F.concat(feature_vector(self.features), F.coalesce("vector", zeros))
+        inputs = F.concat(F.lit([1.0]), feature_vector(self.features), F.coalesce("vector", zeros))
         outputs = F.col("outputs")
         return (
             sets.join(self.embeddings, "id", "left")

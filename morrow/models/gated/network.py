@@ -3,6 +3,8 @@
 A day's features and the person's embedding pass through one GRU step (Cho et al. 2014) and a linear
 head. The step starts from a zero state, so the recurrent matrices drop out, and of the biases on
 that side only the candidate's has an effect of its own.
+
+Inputs have a line per row of the batch; everything computed from them has a column per row.
 """
 
 from dataclasses import dataclass
@@ -22,10 +24,10 @@ class Shape(NamedTuple):
 
 
 class Activations(NamedTuple):
-    """What a forward pass computed, with one column per row of the batch."""
+    """What a forward pass computed. `admitted` is one minus the update gate."""
 
     reset: np.ndarray
-    update: np.ndarray
+    admitted: np.ndarray
     candidate: np.ndarray
     hidden: np.ndarray
     outputs: np.ndarray
@@ -34,52 +36,53 @@ class Activations(NamedTuple):
 class Network:
     """Named views on one flat vector of `parameters`, which is what gets updated and averaged.
 
-    `weights` and `bias` have a row per hidden unit for each of reset, update and candidate.
+    `gates` has a line per hidden unit for each of reset, update and candidate: its `bias`, then its
+    `weights`. Inputs start with a constant 1 to match.
     """
 
     def __init__(self, shape: Shape, parameters: np.ndarray):
         inputs, hidden, outputs = self.shape = shape
         self.parameters = parameters
-        gates = 3 * hidden
-        layout = [(gates, inputs), (gates, 1), (hidden, 1), (outputs, hidden), (outputs, 1)]
+        layout = [(3 * hidden, 1 + inputs), (hidden, 1), (outputs, hidden), (outputs, 1)]
         parts = np.split(parameters, np.cumsum([rows * columns for rows, columns in layout[:-1]]))
-        self.weights, self.bias, self.state_bias, self.head, self.head_bias = (
+        self.gates, self.state_bias, self.head, self.head_bias = (
             part.reshape(size) for part, size in zip(parts, layout, strict=True)
         )
+        self.bias, self.weights = self.gates[:, :1], self.gates[:, 1:]
 
     def forward(self, inputs: np.ndarray) -> Activations:
-        sums = self.weights @ inputs.T
-        sums += self.bias
-        _sigmoid_in_place(sums[: 2 * self.shape.hidden])
-        reset, update, candidate = sums.reshape(3, self.shape.hidden, len(inputs))
+        units, sums = self.shape.hidden, self.gates.dot(inputs.T)
+        reset, update, candidate = sums[:units], sums[units:-units], sums[-units:]
+        _sigmoid_in_place(sums[:-units])
         candidate += reset * self.state_bias
         np.tanh(candidate, out=candidate)
-        hidden = (1 - update) * candidate
-        return Activations(reset, update, candidate, hidden, self.head @ hidden + self.head_bias)
+        admitted = np.subtract(1, update, out=update)
+        hidden = admitted * candidate
+        outputs = self.head.dot(hidden) + self.head_bias
+        return Activations(reset, admitted, candidate, hidden, outputs)
 
     def backward(
         self, inputs: np.ndarray, seen: Activations, slope: np.ndarray, gradient: Self
     ) -> np.ndarray:
         """Fill `gradient` from the loss's `slope` at the outputs; return its slope at the sums."""
-        at_sums = np.empty((len(self.weights), len(inputs)), slope.dtype)
-        at_reset, at_update, at_candidate = at_sums.reshape(3, *seen.hidden.shape)
-        at_hidden = np.dot(self.head.T, slope)
+        units, at_sums = self.shape.hidden, np.empty((len(self.gates), len(inputs)), slope.dtype)
+        at_reset, at_update, at_candidate = at_sums[:units], at_sums[units:-units], at_sums[-units:]
+        at_hidden = self.head.T.dot(slope)
         scaled = at_hidden * seen.hidden
-        np.multiply(-scaled, seen.update, out=at_update)
-        at_hidden *= 1 - seen.update
-        scaled *= seen.candidate
-        np.subtract(at_hidden, scaled, out=at_candidate)
-        at_state_bias = at_candidate * seen.reset
+        np.subtract(seen.admitted, 1, out=at_update)
+        at_update *= scaled
+        np.multiply(at_hidden, seen.admitted, out=at_candidate)
+        at_candidate -= np.multiply(scaled, seen.candidate, out=scaled)
+        at_state_bias = np.multiply(at_candidate, seen.reset, out=scaled)
         np.subtract(1, seen.reset, out=at_reset)
         at_reset *= at_state_bias
         at_reset *= self.state_bias
 
-        ones = np.ones((len(inputs), 1), slope.dtype)
-        np.dot(at_sums, inputs, out=gradient.weights)
-        np.dot(at_sums, ones, out=gradient.bias)
-        np.dot(at_state_bias, ones, out=gradient.state_bias)
-        np.dot(slope, seen.hidden.T, out=gradient.head)
-        np.dot(slope, ones, out=gradient.head_bias)
+        ones = inputs[:, :1]
+        at_sums.dot(inputs, out=gradient.gates)
+        at_state_bias.dot(ones, out=gradient.state_bias)
+        slope.dot(seen.hidden.T, out=gradient.head)
+        slope.dot(ones, out=gradient.head_bias)
         return at_sums
 
 
@@ -113,16 +116,19 @@ class OrdinalLoss:
     alpha: float
 
     def ideal_outputs(self, labels: np.ndarray) -> np.ndarray:
-        distinct, which = np.unique(labels, return_inverse=True)
-        distances = np.arange(self.outputs)[:, None] - distinct
-        return _log_softmax(-self.alpha * distances**2).take(which, axis=1)
+        distances = np.arange(self.outputs)[:, None] - labels
+        return _log_softmax(-self.alpha * distances**2)
 
     def targets(self, labels: np.ndarray) -> np.ndarray:
-        return np.exp(self.ideal_outputs(labels))
+        distinct, which = np.unique(labels, return_inverse=True)
+        return np.exp(self.ideal_outputs(distinct)).take(which, axis=1)
 
     def losses(self, outputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        ideal = self.ideal_outputs(labels)
-        return (np.exp(ideal) * (ideal - _log_softmax(outputs))).sum(axis=0).clip(0)
+        distinct, which = np.unique(labels, return_inverse=True)
+        shares = self.targets(distinct)
+        entropy = -(shares * self.ideal_outputs(distinct)).sum(axis=0)
+        cross_entropy = -(shares.take(which, axis=1) * _log_softmax(outputs)).sum(axis=0)
+        return (cross_entropy - entropy[which]).clip(0)
 
     def slope(self, outputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         heights = np.exp(outputs - outputs.max(axis=0))

@@ -27,16 +27,18 @@ class Trial(NamedTuple):
 
 
 class Examples(NamedTuple):
+    """Per row: a constant 1 and the features, the person's number in the shard, and the label."""
+
     x: np.ndarray
     person: np.ndarray
     label: np.ndarray
 
 
-def pack_shard(feature_count: int, rows: pa.Table) -> pa.Table:
+def pack_shard(width: int, rows: pa.Table) -> pa.Table:
     """One row for the whole shard: its ``people``, and their ``train`` and ``val`` examples."""
     rows = rows.sort_by([("id", "ascending"), ("date", "ascending")])
     people = rows["id"].combine_chunks().dictionary_encode()
-    x, is_train = to_matrix(rows["x"], feature_count), rows["is_train"].to_numpy()
+    x, is_train = to_matrix(rows["x"], width), rows["is_train"].to_numpy()
     examples = Examples(x, people.indices.to_numpy(), rows["label"].to_numpy())
 
     def packed(chosen: np.ndarray) -> list[bytes]:
@@ -141,7 +143,7 @@ class Learner:
         slope = self.trial.loss.slope(seen.outputs, targets) / len(x)
         at_sums = self.network.backward(inputs, seen, slope, self._network_gradient)
         self._embedding_gradient.fill(0)
-        at_embeddings = at_sums.T @ self.network.weights[:, x.shape[1] :]
+        at_embeddings = at_sums.T @ self.network.gates[:, x.shape[1] :]
         cells = self._embedding_cells.take(person, axis=0)
         np.add.at(self._embedding_gradient.ravel(), cells.ravel(), at_embeddings.ravel())
         return seen.outputs

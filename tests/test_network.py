@@ -20,18 +20,25 @@ SMALL = GatedSettings(hidden_dim=16, embed_dim=2, learning_rate=0.02, batch_size
 LOSSES = pytest.mark.parametrize("loss", [SquaredLoss(), OrdinalLoss(5, alpha=0.2)])
 
 
+@pytest.fixture(autouse=True)
+def small_shards(monkeypatch):
+    """Have even a few thousand rows train in several shards."""
+    monkeypatch.setattr(training, "SHARD_ROWS", 2048)
+
+
 def random_learner(loss):
     """A learner in double precision, and one batch in which a person appears twice."""
     rng, shape = np.random.default_rng(0), Shape(3 + SMALL.embed_dim, 4, loss.outputs)
     learner = Learner(Trial(SMALL, loss, shape, np.zeros(shape.size)), people=3)
     learner.values[:] = rng.normal(size=len(learner.values))
-    return learner, Examples(rng.normal(size=(3, 3)), np.array([0, 2, 0]), np.array([1.0, 4, 0]))
+    x = np.column_stack([np.ones(3), rng.normal(size=(3, 3))])
+    return learner, Examples(x, np.array([0, 2, 0]), np.array([1.0, 4, 0]))
 
 
 def test_a_single_unit_by_hand():
     network = Network(Shape(1, 1, 1), np.zeros(Shape(1, 1, 1).size))
     network.bias[2] = network.state_bias[0] = network.head[0] = 1
-    assert network.forward(np.zeros((1, 1))).outputs.item() == pytest.approx(0.5 * np.tanh(1.5))
+    assert network.forward(np.ones((1, 2))).outputs.item() == pytest.approx(0.5 * np.tanh(1.5))
 
 
 @LOSSES
