@@ -1,4 +1,4 @@
-"""Repeatable upserts on plain Parquet folders."""
+"""Repeatable upserts on plain Parquet folders, for clusters without a table format's MERGE."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

@@ -13,6 +13,7 @@ from morrow.queries.preparation_sql import (
     PREPARE_SEQUENTIAL_VALUES,
     PREPARE_TABULAR_CLASSES,
     PREPARE_TABULAR_VALUES,
+    sequential_sets,
     supervised,
     tabular_sets,
 )
@@ -187,3 +188,18 @@ def test_default_networks_beat_the_best_constant(spark, study_dir, query, sets):
         loss, constant = SquaredLoss(), np.array([[train.mean()]])
     assert history.train_loss[25] < history.train_loss[1]
     assert history.val_loss[history.is_best].item() < loss.losses(constant, val).mean()
+
+
+@pytest.mark.parametrize("study", ["awkward_dir", "empty_dir"])
+def test_odd_rows_get_forecasts_too(spark, request, study):
+    data_dir = request.getfixturevalue(study)
+    newer = sequential_sets(supervised(f"({MERGE_LATE_UPLOADS})"))
+    last_days = f"SELECT id, date FROM ({newer}) WHERE split = 'pred'"
+    for query, rows in [
+        (forests.forecast_pooled_forest, POOLED_ROWS),
+        (forests.forecast_person_forest_absolute, of_trained_people(PREPARE_TABULAR_VALUES)),
+        (networks.rescore_with_saved_network, last_days),
+    ]:
+        expected = run_sql(rows, data_dir)
+        plausible = query(spark, data_dir).where("predicted BETWEEN 0 AND 20")
+        assert_same_rows(plausible.select(expected.column_names), expected)
