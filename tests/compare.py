@@ -24,7 +24,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
-        assert _is_close(got, wanted), f"{got} != {wanted}"
+        assert got == wanted or _is_close(got, wanted), f"{got} != {wanted}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

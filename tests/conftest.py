@@ -1,10 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from morrow.session import start_session
-from tests.studies import write_awkward_study, write_empty_study
+from tests.studies import write_awkward_study, write_empty_study, write_predictable_study
 
 
 @pytest.fixture(scope="session")
@@ -13,8 +14,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Many short queries never repay the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -42,11 +43,24 @@ def empty_dir(tmp_path_factory) -> str:
     return write_empty_study(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def predictable_dir(tmp_path_factory) -> str:
+    return write_predictable_study(tmp_path_factory.mktemp("predictable"))
+
+
 @pytest.fixture(scope="session", params=["study_dir", "awkward_dir", "empty_dir"])
 def any_study_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def side_by_side():
+    """A pool for running several queries at once; on small tables each mostly waits."""
+    with ThreadPoolExecutor(6) as pool:
+        yield pool
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

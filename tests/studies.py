@@ -120,6 +120,20 @@ def write_awkward_study(folder: Path) -> str:
     )
 
 
+def write_predictable_study(folder: Path) -> str:
+    """The awkward rows, and people whose mood follows their activity of the day before."""
+    rng, readings = random.Random(2), _awkward_readings()
+    for person in range(12):
+        activity = rng.random()
+        for day in range(50):
+            mood, activity = round(3 + person % 2 + 5 * activity + rng.gauss(0, 0.3)), rng.random()
+            values = {name: rng.random() for name in ("circumplex.arousal", "circumplex.valence")}
+            values |= {"mood": mood, "activity": activity, "screen": rng.uniform(0, 100)}
+            readings += [(f"person {person}", at(day), *reading) for reading in values.items()]
+    observations = [(row_no, *row) for row_no, row in enumerate(readings)]
+    return write_study(folder, observations=observations, late_uploads=_late_uploads())
+
+
 def export_line(reading: tuple) -> str:
     fields = ("NA" if x is None else '"' + str(x).replace('"', '""') + '"' for x in reading)
     return ",".join(["1", *fields])

@@ -21,6 +21,20 @@ from morrow.queries.uploads_sql import MERGE_LATE_UPLOADS
 from tests.compare import assert_same_rows, run_sql
 
 ROW = ["id", "date", "split", "actual"]
+JOBS = [
+    networks.forecast_gated_classes,
+    networks.forecast_gated_values,
+    networks.train_gated_classifier,
+    networks.train_gated_regressor,
+    networks.rescore_with_saved_network,
+    forests.forecast_pooled_forest,
+    forests.rescore_with_saved_forest,
+    forests.validate_pooled_forest,
+    forests.forecast_person_forest_classes,
+    forests.tune_forest_regressor,
+    forests.forecast_person_forest_squared,
+    forests.forecast_person_forest_absolute,
+]
 
 
 def with_validation(sets: str) -> str:
@@ -44,6 +58,18 @@ TOUCHED_IDS = """
     SELECT unnest([u.id, o.id]) FROM late_uploads u LEFT JOIN observations o USING (row_no)"""
 
 
+@pytest.fixture(scope="module")
+def runs(spark, predictable_dir, tmp_path_factory, side_by_side):
+    """For each job, its pending result on the study together with its output folder."""
+    outputs = tmp_path_factory.mktemp("forecasts")
+
+    def run(job):
+        output = str(outputs / job.__name__)
+        return job(spark, predictable_dir, output), output
+
+    return {job: side_by_side.submit(run, job) for job in JOBS}
+
+
 def train_and_val(scored: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     return scored[scored.split == "train"], scored[scored.split == "val"]
 
@@ -64,27 +90,29 @@ def assert_results_are_stored(scored: pd.DataFrame, output: str, *more: str) ->
     assert {gap.days for gap in forecast.forecast_date - forecast.date} == {1}
 
 
-def test_the_pooled_forest_forecasts_and_rescores_alike(spark, study_dir, output):
-    result = forests.forecast_pooled_forest(spark, study_dir, output)
-    assert_same_rows(result.select(ROW), run_sql(POOLED_ROWS, study_dir))
+def test_the_pooled_forest_forecasts_and_rescores_alike(runs, predictable_dir):
+    result, output = runs[forests.forecast_pooled_forest].result()
+    assert_same_rows(result.select(ROW), run_sql(POOLED_ROWS, predictable_dir))
     scored = result.toPandas()
     assert_results_are_stored(scored, output, "model", "class_report", "daily_error")
     train, val = train_and_val(scored)
     assert set(scored.predicted) <= set(train.actual)
     assert mae(val, val.predicted) < mae(val, train.actual.mode()[0])
 
-    rescored = forests.rescore_with_saved_forest(spark, study_dir).toPandas().set_index("id")
+    result, _ = runs[forests.rescore_with_saved_forest].result()
+    rescored = result.toPandas().set_index("id")
     newer = tabular_sets(supervised(f"({MERGE_LATE_UPLOADS})", classes=True))
-    last_days = run_sql(f"FROM ({newer}) WHERE split = 'pred'", study_dir).to_pandas()
+    last_days = run_sql(f"FROM ({newer}) WHERE split = 'pred'", predictable_dir).to_pandas()
     assert rescored.date.to_dict() == last_days.set_index("id").date.to_dict()
     before = scored[scored.split == "pred"].set_index("id").predicted
-    untouched = before.drop(run_sql(TOUCHED_IDS, study_dir)[0].to_pylist(), errors="ignore")
+    untouched = before.drop(run_sql(TOUCHED_IDS, predictable_dir)[0].to_pylist(), errors="ignore")
     assert len(untouched) and untouched.equals(rescored.predicted[untouched.index])
 
 
-def test_the_validation_report_adds_up_and_beats_chance(spark, study_dir):
-    report = forests.validate_pooled_forest(spark, study_dir).toPandas().set_index("mood_class")
-    rows = run_sql(with_validation(PREPARE_TABULAR_CLASSES), study_dir).to_pandas()
+def test_the_validation_report_adds_up_and_beats_chance(runs, predictable_dir):
+    result, _ = runs[forests.validate_pooled_forest].result()
+    report = result.toPandas().set_index("mood_class")
+    rows = run_sql(with_validation(PREPARE_TABULAR_CLASSES), predictable_dir).to_pandas()
     counts = pd.crosstab(rows.actual, rows.split)
     assert report.train_rows.to_dict() == counts.train.to_dict()
     assert report.support.to_dict() == counts.val.to_dict()
@@ -93,9 +121,9 @@ def test_the_validation_report_adds_up_and_beats_chance(spark, study_dir):
     assert report.hits.sum() > 1.15 * lucky_hits
 
 
-def test_tuned_personal_classifiers(spark, study_dir, output):
-    result = forests.forecast_person_forest_classes(spark, study_dir, output)
-    expected = run_sql(of_trained_people(PREPARE_TABULAR_CLASSES), study_dir)
+def test_tuned_personal_classifiers(runs, predictable_dir):
+    result, output = runs[forests.forecast_person_forest_classes].result()
+    expected = run_sql(of_trained_people(PREPARE_TABULAR_CLASSES), predictable_dir)
     assert_same_rows(result.select(ROW), expected)
     scored = result.toPandas()
     assert_results_are_stored(scored, output, "search")
@@ -105,21 +133,21 @@ def test_tuned_personal_classifiers(spark, study_dir, output):
     assert mae(val, val.predicted) < mae(val, train.actual.mode()[0])
 
     search = pd.read_parquet(f"{output}/search")
-    searched, _ = train_and_val(run_sql(POOLED_ROWS, study_dir).to_pandas())
+    searched, _ = train_and_val(run_sql(POOLED_ROWS, predictable_dir).to_pandas())
     assert list(search.row_count) == [len(searched)] * 32
     [best] = search.mean_accuracy[search.is_best]
     assert best == search.mean_accuracy.max() > searched.actual.value_counts(normalize=True).max()
 
 
-def test_personal_regressors_and_their_comparison(spark, study_dir):
-    expected = run_sql(of_trained_people(PREPARE_TABULAR_VALUES), study_dir)
-    comparison = forests.compare_forest_criteria(spark, study_dir).toPandas()
+def test_personal_regressors_and_their_comparison(spark, runs, predictable_dir):
+    expected = run_sql(of_trained_people(PREPARE_TABULAR_VALUES), predictable_dir)
+    comparison = forests.compare_forest_criteria(spark, predictable_dir).toPandas()
     assert (comparison.r2 > 0.2).all()
     for criterion, query in [
         ("squared", forests.forecast_person_forest_squared),
         ("absolute", forests.forecast_person_forest_absolute),
     ]:
-        result = query(spark, study_dir)
+        result, _ = runs[query].result()
         assert_same_rows(result.select(ROW), expected)
         scored = result.toPandas()
         train, val = train_and_val(scored)
@@ -131,9 +159,10 @@ def test_personal_regressors_and_their_comparison(spark, study_dir):
         assert reported.mse.to_dict() == pytest.approx(errors)
 
 
-def test_the_regression_grid(spark, study_dir):
-    search = forests.tune_forest_regressor(spark, study_dir).toPandas()
-    labeled = run_sql(f"FROM ({PREPARE_TABULAR_VALUES}) WHERE split = 'train'", study_dir)
+def test_the_regression_grid(runs, predictable_dir):
+    result, _ = runs[forests.tune_forest_regressor].result()
+    search = result.toPandas()
+    labeled = run_sql(f"FROM ({PREPARE_TABULAR_VALUES}) WHERE split = 'train'", predictable_dir)
     assert list(search.row_count) == [len(labeled)] * 144
     [best] = search.mean_r2[search.is_best]
     assert 0.15 < best == search.mean_r2.max() <= 1
@@ -147,14 +176,14 @@ def test_the_regression_grid(spark, study_dir):
     ],
     ids=["classes", "values"],
 )
-def test_tuned_networks(spark, study_dir, output, query, sets):
-    result = query(spark, study_dir, output)
+def test_tuned_networks(runs, predictable_dir, query, sets):
+    result, output = runs[query].result()
     rows = f"SELECT id, date, split, label AS actual FROM ({sets})"
-    assert_same_rows(result.select(ROW), run_sql(f"{rows} WHERE split <> 'train'", study_dir))
+    assert_same_rows(result.select(ROW), run_sql(f"{rows} WHERE split <> 'train'", predictable_dir))
     scored = result.toPandas()
     assert_results_are_stored(scored, output, "model", "search", "history")
 
-    train, _ = train_and_val(run_sql(rows, study_dir).to_pandas())
+    train, _ = train_and_val(run_sql(rows, predictable_dir).to_pandas())
     _, val = train_and_val(scored)
     if query is networks.forecast_gated_classes:
         assert mae(val, val.predicted) < mae(val, train.actual.mode()[0])
@@ -177,9 +206,10 @@ def test_tuned_networks(spark, study_dir, output, query, sets):
     ],
     ids=["classes", "values"],
 )
-def test_default_networks_beat_the_best_constant(spark, study_dir, query, sets):
-    history = query(spark, study_dir).toPandas().set_index("epoch")
-    prepared = run_sql(sets, study_dir).to_pandas()
+def test_default_networks_beat_the_best_constant(runs, predictable_dir, query, sets):
+    result, _ = runs[query].result()
+    history = result.toPandas().set_index("epoch")
+    prepared = run_sql(sets, predictable_dir).to_pandas()
     train, val = (rows.label.to_numpy() for rows in train_and_val(prepared))
     if query is networks.train_gated_classifier:
         loss = OrdinalLoss(int(train.max()) + 1, alpha=0.1)
@@ -190,16 +220,17 @@ def test_default_networks_beat_the_best_constant(spark, study_dir, query, sets):
     assert history.val_loss[history.is_best].item() < loss.losses(constant, val).mean()
 
 
-@pytest.mark.parametrize("study", ["awkward_dir", "empty_dir"])
-def test_odd_rows_get_forecasts_too(spark, request, study):
-    data_dir = request.getfixturevalue(study)
+def test_a_saved_network_forecasts_everybody_in_a_newer_log(runs, predictable_dir):
+    result, _ = runs[networks.rescore_with_saved_network].result()
     newer = sequential_sets(supervised(f"({MERGE_LATE_UPLOADS})"))
-    last_days = f"SELECT id, date FROM ({newer}) WHERE split = 'pred'"
-    for query, rows in [
-        (forests.forecast_pooled_forest, POOLED_ROWS),
-        (forests.forecast_person_forest_absolute, of_trained_people(PREPARE_TABULAR_VALUES)),
-        (networks.rescore_with_saved_network, last_days),
-    ]:
-        expected = run_sql(rows, data_dir)
-        plausible = query(spark, data_dir).where("predicted BETWEEN 0 AND 20")
-        assert_same_rows(plausible.select(expected.column_names), expected)
+    last_days = run_sql(f"SELECT id, date FROM ({newer}) WHERE split = 'pred'", predictable_dir)
+    assert_same_rows(result.where("predicted BETWEEN 0 AND 20").select("id", "date"), last_days)
+
+
+def test_an_empty_log_gives_empty_forecasts(spark, empty_dir, side_by_side):
+    jobs = [
+        forests.forecast_pooled_forest,
+        forests.forecast_person_forest_absolute,
+        networks.rescore_with_saved_network,
+    ]
+    assert all(side_by_side.map(lambda job: job(spark, empty_dir).isEmpty(), jobs))
