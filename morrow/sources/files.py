@@ -9,6 +9,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and authority, and without a trailing slash."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names inside `folder`; none if it does not exist."""
     file_system, location = _locate(spark, folder)

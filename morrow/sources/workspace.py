@@ -1,22 +1,33 @@
 """The shared folder that holds intermediate results, so that they outlive any executor."""
 
+import logging
 import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from morrow.sources.files import qualified
+
+RESULTS_SETTING = "spark.morrow.results.dir"
+
+_logger = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder below ``spark.checkpoint.dir``.
+    """This application's folder below ``spark.checkpoint.dir``, as that is set right now.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if configured:
+        if current is None or _parent(current) != qualified(spark, configured):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="morrow-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="morrow-"))
     return context.getCheckpointDir()
 
 
@@ -25,7 +36,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def result_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path for the results of a job that was given no output folder.
+
+    It lies below ``spark.morrow.results.dir``, or else in ``results`` beside the applications'
+    scratch folders. The path is logged as a warning, since the caller cannot otherwise know it.
+    """
+    root = spark.conf.get(RESULTS_SETTING, None) or f"{_parent(shared_folder(spark))}/results"
+    folder = f"{root}/{purpose}-{uuid4().hex}"
+    _logger.warning("No output folder was given; writing results to %s", folder)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _parent(path: str) -> str:
+    return path.rpartition("/")[0]
