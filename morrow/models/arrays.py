@@ -1,5 +1,6 @@
 """Passing numeric blocks between Spark rows and the NumPy code inside a task."""
 
+import io
 from collections.abc import Sequence
 
 import numpy as np
@@ -32,3 +33,18 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a column of arrays."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def pack_arrays(*arrays: np.ndarray) -> bytes:
+    """Arrays of any shape and numeric type as one binary value."""
+    buffer = io.BytesIO()
+    for array in arrays:
+        np.save(buffer, array)
+    return buffer.getvalue()
+
+
+def unpack_arrays(packed: bytes) -> list[np.ndarray]:
+    buffer, arrays = io.BytesIO(packed), []
+    while buffer.tell() < len(packed):
+        arrays.append(np.load(buffer))
+    return arrays

@@ -1,7 +1,9 @@
-"""The Spark session used by the command line and the tests."""
+"""Starting a Spark session, and sizing and feeding its tasks."""
 
+import pickle
 from collections.abc import Mapping
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -29,3 +31,18 @@ def task_count(spark: SparkSession) -> int:
     """
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def broadcast[T](spark: SparkSession, value: T) -> Broadcast[T]:
+    """Send an object of bounded size to each worker once, together with the code of its class."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    """Unpickles as the object that it wraps, also where this package is not installed."""
+
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.value),)
