@@ -4,14 +4,12 @@ Array code needs tens of bytes of working memory for each byte of text, so texts
 *slabs*: about a megabyte of whole documents, or one longer document.
 """
 
-import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +26,6 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, 4 * SLAB_BYTES)
 
 
-def broadcast[T](spark: SparkSession, value: T) -> Broadcast[T]:
-    """Send an object of bounded size to each worker once, together with the code of its class."""
-    return spark.sparkContext.broadcast(_WithCode(value))
-
-
 def per_text(spark: SparkSession, function: Callable[[pa.Array], pa.Array], schema: str) -> Column:
     """A column that `function` computes from slabs of valid UTF-8 texts, one value for each."""
     bound_batches(spark)
@@ -76,16 +69,6 @@ def per_groups(
     return rows.repartition(*key).sortWithinPartitions(*key).mapInArrow(apply, schema)
 
 
-class _WithCode:
-    """Unpickles as the object that it wraps, also where this package is not installed."""
-
-    def __init__(self, value: object):
-        self.value = value
-
-    def __reduce__(self):
-        return pickle.loads, (cloudpickle.dumps(self.value),)
-
-
 def _slabs(texts: pa.Array) -> list[slice]:
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = [0, *run_starts(starts // SLAB_BYTES)[1:], len(texts)]

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morrow.llm.arrays import hash_slices, pack, pack_lists, unpack, unpack_lists
-from morrow.llm.batches import bound_batches, broadcast, per_text
+from morrow.llm.batches import bound_batches, per_text
 from morrow.llm.perfect_hash import MinimalPerfectHash
 from morrow.llm.pretokens import Splitter
+from morrow.session import broadcast
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # A worker remembers the ids of at most this many merged pre-tokens of at most this length.

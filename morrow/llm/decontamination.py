@@ -23,10 +23,11 @@ from morrow.llm.arrays import (
     record,
     unpack_lists,
 )
-from morrow.llm.batches import broadcast, per_slab, per_text
+from morrow.llm.batches import per_slab, per_text
 from morrow.llm.corpus import Corpus, staged, whole_text
 from morrow.llm.spans import cut_spans
 from morrow.llm.words import PUNCTUATION, Words
+from morrow.session import broadcast
 
 # The most window bytes that one pass broadcasts, give or take the unevenness of a hash.
 BROADCAST_BYTES = 64 * 2**20

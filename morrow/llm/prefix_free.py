@@ -12,7 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from morrow.llm.arrays import GOLDEN, eight_bytes_at, owners_at, unpack
+from morrow.functions.hashing import GOLDEN
+from morrow.llm.arrays import eight_bytes_at, owners_at, unpack
 
 _HASHED_BYTES = 8
 

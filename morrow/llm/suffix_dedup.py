@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from morrow.functions.hashing import GOLDEN
 from morrow.llm.arrays import (
-    GOLDEN,
     bounds_of,
     hash_slices,
     owners_of,

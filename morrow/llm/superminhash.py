@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from morrow.llm.arrays import GOLDEN, mix, owners_of
+from morrow.functions.hashing import GOLDEN, mix
+from morrow.llm.arrays import owners_of
 
 EMPTY = np.iinfo(np.uint64).max
 _FRACTION_BITS = 48

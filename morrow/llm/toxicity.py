@@ -16,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from morrow.llm.arrays import GOLDEN, mix, owners_of, record, run_starts
-from morrow.llm.batches import broadcast, per_slab, per_text
+from morrow.functions.hashing import GOLDEN, mix
+from morrow.llm.arrays import owners_of, record, run_starts
+from morrow.llm.batches import per_slab, per_text
 from morrow.llm.corpus import staged, whole_text
 from morrow.llm.kneser_ney import ClassModels, Vocabulary, expressions
 from morrow.llm.words import PUNCTUATION, Words
+from morrow.session import broadcast
 
 THRESHOLD = 0.7
 

@@ -6,7 +6,8 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from morrow.llm.arrays import GOLDEN, bounds_of, hash_slices, mix, pack, ranges, unpack
+from morrow.functions.hashing import GOLDEN, mix
+from morrow.llm.arrays import bounds_of, hash_slices, pack, ranges, unpack
 
 # Two sets of bytes that separate words: ASCII white space, and all ASCII but letters and digits.
 WHITE_SPACE = b" \t\n\v\f\r"
