@@ -50,4 +50,5 @@ def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     An existing folder is an error: no job ever replaces or deletes earlier results.
     """
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    names = [f"`{name.replace('`', '``')}`" for name in rows.columns]
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(names)
