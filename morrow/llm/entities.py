@@ -70,18 +70,22 @@ class Kind:
 
 
 class Card(Kind):
-    """A payment card number. Its surrogate keeps the first digit and passes the Luhn check."""
+    """A valid payment card number, or any run of 16 digits, since a mistyped one is private too.
+
+    Its surrogate keeps the first digit and passes the Luhn check.
+    """
 
     name = "card"
     pattern = (
-        r"(?<![\w+]|[0-9][.-])(?:[2-6][0-9]{12,18}"
-        r"|[2-6][0-9]{3}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5}))(?!\w)"
+        r"(?<![\w+]|[0-9][.-])(?:[0-9]{13,19}"
+        r"|[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5}))(?!\w)"
     )
     hint = r"[0-9]{4}[ -]?[0-9]{4}"
 
     def value(self, mention):
         digits = super().value(mention)
-        return digits if digits[-1] == _luhn_digit(digits[:-1]) else None
+        is_valid = digits[0] in "23456" and digits[-1] == _luhn_digit(digits[:-1])
+        return digits if is_valid or len(mention) == len(digits) == 16 else None
 
     def shape(self, value):
         return value[0] + super().shape(value[2:])
