@@ -3,7 +3,7 @@
 import sys
 
 import numpy as np
-import regex
+import tiktoken
 
 # What `Splitter` computes, as a regular expression: the usual pattern of byte-level BPE.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -20,12 +20,10 @@ class Splitter:
     """
 
     def __init__(self):
-        every_character = "".join(map(chr, range(_EDGE_POINT)))
         self._classes = np.full(_EDGE_POINT + 1, _OTHER, np.uint8)
         self._classes[_EDGE_POINT] = _EDGE
-        for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_BLANK, r"\s+")):
-            for run in regex.finditer(pattern, every_character):
-                self._classes[run.start() : run.end()] = kind
+        for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_BLANK, r"\s")):
+            self._classes[_members(pattern)] = kind
 
     def __call__(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The bounds of all pieces of the UTF-8 texts that lie in `data` within `bounds`."""
@@ -53,3 +51,16 @@ class Splitter:
             starts[found + 1] = False
             starts[found + 1 + len(ending)] = True
         return starts
+
+
+def _members(character_class: str) -> np.ndarray:
+    """The code points of a class, by the Unicode tables of the library that defines rank files.
+
+    Every Unicode release adds letters, so other tables would give some texts other ids. A bare
+    byte vocabulary returns just the characters that its pattern matches.
+    """
+    every_point = np.arange(_EDGE_POINT, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("", pat_str=character_class, mergeable_ranks=ranks, special_tokens={})
+    matched = bytes(probe.encode_ordinary(every_point)).decode()
+    return np.frombuffer(matched.encode("utf-32-le"), "<u4")
