@@ -14,14 +14,14 @@ SHARED = 0
 
 
 def expressions(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The positions and hashes of the words' stems, from short to long, and of the whole words."""
+    """The positions and hashes of the words' stems and of the whole words."""
     return [*map(words.stems, STEM_BYTES), (np.arange(len(words.hashes)), words.hashes)]
 
 
 class Vocabulary:
-    """The expressions that the classes have counts of their own for, numbered from 1.
+    """The expressions that the classes have counts of their own for, the most telling first.
 
-    A word that is not among them backs off to its longest stem that is, and else to the symbol
+    A word's symbol is the number, from 1, of the first expression that it has; all other words are
     `SHARED`. Which word stands behind a symbol is left to the pooled counts of both classes, so it
     cancels when the classes are compared and need not be stored.
     """
@@ -33,10 +33,11 @@ class Vocabulary:
     def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word as ``previous symbol * size + symbol``, and the bounds of each text's words."""
         words = Words(texts, PUNCTUATION)
-        symbols = np.full(len(words.lengths), SHARED)
+        symbols = np.full(len(words.lengths), self.size)
         for positions, hashes in expressions(words):
             found, entries = self._hashes.find(hashes)
-            symbols[positions[found]] = entries + 1
+            np.minimum.at(symbols, positions[found], entries + 1)
+        symbols[symbols == self.size] = SHARED
         previous = np.append(SHARED, symbols)
         previous[words.bounds] = SHARED
         return previous[:-1] * self.size + symbols, words.bounds
