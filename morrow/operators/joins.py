@@ -9,7 +9,8 @@ from morrow.session import task_count
 from morrow.sources.workspace import checkpoint
 
 BROADCAST_BYTES = 32 * 2**20
-HOT_KEYS = 256
+# So many keys per task are salted. No other key can then hold more than a part of a task's share.
+_HOT_KEYS_PER_TASK = 4
 _BYTES_PER_HASH = 16
 
 
@@ -28,30 +29,34 @@ class Lookup:
         self.count, size = self.rows.agg(F.count("*"), F.sum(row_bytes)).first()
         self.is_small = (size or 0) <= BROADCAST_BYTES
 
+    @property
+    def side(self) -> DataFrame:
+        """The rows as a side of a join without hot keys: broadcast if they are small."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
     def join(self, large: DataFrame, how: str = "inner") -> DataFrame:
         """`large` with the lookup's columns; `how` is ``inner``, ``left`` or ``left_semi``.
 
         A small lookup is broadcast and `large` does not move. Otherwise both are shuffled, and the
-        `HOT_KEYS` commonest keys are salted so that their rows stay spread over all tasks.
+        commonest keys are salted so that their rows stay spread over all tasks.
         """
         if self.is_small:
             return large.join(F.broadcast(self.rows), self.key, how)
-        digest = self._digest()
-        commonest = large.groupBy(digest).count().orderBy(F.desc("count")).take(HOT_KEYS)
-        is_hot = digest.isin([value for value, _ in commonest])
-        salts = F.when(is_hot, task_count(large.sparkSession)).otherwise(1)
+        digest, tasks = self._digest(), task_count(large.sparkSession)
+        by_size = large.groupBy(digest).count().orderBy(F.desc("count"))
+        is_hot = digest.isin([value for value, _ in by_size.take(_HOT_KEYS_PER_TASK * tasks)])
+        salts = F.when(is_hot, tasks).otherwise(1)
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         salted = large.withColumn("_salt", F.spark_partition_id() % salts)
         return salted.join(copies.hint("merge"), [*self.key, "_salt"], how).drop("_salt")
 
     def narrow(self, large: DataFrame) -> DataFrame:
-        """Drop as many rows of other keys as can be dropped without a shuffle.
+        """The rows of `large` with the lookup's keys, and by a rare accident of hashing others.
 
-        This is for a table that is about to be aggregated, after which an exact join is cheap and
-        meets no hot keys. Only the hashes of the keys are broadcast, and only if they fit.
+        Only the hashes of the keys are broadcast. If even they do not fit, this is a salted join.
         """
         if self.count * _BYTES_PER_HASH > BROADCAST_BYTES:
-            return large
+            return self.join(large, "left_semi").select(large.columns)
         wanted = F.broadcast(self.rows.select(self._digest().alias("_wanted")))
         return large.join(wanted, self._digest() == F.col("_wanted"), "left_semi")
 
