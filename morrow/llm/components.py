@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from morrow.llm.arrays import record
 from morrow.llm.batches import per_groups
-from morrow.llm.corpus import staged
+from morrow.llm.corpus import staged, summarized
 
 LINKS = "node bigint, root bigint"
 
@@ -17,22 +17,19 @@ LINKS = "node bigint, root bigint"
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, root`` for every node that `links` connect to a smaller one; the root is the least.
 
-    Each link must lead from a ``node`` to a smaller ``root``. A round points every link at its
-    root's root, then unites the roots of each node that has several. Links are only ever grouped
-    by their ``node``, so the members of a giant component never meet in one task.
+    Each link must lead from a ``node`` to a smaller ``root``. A round unites the roots of each node
+    that has several, then points every link at its root's root. Links are only ever grouped by
+    their ``node``, so the members of a giant component never meet in one task.
     """
-    links = staged(links.distinct(), "links")
     while True:
-        parents = links.groupBy(F.col("node").alias("root")).agg(
-            F.min("root").alias("above"), F.count("*").alias("roots")
-        )
-        jumps = links.join(parents, "root", "left")
-        deep = jumps.where(F.isnotnull("above")).select("root")
-        if deep.union(parents.where(F.col("roots") > 1).select("root")).isEmpty():
-            return links
-        jumped = jumps.select("node", F.coalesce("above", "root").alias("root"))
-        united = per_groups(jumped.mapInArrow(_unite_batches, LINKS), ["node"], _unite, LINKS)
+        united = per_groups(links.mapInArrow(_unite_batches, LINKS), ["node"], _unite, LINKS)
         links = staged(united.distinct(), "links")
+        parents = summarized(links, "node", F.min("root").alias("above"), F.count("*").alias("roots"))
+        jumps = links.join(parents.withColumnRenamed("node", "root"), "root", "left")
+        deep = jumps.where(F.isnotnull("above")).select("node")
+        if deep.union(parents.where(F.col("roots") > 1).select("node")).isEmpty():
+            return links
+        links = jumps.select("node", F.coalesce("above", "root").alias("root"))
 
 
 def find_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

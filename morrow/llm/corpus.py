@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from morrow.operators.joins import Lookup
 from morrow.sources.tables import store
 from morrow.sources.workspace import checkpoint, new_folder
 
@@ -17,6 +18,24 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     return store(rows, new_folder(rows.sparkSession, purpose))
 
 
+def by_row(facts: DataFrame) -> DataFrame:
+    """Compute `facts` about some rows now, for a join to the documents on ``row``.
+
+    They are measured, and if they are small they are broadcast, so that no text has to move.
+    """
+    return Lookup(facts, ["row"]).side
+
+
+def summarized(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """The `aggregates` per `key`, fit to be joined back to rows among which some keys are hot.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. Taking the key from
+    an aggregate makes it shuffle this small side once more, and so lets it split the large one.
+    """
+    groups = rows.groupBy(F.col(key).alias("group"))
+    return groups.agg(F.max(key).alias(key), *aggregates).drop("group")
+
+
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
@@ -51,5 +70,4 @@ class Corpus:
 
     def without(self, dropped: DataFrame) -> DataFrame:
         """The input, less the documents whose ``row`` is in `dropped`."""
-        keys = staged(dropped.select("row"), "dropped")
-        return self.rows.join(keys, "row", "left_anti").select("original.*")
+        return self.rows.join(by_row(dropped.select("row")), "row", "left_anti").select("original.*")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from morrow.llm.arrays import owners_of, pack_lists, record, run_starts
 from morrow.llm.batches import per_groups, per_slab
 from morrow.llm.components import LINKS, connected_components
-from morrow.llm.corpus import Corpus, staged
+from morrow.llm.corpus import Corpus, by_row, staged, summarized
 from morrow.llm.superminhash import band_keys, signatures
 from morrow.llm.words import WHITE_SPACE, Words
 
@@ -97,20 +97,18 @@ def _components(corpus: Corpus, similarity: Similarity) -> DataFrame:
     documents = corpus.rows.select("row", "doc_id", "text")
     sketches = staged(per_slab(documents, partial(_sketch, similarity), _SKETCHES), "sketches")
     worded = sketches.where(F.col("n_shingles") > 0)
-    firsts = worded.groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("size"))
-    copies = worded.join(firsts.where(F.col("size") > 1), "digest").select("row", "first")
+    copies = _with_first(worded.select("row", "digest"), "digest").select("row", "first")
     copies = staged(copies.where(F.col("row") != F.col("first")), "copies")
 
     groups = staged(_pivot_groups(worded.join(copies, "row", "left_anti")), "groups")
-    texts = documents.select("row", "text").join(groups.select("row").distinct(), "row")
+    texts = documents.select("row", "text").join(by_row(groups.select("row").distinct()), "row")
     texts = staged(texts, "candidates")
     blocks = _blocks(F.sum(_weight())).alias("blocks")
-    groups = groups.join(groups.groupBy("pivot").agg(blocks), "pivot")
+    groups = groups.join(summarized(groups, "pivot", blocks), "pivot")
     roots = connected_components(_verify(_pivot_tiles(groups), texts, similarity))
 
     crowded = _with_roots(groups.where(F.col("blocks") > 1), roots)
-    unsettled = _mixed(crowded, "pivot").select("row", "root").distinct()
-    unsettled = staged(unsettled, "unsettled")
+    unsettled = staged(_mixed(crowded, "pivot").select("row", "root").distinct(), "unsettled")
     if not unsettled.isEmpty():
         suspects = _prefix_groups(texts.join(unsettled, "row"), similarity)
         more = _verify(_exhaustive_tiles(staged(suspects, "suspects")), texts, similarity)
@@ -140,10 +138,15 @@ def _sketch(similarity: Similarity, documents: pa.RecordBatch) -> pa.Array:
 
 def _pivot_groups(sketches: DataFrame) -> DataFrame:
     """``pivot, row, n_shingles`` for the members of every bucket that has several."""
-    banded = sketches.select("row", F.explode("buckets").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("row").alias("pivot"), F.count("*").alias("size"))
-    members = banded.join(buckets.where(F.col("size") > 1), "bucket").select("pivot", "row")
-    return members.distinct().join(sketches.select("row", "n_shingles"), "row")
+    banded = sketches.select("row", "n_shingles", F.explode("buckets").alias("bucket"))
+    members = _with_first(banded, "bucket")
+    return members.select(F.col("first").alias("pivot"), "row", "n_shingles").distinct()
+
+
+def _with_first(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that share their `key` with others, each with the ``first`` row that has it."""
+    groups = summarized(rows, key, F.min("row").alias("first"), F.count("*").alias("size"))
+    return rows.join(groups.where(F.col("size") > 1), key)
 
 
 def _pivot_tiles(groups: DataFrame) -> DataFrame:
@@ -165,30 +168,32 @@ def _prefix_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     shingles = per_slab(texts, partial(_list_shingles, similarity), schema).select(
         "row", "root", "n_shingles", F.explode("shingles").alias("shingle")
     )
-    shared = shingles.groupBy("shingle").count().where(F.col("count") > 1)
+    shared = summarized(shingles, "shingle", F.count("*").alias("count")).where(F.col("count") > 1)
     left = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("count"), "shingle"))
     above, below = similarity.ratio
     reach = F.floor(left.cast("bigint") * (above + below) / above) - F.col("n_shingles")
     prefixes = shingles.join(shared, "shingle").withColumn("reach", reach).drop("count")
     prefixes = staged(prefixes.where(F.col("reach") * below >= F.col("n_shingles") * above), "rare")
 
-    smallest = prefixes.groupBy("shingle").agg(F.min("n_shingles").alias("smallest"))
-    feasible = prefixes.join(smallest, "shingle").where(F.col("reach") >= F.col("smallest"))
-    members = _mixed(feasible, "shingle")
+    members = _mixed(prefixes, "shingle", F.min("n_shingles").alias("smallest"))
+    members = members.where(F.col("reach") >= F.col("smallest"))
     return members.select(F.col("least").alias("pivot"), "row", "root", "n_shingles").distinct()
 
 
 def _exhaustive_tiles(groups: DataFrame) -> DataFrame:
     """A tile for each two blocks of a group, unless both belong to its largest component."""
     weights = groups.groupBy("pivot", "root").agg(F.sum(_weight()).alias("weight"))
-    layouts = weights.groupBy("pivot").agg(
+    layouts = summarized(
+        weights,
+        "pivot",
         F.max(F.struct("weight", "root"))["root"].alias("main"),
         _blocks(F.max("weight")).alias("main_blocks"),
         _blocks(F.sum("weight") - F.max("weight")).alias("other_blocks"),
     )
-    in_main, main, other = F.col("root") == F.col("main"), F.col("main_blocks"), F.col("other_blocks")
+    main, other = F.col("main_blocks"), F.col("other_blocks")
+    in_main = F.col("root") == F.col("main")
     partners = F.when(in_main, other).otherwise(other + main)
-    paired = groups.join(layouts, "pivot").select(
+    paired = groups.join(layouts.where(other > 0), "pivot").select(
         "pivot",
         "row",
         F.when(in_main, other + _block_of(main)).otherwise(_block_of(other)).alias("block"),
@@ -247,10 +252,11 @@ def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
     return linked.withColumn("root", F.coalesce("root", "row"))
 
 
-def _mixed(members: DataFrame, key: str) -> DataFrame:
-    """The members of the groups that span several components, with their ``least`` root."""
-    extremes = members.groupBy(key).agg(F.min("root").alias("least"), F.max("root").alias("most"))
-    return members.join(extremes.where(F.col("least") != F.col("most")), key)
+def _mixed(members: DataFrame, key: str, *more: Column) -> DataFrame:
+    """The members of groups that span several components, with their ``least`` root and `more`."""
+    extremes = F.min("root").alias("least"), F.max("root").alias("most")
+    groups = summarized(members, key, *extremes, *more)
+    return members.join(groups.where(F.col("least") != F.col("most")), key)
 
 
 def _weight() -> Column:
