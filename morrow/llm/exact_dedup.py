@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from morrow.llm.corpus import Corpus, staged
+from morrow.llm.corpus import Corpus, by_row, staged
 
 type Keep = Literal["smallest", "largest"]
 
@@ -81,7 +81,7 @@ def _group(corpus: Corpus, fan_in: int) -> DataFrame:
     shared = staged(merge_runs(entries, runs, fan_in).where(F.col("size") > 1), "copies")
 
     copies = leaves.join(shared, "digest").select("row", F.col("first.row").alias("group"))
-    _compare_texts(corpus, staged(copies, "members"))
+    _compare_texts(corpus, by_row(copies))
     first = F.coalesce("first", F.struct("row", "doc_id"))
     return leaves.join(shared, "digest", "left").select(
         "row",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from morrow.llm.arrays import record
 from morrow.llm.batches import per_slab
-from morrow.llm.corpus import Corpus, staged
+from morrow.llm.corpus import Corpus, by_row, staged
 from morrow.llm.entities import KINDS, find_mentions
 
 MAX_ATTEMPTS = 40
@@ -44,7 +44,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     edit = F.struct("start", "end", "kind", "surrogate")
     edits = mentions.join(surrogates, "entity").groupBy("row")
-    edits = staged(edits.agg(F.sort_array(F.collect_list(edit)).alias("edits")), "edits")
+    edits = by_row(edits.agg(F.sort_array(F.collect_list(edit)).alias("edits")))
     edited = F.when(F.isnotnull("edits"), F.make_valid_utf8("text"))
     rewritten = F.arrow_udf(_rewrite, "string")(edited, "edits")
     spans = F.transform(

@@ -14,7 +14,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from morrow.llm.corpus import staged, whole_text
+from morrow.llm.corpus import staged, summarized, whole_text
 from morrow.sources.files import exists
 
 # Up to this many unseen blobs, their hashes are broadcast and the other texts are not shuffled.
@@ -136,7 +136,7 @@ class BlobLedger:
                 found["end"].alias("end"),
             ),
         )
-        return ranked.where(F.col("rule") > 0).groupBy("blob").agg(findings.alias("findings"))
+        return summarized(ranked.where(F.col("rule") > 0), "blob", findings.alias("findings"))
 
 
 def _address() -> Column:
