@@ -94,15 +94,17 @@ def _dictionary(documents: DataFrame, parser: Parser) -> DataFrame:
     where one block holds all entries of the trigger, and positive where there are several.
     """
     salts = task_count(documents.sparkSession)
-    is_hot = F.col("trigger").isin(_hot_triggers(documents, parser, salts))
-    salt = F.when(is_hot, 1 + F.pmod("entry", F.lit(salts))).otherwise(0)
+    hot = _hot_triggers(documents, parser, salts)
+    salt = F.when(F.col("trigger").isin(hot), 1 + F.pmod("entry", F.lit(salts))).otherwise(0)
+    # A constant in the key would keep Spark from seeing that one shuffle serves all that follows.
+    key = ["trigger", "salt"] if hot else ["trigger"]
     phrases = per_slab(documents, partial(_parse, parser), _PHRASES).withColumn("salt", salt)
-    entries = phrases.repartition("trigger", "salt").groupBy("trigger", "salt", "entry")
+    entries = phrases.repartition(*key).groupBy("trigger", "salt", "entry")
     entries = entries.agg(
         F.min(F.struct("row", "at", "head")).alias("place"), (F.sum("copies") > 1).alias("repeated")
     )
 
-    siblings = Window.partitionBy("trigger", "salt")
+    siblings = Window.partitionBy(*key)
     size, is_cold = F.count("*").over(siblings), F.col("salt") == 0
     part = F.pmod(F.xxhash64("entry"), F.ceil(size / BLOCK_ENTRIES))
     block = (
