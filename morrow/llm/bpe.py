@@ -7,9 +7,7 @@ merged by a heap over their linked bytes. Both tiers see each distinct pre-token
 import base64
 import os
 from collections.abc import Mapping
-from heapq import heapify, heappop, heappush
 from pathlib import Path
-from struct import pack as pack_numbers
 
 import numpy as np
 import pyarrow as pa
@@ -19,32 +17,27 @@ from pyspark.sql import functions as F
 
 from morrow.llm.arrays import hash_slices, pack, pack_lists, unpack, unpack_lists
 from morrow.llm.batches import bound_batches, per_text
+from morrow.llm.merges import Merger
 from morrow.llm.perfect_hash import MinimalPerfectHash
 from morrow.llm.pretokens import Splitter
 from morrow.session import broadcast
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
-# A worker remembers the ids of at most this many merged pre-tokens of at most this length.
-_CACHE_ENTRIES = 2**19
-_CACHED_BYTES = 32
 
 
 class Tokenizer:
     """A byte-level BPE vocabulary without special tokens. A token's id is its merge rank."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("every single byte needs a rank")
         self.size = max(ranks.values()) + 1
-        self._ranks = dict(ranks)
+        self._merger = Merger(ranks)
         self._split = Splitter()
-        self._merged: dict[bytes, bytes] = {}
 
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_id.get, range(self.size)), pa.binary())
         keys = _hashes(pa.array(list(ranks), pa.binary()))
         self._slot_of = MinimalPerfectHash(keys)
-        self._id_in_slot = np.zeros(len(ranks), "<i4")
+        self._id_in_slot = np.zeros(len(ranks), np.int32)
         self._id_in_slot[self._slot_of(keys)] = list(ranks.values())
 
     @classmethod
@@ -62,8 +55,8 @@ class Tokenizer:
         data, bounds = unpack(texts)
         piece_bounds = self._split(data, bounds)
         pieces = pack(data, piece_bounds).dictionary_encode()
-        ids, id_bounds = unpack(self._resolve(pieces.dictionary).take(pieces.indices))
-        return pack_lists(ids.view("<i4"), id_bounds[np.searchsorted(piece_bounds, bounds)] // 4)
+        ids, id_bounds = unpack_lists(self._resolve(pieces.dictionary).take(pieces.indices))
+        return pack_lists(ids, id_bounds[np.searchsorted(piece_bounds, bounds)])
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for."""
@@ -74,50 +67,14 @@ class Tokenizer:
         data, token_bounds = unpack(tokens)
         return pack(data, token_bounds[bounds])
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Merge the neighbouring parts of lowest rank, leftmost first, until no pair has a rank.
-
-        The parts are a doubly linked list over byte positions. A heap entry names the bytes that a
-        pair spans, and is stale if these are no longer exactly two parts.
-        """
-        rank_of, size = self._ranks.get, len(piece)
-        following, preceding = [*range(1, size + 1), -1], list(range(-1, size))
-        heap = [
-            (rank, start, start + 2)
-            for start in range(size - 1)
-            if (rank := rank_of(piece[start : start + 2])) is not None
-        ]
-        heapify(heap)
-        while heap:
-            _, start, stop = heappop(heap)
-            middle = following[start]
-            if following[middle] != stop:
-                continue
-            following[start], following[middle], preceding[stop] = stop, -1, start
-            before, after = preceding[start], following[stop]
-            if before >= 0 and (rank := rank_of(piece[before:stop])) is not None:
-                heappush(heap, (rank, before, stop))
-            if after >= 0 and (rank := rank_of(piece[start:after])) is not None:
-                heappush(heap, (rank, start, after))
-        return [rank_of(piece[start:stop]) for start, stop in enumerate(following) if stop >= 0]
-
     def _resolve(self, pieces: pa.Array) -> pa.Array:
-        """The ids of each pre-token, as little-endian 32-bit integers in one binary value."""
+        """The list of ids of each pre-token."""
         guesses = self._id_in_slot[self._slot_of(_hashes(pieces))]
-        missed = pc.not_equal(self._tokens.take(guesses), pieces)
-        known = self._merged.get
-        merged = [known(piece) or self._learn(piece) for piece in pieces.filter(missed).to_numpy(False)]
-        whole = pack(guesses.view(np.uint8), 4 * np.arange(len(pieces) + 1))
-        return pc.replace_with_mask(whole, missed, pa.array(merged, pa.binary()))
-
-    def _learn(self, piece: bytes) -> bytes:
-        ids = self.merge(piece)
-        packed = pack_numbers(f"<{len(ids)}i", *ids)
-        if len(self._merged) >= _CACHE_ENTRIES:
-            self._merged.clear()
-        if len(piece) <= _CACHED_BYTES:
-            self._merged[piece] = packed
-        return packed
+        missed = np.flatnonzero(pc.not_equal(self._tokens.take(guesses), pieces))
+        whole = pack_lists(guesses, np.arange(len(pieces) + 1))
+        sources = np.arange(len(pieces))
+        sources[missed] = len(pieces) + np.arange(len(missed))
+        return pa.concat_arrays([whole, self._merger.merge_all(pieces.take(missed))]).take(sources)
 
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:

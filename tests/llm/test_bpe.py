@@ -59,9 +59,10 @@ def test_every_character_is_classed_like_the_library_does(tokenizer, library_enc
     assert tokenizer.encode(strings([text])).to_pylist() == [library_encoding.encode_ordinary(text)]
 
 
-def test_a_very_long_pre_token_is_merged_leftmost_first(tokenizer, library_encoding):
-    text = "a" * 20_001 + "ab" * 5000
-    assert tokenizer.merge(text.encode()) == library_encoding.encode_ordinary(text)
+def test_pre_tokens_of_any_length_are_merged_leftmost_first(tokenizer, library_encoding):
+    texts = ["a" * 20_001 + "ab" * 5000, *(unit * n for unit in ("a", "-", "zq") for n in range(70))]
+    expected = [library_encoding.encode_ordinary(text) for text in texts]
+    assert tokenizer.encode(strings(texts)).to_pylist() == expected
 
 
 def test_unknown_ids_and_incomplete_vocabularies_are_errors(tokenizer):
