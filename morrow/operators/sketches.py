@@ -1,4 +1,7 @@
-"""Approximate profiles: one pass over the log, and only fixed-size sketches are shuffled."""
+"""Approximate profiles: one pass over the log, and only fixed-size sketches are shuffled.
+
+Sketches are merged in two stages, so that no task gets one from every task of a wide scan.
+"""
 
 import math
 from collections.abc import Sequence
@@ -8,12 +11,11 @@ from pyspark.sql import functions as F
 
 from morrow.operators.profile import KEY_COLUMNS, measured_values
 from morrow.operators.resample import dated_readings
-from morrow.session import task_count
 
 PERCENTS = (1, 25, 50, 75, 99)
 DISTINCT_ERROR = 0.013
 RANK_ERROR = 0.0002
-_WAVES = 4
+_FAN_IN = 512
 
 
 def approx_column_profile(log: DataFrame, error: float = DISTINCT_ERROR) -> DataFrame:
@@ -25,30 +27,35 @@ def approx_column_profile(log: DataFrame, error: float = DISTINCT_ERROR) -> Data
     log2_of_kept_hashes = math.ceil(math.log2(2 / error**2))
 
     def profile(name: str) -> Column:
-        sketch = F.theta_sketch_agg(F.xxhash64(name), log2_of_kept_hashes)
+        sketch = F.theta_union_agg(name, log2_of_kept_hashes)
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
+            F.zeroifnull(F.sum("rows")).alias("row_count"),
             F.theta_sketch_estimate(sketch).alias("distinct_estimate"),
         )
 
+    parts = log.groupBy(_part()).agg(
+        F.count("*").alias("rows"),
+        *(F.theta_sketch_agg(F.xxhash64(n), log2_of_kept_hashes).alias(n) for n in KEY_COLUMNS),
+    )
     columns = F.array(*map(profile, KEY_COLUMNS))
-    return _in_few_parts(log).agg(columns.alias("columns")).select(F.inline_outer("columns"))
+    return parts.agg(columns.alias("columns")).select(F.inline_outer("columns"))
 
 
 def approx_value_quantiles(
     log: DataFrame, percents: Sequence[int] = PERCENTS, error: float = RANK_ERROR
 ) -> DataFrame:
-    """Per variable and percent, an actual value whose rank is off by at most the share `error`."""
+    """Per variable and percent, an actual value whose rank is off by about the share `error`."""
     shares = [percent / 100 for percent in percents]
-    variables = (
-        _in_few_parts(measured_values(log))
-        .groupBy("variable")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.percentile_approx("value", shares, round(1 / error)).alias("quantile"),
-            F.lit(list(percents)).alias("percent"),
-        )
+    size = math.ceil(2 / error)
+    sketch = F.kll_sketch_agg_double("value", size).alias("sketch")
+    parts = measured_values(log).groupBy("variable", _part()).agg(sketch)
+    merged = parts.groupBy("variable").agg(F.kll_merge_agg_double("sketch", size).alias("sketch"))
+    variables = merged.select(
+        "variable",
+        F.kll_sketch_get_n_double("sketch").alias("value_count"),
+        F.kll_sketch_get_quantile_double("sketch", F.lit(shares)).alias("quantile"),
+        F.lit(list(percents)).alias("percent"),
     )
     pairs = F.inline(F.arrays_zip("percent", "quantile"))
     quantiles = variables.select("variable", "value_count", pairs)
@@ -57,12 +64,17 @@ def approx_value_quantiles(
 
 def approx_daily_coverage(log: DataFrame, error: float = DISTINCT_ERROR) -> DataFrame:
     """Per date and variable: its values, and an estimate of how many people delivered them."""
-    known = _in_few_parts(dated_readings(log).where(F.isnotnull("value")))
-    return known.groupBy("date", "variable").agg(
-        F.count("*").alias("value_count"), F.approx_count_distinct("id", error).alias("id_estimate")
+    log2_of_kept_hashes = math.ceil(math.log2(1 / error**2))
+    known = dated_readings(log).where(F.isnotnull("value"))
+    parts = known.groupBy("date", "variable", _part()).agg(
+        F.count("*").alias("values"),
+        F.theta_sketch_agg(F.xxhash64("id"), log2_of_kept_hashes).alias("ids"),
+    )
+    return parts.groupBy("date", "variable").agg(
+        F.sum("values").alias("value_count"),
+        F.theta_sketch_estimate(F.theta_union_agg("ids", log2_of_kept_hashes)).alias("id_estimate"),
     )
 
 
-def _in_few_parts(rows: DataFrame) -> DataFrame:
-    """One task merges a group's sketches, so their number should follow the cores, not the data."""
-    return rows.coalesce(_WAVES * task_count(rows.sparkSession))
+def _part() -> Column:
+    return F.floor(F.spark_partition_id() / _FAN_IN).alias("part")

@@ -1,10 +1,13 @@
 """Keeping stored tables current as late uploads come in.
 
 Each job takes the log as it was cut, all uploads received so far, and the folder of its table. It
-builds the table on the first run and applies only the batches that are newer than the table, so it
-can be repeated, or resumed after a stop, at any time.
+builds the table on the first run and applies only the batches that the table lacks, so it can be
+repeated, or resumed after a stop, at any time. A batch that has grown since it was applied, or that
+arrives after a later one, is applied again together with all that follow it.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +15,14 @@ from morrow.operators.joins import Lookup
 from morrow.operators.resample import dated_readings, period_value, sum_readings
 from morrow.operators.uploads import apply_uploads, newest_versions, row_versions
 from morrow.plans.prepare import TABULAR_VALUES, Preparation, supervised_table
+from morrow.sources.files import children, mark
 from morrow.sources.keyed_table import KeyedTable
-from morrow.sources.workspace import checkpoint
+from morrow.sources.small import collect_at_most
+from morrow.sources.tables import store
+from morrow.sources.workspace import new_folder
 from morrow.spec import MOOD_STUDY, PanelSpec
 
-# Each batch is a commit of its own. In a longer backlog, the oldest batches share the first one.
-COMMITS_PER_RUN = 16
+MAX_BATCHES = 100_000
 _DAILY_KEY = ["id", "date", "variable"]
 
 
@@ -25,9 +30,9 @@ def refresh_log(log: DataFrame, uploads: DataFrame, path: str) -> DataFrame:
     """Upsert the new batches into the stored log, in order, and return it."""
     table = KeyedTable(log.sparkSession, path, ["row_no"])
     table.create(log.withColumn("batch_no", F.lit(None).cast(uploads.schema["batch_no"].dataType)))
-    for batch_no in _due_commits(table, uploads):
-        due = uploads.where(F.col("batch_no").between(table.version() + 1, batch_no))
-        table.upsert(batch_no, newest_versions(due))
+    for batch_no, size in _due_batches(table, uploads).items():
+        table.upsert(table.version() + 1, newest_versions(uploads.where(_is_batch(batch_no))))
+        _acknowledge(table, {batch_no: size})
     return table.read()
 
 
@@ -41,13 +46,14 @@ def refresh_daily_values(
     columns = [*_DAILY_KEY, "row_count", period_value(spec).alias("daily_value")]
     table = KeyedTable(log.sparkSession, path, _DAILY_KEY)
     table.create(sum_readings(dated_readings(log)).select(columns))
-    if commits := _due_commits(table, uploads):
-        versions = dated_readings(row_versions(log, uploads))
-        sums = checkpoint(_touched_sums(versions, table.version(), commits[0]))
+    if due := _due_batches(table, uploads):
+        sums = _touched_sums(dated_readings(row_versions(log, uploads)), min(due))
+        sums = store(sums, new_folder(log.sparkSession, "touched"), "batch_no")
         is_empty = F.isnull("row_count")
-        for batch_no in commits:
-            touched = sums.where(F.col("batch_no") == batch_no).select(columns)
-            table.upsert(batch_no, touched.where(~is_empty), cleared=touched.where(is_empty))
+        for batch_no, size in due.items():
+            touched = sums.where(_is_batch(batch_no)).select(columns)
+            table.upsert(table.version() + 1, touched.where(~is_empty), touched.where(is_empty))
+            _acknowledge(table, {batch_no: size})
     return table.read()
 
 
@@ -63,15 +69,18 @@ def refresh_features(
         raise ValueError("filling across ids makes people depend on each other; rebuild instead")
     table = KeyedTable(log.sparkSession, path, ["id"])
     table.create(supervised_table(log, how))
-    if commits := _due_commits(table, uploads):
-        changed = row_versions(log, uploads).where(_changed_after(table.version()))
+    if due := _due_batches(table, uploads):
+        changed = row_versions(log, uploads).where(_changed_from(min(due)))
         affected = Lookup(changed.select("id").dropna().distinct(), ["id"])
-        rows = supervised_table(affected.narrow(apply_uploads(log, uploads)), how)
-        table.upsert(commits[-1], rows.join(affected.rows, "id", "left_semi"), affected.rows)
+        theirs = apply_uploads(affected.narrow(log), uploads).where(F.isnull("batch_no"))
+        theirs = theirs.unionByName(affected.narrow(newest_versions(uploads)))
+        rows = supervised_table(theirs, how).join(affected.side, "id", "left_semi")
+        table.upsert(table.version() + 1, rows, affected.rows)
+        _acknowledge(table, due)
     return table.read()
 
 
-def _touched_sums(versions: DataFrame, applied: int, first_commit: int) -> DataFrame:
+def _touched_sums(versions: DataFrame, first_batch: int) -> DataFrame:
     """Per commit and group that it touches, the group's sums just after it; null if it is empty.
 
     All commits share two passes over the log. Groups are summed afresh from the versions that stand
@@ -79,11 +88,11 @@ def _touched_sums(versions: DataFrame, applied: int, first_commit: int) -> DataF
     """
     batch_no, since, until = F.col("batch_no"), F.col("since"), F.col("until")
     touches = (
-        versions.where(_changed_after(applied))
+        versions.where(_changed_from(first_batch))
         .select(*_DAILY_KEY, F.explode(F.array(since, until)).alias("batch_no"))
-        .where(batch_no > applied)
+        .where(batch_no >= first_batch)
         .groupBy(_DAILY_KEY)
-        .agg(F.collect_set(F.greatest(batch_no, F.lit(first_commit))).alias("commits"))
+        .agg(F.collect_set(batch_no).alias("commits"))
     )
     touched = Lookup(touches, _DAILY_KEY)
     parts = sum_readings(touched.narrow(versions), "since", "until").join(touched.rows, _DAILY_KEY)
@@ -97,12 +106,39 @@ def _touched_sums(versions: DataFrame, applied: int, first_commit: int) -> DataF
     return per_commit.groupBy(*_DAILY_KEY, "batch_no").agg(*sums)
 
 
-def _changed_after(batch_no: int) -> Column:
-    """Whether a later batch begins or ends this version of a row."""
-    return (F.col("since") > batch_no) | (F.col("until") > batch_no)
+def _changed_from(batch_no: int) -> Column:
+    """Whether this batch or a later one begins or ends this version of a row."""
+    return (F.col("since") >= batch_no) | (F.col("until") >= batch_no)
+
+
+def _is_batch(batch_no: int) -> Column:
+    return F.col("batch_no") == batch_no
+
+
+def _due_batches(table: KeyedTable, uploads: DataFrame) -> dict[int, int]:
+    """The size of each batch, in order, from the first one that `table` has not had in full."""
+    counts = uploads.groupBy("batch_no").agg(F.count_distinct("row_no"))
+    sizes = dict(sorted(collect_at_most(counts, MAX_BATCHES, "batches")))
+    applied = _acknowledged(table)
+    first = next((n for n, size in sizes.items() if size > applied.get(n, 0)), None)
+    if first is None:
+        return {}
+    if lacking := [n for n, size in applied.items() if n > first and sizes.get(n, 0) < size]:
+        raise ValueError(f"batch {first} has new rows, so batches {lacking} are needed again in full")
+    return {n: size for n, size in sizes.items() if n >= first}
+
+
+def _acknowledge(table: KeyedTable, sizes: Mapping[int, int]) -> None:
+    """Leave a receipt for batches just committed. If it gets lost, they are only applied again."""
+    for batch_no, size in sizes.items():
+        mark(table.spark, f"{table.path}/_receipts/{table.version()}_{batch_no}_{size}")
 
 
-def _due_commits(table: KeyedTable, uploads: DataFrame) -> list[int]:
-    """The last batch of each commit that `table` lacks, in order."""
-    due = uploads.where(F.col("batch_no") > table.version()).select("batch_no").distinct()
-    return sorted(row.batch_no for row in due.orderBy(F.desc("batch_no")).take(COMMITS_PER_RUN))
+def _acknowledged(table: KeyedTable) -> dict[int, int]:
+    """The size of each batch that is in effect. Applying a batch again undoes the later ones."""
+    names, applied = children(table.spark, f"{table.path}/_receipts"), {}
+    for _, batch_no, size in sorted(tuple(map(int, name.split("_"))) for name in names):
+        while applied and next(reversed(applied)) >= batch_no:
+            applied.popitem()
+        applied[batch_no] = size
+    return applied

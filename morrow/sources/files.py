@@ -1,4 +1,4 @@
-"""A read-only look at any file system that Spark can reach."""
+"""Names and empty marker files on any file system that Spark can reach."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -23,6 +23,26 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and its folder, unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The non-empty files below `folder` that Spark's readers skip for a leading ``_`` or ``.``."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    hidden, pattern = [], f"{folder}/"
+    while file_system.globStatus(_locate(spark, f"{pattern}*")[1]):
+        for status in file_system.globStatus(_locate(spark, f"{pattern}[_.]*")[1]):
+            if file_system.getContentSummary(status.getPath()).getLength():
+                hidden.append(status.getPath().toString())
+        pattern += "[^_.]*/"
+    return hidden
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects, which PySpark has no public way to reach."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

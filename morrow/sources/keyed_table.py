@@ -1,34 +1,40 @@
 """Repeatable upserts on plain Parquet folders, for clusters without a table format's MERGE."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from morrow.session import task_count
+from morrow.sources import bucketed
 from morrow.sources.files import children, exists
 
 _SNAPSHOT, _CHANGE = "snapshot", "change"
 # The version of the starting rows, below that of any change.
-_START = -(2**63)
+_START = -1
 
 
 class _Folder(NamedTuple):
     version: int
     is_snapshot: bool
-    path: str
+    buckets: int
+    name: str
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A snapshot plus changes with rising version numbers, each in a folder of its own.
+    """Snapshots plus changes with version numbers rising from 0, each in a folder of its own.
 
-    An upsert writes only the rows that change, and a read lets each key's newest change win. A
-    folder counts once Spark has marked it finished and is never touched again, so a job that stops
-    half-way leaves the table as it was. There may be one writer at a time. Folders older than the
-    newest snapshot are no longer read and may be expired.
+    An upsert writes only the rows that change, and a read lets each key's newest change win.
+    Snapshots are bucketed by a hash of the key, so a read shuffles only the changes, and folding
+    changes in rewrites only the buckets that they touch. A folder counts once Spark has marked it
+    finished and is never touched again, so a job that stops half-way leaves the table as it was.
+    There may be one writer at a time. Changes older than the newest snapshot may be expired.
 
     Attributes:
         key: The unit of replacement. Rows may share a key; they are then replaced together.
@@ -40,66 +46,107 @@ class KeyedTable:
     key: Sequence[str]
     compact_after: int = 32
 
-    def create(self, rows: DataFrame) -> None:
-        """Store the starting rows, unless the table exists already."""
-        try:
-            self._folders()
-        except FileNotFoundError:
-            self._write(rows, _SNAPSHOT, "start")
+    def create(self, rows: DataFrame, buckets: int | None = None) -> None:
+        """Store the starting rows, unless the table exists; by default in a bucket per task."""
+        if not any(self._folders()):
+            self._write(self._hashed(rows), _SNAPSHOT, _START, buckets or task_count(self.spark))
 
     def version(self) -> int:
         """The number of the newest change."""
-        return self._folders()[0].version
+        return self._newest().version
 
     def upsert(self, version: int, rows: DataFrame, cleared: DataFrame | None = None) -> bool:
         """Replace the keys in `rows`, and delete those in `cleared` that `rows` does not restate.
 
         Returns False, without evaluating either, if the table has reached `version` already.
         """
-        folders = self._folders()
-        if version <= folders[0].version:
+        newest = self._newest()
+        if version <= newest.version:
             return False
-        change = rows.withColumn("_deleted", F.lit(False))
+        change = self._hashed(rows)
         if cleared is not None:
-            tombstones = cleared.select(*self.key, F.lit(True).alias("_deleted"))
+            tombstones = self._hashed(cleared.select(*self.key), deleted=True)
             change = change.unionByName(tombstones, allowMissingColumns=True)
-        self._write(change.withColumn("_version", F.lit(version).cast("long")), _CHANGE, version)
-        if len(folders) >= self.compact_after:
-            self._write(self.read(), _SNAPSHOT, version)
+        change = change.withColumn("_version", F.lit(version).cast("long"))
+        self._write(change, _CHANGE, version, newest.buckets)
+        if len(paths := self._change_paths()) >= self.compact_after:
+            # The tombstones stay, so that an emptied bucket still hides its older files.
+            touched = self._current(self._buckets_of(self.spark.read.parquet(*paths)))
+            self._write(touched, _SNAPSHOT, version, newest.buckets)
         return True
 
-    def read(self) -> DataFrame:
-        """The current rows. Later upserts do not affect a DataFrame that was already returned."""
-        *change_paths, snapshot_path = (folder.path for folder in self._folders())
-        snapshot = self.spark.read.parquet(snapshot_path)
-        if not change_paths:
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those in the buckets of the keys in `near`.
+
+        Later upserts do not affect a DataFrame that was already returned.
+        """
+        buckets = range(self._newest().buckets) if near is None else self._buckets_of(near)
+        return self._current(buckets).where(~F.col("_deleted")).drop("_hash", "_deleted")
+
+    def _current(self, buckets: Collection[int]) -> DataFrame:
+        """The rows of some buckets, with the tombstones of the changes not yet folded in."""
+        snapshot = self._snapshot(buckets).where(~F.col("_deleted"))
+        if not (paths := self._change_paths()):
             return snapshot
-        schema = f"{snapshot.schema.toDDL()}, _deleted boolean, _version bigint"
-        changes = self.spark.read.schema(schema).parquet(*change_paths)
+        schema = StructType(list(snapshot.schema)).add("_version", "long")
+        changes = self.spark.read.schema(schema).parquet(*paths)
+        if len(buckets) < (count := self._newest().buckets):
+            changes = changes.where(bucketed.bucket_of(F.col("_hash"), count).isin(list(buckets)))
         newest = F.max("_version").over(Window.partitionBy(*self.key))
-        current = changes.withColumn("_newest", newest).where(
-            (F.col("_version") == F.col("_newest")) & ~F.col("_deleted")
-        )
-        same_key = [snapshot[name].eqNullSafe(changes[name]) for name in self.key]
+        current = changes.withColumn("_newest", newest).where("_version = _newest")
+
+        # Spark uses the buckets only if the hash is the one equality of the join.
+        old, new = (F.struct(*(side[name] for name in self.key)) for side in (snapshot, changes))
+        same_key = (snapshot["_hash"] == changes["_hash"]) & old.between(new, new)
         untouched = snapshot.join(changes, same_key, "left_anti")
         return untouched.unionByName(current.select(snapshot.columns))
 
-    def _write(self, rows: DataFrame, kind: str, version: int | str) -> None:
+    def _snapshot(self, buckets: Collection[int]) -> DataFrame:
+        """Each of `buckets` as the newest snapshot that holds it has it."""
+        files, missing = [], set(buckets)
+        for folder in filter(lambda each: each.is_snapshot, self._folders()):
+            held = bucketed.files_by_bucket(self.spark, f"{self.path}/{folder.name}")
+            files += [f"{folder.name}/{name}" for n in missing & held.keys() for name in held[n]]
+            if not (missing := missing - held.keys()):
+                break
+        schema = self.spark.read.parquet(f"{self.path}/{folder.name}").schema
+        return bucketed.read(self.spark, self.path, files, schema, "_hash", folder.buckets)
+
+    def _buckets_of(self, keys: DataFrame) -> set[int]:
+        bucket = bucketed.bucket_of(self._hash(), self._newest().buckets)
+        return {number for (number,) in keys.select(bucket).distinct().collect()}
+
+    def _hash(self) -> Column:
+        return F.xxhash64(*self.key)
+
+    def _hashed(self, rows: DataFrame, deleted: bool = False) -> DataFrame:
+        return rows.withColumns({"_hash": self._hash(), "_deleted": F.lit(deleted)})
+
+    def _write(self, rows: DataFrame, kind: str, version: int, buckets: int) -> None:
         # A unique suffix lets a retry start afresh beside the remains of a failed attempt.
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{kind}_{version}_{uuid4().hex}")
+        path = f"{self.path}/{kind}_{version}_{buckets}_{uuid4().hex}"
+        marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        if kind == _SNAPSHOT:
+            bucketed.write(rows, path, "_hash", buckets, marked)
+        else:
+            rows.write.options(**marked).parquet(path)
+
+    def _newest(self) -> _Folder:
+        for folder in self._folders():
+            return folder
+        raise FileNotFoundError(f"there is no table in {self.path}")
+
+    def _change_paths(self) -> list[str]:
+        changes = takewhile(lambda folder: not folder.is_snapshot, self._folders())
+        return [f"{self.path}/{folder.name}" for folder in changes]
 
-    def _folders(self) -> list[_Folder]:
-        """The finished folders from the newest one back to the newest snapshot."""
-        written, finished = [], []
+    def _folders(self) -> Iterator[_Folder]:
+        """The finished folders, newest first."""
+        written = []
         for name in children(self.spark, self.path):
             if name.startswith((_SNAPSHOT, _CHANGE)):
-                kind, number, _ = name.split("_")
-                version = _START if number == "start" else int(number)
-                written.append(_Folder(version, kind == _SNAPSHOT, f"{self.path}/{name}"))
+                kind, version, buckets, _ = name.split("_")
+                written.append(_Folder(int(version), kind == _SNAPSHOT, int(buckets), name))
         for folder in sorted(written, reverse=True):
-            if exists(self.spark, f"{folder.path}/_SUCCESS"):
-                finished.append(folder)
-                if folder.is_snapshot:
-                    return finished
-        raise FileNotFoundError(f"there is no table in {self.path}")
+            if exists(self.spark, f"{self.path}/{folder.name}/_SUCCESS"):
+                yield folder

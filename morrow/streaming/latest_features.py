@@ -11,6 +11,7 @@ from morrow.operators.features import FIRST_TIMEPOINT
 from morrow.operators.resample import dated_readings
 from morrow.sources.keyed_table import KeyedTable
 from morrow.sources.small import from_records
+from morrow.sources.workspace import checkpoint
 from morrow.spec import MOOD_STUDY, PanelSpec, Trailing
 from morrow.streaming.runner import start
 
@@ -56,7 +57,8 @@ class LatestFeatures:
 
     def _absorb(self, readings: DataFrame, batch_id: int) -> None:
         arrived = self._daily_sums(readings).groupBy("id").agg(self._day_list().alias("new_days"))
-        both = arrived.join(self._table.read().select("id", "days"), "id", "left")
+        arrived = checkpoint(arrived)
+        both = arrived.join(self._table.read(near=arrived).select("id", "days"), "id", "left")
         days = (
             both.select("id", F.inline(F.coalesce(F.concat("new_days", "days"), "new_days")))
             .groupBy("id", "date")

@@ -7,9 +7,12 @@ again with the same output, it goes on where it stopped.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from morrow.session import task_count
 from morrow.sources.keyed_table import KeyedTable
 from morrow.sources.small import from_records
 
+BYTES_PER_TASK = 2**28
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -21,11 +24,16 @@ def watch_folder(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The rows of the files that appear anywhere below `folder`, as a stream."""
+    """The rows of the files that appear anywhere below `folder`, as a stream.
+
+    A backlog is worked off in batches of `files_per_batch`, or else of `BYTES_PER_TASK` per task.
+    """
     # By default Spark skips files stamped over a week before the newest one that it has seen.
     options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
     if files_per_batch:
         options["maxFilesPerTrigger"] = files_per_batch
+    else:
+        options["maxBytesPerTrigger"] = BYTES_PER_TASK * task_count(spark)
     return spark.readStream.load(folder, file_format, schema, **options)
 
 

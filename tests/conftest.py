@@ -3,6 +3,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from morrow.session import start_session
 from tests.studies import write_awkward_study, write_empty_study, write_predictable_study
@@ -10,6 +11,9 @@ from tests.studies import write_awkward_study, write_empty_study, write_predicta
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Other suites import this fixture, and must not reconfigure a session that is running.
+    if running := SparkSession.getActiveSession():
+        return running
     session = start_session(
         {
             "spark.master": "local[*]",
@@ -19,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Results must not depend on the zone, so the tests use one with daylight saving.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         }

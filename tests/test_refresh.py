@@ -3,12 +3,14 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from morrow.plans import refresh
 from morrow.plans.prepare import Preparation
 from morrow.queries import uploads_sql
 from morrow.sources.tables import read_log, read_table
 from tests.compare import assert_same_rows, run_sql
+from tests.frames import tuples
 
 JOBS = pytest.mark.parametrize(
     ("job", "rebuild"),
@@ -49,14 +51,40 @@ def test_resuming_and_replaying(spark, log, uploads, awkward_dir, output, job, r
 
 
 @JOBS
-def test_a_long_backlog_too_large_to_broadcast(
+def test_a_backlog_too_large_to_broadcast(
     spark, log, uploads, awkward_dir, output, no_broadcasts, monkeypatch, job, rebuild
 ):
-    monkeypatch.setattr(refresh, "COMMITS_PER_RUN", 2)
+    monkeypatch.setattr("morrow.operators.uploads.MAX_RANGES", 64)
     assert_same_rows(job(log, uploads, output), run_sql(rebuild, awkward_dir))
     assert rewritten_people(spark, output) <= AFFECTED
 
 
+@JOBS
+def test_batches_that_land_in_halves_or_out_of_order(log, uploads, awkward_dir, output, job, rebuild):
+    job(log, uploads.where("batch_no > 2 OR (batch_no = 1 AND row_no % 2 = 0)"), output)
+    with pytest.raises(ValueError, match="needed again"):
+        job(log, uploads.where("batch_no <= 2"), output)
+    assert_same_rows(job(log, uploads, output), run_sql(rebuild, awkward_dir))
+
+
+def test_every_batch_of_a_long_backlog_is_a_commit(spark, log, output):
+    versions = F.explode(F.sequence(F.lit(1), F.lit(20)))
+    uploads = log.where("row_no = 3").withColumn("batch_no", versions)
+    table = refresh.refresh_log(log, uploads, output)
+    assert len(list(Path(output).glob("change_*"))) == 20
+    assert tuples(table.dropna(subset="batch_no"), "row_no", "batch_no") == [(3, 20)]
+
+
+def test_untouched_people_are_never_recomputed(log, uploads, output, no_broadcasts, monkeypatch):
+    inputs, build = [], refresh.supervised_table
+    monkeypatch.setattr(
+        refresh, "supervised_table", lambda rows, how: inputs.append(rows) or build(rows, how)
+    )
+    refresh.refresh_features(log, uploads, output)
+    everybody, recomputed = ({row.id for row in rows.select("id").collect()} for rows in inputs)
+    assert recomputed and recomputed <= AFFECTED and everybody - AFFECTED
+
+
 def test_features_filled_across_ids_cannot_be_refreshed_by_person(log, uploads, output):
     with pytest.raises(ValueError, match="rebuild instead"):
         refresh.refresh_features(log, uploads, output, Preparation(across_ids=True))
