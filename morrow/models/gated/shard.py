@@ -1,6 +1,5 @@
-"""What a task does with one shard of people: an epoch of mini-batch Adam for each of its trials."""
+"""What a task does with one shard of people: a round of mini-batch Adam for each of its trials."""
 
-import io
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -9,16 +8,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from morrow.models.arrays import to_matrix, to_vectors
+from morrow.models.arrays import pack_arrays, to_matrix, to_vectors, unpack_arrays
 from morrow.models.gated.network import Loss, Network, Shape
 from morrow.models.gated.settings import GatedSettings
 
 # Adam's usual constants (Kingma and Ba 2015).
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-8
+_ROWS_AT_ONCE = 512
 
 
 class Trial(NamedTuple):
-    """A network in training; `parameters` are those that all shards start the epoch from."""
+    """A network in training; `parameters` are those that all shards start the round from."""
 
     settings: GatedSettings
     loss: Loss
@@ -42,9 +42,7 @@ def pack_shard(width: int, rows: pa.Table) -> pa.Table:
     examples = Examples(x, people.indices.to_numpy(), rows["label"].to_numpy())
 
     def packed(chosen: np.ndarray) -> list[bytes]:
-        buffer = io.BytesIO()
-        np.savez(buffer, *(field[chosen] for field in examples))
-        return [buffer.getvalue()]
+        return [pack_arrays(*(field[chosen] for field in examples))]
 
     return pa.table(
         {
@@ -58,39 +56,41 @@ def pack_shard(width: int, rows: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class ShardPass:
-    """One visit to every shard: validate the trials as they stand, then train them for an epoch.
+    """One visit to every shard: validate the trials as they stand, then train them for a round.
 
-    A shard's row carries its ``learners``, the embeddings and Adam moments of each of its trials,
-    from one pass to the next. It leaves ``reports`` to be added up over the shards.
+    A shard's examples only come in. What goes out is a *learner* row per trial: its embeddings and
+    Adam moments for the next pass, and its report, to be added up over the `shards`.
     """
 
     trials: Sequence[Trial]
-    epoch: int
+    shards: int
+    number: int
     validates: bool
     trains: bool
 
-    def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard in batch.to_pylist():
-                train, val = (_unpack(shard[split]) for split in ("train", "val"))
-                visits = [self._visit(shard, each, train, val) for each in shard["learners"]]
-                shard["learners"], shard["reports"] = zip(*visits, strict=True)
-                yield pa.RecordBatch.from_pylist([shard], batch.schema)
+    def run(self, data: pa.Table, learners: pa.Table) -> pa.Table:
+        [shard] = data.to_pylist()
+        train, val = (Examples(*unpack_arrays(shard[split])) for split in ("train", "val"))
+        states = learners.to_pylist()
+        visited = [self._visit(state, shard["people"], train, val) for state in states]
+        return pa.Table.from_pylist(visited, learners.schema)
 
-    def _visit(self, shard: dict, state: dict, train: Examples, val: Examples) -> tuple[dict, dict]:
+    def _visit(self, state: dict, people: int, train: Examples, val: Examples) -> dict:
         trial = self.trials[state["trial"]]
-        learner = Learner(trial, len(shard["people"]), state["embeddings"], state["moments"])
-        report = {"trial": state["trial"], "train_loss": 0.0, "val_loss": 0.0, "val_error": 0.0}
+        learner = Learner(trial, people, state["embeddings"], state["moments"])
+        report = {"train_loss": 0.0, "val_loss": 0.0, "val_error": 0.0}
         if self.validates:
-            outputs = learner.network.forward(learner.inputs(val.x, val.person)).outputs
+            outputs = learner.outputs(val)
             report["val_loss"] = trial.loss.losses(outputs, val.label).sum()
             report["val_error"] = np.abs(trial.loss.predictions(outputs) - val.label).sum()
         if self.trains:
-            rng = np.random.default_rng([trial.settings.seed, shard["shard"], self.epoch])
-            report["train_loss"] = learner.train(train, self.epoch, rng)
+            epoch = 1 + (self.number - 1) // trial.settings.rounds
+            rng = np.random.default_rng([trial.settings.seed, state["shard"], epoch])
+            report["train_loss"] = learner.train(train, self.number, rng)
+            learner.extend(train, self.shards)
         report["parameters"] = (learner.network.parameters * len(train.x)).tobytes()
         kept = {"embeddings": learner.embeddings.tobytes(), "moments": learner.moments.tobytes()}
-        return state | kept, report
+        return state | kept | report
 
 
 class Learner:
@@ -118,24 +118,51 @@ class Learner:
         if embeddings is not None:
             self.embeddings[:] = np.frombuffer(embeddings, np.float32).reshape(people, -1)
             self.moments[:] = np.frombuffer(moments, np.float32).reshape(2, size)
+        self._start = self.values.copy()
 
     def inputs(self, x: np.ndarray, person: np.ndarray) -> np.ndarray:
         return np.concatenate([x, self.embeddings.take(person, axis=0)], axis=1)
 
-    def train(self, examples: Examples, epoch: int, rng: np.random.Generator) -> float:
-        """Learn from each example once, shuffled. Returns the sum of the losses met on the way."""
-        loss, batch_size = self.trial.loss, self.trial.settings.batch_size
-        order = rng.permutation(len(examples.x))
+    def outputs(self, examples: Examples) -> np.ndarray:
+        inputs = self.inputs(examples.x, examples.person)
+        blocks = np.array_split(inputs, 1 + len(inputs) // _ROWS_AT_ONCE)
+        return np.concatenate([self.network.forward(block).outputs for block in blocks], axis=1)
+
+    def train(self, examples: Examples, number: int, rng: np.random.Generator) -> float:
+        """Do round `number`, from 1: learn from its part of the examples as `rng` shuffles them.
+
+        Returns the sum of the losses met on the way.
+        """
+        loss, settings = self.trial.loss, self.trial.settings
+        parts = np.array_split(rng.permutation(len(examples.x)), settings.rounds)
+        order, batch_size = parts[(number - 1) % settings.rounds], settings.batch_size
         x, person, label = (field[order] for field in examples)
         targets = loss.targets(label).astype(np.float32)
         outputs = np.empty_like(targets)
         starts = range(0, len(x), batch_size)
-        for step, start in enumerate(starts, (epoch - 1) * len(starts) + 1):
+        for step, start in enumerate(starts, (number - 1) * len(starts) + 1):
             batch = slice(start, start + batch_size)
             outputs[:, batch] = self.differentiate(x[batch], person[batch], targets[:, batch])
             self._adam_step(step)
         return loss.losses(outputs, label).sum()
 
+    def extend(self, examples: Examples, shards: int) -> None:
+        """Go on in the direction of this round, up to `shards` times as far, while the loss falls.
+
+        A single learner would have taken that many times the steps. Where steps are small, their
+        sum is what it would have reached; where this shard has got there alone, nothing is added.
+        """
+        if shards == 1:
+            return
+        loss, reached = self.trial.loss, self.values.copy()
+        way, lowest, factor = reached - self._start, math.inf, 1
+        while (total := loss.losses(self.outputs(examples), examples.label).sum()) < lowest:
+            if factor == shards:
+                return
+            lowest, reached, factor = total, self.values.copy(), min(2 * factor, shards)
+            self.values[:] = self._start + factor * way
+        self.values[:] = reached
+
     def differentiate(self, x: np.ndarray, person: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Set `gradient` to that of the batch's mean loss, and return the outputs."""
         inputs = self.inputs(x, person)
@@ -187,7 +214,3 @@ def unpack_embeddings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for people, packed in zip(batch["people"], batch["embeddings"], strict=True):
             vectors = np.frombuffer(packed.as_py(), np.float32).reshape(len(people), -1)
             yield pa.record_batch({"id": people.values, "vector": to_vectors(vectors)})
-
-
-def _unpack(packed: bytes) -> Examples:
-    return Examples(*np.load(io.BytesIO(packed)).values())

@@ -16,16 +16,13 @@ from morrow.sources.tables import read_table
 from tests.compare import assert_same_rows
 from tests.frames import planted_sets
 
-SMALL = GatedSettings(hidden_dim=16, embed_dim=2, learning_rate=0.02, batch_size=32)
+# Even a few thousand rows train in several shards.
+SMALL = GatedSettings(
+    hidden_dim=16, embed_dim=2, learning_rate=0.02, batch_size=32, shard_rows=2048
+)
 LOSSES = pytest.mark.parametrize("loss", [SquaredLoss(), OrdinalLoss(5, alpha=0.2)])
 
 
-@pytest.fixture(autouse=True)
-def small_shards(monkeypatch):
-    """Have even a few thousand rows train in several shards."""
-    monkeypatch.setattr(training, "SHARD_ROWS", 2048)
-
-
 def random_learner(loss):
     """A learner in double precision, and one batch in which a person appears twice."""
     rng, shape = np.random.default_rng(0), Shape(3 + SMALL.embed_dim, 4, loss.outputs)
@@ -104,6 +101,43 @@ def test_training_repeats_on_other_partitions_and_with_staged_sums(spark, monkey
     assert_same_rows(again, history)
 
 
+def test_progress_does_not_fall_with_more_shards(spark):
+    """With small steps, where plain averaging would lag most, progress agrees within 10%."""
+    sets = planted_sets(spark, classes=False, people=64).checkpoint()
+    slow = replace(SMALL, learning_rate=0.0005)
+    ways = [{"shard_rows": 6400}, {"shard_rows": 1600, "rounds": 2}, {"shard_rows": 400}]
+    alone, *sharded = (training.fit(sets, replace(slow, **way), 4)[1].collect() for way in ways)
+    assert alone[-1].val_loss < 0.25 * alone[0].val_loss
+    progress = alone[0].val_loss - alone[-1].val_loss
+    for history in sharded:
+        assert history[-1].val_loss == pytest.approx(alone[-1].val_loss, abs=0.1 * progress)
+        assert history[-1].val_loss < 1.15 * alone[-1].val_loss
+
+
+def test_the_last_epoch_can_be_kept_although_an_earlier_one_was_better(spark):
+    sets = planted_sets(spark, classes=False)
+    contrary = sets.withColumn("label", F.expr("IF(split = 'val', 17 - label, label)"))
+    model, history = training.fit(contrary, replace(SMALL, learning_rate=0.001), 3, keep_best=False)
+    scored = model.predict(contrary.where("split = 'val'")).withColumnRenamed("label", "actual")
+    last = history.collect()[-1]
+    assert not last.is_best
+    assert metrics.error_metrics(scored).first().mse == pytest.approx(last.val_loss, rel=1e-5)
+
+
+def test_a_pass_shuffles_the_learners_but_not_the_examples(spark, monkeypatch):
+    passes, visit = [], training._visit
+
+    def recorded(*arguments):
+        passes.append(visit(*arguments))
+        return passes[-1]
+
+    monkeypatch.setattr(training, "_visit", recorded)
+    training.fit(planted_sets(spark, classes=False), SMALL, epochs=1)
+    plan = passes[-1]._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
+    assert not {"train", "val"} & set(passes[-1].columns)
+
+
 def test_training_survives_losing_its_cached_shards(spark, monkeypatch):
     sets, sum_reports = planted_sets(spark, classes=False), training._sum_reports
     model, history = training.fit(sets, SMALL, epochs=3)
