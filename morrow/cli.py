@@ -12,17 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from morrow.functions.intervals import Interval
 from morrow.functions.ordinal import CLASS_STEP
+from morrow.models.gated.model import GatedModel
 from morrow.models.gated.settings import GatedSettings
 from morrow.models.gated.training import FINAL_EPOCHS, SEARCH_EPOCHS, SEARCH_TRIALS
 from morrow.models.selection import best_settings
 from morrow.operators.impute import Technique
-from morrow.plans import forests, from_csv, networks, refresh
-from morrow.plans.prepare import Preparation
+from morrow.plans import comparison, forests, from_csv, networks, refresh
+from morrow.plans.prepare import Preparation, discover_variables
 from morrow.session import start_session
 from morrow.sources.files import exists
 from morrow.sources.tables import LOG_SCHEMA, SCHEMAS
 from morrow.spec import MOOD_STUDY, PanelSpec
 from morrow.streaming import aggregates
+from morrow.streaming.forecasts import LiveForecasts
 from morrow.streaming.ingest import CsvIngest
 from morrow.streaming.latest_features import LatestFeatures
 from morrow.streaming.runner import watch_folder
@@ -54,7 +56,8 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _explore(spark: SparkSession, options: Namespace) -> DataFrame:
     """Report on the size, gaps, ranges and trends of CSV exports."""
-    return from_csv.explore_csv(spark, options.exports, options.output, options.spec)
+    paths = options.exports, options.output
+    return from_csv.explore_csv(spark, *paths, options.spec, options.interval)
 
 
 def _prepare(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -65,7 +68,7 @@ def _prepare(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _tune(spark: SparkSession, options: Namespace) -> DataFrame:
     """Search for the best settings of a forest or a network."""
-    log, how = _open_log(spark, options.log), _preparation(options, options.kind == "network")
+    log, how = _study(spark, options, options.kind == "network")
     if options.kind == "network":
         search = networks.tune(log, options.output, how, options.trials, options.epochs)
     else:
@@ -76,9 +79,10 @@ def _tune(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _forecast(spark: SparkSession, options: Namespace) -> DataFrame:
     """Train and validate a model, and forecast each person's next period."""
-    log, how = _open_log(spark, options.log), _preparation(options, options.kind == "network")
+    log, how = _study(spark, options, options.kind == "network")
     if options.kind == "network":
-        forecast, settings = partial(networks.forecast, epochs=options.epochs), GatedSettings()
+        forecast = partial(networks.forecast, epochs=options.epochs, keep_best=options.keep_best)
+        settings = GatedSettings()
     elif options.kind == "personal":
         forecast = forests.forecast_personal
         settings = forests.BALANCED_CLASSIFIER if how.classes else forests.PERSONAL_SQUARED
@@ -91,6 +95,20 @@ def _forecast(spark: SparkSession, options: Namespace) -> DataFrame:
     return spark.read.parquet(f"{options.output}/metrics")
 
 
+def _compare(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rank all forests and networks on the same held-out days, and keep the winner's forecast."""
+    log, how = _study(spark, options, sequential=False)
+    return comparison.select_best(log, options.output, how, options.tuned).orderBy("place")
+
+
+def _backtest(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Replay the log, refitting each person's forest as time goes by."""
+    log, how = _study(spark, options, sequential=False)
+    settings = forests.BALANCED_CLASSIFIER if how.classes else forests.PERSONAL_SQUARED
+    forests.backtest(log, options.output, settings, how, options.refit_every)
+    return spark.read.parquet(f"{options.output}/metrics")
+
+
 def _rescore(spark: SparkSession, options: Namespace) -> DataFrame:
     """Forecast from a newer log with a saved model, without training again."""
     rescore = networks.rescore if options.kind == "network" else forests.rescore
@@ -123,6 +141,23 @@ def _watch(spark: SparkSession, options: Namespace) -> DataFrame:
     return live.read()
 
 
+def _follow(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Keep each person's forecast by a saved network current while files arrive."""
+    model, how = GatedModel.load(spark, options.model), Preparation.load(spark, options.model)
+    live = LiveForecasts(spark, options.output, model, how)
+    live.start(watch_folder(spark, options.inbox, LOG_SCHEMA), options.every).awaitTermination()
+    return live.read()
+
+
+def _study(
+    spark: SparkSession, options: Namespace, sequential: bool
+) -> tuple[DataFrame, Preparation]:
+    log, how = _open_log(spark, options.log), _preparation(options, sequential)
+    if options.all_variables:
+        how, _ = discover_variables(log, options.output, how)
+    return log, how
+
+
 def _open_log(spark: SparkSession, path: str) -> DataFrame:
     is_loaded = exists(spark, f"{path}/progress")
     return CsvIngest(spark, path).log() if is_loaded else spark.read.parquet(path)
@@ -135,6 +170,7 @@ def _preparation(options: Namespace, sequential: bool) -> Preparation:
         classes=options.classes,
         class_step=options.class_step,
         technique=options.technique,
+        across_ids=options.across_ids,
         sequential=sequential,
     )
 
@@ -147,6 +183,10 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser("morrow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
     spec, how = _spec_options(), _preparation_options()
+    found = ArgumentParser(add_help=False)
+    found.add_argument(
+        "--all-variables", action="store_true", help="also use variables that the spec lacks"
+    )
 
     def add(job: Job, kinds: str, paths: str, *shared: ArgumentParser) -> ArgumentParser:
         name, summary = job.__name__.lstrip("_"), job.__doc__
@@ -159,35 +199,49 @@ def _parser() -> ArgumentParser:
         return command
 
     add(_load, "", "exports output")
-    add(_explore, "", "exports output", spec)
+    explore = add(_explore, "", "exports output", spec)
+    explore.add_argument(
+        "--interval", type=Interval.parse, default="1d", help="period of the trends (default: 1d)"
+    )
 
-    prepare = add(_prepare, "", "exports output", spec, how)
+    prepare = add(_prepare, "", "exports output", spec, how, found)
     prepare.add_argument(
         "--sequential",
         action=BooleanOptionalAction,
         default=True,
         help="add day gaps and a validation set, as networks need (default: yes)",
     )
-    prepare.add_argument(
-        "--all-variables", action="store_true", help="also use variables that the spec lacks"
-    )
 
-    tune = add(_tune, "forest network", "log output", spec, how)
+    tune = add(_tune, "forest network", "log output", spec, how, found)
     tune.add_argument("--trials", type=int, default=SEARCH_TRIALS, help="networks to try")
     tune.add_argument("--epochs", type=int, default=SEARCH_EPOCHS, help="epochs per network")
 
-    forecast = add(_forecast, "forest personal network", "log output", spec, how)
+    forecast = add(_forecast, "forest personal network", "log output", spec, how, found)
     forecast.add_argument("--tuned", help="take the settings from this output of `tune`")
     forecast.add_argument(
         "--settings", type=json.loads, default={}, help='model settings, such as {"trees": 50}'
     )
     forecast.add_argument("--epochs", type=int, default=FINAL_EPOCHS, help="epochs of a network")
+    forecast.add_argument(
+        "--keep-best",
+        action=BooleanOptionalAction,
+        default=True,
+        help="keep a network's best epoch rather than its last (default: yes)",
+    )
+
+    compare = add(_compare, "", "log output", spec, how, found)
+    compare.add_argument("--tuned", help="reuse the searches in this output of `compare`")
+    backtest = add(_backtest, "", "log output", spec, how, found)
+    backtest.add_argument(
+        "--refit-every", type=Interval.parse, default="1w", help="time between fits (default: 1w)"
+    )
 
     add(_rescore, "forest network", "log model output")
     add(_refresh, "log daily-values features", "log uploads output", spec, how)
 
     watch = add(_watch, "exports panel summary features errors", "inbox output", spec)
-    watch.add_argument("--every", help='such as "1 minute" (default: stop once caught up)')
+    for stream in (watch, add(_follow, "", "inbox model output")):
+        stream.add_argument("--every", help='such as "1 minute" (default: stop once caught up)')
     return parser
 
 
@@ -213,6 +267,9 @@ def _preparation_options() -> ArgumentParser:
         default=Technique.INTERPOLATE,
         help="gap filling: interpolate (1, the default), decay (2), carry (3) or causal",
     )
+    options.add_argument(
+        "--across-ids", action="store_true", help="let gap filling reach into other people's rows"
+    )
     options.add_argument(
         "--classes",
         action=BooleanOptionalAction,

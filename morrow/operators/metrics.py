@@ -92,6 +92,24 @@ def predicted_vs_actual(
     )
 
 
+def fit_chart(
+    scored: DataFrame, by: Sequence[str], step: float = CLASS_STEP, top_bin: int = 20
+) -> DataFrame:
+    """`predicted_vs_actual` with all predicted bins of each actual bin, and its ``actual_rows``."""
+    lines = predicted_vs_actual(scored, by, step, top_bin).groupBy(
+        *by, "actual_bin", "line_min", "line_max"
+    )
+    lines = lines.agg(
+        F.map_from_entries(F.collect_list(F.struct("predicted_bin", "row_count"))).alias("counts"),
+        F.sum("row_count").alias("actual_rows"),
+    )
+    cells = lines.withColumn("predicted_bin", F.explode(F.sequence(F.lit(0), F.lit(top_bin))))
+    row_count = F.zeroifnull(F.try_element_at("counts", "predicted_bin")).alias("row_count")
+    return cells.select(
+        *by, "actual_bin", "predicted_bin", row_count, "actual_rows", "line_min", "line_max"
+    )
+
+
 def rank_models(scored: DataFrame) -> DataFrame:
     """Give each ``model`` its ``place`` by validation MSE; near-equal losses go by name."""
     loss = _error() * _error()

@@ -4,14 +4,16 @@ Unless a function says otherwise, no row is skipped, a null id or variable is a
 and non-finite values count as null.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from morrow.functions.intervals import DAY, Interval
 from morrow.functions.numeric import finite, is_finite
 from morrow.operators.joins import Lookup
-from morrow.operators.resample import period_value, resample_long
+from morrow.operators.resample import dated_readings, period_value, sum_readings
 from morrow.sources.small import collect_at_most
 from morrow.sources.workspace import checkpoint
 from morrow.spec import PanelSpec
@@ -132,14 +134,23 @@ def value_histograms(log: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     )
 
 
-def cross_person_trend(log: DataFrame, spec: PanelSpec) -> DataFrame:
-    """Per date and variable, the mean of the people's daily values; each person weighs the same."""
-    daily = resample_long(log).select("date", "variable", period_value(spec).alias("value"))
-    return (
-        daily.where(F.isnotnull("value"))
-        .groupBy("date", "variable")
-        .agg(F.count("*").alias("id_count"), F.avg("value").alias("mean_value"))
-    )
+def cross_person_trend(log: DataFrame, spec: PanelSpec, interval: Interval = DAY) -> DataFrame:
+    """Per period and variable, the mean of the people's values; each person weighs the same."""
+    return _trend(dated_readings(log, interval), spec)
+
+
+def trends_by_interval(log: DataFrame, spec: PanelSpec, intervals: Sequence[str]) -> DataFrame:
+    """`cross_person_trend` for each ``grain`` of `intervals`, such as ``6h``, in one scan."""
+    periods = [
+        F.struct(
+            F.lit(grain).alias("grain"),
+            Interval.parse(grain).floor(F.col("time")).cast("timestamp_ntz").alias("date"),
+        )
+        for grain in dict.fromkeys(intervals)
+    ]
+    every_period = F.inline_outer(F.array(periods))
+    readings = dated_readings(log).select("id", "variable", "value", every_period)
+    return _trend(readings, spec, "grain").withColumnRenamed("date", "bucket_start")
 
 
 def log_report(log: DataFrame) -> DataFrame:
@@ -170,6 +181,15 @@ def log_report(log: DataFrame) -> DataFrame:
     return report.where(~has_no_nulls).select("measure", "id", "subject", "result")
 
 
+def _trend(readings: DataFrame, spec: PanelSpec, *by: str) -> DataFrame:
+    values = sum_readings(readings, *by).withColumn("value", period_value(spec))
+    return (
+        values.where(F.isnotnull("value"))
+        .groupBy(*by, "date", "variable")
+        .agg(F.count("*").alias("id_count"), F.avg("value").alias("mean_value"))
+    )
+
+
 def _figures(table: DataFrame, keys: list[str], **measures: str) -> DataFrame:
     values = [F.col(column).cast("double").alias(name) for name, column in measures.items()]
     return table.select(*keys, *values).unpivot(keys, list(measures), "measure", "result")

@@ -5,15 +5,23 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from morrow.models.forest.personal import fit_and_predict
+from morrow.functions.intervals import WEEK, Interval
+from morrow.models.forest.personal import fit_and_predict, refit_and_predict
 from morrow.models.forest.pooled import PooledForest
 from morrow.models.forest.search import CLASSIFIER_GRID, REGRESSOR_GRID, Grid, grid_search
 from morrow.models.forest.settings import ForestSettings
-from morrow.models.selection import best_settings
+from morrow.models.selection import best_settings, reuse_search
 from morrow.operators import metrics
 from morrow.operators.classes import count_classes, is_learnable
+from morrow.operators.impute import Technique
 from morrow.operators.splits import PRED, TRAIN, VAL, in_split, split_off_validation
-from morrow.plans.prepare import TABULAR_CLASSES, TABULAR_VALUES, Preparation, prepared_sets
+from morrow.plans.prepare import (
+    TABULAR_CLASSES,
+    TABULAR_VALUES,
+    Preparation,
+    prepared_sets,
+    supervised_table,
+)
 from morrow.plans.reports import store_forecast, store_results
 from morrow.sources.tables import store
 from morrow.sources.workspace import checkpoint
@@ -62,7 +70,7 @@ def rescore(log: DataFrame, model_path: str, output: str) -> DataFrame:
     """Write and return the ``forecast`` of a saved forest for a newer log, new people included."""
     spark = log.sparkSession
     forest, how = PooledForest.load(spark, model_path), Preparation.load(spark, model_path)
-    last_days = checkpoint(prepared_sets(log, how).where(in_split(PRED)))
+    last_days = prepared_sets(log, how).where(in_split(PRED))
     return store_forecast(forest.predict(last_days), output, how)
 
 
@@ -81,6 +89,7 @@ def validate_classifier(
     """
     rows = checkpoint(split_off_validation(prepared_sets(log, how), how.val_fraction))
     train = rows.where(in_split(TRAIN))
+    how.save(log.sparkSession, f"{output}/model")
     forest = PooledForest.fit(train, [settings]).save(f"{output}/model")
     predictions = forest.predict(rows.where(in_split(VAL)))
     scored = checkpoint(predictions.withColumnRenamed("label", "actual"))
@@ -121,12 +130,50 @@ def forecast_personal(
 
 
 def tune_and_forecast_personal(
-    log: DataFrame, output: str, grid: Grid = CLASSIFIER_GRID, how: Preparation = TABULAR_CLASSES
+    log: DataFrame,
+    output: str,
+    grid: Grid = CLASSIFIER_GRID,
+    how: Preparation = TABULAR_CLASSES,
+    tuned: str | None = None,
 ) -> DataFrame:
-    """`tune_classifier`, then `forecast_personal` with the best settings and balanced classes."""
+    """`forecast_personal` with balanced classes and the best settings of `tune_classifier`.
+
+    The search stored in the output folder `tuned` is used, or else a new one is run.
+    """
     sets = checkpoint(prepared_sets(log, how))
-    settings = best_settings(_search_classifier(sets, output, grid, how), BALANCED_CLASSIFIER)
-    return _forecast_personal(sets, output, settings, how)
+    if tuned:
+        search = reuse_search(log.sparkSession, tuned, output)
+    else:
+        search = _search_classifier(sets, output, grid, how)
+    return _forecast_personal(sets, output, best_settings(search, BALANCED_CLASSIFIER), how)
+
+
+def backtest(
+    log: DataFrame,
+    output: str,
+    settings: ForestSettings = PERSONAL_SQUARED,
+    how: Preparation = TABULAR_VALUES,
+    every: Interval = WEEK,
+) -> DataFrame:
+    """How per-person forests would have fared if refitted `every` so often, without look-ahead.
+
+    Gaps are filled causally and nothing is scaled, since a scale would know the future. Writes and
+    returns the ``scored`` rows; ``metrics`` sets the forests against "tomorrow equals today".
+    """
+    table = supervised_table(log, replace(how, technique=Technique.CAUSAL, across_ids=False))
+    scored = refit_and_predict(table, settings, every).select(
+        *("id", "date", "refit_date", "train_rows", "train_mean"),
+        F.col("features")[how.spec.lagged_column].alias("persistence"),
+        F.col("label").alias("actual"),
+        "predicted",
+    )
+    scored = store(scored, f"{output}/scored")
+    guesses = scored.withColumnRenamed("predicted", "forest").unpivot(
+        "actual", ["forest", "persistence"], "model", "predicted"
+    )
+    values = metrics.in_target_units(guesses, how.class_step) if how.classes else guesses
+    store(metrics.error_metrics(values, ["model"]), f"{output}/metrics")
+    return scored
 
 
 def compare_criteria(log: DataFrame, how: Preparation = TABULAR_VALUES) -> DataFrame:

@@ -5,7 +5,8 @@ the partitioning by person that all windows share.
 """
 
 import logging
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,7 +19,8 @@ from morrow.functions.templates import on_each
 from morrow.operators import outliers, splits
 from morrow.operators.features import feature_names, with_calendar, with_label, with_trailing
 from morrow.operators.impute import Technique, impute
-from morrow.operators.resample import fill_gaps, wide_panel
+from morrow.operators.profile import list_variables
+from morrow.operators.resample import dated_readings, fill_gaps, wide_panel
 from morrow.operators.scaling import standardize
 from morrow.sources.small import from_records, read_json, store_json
 from morrow.sources.tables import store
@@ -79,6 +81,33 @@ SEQUENTIAL_VALUES = Preparation(sequential=True)
 SEQUENTIAL_CLASSES = Preparation(sequential=True, classes=True)
 
 
+def discover_variables(
+    log: DataFrame, output: str, how: Preparation
+) -> tuple[Preparation, list[str]]:
+    """`how` with every variable of the log as a feature, and those variables in code point order.
+
+    Undeclared ones are summed per period. The list is also written to ``<output>/variables``.
+    """
+    variables = [name for name in list_variables(dated_readings(log)) if name != how.spec.target]
+    spec = how.spec.including(variables)
+    records = [
+        {"position": position, "variable": name, "feature": spec.columns[name]}
+        for position, name in enumerate(variables)
+    ]
+    schema = "position int, variable string, feature string"
+    listed = from_records(log.sparkSession, records, schema)
+    store(listed.coalesce(1), f"{output}/variables")
+    return replace(how, spec=spec), variables
+
+
+def with_variable_array(sets: DataFrame, how: Preparation, variables: Sequence[str]) -> DataFrame:
+    """`sets` with a fixed schema: the features of `variables` become ``variable_features``."""
+    keys, columns = ["id", "date", "split", "label"], how.spec.columns
+    array = F.array([columns[name] for name in variables]).cast("array<double>")
+    derived = (name for name in sets.columns if name not in (*keys, *columns.values()))
+    return sets.select(*keys, array.alias("variable_features"), *derived)
+
+
 def supervised_table(log: DataFrame, how: Preparation = TABULAR_VALUES) -> DataFrame:
     """One row per person and period, without gaps: its features and the next period's ``label``."""
     spec, target = how.spec, how.spec.target_column

@@ -124,7 +124,7 @@ def _due_batches(table: KeyedTable, uploads: DataFrame) -> dict[int, int]:
     if first is None:
         return {}
     if lacking := [n for n, size in applied.items() if n > first and sizes.get(n, 0) < size]:
-        raise ValueError(f"batch {first} has new rows, so batches {lacking} are needed again in full")
+        raise ValueError(f"batch {first} has new rows, so all of {lacking} are needed again")
     return {n: size for n, size in sizes.items() if n >= first}
 
 

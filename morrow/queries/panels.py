@@ -7,7 +7,7 @@ from morrow.operators import resample
 from morrow.operators.ordering import with_position
 from morrow.operators.splits import latest_and_history
 from morrow.sources.tables import read_log, store
-from morrow.sources.workspace import checkpoint, new_folder
+from morrow.sources.workspace import checkpoint, result_folder
 from morrow.spec import MOOD_STUDY
 
 
@@ -26,7 +26,7 @@ def daily_panel_all_variables(
 ) -> DataFrame:
     """The daily values of every variable that occurs; ``<output>/variables`` gives their order."""
     panel, variables = resample.array_panel(read_log(spark, data_dir), MOOD_STUDY)
-    store(variables, f"{output or new_folder(spark, 'panel')}/variables")
+    store(variables, f"{output or result_folder(spark, 'panel')}/variables")
     return panel.withColumnRenamed("values", "daily_values")
 
 
@@ -50,7 +50,7 @@ def fill_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each person's last observed day, to forecast from; the others go to ``<output>/history``."""
     latest, history = latest_and_history(checkpoint(daily_panel(spark, data_dir)))
-    store(history, f"{output or new_folder(spark, 'panel')}/history")
+    store(history, f"{output or result_folder(spark, 'panel')}/history")
     return latest.select("id", "date", "history_days", *MOOD_STUDY.columns.values())
 
 
@@ -64,4 +64,4 @@ def sorted_panel_export(spark: SparkSession, data_dir: str, output: str | None =
     """Store the daily panel so that its files, read in name order, run by person and date."""
     panel = daily_panel(spark, data_dir)
     ordered = with_position(panel, ["id", "date"]).select("position", *panel.columns)
-    return store(ordered, output or new_folder(spark, "sorted-panel"))
+    return store(ordered, output or result_folder(spark, "sorted-panel"))

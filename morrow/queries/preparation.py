@@ -1,6 +1,6 @@
 """Supervised tables and model-ready sets of the study.
 
-Queries that store their result write below `output`, by default a new place in the shared folder.
+Queries that store their result write below `output`, by default a new `result_folder`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from morrow.operators.impute import Technique
 from morrow.plans import prepare
 from morrow.plans.prepare import Preparation, store_prepared_sets, supervised_table
 from morrow.sources.tables import as_log, read_log, read_table, store
-from morrow.sources.workspace import checkpoint, new_folder
+from morrow.sources.workspace import checkpoint, result_folder
 from morrow.spec import MOOD_STUDY, PRODUCT_EVENTS, PanelSpec
 
 
@@ -40,6 +40,12 @@ def supervised_features_across_ids(spark: SparkSession, data_dir: str) -> DataFr
     return supervised_table(read_log(spark, data_dir), Preparation(across_ids=True))
 
 
+def supervised_features_carry_across_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`supervised_features_carry` with values carried from one person to the next in id order."""
+    how = Preparation(technique=Technique.CARRY, across_ids=True)
+    return supervised_table(read_log(spark, data_dir), how)
+
+
 def events_supervised_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same table for a shop's users, labeled with tomorrow's mean purchase value."""
     log = as_log(read_table(spark, data_dir, "events"), "user_id", "ts", "event_type", "value")
@@ -81,11 +87,20 @@ def prepare_sequential_classes(
     return _store_sets(spark, data_dir, output, prepare.SEQUENTIAL_CLASSES)
 
 
+def prepare_all_variables(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """`prepare_sequential_values` with a feature for every variable that the log mentions."""
+    log, output = read_log(spark, data_dir), output or result_folder(spark, "sets")
+    how, variables = prepare.discover_variables(log, output, prepare.SEQUENTIAL_VALUES)
+    return prepare.with_variable_array(store_prepared_sets(log, output, how), how, variables)
+
+
 def scaler_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each person's stored mean and deviation per feature, to scale later data alike."""
     train = supervised_features(spark, data_dir).where(F.isnotnull("label"))
     statistics = scaling.scaler_statistics(train, features.feature_names(train))
-    return store(statistics, output or new_folder(spark, "scaler"))
+    return store(statistics, output or result_folder(spark, "scaler"))
 
 
 def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,4 +123,5 @@ def assemble_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _store_sets(
     spark: SparkSession, data_dir: str, output: str | None, how: Preparation
 ) -> DataFrame:
-    return store_prepared_sets(read_log(spark, data_dir), output or new_folder(spark, "sets"), how)
+    output = output or result_folder(spark, "sets")
+    return store_prepared_sets(read_log(spark, data_dir), output, how)

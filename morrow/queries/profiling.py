@@ -1,5 +1,7 @@
 """A first look at the study's log and its CSV exports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from morrow.operators import profile, resample, sketches
@@ -49,6 +51,13 @@ def cross_person_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.cross_person_trend(read_log(spark, data_dir), MOOD_STUDY)
 
 
+def trends_by_interval(
+    spark: SparkSession, data_dir: str, intervals: Sequence[str] = ("6h", "1w", "1mo")
+) -> DataFrame:
+    """The same trends at other `intervals`, from the rhythm of a day to that of the seasons."""
+    return profile.trends_by_interval(read_log(spark, data_dir), MOOD_STUDY, intervals)
+
+
 def mood_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everybody's raw mood readings."""
     return resample.select_series(read_log(spark, data_dir), [MOOD_STUDY.target]).drop("variable")

@@ -65,6 +65,15 @@ CROSS_PERSON_TREND = f"""
     SELECT date, variable, count(*) AS id_count, avg(value) AS mean_value
     FROM ({period_values()}) WHERE value IS NOT NULL GROUP BY date, variable"""
 
+TRENDS_BY_INTERVAL = " UNION ALL ".join(
+    f"""
+    SELECT '{grain}' AS grain, date AS bucket_start, variable, count(*) AS id_count,
+           avg(value) AS mean_value
+    FROM ({period_values(period=f"time_bucket(INTERVAL '{length}', time)")})
+    WHERE value IS NOT NULL GROUP BY date, variable"""
+    for grain, length in {"6h": "6 hours", "1w": "1 week", "1mo": "1 month"}.items()
+)
+
 MOOD_RATINGS = f"SELECT row_no, id, time, value FROM {_LOG} WHERE variable = 'mood'"
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'

@@ -13,19 +13,19 @@ from morrow.plans.prepare import supervised_table
 from morrow.plans.refresh import refresh_daily_values, refresh_features, refresh_log
 from morrow.queries.preparation import scaler_statistics
 from morrow.sources.tables import read_log, read_table
-from morrow.sources.workspace import new_folder
+from morrow.sources.workspace import result_folder
 
 
 def merge_late_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored log with every correction and late reading upserted, batch by batch."""
     log, uploads = read_log(spark, data_dir), read_table(spark, data_dir, "late_uploads")
-    return refresh_log(log, uploads, output or new_folder(spark, "log"))
+    return refresh_log(log, uploads, output or result_folder(spark, "log"))
 
 
 def daily_values_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored daily values, with only the days that each batch touches rewritten."""
     log, uploads = read_log(spark, data_dir), read_table(spark, data_dir, "late_uploads")
-    return refresh_daily_values(log, uploads, output or new_folder(spark, "daily-values"))
+    return refresh_daily_values(log, uploads, output or result_folder(spark, "daily-values"))
 
 
 def supervised_features_refresh(
@@ -33,7 +33,7 @@ def supervised_features_refresh(
 ) -> DataFrame:
     """The stored feature table, with only the people whom the uploads affect recomputed."""
     log, uploads = read_log(spark, data_dir), read_table(spark, data_dir, "late_uploads")
-    return refresh_features(log, uploads, output or new_folder(spark, "features"))
+    return refresh_features(log, uploads, output or result_folder(spark, "features"))
 
 
 def rescale_with_saved_statistics(

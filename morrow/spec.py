@@ -7,7 +7,10 @@ from functools import cached_property
 from typing import Literal, Self
 
 CALENDAR_FEATURES = ("day_of_week", "timepoint", "is_weekend")
-_BOOKKEEPING = ("id", "date", "step", "is_added", "label", "split", "fold", "days_since_last_obs")
+_BOOKKEEPING = (
+    *("id", "date", "step", "is_added", "label", "split", "fold", "days_since_last_obs", "extreme"),
+    *("history_days", "vector", "outputs", "predicted", "_first", "_gap", "_offset"),
+)
 _LONGEST_COLUMN_NAME = 64
 
 

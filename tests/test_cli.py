@@ -7,6 +7,8 @@ import shlex
 import pytest
 
 from morrow.cli import main
+from morrow.sources.keyed_table import KeyedTable
+from morrow.streaming.ingest import CsvIngest
 from tests.compare import assert_same_rows
 from tests.studies import at, export_line
 
@@ -54,6 +56,19 @@ def test_from_files_to_a_tuned_network_and_back_to_its_forecast(spark, morrow, t
     assert first.count() == 3
     assert_same_rows(again, first)
 
+    CsvIngest(spark, f"{tmp_path}/log").log().write.parquet(f"{tmp_path}/inbox")
+    morrow("follow ~/inbox ~/first/model ~/live")
+    live = KeyedTable(spark, f"{tmp_path}/live/table", ["id"]).read()
+    assert_same_rows(live.select("id", "predicted"), first.select("id", "predicted"))
+
+
+def test_backtest_can_use_variables_that_the_spec_lacks(spark, morrow, tmp_path, capsys):
+    (tmp_path / "bare.json").write_text('{"target": "sleep"}')
+    morrow("load ~/exports ~/log")
+    morrow("backtest ~/log ~/out --spec ~/bare.json --all-variables --refit-every 2w")
+    assert "persistence" in capsys.readouterr().out
+    assert spark.read.parquet(f"{tmp_path}/out/variables").first().variable == "coffee"
+
 
 def test_forecast_takes_model_settings(morrow, capsys):
     morrow("load ~/exports ~/log")

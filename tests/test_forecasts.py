@@ -1,39 +1,54 @@
 """The forecasting jobs score the right rows of a study, and beat naive guesses on held-out days."""
 
+import json
 import os
+from concurrent.futures import wait
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from morrow.models.gated.network import OrdinalLoss, SquaredLoss
-from morrow.queries import forests, networks
+from morrow.plans.forests import backtest, rescore
+from morrow.queries import comparison, forests, networks
 from morrow.queries.preparation_sql import (
     PREPARE_SEQUENTIAL_CLASSES,
     PREPARE_SEQUENTIAL_VALUES,
     PREPARE_TABULAR_CLASSES,
     PREPARE_TABULAR_VALUES,
+    SUPERVISED_FEATURES_CAUSAL,
     sequential_sets,
     supervised,
     tabular_sets,
 )
 from morrow.queries.uploads_sql import MERGE_LATE_UPLOADS
+from morrow.sources.tables import read_log
 from tests.compare import assert_same_rows, run_sql
+from tests.frames import log_of
 
 ROW = ["id", "date", "split", "actual"]
+# The forecasts that reuse a stored search, each with the query that stores it.
+SEARCHES = {
+    networks.forecast_gated_classes: networks.tune_gated_classifier,
+    networks.forecast_gated_values: networks.tune_gated_regressor,
+    forests.forecast_person_forest_classes: forests.tune_forest_classifier,
+}
+COMPARISONS = [comparison.select_best_forecaster, comparison.forecast_fit_charts]
 JOBS = [
-    networks.forecast_gated_classes,
-    networks.forecast_gated_values,
+    *SEARCHES.values(),
     networks.train_gated_classifier,
     networks.train_gated_regressor,
     networks.rescore_with_saved_network,
     forests.forecast_pooled_forest,
     forests.rescore_with_saved_forest,
     forests.validate_pooled_forest,
-    forests.forecast_person_forest_classes,
     forests.tune_forest_regressor,
     forests.forecast_person_forest_squared,
     forests.forecast_person_forest_absolute,
+    forests.backtest_weekly_refit,
+    *COMPARISONS,
+    *SEARCHES,
 ]
 
 
@@ -61,19 +76,38 @@ TOUCHED_IDS = """
 @pytest.fixture(scope="module")
 def runs(spark, predictable_dir, tmp_path_factory, side_by_side):
     """For each job, its pending result on the study together with its output folder."""
-    outputs = tmp_path_factory.mktemp("forecasts")
+    outputs, pending = tmp_path_factory.mktemp("forecasts"), {}
+    folders = {search: f"tuned/{model_name(job)}" for job, search in SEARCHES.items()}
 
     def run(job):
-        output = str(outputs / job.__name__)
-        return job(spark, predictable_dir, output), output
+        output, options = str(outputs / folders.get(job, job.__name__)), {}
+        if job in SEARCHES:
+            _, options["tuned"] = pending[SEARCHES[job]].result()
+        elif job in COMPARISONS:
+            wait(pending[search] for search in SEARCHES.values())
+            options["tuned"] = str(outputs / "tuned")
+        return job(spark, predictable_dir, output, **options), output
 
-    return {job: side_by_side.submit(run, job) for job in JOBS}
+    for job in JOBS:
+        pending[job] = side_by_side.submit(run, job)
+    return pending
+
+
+def model_name(query) -> str:
+    return query.__name__.removeprefix("forecast_")
 
 
 def train_and_val(scored: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     return scored[scored.split == "train"], scored[scored.split == "val"]
 
 
+def in_moods(result) -> pd.DataFrame:
+    scored = result.toPandas()
+    if dict(result.dtypes)["predicted"] == "int":
+        scored[["actual", "predicted"]] *= 0.5
+    return scored
+
+
 def mae(rows: pd.DataFrame, guess) -> float:
     return (rows.actual - guess).abs().mean()
 
@@ -84,7 +118,8 @@ def mse(rows: pd.DataFrame, guess) -> float:
 
 def assert_results_are_stored(scored: pd.DataFrame, output: str, *more: str) -> None:
     assert scored.predicted.notna().all()
-    assert set(os.listdir(output)) == {"scored", "forecast", "metrics", *more}
+    usual = {"scored", "forecast", "metrics", "predicted_vs_actual"}
+    assert set(os.listdir(output)) == {*usual, *more}
     forecast = pd.read_parquet(f"{output}/forecast")
     assert sorted(forecast.id) == sorted(scored.id[scored.split == "pred"])
     assert {gap.days for gap in forecast.forecast_date - forecast.date} == {1}
@@ -121,6 +156,108 @@ def test_the_validation_report_adds_up_and_beats_chance(runs, predictable_dir):
     assert report.hits.sum() > 1.15 * lucky_hits
 
 
+def test_the_validated_forest_can_rescore(spark, runs, predictable_dir, output):
+    _, validation = runs[forests.validate_pooled_forest].result()
+    forecast = rescore(read_log(spark, predictable_dir), f"{validation}/model", output)
+    last_days = f"SELECT id, date FROM ({PREPARE_TABULAR_CLASSES}) WHERE split = 'pred'"
+    assert_same_rows(forecast.dropna().select("id", "date"), run_sql(last_days, predictable_dir))
+
+
+def test_the_classifier_grid(runs):
+    search = runs[forests.tune_forest_classifier].result()[0].toPandas()
+    grid = {"max_depth": {10, 20}, "max_features": {"sqrt", "log2"}, "min_leaf": {1, 2}}
+    grid |= {"min_split": {2, 5}, "trees": {100, 200}}
+    assert list(search.columns) == [*grid, "row_count", "mean_accuracy", "is_best"]
+    assert {name: set(search[name]) for name in grid} == grid
+    assert not search.duplicated(list(grid)).any() and search.mean_accuracy.between(0, 1).all()
+
+
+@pytest.mark.parametrize("query", [networks.tune_gated_classifier, networks.tune_gated_regressor])
+def test_network_searches(runs, predictable_dir, query):
+    search, classes = runs[query].result()[0].toPandas(), query is networks.tune_gated_classifier
+    settings = ["hidden_dim", "embed_dim", "learning_rate", "batch_size", *["alpha"] * classes]
+    results = ["train_rows", "val_rows", "val_loss", *["val_mae"] * classes, "is_best"]
+    assert list(search.columns) == ["trial", *settings, *results]
+    assert sorted(search.trial) == list(range(100)) and not search.duplicated(settings).any()
+    assert search.hidden_dim.between(32, 128).all() and search.embed_dim.between(4, 16).all()
+    assert search.learning_rate.between(1e-4, 1e-2).all() and (search.val_loss >= 0).all()
+
+    sets = PREPARE_SEQUENTIAL_CLASSES if classes else PREPARE_SEQUENTIAL_VALUES
+    rows = run_sql(f"SELECT split, label AS actual FROM ({sets})", predictable_dir).to_pandas()
+    train, val = train_and_val(rows)
+    if classes:
+        assert search.val_mae.min() < 0.5 * mae(val, train.actual.mode()[0])
+        class_errors = search.val_mae * len(val) / 0.5
+        assert list(class_errors) == pytest.approx(list(class_errors.round()))
+        assert (class_errors.round() % 2 == 1).any()
+    else:
+        assert search.val_loss.min() < 0.9 * mse(val, train.actual.mean())
+
+
+def test_the_best_forecaster_is_chosen_on_common_days(runs, predictable_dir):
+    result, output = runs[comparison.select_best_forecaster].result()
+    days = run_sql(SUPERVISED_FEATURES_CAUSAL, predictable_dir).to_pandas()
+    days = days.set_index(["id", "date"])
+    guesses, forecasts = {"persistence": days.lagged_mood}, {}
+    for job in (job for job in JOBS if job.__name__.startswith("forecast_")):
+        if job not in COMPARISONS:
+            scored = in_moods(runs[job].result()[0]).set_index(["id", "date"])
+            guesses[model_name(job)] = scored.predicted[scored.split == "val"]
+            forecasts[model_name(job)] = scored.predicted[scored.split == "pred"]
+    cases = pd.DataFrame(guesses).dropna()
+    errors = cases.sub(days.label[cases.index], axis=0).pow(2).mean().sort_values()
+
+    ranking = result.toPandas().sort_values("place").set_index("model")
+    assert list(ranking.index) == list(errors.index) and list(ranking.place) == list(range(1, 8))
+    assert list(ranking.mse) == pytest.approx(list(errors))
+    assert set(ranking.case_count) == {len(cases)} and ranking.r2.iloc[0] > 0.25
+    published = pd.read_parquet(f"{output}/forecast").set_index(["id", "date"]).predicted
+    assert published.to_dict() == pytest.approx(forecasts[ranking.index[0]].to_dict())
+    assert len(pd.read_parquet(f"{output}/cases")) == 7 * len(cases)
+
+
+def test_fit_charts_count_every_scored_row(runs):
+    charts = runs[comparison.forecast_fit_charts].result()[0].toPandas()
+    lines = charts.groupby(["model", "split", "actual_bin"])
+    assert set(lines.size()) == {21} and lines.row_count.sum().equals(lines.actual_rows.max())
+    regressors = forests.forecast_person_forest_squared, forests.forecast_person_forest_absolute
+    models = [*SEARCHES, *regressors]
+    assert set(charts.model) == set(map(model_name, models))
+    for job in models:
+        scored = in_moods(runs[job].result()[0]).dropna()
+        bins = [np.floor(2 * scored[name]).clip(0, 20) for name in ("actual", "predicted")]
+        own = charts[(charts.model == model_name(job)) & (charts.row_count > 0)]
+        counts = own.set_index(["split", "actual_bin", "predicted_bin"]).row_count
+        assert counts.to_dict() == scored.groupby([scored.split, *bins]).size().to_dict()
+        assert own.line_max.max() == scored.actual.max() and bins[0].corr(bins[1]) > 0.25
+
+
+def test_the_backtest_scores_every_day_that_has_a_past(runs, predictable_dir):
+    result, output = runs[forests.backtest_weekly_refit].result()
+    expected = f"""
+        WITH days AS (
+            SELECT *, date_trunc('week', date)::DATE AS week_start
+            FROM ({SUPERVISED_FEATURES_CAUSAL}) WHERE label IS NOT NULL)
+        SELECT d.id, d.date, d.week_start, count(*) AS train_rows, avg(p.label) AS train_mean,
+               d.lagged_mood AS persistence, d.label AS actual
+        FROM days d JOIN days p ON d.id = p.id AND p.date < d.week_start GROUP BY ALL"""
+    assert_same_rows(result.drop("predicted"), run_sql(expected, predictable_dir))
+    scored = result.toPandas()
+    assert mse(scored, scored.predicted) < 0.9 * mse(scored, scored.train_mean)
+    reported = pd.read_parquet(f"{output}/metrics").set_index("model").mse.to_dict()
+    guesses = {"forest": scored.predicted, "persistence": scored.persistence}
+    errors = {model: mse(scored, guess) for model, guess in guesses.items()}
+    assert reported == pytest.approx(errors)
+
+
+def test_the_backtest_never_looks_ahead(spark, output):
+    moods = list(np.random.default_rng(0).uniform(1, 10, 45))
+    log = log_of(spark, {("ann", "mood"): moods, ("twin", "mood"): [*moods[:31], *[1.0] * 14]})
+    predicted = backtest(log, output).toPandas().pivot(index="date", columns="id").predicted
+    agree = list(predicted.ann == predicted.twin)
+    assert all(agree[:-13]) and not all(agree[-13:])
+
+
 def test_tuned_personal_classifiers(runs, predictable_dir):
     result, output = runs[forests.forecast_person_forest_classes].result()
     expected = run_sql(of_trained_people(PREPARE_TABULAR_CLASSES), predictable_dir)
@@ -194,6 +331,9 @@ def test_tuned_networks(runs, predictable_dir, query, sets):
     for table, length in [(search, 100), (history, 25)]:
         assert list(table.train_rows + table.val_rows) == [len(train) + len(val)] * length
         assert list(table.val_loss[table.is_best]) == [table.val_loss.min()]
+    saved = json.loads("".join(f.read_text() for f in Path(output, "model/settings").glob("part*")))
+    assert saved["hidden_dim"] == search.hidden_dim[search.is_best].item()
+    assert {"shard_rows", "rounds"} <= saved.keys()
     first, *_, last = history.sort_values("epoch").train_loss
     assert last < first
 

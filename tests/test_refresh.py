@@ -60,7 +60,7 @@ def test_a_backlog_too_large_to_broadcast(
 
 
 @JOBS
-def test_batches_that_land_in_halves_or_out_of_order(log, uploads, awkward_dir, output, job, rebuild):
+def test_batches_in_halves_or_out_of_order(log, uploads, awkward_dir, output, job, rebuild):
     job(log, uploads.where("batch_no > 2 OR (batch_no = 1 AND row_no % 2 = 0)"), output)
     with pytest.raises(ValueError, match="needed again"):
         job(log, uploads.where("batch_no <= 2"), output)

@@ -3,12 +3,15 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from morrow.operators.features import feature_names
 from morrow.operators.impute import Technique
 from morrow.operators.splits import latest_and_history
-from morrow.plans.prepare import Preparation, supervised_table
+from morrow.plans.prepare import SEQUENTIAL_VALUES, Preparation, prepared_sets, supervised_table
+from morrow.queries.networks import saved_network
 from morrow.sources.keyed_table import KeyedTable
 from morrow.sources.tables import SCHEMAS, read_table
 from morrow.streaming import aggregates
+from morrow.streaming.forecasts import LiveForecasts
 from morrow.streaming.latest_features import LatestFeatures
 from morrow.streaming.runner import watch_folder
 from tests.compare import assert_same_rows
@@ -42,15 +45,29 @@ def crash_after_upsert(patch):
 )
 def test_shuffled_deliveries_with_a_crash(spark, awkward_dir, tmp_path, output, make_job, table):
     job, rows = make_job(spark, output), read_table(spark, awkward_dir, table)
+    deliver_with_a_crash(job, rows, tmp_path, table)
+    assert_same_rows(job.read(), in_one_batch(job, rows))
+
+
+def test_live_forecasts_equal_scoring_the_whole_log(spark, awkward_dir, tmp_path, output):
+    log = read_table(spark, awkward_dir, "observations")
+    sets = prepared_sets(log, SEQUENTIAL_VALUES)
+    model = saved_network(spark, awkward_dir, "regressor", feature_names(sets))
+    job = LiveForecasts(spark, output, model)
+    deliver_with_a_crash(job, log, tmp_path, "observations")
+    expected = model.predict(sets.where("split = 'pred'")).select("id", "date", "predicted")
+    assert_same_rows(job.read().select(expected.columns), expected)
+
+
+def deliver_with_a_crash(job, rows, tmp_path, table):
     first, second, third = rows.randomSplit([1.0] * 3, seed=0)
 
     def deliver_and_run(delivery):
         delivery.write.parquet(f"{tmp_path}/inbox", "append")
-        job.start(watch_folder(spark, f"{tmp_path}/inbox", SCHEMAS[table])).awaitTermination()
+        job.start(watch_folder(job.spark, f"{tmp_path}/inbox", SCHEMAS[table])).awaitTermination()
 
     deliver_and_run(first)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
         crash_after_upsert(patch)
         deliver_and_run(second)
     deliver_and_run(third)
-    assert_same_rows(job.read(), in_one_batch(job, rows))
