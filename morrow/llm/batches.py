@@ -7,7 +7,6 @@ Array code needs tens of bytes of working memory for each byte of text, so texts
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -91,7 +91,7 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """`encoded` with ``decoded``, the bytes of its ``token_ids``. A null list gives no bytes.
 
-    They stay bytes because a list that was cut may end inside a character. Unknown ids are an error.
+    They stay bytes, as a list that was cut may end inside a character. Unknown ids are an error.
     """
     bound_batches(encoded.sparkSession)
     shared = broadcast(encoded.sparkSession, tokenizer)

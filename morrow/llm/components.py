@@ -24,7 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         united = per_groups(links.mapInArrow(_unite_batches, LINKS), ["node"], _unite, LINKS)
         links = staged(united.distinct(), "links")
-        parents = summarized(links, "node", F.min("root").alias("above"), F.count("*").alias("roots"))
+        above, roots = F.min("root").alias("above"), F.count("*").alias("roots")
+        parents = summarized(links, "node", above, roots)
         jumps = links.join(parents.withColumnRenamed("node", "root"), "root", "left")
         deep = jumps.where(F.isnotnull("above")).select("node")
         if deep.union(parents.where(F.col("roots") > 1).select("node")).isEmpty():

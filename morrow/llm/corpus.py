@@ -70,4 +70,5 @@ class Corpus:
 
     def without(self, dropped: DataFrame) -> DataFrame:
         """The input, less the documents whose ``row`` is in `dropped`."""
-        return self.rows.join(by_row(dropped.select("row")), "row", "left_anti").select("original.*")
+        kept = self.rows.join(by_row(dropped.select("row")), "row", "left_anti")
+        return kept.select("original.*")

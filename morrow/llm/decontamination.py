@@ -165,23 +165,32 @@ def _hits(windows: DataFrame) -> Column:
 
 
 def _combine(parts: list[DataFrame]) -> DataFrame:
-    """The ``hits`` of each ``row`` over all passes, with overlapping runs merged."""
-    runs = F.flatten(F.collect_list("hits.runs"))
-    gathered = reduce(DataFrame.unionByName, parts).groupBy("row").agg(
+    """The ``hits`` of each ``row`` over all passes."""
+    items = F.sort_array(F.array_distinct(F.flatten(F.collect_list("hits.item_ids"))))
+    hits = F.struct(
         F.max("hits.n_words").alias("n_words"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("hits.item_ids")))).alias("item_ids"),
-        F.sort_array(runs).alias("opens"),
-        F.array_sort(runs, lambda a, b: F.sign(a["stop"] - b["stop"]).cast("int")).alias("closes"),
+        items.alias("item_ids"),
+        _merged(F.flatten(F.collect_list("hits.runs"))).alias("runs"),
     )
-    # A merged run lies between two breaks: places where every run opened so far has closed.
-    pairs = F.arrays_zip("opens", F.array_prepend("closes", F.lit(None)).alias("closes"))
-    breaks = F.filter(pairs, lambda p: F.ifnull(p["opens"]["first"] > p["closes"]["stop"], F.lit(True)))
-    merged = F.zip_with(
-        F.slice(breaks, 1, F.size(breaks) - 1)["opens"],
-        F.slice(breaks, 2, F.size(breaks) - 1)["closes"],
+    return reduce(DataFrame.unionByName, parts).groupBy("row").agg(hits.alias("hits"))
+
+
+def _merged(runs: Column) -> Column:
+    """The union of `runs`. Each lies between two breaks, where all runs opened have closed."""
+
+    def is_break(pair: Column) -> Column:
+        return F.ifnull(pair["opens"]["first"] > pair["closes"]["stop"], F.lit(True))
+
+    closes = F.array_sort(runs, lambda one, other: F.sign(one["stop"] - other["stop"]).cast("int"))
+    pairs = F.arrays_zip(
+        F.sort_array(runs).alias("opens"), F.array_prepend(closes, F.lit(None)).alias("closes")
+    )
+    breaks = F.filter(pairs, is_break)
+    return F.zip_with(
+        F.array_compact(breaks["opens"]),
+        F.array_compact(breaks["closes"]),
         lambda first, last: first.withField("stop", last["stop"]).withField("end", last["end"]),
     )
-    return gathered.select("row", F.struct("n_words", "item_ids", merged.alias("runs")).alias("hits"))
 
 
 def _spans(runs: Column) -> Column:

@@ -20,7 +20,8 @@ _GONE = -1
 
 class Merger:
     def __init__(self, ranks: Mapping[bytes, int]):
-        if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= _NO_RANK:
+        has_all_bytes = all(bytes([byte]) in ranks for byte in range(256))
+        if not has_all_bytes or max(ranks.values()) >= _NO_RANK:
             raise ValueError(f"every single byte needs a rank, and ranks must be below {_NO_RANK}")
         self._ranks = dict(ranks)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
@@ -45,7 +46,8 @@ class Merger:
                 ids = self._byte_ids[data[ranges(bounds[alike], lengths[alike])]]
                 merged.append(self._merge_in_step(ids, lengths[alike], width))
             else:
-                merged.append(pa.array(map(self.merge, pieces.take(alike).to_pylist()), merged[0].type))
+                singly = map(self.merge, pieces.take(alike).to_pylist())
+                merged.append(pa.array(singly, merged[0].type))
         return pa.concat_arrays(merged).take(widths.argsort(kind="stable").argsort())
 
     def merge(self, piece: bytes) -> list[int]:

@@ -204,7 +204,8 @@ def _exhaustive_tiles(groups: DataFrame) -> DataFrame:
 
 
 def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    return per_groups(tiles.join(texts, "row"), ["pivot", "tile"], partial(_link, similarity), LINKS)
+    filled = tiles.join(texts, "row")
+    return per_groups(filled, ["pivot", "tile"], partial(_link, similarity), LINKS)
 
 
 def _link(similarity: Similarity, tiles: pa.RecordBatch) -> pa.Array:

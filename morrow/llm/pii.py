@@ -51,7 +51,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         F.ifnull(F.col("edits"), F.array()),
         lambda done: F.struct(*(done[name].alias(name) for name in ("kind", "start", "end"))),
     )
-    originals = corpus.rows.select("row", "doc_id", F.col("original.text").cast("string").alias("text"))
+    originals = corpus.rows.withColumn("text", F.col("original.text").cast("string"))
     return originals.join(edits, "row", "left").select(
         "doc_id",
         F.coalesce(rewritten, "text").alias("text"),
@@ -89,7 +89,7 @@ def _detect(key: bytes, documents: pa.RecordBatch) -> pa.Array:
 
 
 def _drawing(key: bytes, attempt: int):
-    """A function that gives each entity its ``surrogate`` of this attempt, and that one's digest."""
+    """A function that gives each entity its ``surrogate`` of this attempt, with its digest."""
 
     def draw(entities: pa.Array, kinds: pa.Array, shapes: pa.Array) -> pa.Array:
         surrogates, claims = [], []
@@ -97,7 +97,9 @@ def _drawing(key: bytes, attempt: int):
             random = Random(hmac.digest(key, entity + bytes([attempt]), "sha256"))
             surrogates.append(KINDS[kind].invent(shape, random, attempt))
             claims.append(_digest(key, kind, surrogates[-1]))
-        return record(surrogate=pa.array(surrogates, pa.string()), claim=pa.array(claims, pa.binary()))
+        return record(
+            surrogate=pa.array(surrogates, pa.string()), claim=pa.array(claims, pa.binary())
+        )
 
     return draw
 

@@ -105,7 +105,8 @@ class BlobLedger:
 
     def _unseen(self, history: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         """One ``text`` of each blob that lacks some rules, with the ``versions`` that it lacks."""
-        seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("versions")).alias("seen"))
+        ever = F.flatten(F.collect_set("versions"))
+        seen = self.entries().groupBy("blob").agg(ever.alias("seen"))
         wanted = F.lit([rule.version for rule in rules])
 
         def lacking(blobs: DataFrame) -> DataFrame:
@@ -127,7 +128,8 @@ class BlobLedger:
         versions = F.lit([rule.version for rule in rules])
         kinds = F.lit([rule.kind for rule in rules])
         matches = self.entries().select("blob", F.inline("matches"))
-        ranked = matches.withColumn("rule", F.array_position(versions, F.col("version")).cast("int"))
+        place = F.array_position(versions, F.col("version"))
+        ranked = matches.withColumn("rule", place.cast("int"))
         findings = F.transform(
             F.sort_array(F.collect_set(F.struct("start", "rule", "end"))),
             lambda found: F.struct(

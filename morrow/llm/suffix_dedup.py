@@ -212,12 +212,13 @@ def _sort(parser: Parser, entries: pa.RecordBatch) -> pa.Array:
 
 def _merge_blocks(suffixes: DataFrame) -> DataFrame:
     """``row`` and a span of ``starts`` for the suffixes that occur once over all blocks."""
-    place = F.struct("row", _span(F.col("start"), F.col("end")).alias("starts"))
     own_group = F.when(F.isnull("suffix"), F.struct("row", "start"))
     merged = suffixes.groupBy("trigger", "suffix", own_group).agg(
-        F.sum("copies").alias("copies"), *(F.min(name).alias(name) for name in ("row", "start", "end"))
+        F.sum("copies").alias("copies"),
+        *(F.min(name).alias(name) for name in ("row", "start", "end")),
     )
-    return merged.where(F.col("copies") == 1).select(place.alias("place")).select("place.*")
+    starts = _span(F.col("start"), F.col("end"))
+    return merged.where(F.col("copies") == 1).select("row", starts.alias("starts"))
 
 
 def _merged(spans: Column) -> Column:

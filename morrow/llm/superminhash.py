@@ -27,7 +27,8 @@ def signatures(elements: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarra
     for rank in range(size):
         elements = elements + GOLDEN
         draws = mix(elements)
-        chosen = origins + rank + ((draws & np.uint64(2**32 - 1)).view(np.int64) * (size - rank) >> 32)
+        low_bits = (draws & np.uint64(2**32 - 1)).view(np.int64)
+        chosen = origins + rank + (low_bits * (size - rank) >> 32)
         offers = np.uint64(rank << _FRACTION_BITS) | draws >> np.uint64(64 - _FRACTION_BITS)
         np.minimum.at(slots.ravel(), owners * size + shuffles[chosen], offers)
         shuffles[chosen] = shuffles[origins + rank]

@@ -78,7 +78,7 @@ class ToxicityModel:
         max_rows: int = 20_000,
         max_expressions: int = 1_000,
     ) -> "ToxicityModel":
-        """Learn from the documents that `labels`, a table of ``doc_id`` and ``toxic``, marks 0 or 1.
+        """Learn from the documents that `labels`, with ``doc_id`` and ``toxic``, marks 0 or 1.
 
         Null ids, other labels and wordless texts teach nothing, and an id with both labels is
         toxic. Copies and near copies count once. Without examples of both classes, every score is
@@ -200,7 +200,8 @@ def _count_documents(sample: pa.RecordBatch) -> pa.Array:
     words = Words(sample["text"], PUNCTUATION)
     positions, hashes = map(np.concatenate, zip(*expressions(words), strict=True))
     encoded = pa.array(hashes.view(np.int64)).dictionary_encode()
-    pairs = np.sort(encoded.indices.to_numpy() * np.int64(len(sample)) + owners_of(words.bounds)[positions])
+    owners = owners_of(words.bounds)[positions]
+    pairs = np.sort(encoded.indices.to_numpy() * np.int64(len(sample)) + owners)
     numbers, owners = np.divmod(pairs[run_starts(pairs)], len(sample))
     is_toxic = sample["label"].to_numpy()[owners] == 1
     total = np.bincount(numbers)

@@ -90,7 +90,11 @@ def repeats(rows: list[tuple], length: int = 200) -> list[tuple]:
 
 def secrets(text: str | None) -> list[dict]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    rules = [
+        ("assign", assign, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     found = [
         {"kind": kind, "start": match.start(), "end": match.end()}
         for kind, pattern, group, least in rules

@@ -60,7 +60,8 @@ def test_every_character_is_classed_like_the_library_does(tokenizer, library_enc
 
 
 def test_pre_tokens_of_any_length_are_merged_leftmost_first(tokenizer, library_encoding):
-    texts = ["a" * 20_001 + "ab" * 5000, *(unit * n for unit in ("a", "-", "zq") for n in range(70))]
+    texts = [unit * count for unit in ("a", "-", "zq") for count in range(70)]
+    texts.append("a" * 20_001 + "ab" * 5000)
     expected = [library_encoding.encode_ordinary(text) for text in texts]
     assert tokenizer.encode(strings(texts)).to_pylist() == expected
 

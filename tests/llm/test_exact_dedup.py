@@ -10,7 +10,8 @@ from tests.llm.corpora import assert_kept, documents, numbered, odd_rows, tuples
 
 
 def test_sample_corpus_matches_sql(spark, study_dir):
-    assert_same_rows(queries.exact_duplicates(spark, study_dir), run_sql(EXACT_DUPLICATES, study_dir))
+    found = queries.exact_duplicates(spark, study_dir)
+    assert_same_rows(found, run_sql(EXACT_DUPLICATES, study_dir))
 
 
 @pytest.mark.parametrize(("keep", "choose"), [("smallest", min), ("largest", max)])

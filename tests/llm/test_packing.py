@@ -56,7 +56,8 @@ def test_odd_rows_are_split_losslessly(spark, output, id_bytes):
     layout = Layout(end_id=65535, length=8, id_bytes=id_bytes, window_tokens=20)
     rows = [(1, None), (2, []), (None, [5]), (3, [1, 2]), (3, [1, 2]), (4, [0] * 7), (5, [0] * 8)]
     rows.append((6, list(range(50_000))))
-    assert segments(write_sequences(encoded(spark, rows), layout, output), layout) == cut_up(rows, layout)
+    sequences = write_sequences(encoded(spark, rows), layout, output)
+    assert segments(sequences, layout) == cut_up(rows, layout)
 
 
 def test_empty_table(spark):

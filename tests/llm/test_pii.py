@@ -57,9 +57,14 @@ def test_lookalikes_are_left_alone():
 
 
 def test_names_keep_gender_script_and_coreference(spark):
-    texts = ["Mary Stone met Mr. Peter Stone. Then Mary left.", "Анна Петрова, Иван Петров", "Dr. Stone"]
+    texts = [
+        "Mary Stone met Mr. Peter Stone. Then Mary left.",
+        "Анна Петрова, Иван Петров",
+        "Dr. Stone",
+    ]
     english, russian, doctor = replaced(spark, texts)
-    woman, family, man = re.fullmatch(r"(\w+) (\w+) met Mr\. (\w+) \2\. Then \1 left\.", english).groups()
+    retold = re.fullmatch(r"(\w+) (\w+) met Mr\. (\w+) \2\. Then \1 left\.", english)
+    woman, family, man = retold.groups()
     assert doctor == f"Dr. {family}" and not {woman, family, man} & {"Mary", "Stone", "Peter"}
     assert [names.GENDERS[name.lower()] for name in (woman, man)] == [names.FEMALE, names.MALE]
     parts = re.findall(r"\w+", russian.lower())

@@ -14,7 +14,8 @@ TOXIC = [(n, insulting(n)) for n in range(200, 230)]
 def corpus_dir(spark, tmp_path) -> str:
     labels = [*((n, 0) for n, _ in CLEAN), *((n, 1) for n, _ in TOXIC[:-3])]
     labelled(spark, labels).write.parquet(f"{tmp_path}/labels.parquet")
-    items = from_records(spark, [{"item_id": 1, "text": prose("quiz", 20)}], "item_id bigint, text string")
+    quiz = {"item_id": 1, "text": prose("quiz", 20)}
+    items = from_records(spark, [quiz], "item_id bigint, text string")
     items.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 

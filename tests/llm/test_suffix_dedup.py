@@ -34,7 +34,7 @@ def test_odd_rows_and_the_edges_of_a_repeat(spark):
 
 
 @pytest.mark.parametrize("hot_sample", [0.0, 1.0])
-def test_crowded_triggers_are_split_and_merged_exactly(spark, monkeypatch, many_partitions, hot_sample):
+def test_crowded_triggers_are_split_and_merged(spark, monkeypatch, many_partitions, hot_sample):
     monkeypatch.setattr(suffix_dedup, "BLOCK_ENTRIES", 5)
     monkeypatch.setattr(suffix_dedup, "HOT_SAMPLE", hot_sample)
     passage, base = prose("passage", 12), prose("base", 40)

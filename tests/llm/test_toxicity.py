@@ -11,7 +11,8 @@ from tests.llm.corpora import assert_kept, documents, edited, in_order, odd_rows
 
 def insulting(seed: int, words: int = 60) -> str:
     """Prose with two made-up insults; the second has a new ending every time."""
-    return f"{prose(seed, words // 2)} Grobnik {prose(-seed, words // 2)} zarfel{seed}, {prose(0, 1)}"
+    first, second = prose(seed, words // 2), prose(-seed, words // 2)
+    return f"{first} Grobnik {second} zarfel{seed}, {prose(0, 1)}"
 
 
 def labelled(spark, pairs):
