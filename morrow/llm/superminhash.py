@@ -22,21 +22,23 @@ def signatures(elements: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarra
     """
     slots = np.full((len(bounds) - 1, size), EMPTY)
     owners = owners_of(bounds)
-    shuffles = np.tile(np.arange(size, dtype=np.min_scalar_type(size)), len(elements))
-    origins = np.arange(len(elements)) * size
+    origins = np.zeros(len(elements), int)
+    shuffles = np.arange(size, dtype=np.min_scalar_type(size))
     for rank in range(size):
         elements = elements + GOLDEN
         draws = mix(elements)
-        low_bits = (draws & np.uint64(2**32 - 1)).view(np.int64)
-        chosen = origins + rank + (low_bits * (size - rank) >> 32)
+        picks = rank + ((draws & np.uint64(2**32 - 1)).view(np.int64) * (size - rank) >> 32)
         offers = np.uint64(rank << _FRACTION_BITS) | draws >> np.uint64(64 - _FRACTION_BITS)
-        np.minimum.at(slots.ravel(), owners * size + shuffles[chosen], offers)
-        shuffles[chosen] = shuffles[origins + rank]
+        np.minimum.at(slots.ravel(), owners * size + shuffles[origins + picks], offers)
 
         goes_on = np.flatnonzero((slots.max(axis=1) == EMPTY)[owners])
         if not len(goes_on):
             break
-        elements, owners, origins = elements[goes_on], owners[goes_on], origins[goes_on]
+        elements, owners, origins, picks = (x[goes_on] for x in (elements, owners, origins, picks))
+        if rank == 0:
+            # Only the elements that go on need a permutation of their own.
+            origins, shuffles = np.arange(len(goes_on)) * size, np.tile(shuffles, len(goes_on))
+        shuffles[origins + picks] = shuffles[origins + rank]
     return slots
 
 
