@@ -5,6 +5,8 @@ A stage is a function of ``(spark, docs, sf_dir)``, where `sf_dir` is the folder
 that it keeps, with all their columns. Odd rows are treated as `morrow.llm` describes.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from morrow.llm.exact_dedup import drop_copies
 from morrow.llm.near_dedup import drop_near_copies
 from morrow.llm.queries import training_labels
 from morrow.llm.toxicity import ToxicityModel
+from morrow.session import start_session
 from morrow.sources.tables import store
 from morrow.sources.workspace import result_folder
 
@@ -66,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    options = parser.parse_args()
+    run(start_session(), options.corpus, options.output)
