@@ -22,15 +22,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     their ``node``, so the members of a giant component never meet in one task.
     """
     while True:
-        united = per_groups(links.mapInArrow(_unite_batches, LINKS), ["node"], _unite, LINKS)
-        links = staged(united.distinct(), "links")
+        links = staged(per_groups(links, ["node"], _unite, LINKS).distinct(), "links")
         above, roots = F.min("root").alias("above"), F.count("*").alias("roots")
         parents = summarized(links, "node", above, roots)
         jumps = links.join(parents.withColumnRenamed("node", "root"), "root", "left")
         deep = jumps.where(F.isnotnull("above")).select("node")
         if deep.union(parents.where(F.col("roots") > 1).select("node")).isEmpty():
             return links
-        links = jumps.select("node", F.coalesce("above", "root").alias("root"))
+        jumped = jumps.select("node", F.coalesce("above", "root").alias("root"))
+        links = jumped.mapInArrow(_unite_batches, LINKS)
 
 
 def find_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -104,11 +104,11 @@ def _components(corpus: Corpus, similarity: Similarity) -> DataFrame:
     texts = documents.select("row", "text").join(by_row(groups.select("row").distinct()), "row")
     texts = staged(texts, "candidates")
     blocks = _blocks(F.sum(_weight())).alias("blocks")
-    groups = groups.join(summarized(groups, "pivot", blocks), "pivot")
-    roots = connected_components(_verify(_pivot_tiles(groups), texts, similarity))
+    tiles = _pivot_tiles(groups.join(summarized(groups, "pivot", blocks), "pivot"))
+    roots = connected_components(_verify(tiles, texts, similarity))
 
-    crowded = _with_roots(groups.where(F.col("blocks") > 1), roots)
-    unsettled = staged(_mixed(crowded, "pivot").select("row", "root").distinct(), "unsettled")
+    mixed = _mixed(_with_roots(groups, roots), "pivot", blocks).where(F.col("blocks") > 1)
+    unsettled = staged(mixed.select("row", "root").distinct(), "unsettled")
     if not unsettled.isEmpty():
         suspects = _prefix_groups(texts.join(unsettled, "row"), similarity)
         more = _verify(_exhaustive_tiles(staged(suspects, "suspects")), texts, similarity)
