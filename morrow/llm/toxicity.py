@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morrow.functions.hashing import GOLDEN, mix
@@ -151,11 +151,12 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     described = texts.withColumn("keys", per_text(docs.sparkSession, _family_keys, schema))
     described = staged(described.select("doc_id", "label", "text", "keys.*"), "labelled")
 
-    firsts = (F.min("doc_id").over(Window.partitionBy(key)) for key in _FAMILY_KEYS)
-    heads = described.select("doc_id", F.least(*firsts).alias("first")).where("doc_id = first")
-    return described.join(F.broadcast(heads), "doc_id").where("n_words > 0").select(
-        "text", "label", "n_words"
-    )
+    keys = F.posexplode(F.array(*_FAMILY_KEYS)).alias("which", "key")
+    families = described.select("doc_id", keys)
+    firsts = families.groupBy("which", "key").agg(F.min("doc_id").alias("doc_id"))
+    heads = firsts.groupBy("doc_id").count().where(F.col("count") == len(_FAMILY_KEYS))
+    sample = described.join(F.broadcast(heads), "doc_id").where(F.col("n_words") > 0)
+    return sample.select("text", "label", "n_words")
 
 
 def _family_keys(texts: pa.Array) -> pa.Array:
