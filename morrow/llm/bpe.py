@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from morrow.llm.arrays import hash_slices, pack, pack_lists, unpack, unpack_lists
+from morrow.llm.arrays import hash_slices, pack, pack_lists, record, unpack, unpack_lists
 from morrow.llm.batches import bound_batches, per_text
 from morrow.llm.merges import Merger
 from morrow.llm.perfect_hash import MinimalPerfectHash
@@ -103,6 +103,18 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """`encode_documents` and then `decode_documents`, with one Python worker instead of two."""
+    shared = broadcast(docs.sparkSession, tokenizer)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        return record(token_ids=ids, decoded=shared.value.decode(ids))
+
+    both = per_text(docs.sparkSession, there_and_back, "token_ids array<int>, decoded binary")
+    return docs.select("doc_id", both.alias("both")).select("doc_id", "both.*")
+
+
 def _hashes(pieces: pa.Array) -> np.ndarray:
     data, bounds = unpack(pieces)
     return hash_slices(data, bounds[:-1], np.diff(bounds))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morrow.llm.arrays import unpack_lists
-from morrow.llm.bpe import Tokenizer, decode_documents, encode_documents
+from morrow.llm.bpe import Tokenizer, encode_documents, round_trip
 from morrow.llm.corpus import read, whole_text
 from morrow.llm.decontamination import find_contamination
 from morrow.llm.exact_dedup import find_copies
@@ -65,9 +65,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the decoded bytes."""
-    tokenizer = Tokenizer.load()
-    encoded = encode_documents(read(spark, data_dir, "documents"), tokenizer)
-    return decode_documents(encoded, tokenizer).select(
+    return round_trip(read(spark, data_dir, "documents"), Tokenizer.load()).select(
         "doc_id",
         _count(F.col("token_ids")).alias("n_tokens"),
         F.arrow_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
