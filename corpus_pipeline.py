@@ -10,7 +10,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from morrow.llm.bpe import Tokenizer, decode_documents, encode_documents
+from morrow.llm.bpe import Tokenizer, round_trip
 from morrow.llm.corpus import read
 from morrow.llm.decontamination import drop_contaminated
 from morrow.llm.exact_dedup import drop_copies
@@ -44,8 +44,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, their number, and the digest of the text that they decode to."""
-    tokenizer = Tokenizer.load()
-    return decode_documents(encode_documents(docs, tokenizer), tokenizer).select(
+    return round_trip(docs, Tokenizer.load()).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
