@@ -49,7 +49,10 @@ class KeyedTable:
     def create(self, rows: DataFrame, buckets: int | None = None) -> None:
         """Store the starting rows, unless the table exists; by default in a bucket per task."""
         if not any(self._folders()):
-            self._write(self._hashed(rows), _SNAPSHOT, _START, buckets or task_count(self.spark))
+            rows = self._hashed(rows)
+            # An empty snapshot has no file to tell the columns by.
+            rows.limit(0).write.parquet(f"{self.path}/columns", "append")
+            self._write(rows, _SNAPSHOT, _START, buckets or task_count(self.spark))
 
     def version(self) -> int:
         """The number of the newest change."""
@@ -109,7 +112,7 @@ class KeyedTable:
             files += [f"{folder.name}/{name}" for n in missing & held.keys() for name in held[n]]
             if not (missing := missing - held.keys()):
                 break
-        schema = self.spark.read.parquet(f"{self.path}/{folder.name}").schema
+        schema = self.spark.read.parquet(f"{self.path}/columns").schema
         return bucketed.read(self.spark, self.path, files, schema, "_hash", folder.buckets)
 
     def _buckets_of(self, keys: DataFrame) -> set[int]:
