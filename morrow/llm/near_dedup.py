@@ -261,7 +261,8 @@ def _mixed(members: DataFrame, key: str, *more: Column) -> DataFrame:
 
 
 def _weight() -> Column:
-    return F.col("n_shingles") + _DOCUMENT_WEIGHT
+    """A very long document counts as half a block, since more blocks would not divide it."""
+    return F.least(F.col("n_shingles") + _DOCUMENT_WEIGHT, F.lit(BLOCK_WEIGHT // 2))
 
 
 def _blocks(weight: Column) -> Column:
