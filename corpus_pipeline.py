@@ -2,7 +2,8 @@
 
 A stage is a function of ``(spark, docs, sf_dir)``, where `sf_dir` is the folder with the corpus's
 ``documents``, ``labels`` and ``benchmark`` tables. Every stage but the last returns the documents
-that it keeps, with all their columns. Odd rows are treated as `morrow.llm` describes.
+that it keeps, with all their columns. In every stage, a null text counts as empty, a repeated row or
+one with a null id is a document like any other, and an empty table gives an empty result.
 """
 
 from argparse import ArgumentParser
@@ -28,22 +29,28 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in the case of A-Z, keep one row: that of the largest id."""
+    """Of texts that differ at most in the case of A-Z, keep one row: that of the largest id.
+
+    Null and empty texts are copies of each other. A null id stays only if its group has no other.
+    """
     return drop_copies(docs, keep="largest")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep one row: that of the smallest id."""
+    """Of each group of near copies, keep one row: that of the smallest id.
+
+    Texts without words all stay. A null id stays only if its group has no other.
+    """
     return drop_near_copies(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark."""
+    """Drop the documents that quote the benchmark; those without words stay."""
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, their number, and the digest of the text that they decode to."""
+    """Each document's token ids, none if it is empty, and the digest of what they decode to."""
     return round_trip(docs, Tokenizer.load()).select(
         "doc_id",
         "token_ids",
