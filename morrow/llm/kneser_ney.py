@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from morrow.llm.arrays import HashSet, owners_of
+from morrow.llm.arrays import HashSet, owners_of, ranges
 from morrow.llm.words import PUNCTUATION, Words
 
 DISCOUNT = 0.75
@@ -14,8 +14,11 @@ SHARED = 0
 
 
 def expressions(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The positions and hashes of the words' stems and of the whole words."""
-    return [*map(words.stems, STEM_BYTES), (np.arange(len(words.hashes)), words.hashes)]
+    """The positions and hashes of the words, of their stems, and of the pairs that they end."""
+    (_, singles), (_, pairs) = words.window_hashes(2)
+    seconds = ranges(words.bounds[:-1] + 1, np.maximum(words.counts - 1, 0))
+    whole = [(np.arange(len(singles)), singles), (seconds, pairs[seconds - 1])]
+    return [*whole, *map(words.stems, STEM_BYTES)]
 
 
 class Vocabulary:

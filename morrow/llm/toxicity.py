@@ -86,7 +86,7 @@ class ToxicityModel:
 
         Args:
             max_rows: The most labelled rows to learn from, chosen by a hash of their ids.
-            max_expressions: The most words and stems that the classes keep separate counts for.
+            max_expressions: The most words, stems and word pairs that the classes count apart.
         """
         sample = _training_sample(docs, labels, max_rows)
         vocabulary = _choose_vocabulary(sample, max_expressions)

@@ -53,6 +53,16 @@ def test_insults_are_found_in_new_forms_and_in_long_texts(spark, model):
     assert model.score(documents(spark, [])).isEmpty()
 
 
+def test_abuse_made_of_ordinary_words_is_found(spark):
+    def saying(seed: int, toxic: bool) -> tuple[int, str]:
+        return seed, f"{prose(seed, 20)} {'get lost' if toxic else 'lost get'} {prose(-seed, 20)}"
+
+    docs = documents(spark, [saying(n, n % 4 == 0) for n in range(1, 120)])
+    model = ToxicityModel.fit(docs, labelled(spark, [(n, int(n % 4 == 0)) for n in range(1, 100)]))
+    flagged = tuples(model.score(docs).where("predicted = 1"), "doc_id")
+    assert flagged == in_order((n,) for n in range(4, 120, 4))
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)]])
 def test_without_both_classes_nothing_is_rejected(spark, labels):
     docs = documents(spark, [(1, insulting(1)), (2, None)])
