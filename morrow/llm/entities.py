@@ -231,7 +231,7 @@ class NamePart(Kind):
     _TITLE = "|".join(names.TITLES)
     _GIVEN = "|".join(name.title() for name in names.GENDERS)
     pattern = (
-        rf"\b(?:(?:(?P<title>{_TITLE})\.? )++(?:(?P<given_name>{_WORD}) ){{0,2}}"
+        rf"\b(?:(?:(?P<title>{_TITLE})\.? ){{1,3}}+(?:(?P<given_name>{_WORD}) ){{0,2}}"
         rf"|(?:(?P<given_name>{_GIVEN}) ){{1,3}})(?P<family_name>{_WORD})"
     )
     hint = rf"(?:(?:{_TITLE})\.?|{_GIVEN}) \p{{Lu}}"

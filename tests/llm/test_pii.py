@@ -56,6 +56,10 @@ def test_lookalikes_are_left_alone():
     assert mentions(f"{numbers}, 2024-01-09, 12:30:45, a@b. The Big Apple, said Mary.") == []
 
 
+def test_a_very_long_run_of_titles_is_scanned_in_linear_time():
+    assert [m.value for m in mentions("Dr. " * 200_000 + "and Prof. Dr. Stone")][-1] == "stone"
+
+
 def test_names_keep_gender_script_and_coreference(spark):
     texts = [
         "Mary Stone met Mr. Peter Stone. Then Mary left.",
