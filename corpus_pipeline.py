@@ -2,8 +2,8 @@
 
 A stage is a function of ``(spark, docs, sf_dir)``, where `sf_dir` is the folder with the corpus's
 ``documents``, ``labels`` and ``benchmark`` tables. Every stage but the last returns the documents
-that it keeps, with all their columns. In every stage, a null text counts as empty, a repeated row or
-one with a null id is a document like any other, and an empty table gives an empty result.
+that it keeps, with all their columns. In every stage, a null text counts as empty, a repeated row
+or one with a null id is a document like any other, and an empty table gives an empty result.
 """
 
 from argparse import ArgumentParser
