@@ -13,9 +13,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from morrow.llm.arrays import (
     HashSet,
+    bounds_of,
     merge_spans,
     owners_at,
     owners_of,
@@ -34,7 +36,6 @@ BROADCAST_BYTES = 64 * 2**20
 
 _BYTES_PER_WINDOW = 40
 _RUNS = "array<struct<first: bigint, stop: bigint, start: bigint, end: bigint>>"
-_HITS = f"struct<n_words: bigint, item_ids: array<bigint>, runs: {_RUNS}>"
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -46,7 +47,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 
     Returns one row per row of `docs`: ``doc_id``, ``n_words``, ``n_hit``, the sorted distinct
     ``item_ids`` that occur, and the ``spans`` of the hit runs in UTF-8 bytes, end exclusive. Null
-    and empty texts have no words. An item with a null id hits words but is not listed.
+    and empty texts have no words. An item with a null id hits words but is not listed. Item ids
+    that are not integers are listed and sorted as strings.
     """
     runs = F.col("hits.runs")
     no_words = F.lit(0).cast("bigint")
@@ -80,7 +82,10 @@ class WindowSet:
         self.hashes = HashSet(windows["hash"].to_numpy().view(np.uint64))
         self.sizes = set(windows["size"].unique().to_pylist())
         self.phrases = windows["phrase"].combine_chunks().cast(pa.binary())
-        self.item_ids = windows["item_ids"].combine_chunks()
+        id_lists = windows["item_ids"].combine_chunks()
+        self.item_ids = id_lists.flatten().unique().sort()
+        ranks = pc.index_in(id_lists.flatten(), self.item_ids)
+        self.item_ranks = pack_lists(ranks, bounds_of(id_lists.value_lengths().to_numpy()))
 
     def hits(self, texts: pa.Array) -> pa.Array:
         """Each text's number of words, the items that occur in it, and its runs of hit words."""
@@ -98,12 +103,12 @@ class WindowSet:
         runs = record(first=opens - origins, stop=closes - origins, start=starts, end=ends)
 
         owners, windows = np.unique([owners, windows], axis=1)
-        items, item_bounds = unpack_lists(self.item_ids.take(windows))
+        items, item_bounds = unpack_lists(self.item_ranks.take(windows))
         owners, items = np.unique([owners[owners_of(item_bounds)], items], axis=1)
         every_text = np.arange(len(texts) + 1)
         return record(
             n_words=words.counts,
-            item_ids=pack_lists(items, np.searchsorted(owners, every_text)),
+            item_ids=pack_lists(self.item_ids.take(items), np.searchsorted(owners, every_text)),
             runs=pack_lists(runs, np.searchsorted(holders, every_text)),
         )
 
@@ -122,8 +127,10 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """``doc_id``, the ``original`` columns and the ``hits`` of each document."""
     if window < 1:
         raise ValueError("window must be at least 1")
-    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
-    schema = "item_id bigint, hash bigint, size bigint, phrase binary"
+    is_numbered = isinstance(benchmark.select("item_id").schema[0].dataType, IntegralType)
+    id_type = "bigint" if is_numbered else "string"
+    items = benchmark.select(F.col("item_id").cast(id_type), whole_text().alias("text"))
+    schema = f"item_id {id_type}, hash bigint, size bigint, phrase binary"
     windows = per_slab(items, partial(_windows, size=window), schema)
     windows = staged(windows.distinct(), "windows")
     total = windows.agg(F.sum(F.length("phrase") + _BYTES_PER_WINDOW)).first()[0] or 0
@@ -161,7 +168,8 @@ def _hits(windows: DataFrame) -> Column:
     items = F.collect_list("item_id").alias("item_ids")
     distinct = windows.groupBy("hash", "size", "phrase").agg(items).toArrow()
     shared = broadcast(spark, WindowSet(distinct))
-    return per_text(spark, lambda texts: shared.value.hits(texts), _HITS).alias("hits")
+    schema = f"n_words bigint, item_ids array<{dict(windows.dtypes)['item_id']}>, runs {_RUNS}"
+    return per_text(spark, lambda texts: shared.value.hits(texts), schema).alias("hits")
 
 
 def _combine(parts: list[DataFrame]) -> DataFrame:

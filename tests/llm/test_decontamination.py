@@ -76,3 +76,17 @@ def test_documents_or_spans_are_removed(spark):
 def test_empty_tables(spark):
     assert counts(find_contamination(documents(spark, []), benchmark(spark))) == []
     assert_kept(drop_contaminated(documents(spark, QUOTING), benchmark(spark, [])), QUOTING)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 150])
+def test_items_may_have_names_for_ids(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
+    items = [("quiz/9", "red fox"), ("quiz/10", "Red fox"), ("exam/1", "blue jay"), (None, "owl")]
+    records = [{"item_id": item_id, "text": text} for item_id, text in items]
+    named = from_records(spark, records, "item_id string, text string")
+    docs = documents(spark, [(1, "A red fox, a blue jay."), (2, "An owl."), (3, None)])
+    assert tuples(find_contamination(docs, named), "doc_id", "n_hit", "item_ids") == [
+        (1, 4, ["exam/1", "quiz/10", "quiz/9"]),
+        (2, 1, []),
+        (3, 0, []),
+    ]
