@@ -7,6 +7,7 @@ only the rows that the new shards must take move, and no row moves between old s
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from morrow.operators.joins import Lookup
 from morrow.sources.tables import store
 from morrow.sources.workspace import checkpoint
 
@@ -44,7 +45,7 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
 
     Rows with equal or null keys share a shard and get a slot each. Input columns named ``shard``
     or ``slot`` are replaced. No task holds a whole shard: the rows are sorted into blocks, and only
-    one offset per block and shard is exchanged.
+    one offset per block and shard is exchanged, by broadcast unless there are very many shards.
     """
     keyed = rows.drop("shard", "slot").select(
         F.struct("*").alias("original"),
@@ -55,12 +56,11 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     numbering = {"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     blocks = checkpoint(keyed.orderBy("shard", "key", "origin").withColumns(numbering))
 
-    sizes = blocks.groupBy("shard", "block").agg(
-        F.count("*").alias("size"), F.min("serial").alias("first")
-    )
+    piece = ["shard", "block"]
+    sizes = blocks.groupBy(piece).agg(F.count("*").alias("size"), F.min("serial").alias("first"))
     earlier = F.sum("size").over(Window.partitionBy("shard").orderBy("block")) - F.col("size")
-    shifts = sizes.select("shard", "block", (earlier - F.col("first")).alias("shift"))
-    return blocks.join(F.broadcast(shifts), ["shard", "block"]).select(
+    shifts = sizes.select(*piece, (earlier - F.col("first")).alias("shift"))
+    return blocks.join(Lookup(shifts, piece).side, piece).select(
         "original.*", "shard", (F.col("serial") + F.col("shift")).alias("slot")
     )
 
