@@ -123,14 +123,20 @@ class SocialSecurity(Kind):
 
 
 class Phone(Kind):
-    """An international or North American number. The country code and leading zeros stay."""
+    """An international or North American number, or any number after a word such as "phone".
+
+    The country code and leading zeros stay, so a national spelling names the same entity.
+    """
 
     name = "phone"
+    _CUE = r"(?i:t[eé]l|(?:t[eé]l[eé])?phone|tel[eé]fono?|mobile?|fax)\.?:? "
     pattern = (
         r"(?<![\w+])(?:(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
-        r"|\+[0-9]{1,3}(?:[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})){2,6})(?!\w)"
+        r"|\+[0-9]{1,3}(?:[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})){2,6}"
+        rf"|(?=[(0-9])(?<=\b{_CUE})"
+        r"(?![0-9]{4}-[0-9]{2}-[0-9]{2}\b)(?:\([0-9]{1,5}\) ?)?[0-9]++(?:[ ./-][0-9]++){0,4})(?!\w)"
     )
-    hint = r"\+[0-9]|[0-9]{3}[.-][0-9]{4}"
+    hint = rf"\+[0-9]|[0-9]{{3}}[.-][0-9]{{4}}|{_CUE}[(0-9]"
 
     def value(self, mention):
         national = regex.sub(r"^\+(?:[0-9]{1,3}(?![0-9])|[17]|[0-9]{2})", "", mention)
@@ -189,6 +195,70 @@ class AddressV6(Kind):
         return written.upper() if mention.isupper() else written
 
 
+class HardwareAddress(Kind):
+    """The MAC address of a device."""
+
+    name = "mac"
+    pattern = (
+        r"(?i)\b(?=[0-9a-f]{2}([:-]))(?<!\b[0-9a-f]{2}[:-])"
+        r"(?:[0-9a-f]{2}\1){5}[0-9a-f]{2}(?!\1?\w)"
+    )
+    hint = r"(?i)(?:[0-9a-f]{2}[:-]){5}"
+
+    def value(self, mention):
+        return super().value(mention).lower()
+
+    def shape(self, value):
+        return "f" * len(value)
+
+    def invent(self, shape, random, attempt):
+        return random.randbytes(len(shape) // 2).hex()
+
+    def render(self, value, mention):
+        return super().render(value.upper() if mention.isupper() else value, mention)
+
+
+class Street(Kind):
+    """A house number and street name, in the English, French, German or Spanish manner.
+
+    The word for the kind of street stays, so "St" and "Street" name the same entity.
+    """
+
+    name = "street"
+    _NUMBER = r"(?P<number>[1-9][0-9]{0,4})"
+    _WORD = r"\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30}){0,2}"
+    _NAME = rf"(?P<name>{_WORD}(?: {_WORD}){{0,2}})"
+    _OF = "(?:(?:de la|del|des|de|du) )?"
+    # The words for kinds of street.
+    _ENGLISH = " (?:Street|St|Avenue|Ave|Road|Rd|Lane|Boulevard|Blvd)"
+    _FRENCH = ",? (?:rue|avenue|boulevard) "
+    _GERMAN = "(?:(?:s|[ -]S)tra(?:ß|ss)e|gasse|allee) "
+    _SPANISH = "(?:Calle|Avenida) "
+    pattern = (
+        rf"\b(?:(?<!\b[Ii]n |[0-9][.,:]){_NUMBER} {_NAME}{_ENGLISH}|{_NUMBER}{_FRENCH}{_OF}{_NAME}"
+        rf"|(?P<name>{_WORD}){_GERMAN}{_NUMBER}[a-z]?|{_SPANISH}{_OF}{_NAME},? {_NUMBER})\b"
+    )
+    hint = rf"{_ENGLISH}\b|[0-9]{_FRENCH}|{_GERMAN}[0-9]|{_SPANISH}"
+
+    def value(self, mention):
+        return regex.fullmatch(self.pattern, mention).expandf("{number} {name}").lower()
+
+    def shape(self, value):
+        return _masked(value)
+
+    def invent(self, shape, random, attempt):
+        widened = shape[1:] + shape[-1] * (attempt // _PATIENCE)
+        return random.choice("123456789") + _filled(widened, random)
+
+    def render(self, value, mention):
+        number, _, name = value.partition(" ")
+        match = regex.fullmatch(self.pattern, mention)
+        edits = [(match.span("number"), number), (match.span("name"), name.title())]
+        for (start, end), new in sorted(edits, reverse=True):
+            mention = mention[:start] + new + mention[end:]
+        return mention
+
+
 class Email(Kind):
     """An address. Its surrogate keeps the punctuation, the scripts and the top-level domain."""
 
@@ -201,20 +271,12 @@ class Email(Kind):
 
     def shape(self, value):
         body, _, top = value.rpartition(".")
-        body = regex.sub(r"\p{L}", lambda m: _script(m[0]).vowels[0], body)
-        return regex.sub(r"\p{N}", "9", body) + "." + top
+        return _masked(body) + "." + top
 
     def invent(self, shape, random, attempt):
         body, _, top = shape.rpartition(".")
         body = body.replace("@", "9" * (attempt // _PATIENCE) + "@")
-
-        def draw(mark: regex.Match) -> str:
-            if mark[0] == "9":
-                return random.choice(string.digits)
-            script = _script(mark[0])
-            return random.choice(script.vowels if mark.start() % 2 else script.consonants)
-
-        return regex.sub(r"[\p{L}9]", draw, body) + "." + top
+        return _filled(body, random) + "." + top
 
     def render(self, value, mention):
         cases = mention.ljust(len(value))
@@ -279,7 +341,7 @@ KINDS = {
     kind.name: kind()
     for kind in (
         *(Email, BankAccount, Card, SocialSecurity, Phone, AddressV4, AddressV6),
-        *(GivenName, FamilyName),
+        *(HardwareAddress, Street, GivenName, FamilyName),
     )
 }
 
@@ -299,6 +361,23 @@ def find_mentions(texts: pa.Array) -> Iterator[tuple[int, Mention]]:
                 yield int(suspects[place]), mention
 
 
+def _masked(value: str) -> str:
+    """`value` with 9 for each digit, and for each letter the first vowel of its script."""
+    return regex.sub(r"\p{N}", "9", regex.sub(r"\p{L}", lambda m: _script(m[0]).vowels[0], value))
+
+
+def _filled(mask: str, random: Random) -> str:
+    """A pronounceable value that `_masked` turns into `mask`."""
+
+    def draw(mark: regex.Match) -> str:
+        if mark[0] == "9":
+            return random.choice(string.digits)
+        script = _script(mark[0])
+        return random.choice(script.vowels if mark.start() % 2 else script.consonants)
+
+    return regex.sub(r"[\p{L}9]", draw, mask)
+
+
 def _script(letter: str) -> names.Script:
     return names.SCRIPTS[names.script_of(letter)]
 

@@ -25,7 +25,10 @@ _MENTIONS = "row bigint, start bigint, end bigint, kind string, entity binary, s
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
-    """Replace names, e-mail and IP addresses, and phone, card, bank and social security numbers.
+    """Replace names, addresses and personal numbers.
+
+    The addresses are street, e-mail, IP and MAC addresses; the numbers those of phones, cards, bank
+    accounts and social security.
 
     Returns one row per document: ``doc_id``, the new ``text``, ``n_entities`` and ``entities``, the
     ``kind, start, end`` of each mention in the old text, in code points, end exclusive. A text

@@ -24,6 +24,13 @@ MENTIONS = {
     "078-05-1120": "ssn",
     "192.0.2.17": "ipv4",
     "2001:DB8::8A2E:370:7334": "ipv6",
+    "00:00:5E:00:53:AF": "mac",
+    "00-00-5e-00-53-af": "mac",
+    "221 Old Quince Street": "street",
+    "12, rue de la Tarte": "street",
+    "Quittenstraße 5a": "street",
+    "Anna-Quitte-Straße 17": "street",
+    "Calle del Membrillo, 7": "street",
 }
 
 
@@ -56,6 +63,22 @@ def test_lookalikes_are_left_alone():
     assert mentions(f"{numbers}, 2024-01-09, 12:30:45, a@b. The Big Apple, said Mary.") == []
 
 
+@pytest.mark.parametrize(
+    "text",
+    ["In 2008 Quince Street fell", "hotel 20240109", "fax 2024-01-09", "00:11:22:33:44:55:66"],
+)
+def test_lookalikes_of_addresses_and_national_numbers_are_left_alone(text):
+    assert mentions(text) == []
+
+
+def test_national_and_abbreviated_spellings_share_a_surrogate(spark):
+    texts = ["+49 30 5550143", "Tel.: (030) 555 0143", "221 Quince Street", "221 Quince St."]
+    abroad, at_home, long, short = surrogates = replaced(spark, texts)
+    assert list(map(layout, surrogates)) == list(map(layout, texts))
+    assert re.sub(r"\D", "", at_home) == "0" + re.sub(r"\D", "", abroad).removeprefix("49")
+    assert long.removesuffix("reet") == short.removesuffix(".") and not {*surrogates} & {*texts}
+
+
 def test_a_very_long_run_of_titles_is_scanned_in_linear_time():
     assert [m.value for m in mentions("Dr. " * 200_000 + "and Prof. Dr. Stone")][-1] == "stone"
 
@@ -87,6 +110,7 @@ def test_spellings_of_one_entity_share_a_surrogate_that_depends_on_the_key(spark
 def test_a_crowded_format_stays_distinct_and_avoids_real_values(spark):
     texts = [f"{letter}@x.org" for letter in "abcdefghijklmnopqrstuvwxyz"]
     texts += [f"1.{n // 100}.{n // 10 % 10}.{n % 10}" for n in range(600)]
+    texts += [f"{n} {a}{b} Road" for n in range(1, 10) for a in "AEIOU" for b in "bcdfghjklmnprstv"]
     surrogates = replaced(spark, texts)
     assert len(set(surrogates) - set(texts)) == len(texts)
 
