@@ -5,6 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from morrow.functions.hashing import mix
 from morrow.llm.arrays import HashSet, owners_of, ranges
 from morrow.llm.words import PUNCTUATION, Words
 
@@ -33,17 +34,25 @@ class Vocabulary:
         self.size = len(hashes) + 1
         self._hashes = HashSet(hashes)
 
-    def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word as ``previous symbol * size + symbol``, and the bounds of each text's words."""
-        words = Words(texts, PUNCTUATION)
+    def bigrams(self, words: Words) -> np.ndarray:
+        """Each word as ``previous symbol * size + symbol``."""
         symbols = np.full(len(words.lengths), self.size)
         for positions, hashes in expressions(words):
             found, entries = self._hashes.find(hashes)
             np.minimum.at(symbols, positions[found], entries + 1)
         symbols[symbols == self.size] = SHARED
-        previous = np.append(SHARED, symbols)
-        previous[words.bounds] = SHARED
-        return previous[:-1] * self.size + symbols, words.bounds
+        return _previous(symbols, words.bounds) * self.size + symbols
+
+    def cells(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The two cells of a table of counts that each word falls in, and what it spells there.
+
+        The table has a column per symbol. A word counts as a pair in the row of the previous
+        symbol, and by itself in one more row at the end.
+        """
+        bigrams = self.bigrams(words)
+        pairs = mix(_previous(words.hashes, words.bounds)) + words.hashes
+        alone = self.size**2 + bigrams % self.size
+        return np.stack([bigrams, alone]), np.stack([pairs, words.hashes])
 
 
 @dataclass(frozen=True)
@@ -54,31 +63,48 @@ class ClassModels:
     log_probabilities: np.ndarray
 
     @classmethod
-    def estimate(cls, vocabulary: Vocabulary, counts: np.ndarray) -> "ClassModels":
-        """Interpolated Kneser-Ney (Chen and Goodman, 1999) from each class's bigram `counts`.
+    def estimate(
+        cls, vocabulary: Vocabulary, counts: np.ndarray, pairs: np.ndarray, words: np.ndarray
+    ) -> "ClassModels":
+        """Interpolated Kneser-Ney (Chen and Goodman, 1999) over words, summed up by symbol.
 
         Bigrams back off to the class's continuation counts, those to the continuation counts of
         both classes together, and those to a uniform choice. An expression that one class has
         hardly seen is thus as likely there as the shared counts make it, and never impossible.
+
+        Discounts and continuations go by distinct words, not symbols. Otherwise `SHARED` would
+        weigh like one word, and ordinary text would find an insult likely after another insult.
+
+        Args:
+            counts: The occurrences by class, previous symbol and symbol.
+            pairs: How many distinct word pairs make up each of these counts.
+            words: The distinct words by class and symbol.
         """
         uniform = np.full(vocabulary.size, 1 / vocabulary.size)
-        shared = _interpolate(np.count_nonzero(counts.sum(axis=0), axis=0), uniform)
-        continuations = _interpolate(np.count_nonzero(counts, axis=1), shared)
-        return cls(vocabulary, np.log(_interpolate(counts, continuations[:, None, :])))
+        shared = _interpolate(pairs.max(axis=0).sum(axis=0), 1, uniform)
+        continuations = _interpolate(pairs.sum(axis=1), words, shared)
+        return cls(vocabulary, np.log(_interpolate(counts, pairs, continuations[:, None, :])))
 
     def mean_log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each class's log-likelihood per word of each text, 0 without words, and word counts."""
-        bigrams, bounds = self.vocabulary.bigrams(texts)
-        owners, counts = owners_of(bounds), np.diff(bounds)
+        words = Words(texts, PUNCTUATION)
+        bigrams, owners = self.vocabulary.bigrams(words), owners_of(words.bounds)
         totals = [
             np.bincount(owners, table.ravel()[bigrams], len(texts))
             for table in self.log_probabilities
         ]
-        return np.array(totals) / np.maximum(counts, 1), counts
+        return np.array(totals) / np.maximum(words.counts, 1), words.counts
+
+
+def _previous(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The value of the word before each word, and `SHARED` at the start of a text."""
+    previous = np.insert(values, 0, SHARED)
+    previous[bounds] = SHARED
+    return previous[:-1]
 
 
-def _interpolate(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Discount every count along the last axis and hand what that frees to `lower`."""
+def _interpolate(counts: np.ndarray, distinct: np.ndarray | int, lower: np.ndarray) -> np.ndarray:
+    """Discount each count once per `distinct` event in it, and hand what that frees to `lower`."""
     totals = np.maximum(counts.sum(axis=-1, keepdims=True), 1)
-    discounted = np.maximum(counts - DISCOUNT, 0) / totals
+    discounted = (counts - DISCOUNT * np.minimum(distinct, counts)) / totals
     return discounted + (1 - discounted.sum(axis=-1, keepdims=True)) * lower

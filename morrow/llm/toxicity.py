@@ -1,7 +1,7 @@
 """Toxicity from two Kneser-Ney language models, one of toxic and one of ordinary text.
 
 A text's *margin* is its toxic less its ordinary log-likelihood per word. A logistic curve turns the
-margin into a score, trusting it more the more words it was averaged over.
+margin into a score, trusting it more the more words it was averaged over, up to a few thousand.
 
 The models are fitted on a bounded sample of the labelled rows, which Spark counts. Only the counts
 of a bounded vocabulary are gathered and broadcast. Scoring is one pass without a shuffle.
@@ -29,6 +29,7 @@ THRESHOLD = 0.7
 _FAMILY_KEYS = ("family_a", "family_b", "family_c")
 _LEAST_LIFT = 4
 _LENGTH_EXPONENTS = (0.0, 0.25, 0.5, 0.75)
+_SATURATING_WORDS = 4096
 _RIDGE = 0.1
 _SCORES = "struct<score: double, toxic_log_likelihood: double, ordinary_log_likelihood: double>"
 
@@ -51,7 +52,7 @@ class Calibration:
         typical = float(np.median(margins[labels == 0]))
         curves = []
         for exponent in _LENGTH_EXPONENTS:
-            excess = (margins - typical) * lengths**exponent
+            excess = (margins - typical) * _trust(lengths, exponent)
             scale = max(float(np.abs(excess[labels == 1]).mean()) / 8, 1e-6)
             slope, intercept = _logistic_fit(np.arcsinh(excess / scale), labels)
             curves.append(cls(typical, exponent, scale, slope, intercept))
@@ -59,7 +60,7 @@ class Calibration:
         return min(curves, key=lambda c: np.logaddexp(0, signs * c.logits(margins, lengths)).sum())
 
     def logits(self, margins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        excess = np.where(lengths > 0, (margins - self.typical) * lengths**self.exponent, 0)
+        excess = np.where(lengths > 0, (margins - self.typical) * _trust(lengths, self.exponent), 0)
         return self.slope * np.arcsinh(excess / self.scale) + self.intercept
 
 
@@ -89,14 +90,7 @@ class ToxicityModel:
             max_expressions: The most words, stems and word pairs that the classes count apart.
         """
         sample = _training_sample(docs, labels, max_rows)
-        vocabulary = _choose_vocabulary(sample, max_expressions)
-
-        schema = "label bigint, bigram bigint, count bigint"
-        seen = per_slab(sample, partial(_count_bigrams, vocabulary), schema)
-        seen = seen.groupBy("label", "bigram").sum("count").toArrow()
-        counts = np.zeros((2, vocabulary.size**2), np.int64)
-        counts[seen[0].to_numpy(), seen[1].to_numpy()] = seen[2].to_numpy()
-        models = ClassModels.estimate(vocabulary, counts.reshape(2, vocabulary.size, -1))
+        models = _estimate(sample, _choose_vocabulary(sample, max_expressions))
 
         schema = "margin double, length bigint, label bigint"
         margins = per_slab(sample, partial(_margins, models), schema).toArrow()
@@ -210,11 +204,27 @@ def _count_documents(sample: pa.RecordBatch) -> pa.Array:
     return record(expression=encoded.dictionary, toxic=toxic, total=total)
 
 
-def _count_bigrams(vocabulary: Vocabulary, sample: pa.RecordBatch) -> pa.Array:
-    bigrams, bounds = vocabulary.bigrams(sample["text"])
-    labels = sample["label"].to_numpy()[owners_of(bounds)]
-    keys, counts = np.unique(2 * bigrams + labels, return_counts=True)
-    return record(label=keys % 2, bigram=keys // 2, count=counts)
+def _estimate(sample: DataFrame, vocabulary: Vocabulary) -> ClassModels:
+    """Both classes' models. Distinct words and pairs are sketched, so that none is shuffled."""
+    schema = "label bigint, cell bigint, spelling bigint, count bigint"
+    seen = per_slab(sample, partial(_count_spellings, vocabulary), schema).groupBy("label", "cell")
+    seen = seen.agg(F.sum("count"), F.approx_count_distinct("spelling")).toArrow()
+    labels, cells, *totals = (column.to_numpy() for column in seen.columns)
+    tables = np.zeros((2, 2, vocabulary.size + 1, vocabulary.size), np.int64)
+    tables[:, labels, *np.divmod(cells, vocabulary.size)] = totals
+    counts, distinct = tables
+    return ClassModels.estimate(vocabulary, counts[:, :-1], distinct[:, :-1], distinct[:, -1])
+
+
+def _count_spellings(vocabulary: Vocabulary, sample: pa.RecordBatch) -> pa.Array:
+    """How often each word and word pair falls in each cell of each class's table."""
+    words = Words(sample["text"], PUNCTUATION)
+    cells, spellings = vocabulary.cells(words)
+    keys = (2 * cells + sample["label"].to_numpy()[owners_of(words.bounds)]).ravel()
+    spellings, firsts, counts = np.unique(
+        spellings.ravel().view(np.int64) ^ keys, return_index=True, return_counts=True
+    )
+    return record(label=keys[firsts] % 2, cell=keys[firsts] // 2, spelling=spellings, count=counts)
 
 
 def _margins(models: ClassModels, sample: pa.RecordBatch) -> pa.Array:
@@ -222,6 +232,11 @@ def _margins(models: ClassModels, sample: pa.RecordBatch) -> pa.Array:
     return record(margin=toxic - ordinary, length=lengths, label=sample["label"])
 
 
+def _trust(lengths: np.ndarray, exponent: float) -> np.ndarray:
+    """The weight of a margin. It levels off, or the chance hits in a clean book would add up."""
+    return (lengths / (1 + lengths / _SATURATING_WORDS)) ** exponent
+
+
 def _logistic_fit(values: np.ndarray, labels: np.ndarray) -> list[float]:
     """The slope and intercept of a lightly regularised logistic regression, by Newton's method."""
     design = np.stack([values, np.ones(len(values))], axis=1)

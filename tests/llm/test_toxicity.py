@@ -53,6 +53,12 @@ def test_insults_are_found_in_new_forms_and_in_long_texts(spark, model):
     assert model.score(documents(spark, [])).isEmpty()
 
 
+def test_insults_in_a_row_do_not_cancel_out(spark, model):
+    tirade = "Grobnik zarfel grobnik grobnik zarfeling zarfelled " * 3
+    docs = documents(spark, [(1, tirade), (2, f"{prose(1, 150)} {tirade} {prose(2, 150)}")])
+    assert tuples(model.score(docs), "predicted") == [(1,), (1,)]
+
+
 def test_abuse_made_of_ordinary_words_is_found(spark):
     def saying(seed: int, toxic: bool) -> tuple[int, str]:
         return seed, f"{prose(seed, 20)} {'get lost' if toxic else 'lost get'} {prose(-seed, 20)}"
@@ -72,10 +78,24 @@ def test_without_both_classes_nothing_is_rejected(spark, labels):
 
 def test_probabilities_follow_kneser_ney_by_hand():
     counts = np.array([[[8, 0], [0, 0]], [[3, 1], [1, 0]]])
-    models = ClassModels.estimate(Vocabulary(np.ones(1, np.uint64)), counts)
+    pairs, words = np.sign(counts), np.sign(counts.sum(axis=1))
+    models = ClassModels.estimate(Vocabulary(np.ones(1, np.uint64)), counts, pairs, words)
     probabilities = np.exp(models.log_probabilities)
     shared = 0.25 / 3 + 0.5 * 0.5
     ordinary, toxic = 0.75 * shared, 0.25 / 3 + 0.5 * shared
     assert probabilities[0, :, 1] == pytest.approx([0.75 / 8 * ordinary, ordinary])
     assert probabilities[1, :, 1] == pytest.approx([0.25 / 4 + 1.5 / 4 * toxic, 0.75 * toxic])
     assert probabilities.sum(axis=2) == pytest.approx(np.ones((2, 2)))
+
+
+def test_a_symbol_is_discounted_once_for_each_word_behind_it():
+    counts = np.array([[[100, 0], [0, 0]], [[16, 4], [4, 0]]])
+    pairs = np.array([[[40, 0], [0, 0]], [[10, 4], [2, 0]]])
+    words = np.array([[10, 0], [6, 2]])
+    models = ClassModels.estimate(Vocabulary(np.ones(1, np.uint64)), counts, pairs, words)
+    probabilities = np.exp(models.log_probabilities)
+    shared = 4 / 46
+    ordinary, toxic = 7.5 / 40 * shared, 2.5 / 16 + 6 / 16 * shared
+    assert probabilities[0, :, 1] == pytest.approx([30 / 100 * ordinary, ordinary])
+    assert probabilities[1, :, 1] == pytest.approx([1 / 20 + 10.5 / 20 * toxic, 1.5 / 4 * toxic])
+    assert probabilities.sum(axis=2) == pytest.approx(np.ones((2, 2)))
