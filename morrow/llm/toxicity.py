@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morrow.functions.hashing import GOLDEN, mix
-from morrow.llm.arrays import owners_of, record, run_starts
+from morrow.llm.arrays import owners_of, record
 from morrow.llm.batches import per_slab, per_text
 from morrow.llm.corpus import staged, whole_text
 from morrow.llm.kneser_ney import ClassModels, Vocabulary, expressions
@@ -28,6 +28,9 @@ THRESHOLD = 0.7
 
 _FAMILY_KEYS = ("family_a", "family_b", "family_c")
 _LEAST_LIFT = 4
+_LEAST_DOCUMENTS = 3
+# Weights are summed as whole numbers of this unit, so that the order of the sum does not matter.
+_WEIGHT_UNIT = 2**-6
 _LENGTH_EXPONENTS = (0.0, 0.25, 0.5, 0.75)
 _SATURATING_WORDS = 4096
 _RIDGE = 0.1
@@ -166,7 +169,7 @@ def _family_keys(texts: pa.Array) -> pa.Array:
 
 
 def _choose_vocabulary(sample: DataFrame, limit: int) -> Vocabulary:
-    """The expressions that occur in far more toxic documents than chance explains, by a G-test.
+    """The expressions that several toxic documents use far more than chance explains, by a G-test.
 
     Separate counts for the others would add only noise, which in a long text drowns a few insults.
     """
@@ -175,10 +178,11 @@ def _choose_vocabulary(sample: DataFrame, limit: int) -> Vocabulary:
     if share in (None, 0, 1):
         return Vocabulary(np.zeros(0, np.uint64))
 
-    schema = "expression bigint, toxic bigint, total bigint"
-    found = per_slab(sample, _count_documents, schema).groupBy("expression")
-    found = found.agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
-    toxic, total = F.col("toxic"), F.col("total")
+    schema = "expression bigint, toxic_documents bigint, toxic bigint, total bigint"
+    found = per_slab(sample, _weigh_expressions, schema)
+    found = found.groupBy("expression").agg(*(F.sum(n).alias(n) for n in found.columns[1:]))
+    found = found.where(F.col("toxic_documents") >= _LEAST_DOCUMENTS)
+    toxic, total = F.col("toxic") * _WEIGHT_UNIT, F.col("total") * _WEIGHT_UNIT
     ordinary = total - toxic
     surprise = 2 * sum(
         F.ifnull(observed * F.log(observed / (total * expected)), F.lit(0))
@@ -190,18 +194,27 @@ def _choose_vocabulary(sample: DataFrame, limit: int) -> Vocabulary:
     return Vocabulary(best["expression"].to_numpy().view(np.uint64))
 
 
-def _count_documents(sample: pa.RecordBatch) -> pa.Array:
-    """In how many documents, and how many toxic ones, each expression occurs."""
+def _weigh_expressions(sample: pa.RecordBatch) -> pa.Array:
+    """Each expression's weight in the toxic documents and in all, and how many toxic ones have it.
+
+    A document adds 1 plus the logarithm of its count: repeating a word tells something, but less
+    than another author's use of it.
+    """
     words = Words(sample["text"], PUNCTUATION)
     positions, hashes = map(np.concatenate, zip(*expressions(words), strict=True))
     encoded = pa.array(hashes.view(np.int64)).dictionary_encode()
     owners = owners_of(words.bounds)[positions]
-    pairs = np.sort(encoded.indices.to_numpy() * np.int64(len(sample)) + owners)
-    numbers, owners = np.divmod(pairs[run_starts(pairs)], len(sample))
-    is_toxic = sample["label"].to_numpy()[owners] == 1
-    total = np.bincount(numbers)
-    toxic = np.bincount(numbers[is_toxic], minlength=len(total))
-    return record(expression=encoded.dictionary, toxic=toxic, total=total)
+    pairs = encoded.indices.to_numpy() * np.int64(len(sample)) + owners
+    pairs, counts = np.unique(pairs, return_counts=True)
+    numbers, owners = np.divmod(pairs, len(sample))
+    labels = sample["label"].to_numpy()[owners]
+    weights = np.rint((1 + np.log(counts)) / _WEIGHT_UNIT)
+    return record(
+        expression=encoded.dictionary,
+        toxic_documents=np.bincount(numbers, labels).astype(np.int64),
+        toxic=np.bincount(numbers, labels * weights).astype(np.int64),
+        total=np.bincount(numbers, weights).astype(np.int64),
+    )
 
 
 def _estimate(sample: DataFrame, vocabulary: Vocabulary) -> ClassModels:

@@ -69,6 +69,19 @@ def test_abuse_made_of_ordinary_words_is_found(spark):
     assert flagged == in_order((n,) for n in range(4, 120, 4))
 
 
+def test_an_insult_is_learned_from_a_few_texts_that_repeat_it_but_a_topic_is_not(spark):
+    def harping(seed: int, word: str, times: int) -> tuple[int, str]:
+        return seed, f" {word} ".join(prose((seed, n), 10) for n in range(times + 1))
+
+    toxic = [(n, insulting(n)) for n in range(200, 220)]
+    toxic += [*(harping(n, "wurxel", 6) for n in range(220, 223)), harping(223, "football", 40)]
+    clean = [(n, prose(n, 60)) for n in range(200)]
+    labels = labelled(spark, [*((n, 1) for n, _ in toxic), *((n, 0) for n, _ in clean)])
+    model = ToxicityModel.fit(documents(spark, toxic + clean), labels)
+    unseen = documents(spark, [harping(1, "wurxel", 4), harping(2, "football", 4)])
+    assert tuples(model.score(unseen), "doc_id", "predicted") == [(1, 1), (2, 0)]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)]])
 def test_without_both_classes_nothing_is_rejected(spark, labels):
     docs = documents(spark, [(1, insulting(1)), (2, None)])
