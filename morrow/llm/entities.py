@@ -102,6 +102,16 @@ class BankAccount(Kind):
     pattern = r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"
     hint = r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}"
 
+    def find(self, text):
+        for match in regex.finditer(self.pattern, text, overlapped=True):
+            # What follows, such as "EUR", can look like more groups; the check digits tell.
+            mention = match[0]
+            while mention and not self.value(mention):
+                mention = mention.rpartition(" ")[0]
+            if value := self.value(mention):
+                start = match.start()
+                yield Mention(start, start + len(mention), self.name, value, self.shape(value))
+
     def value(self, mention):
         code = super().value(mention)
         return code if len(code) >= 15 and code == _iban(code[:2], code[4:]) else None
@@ -134,7 +144,8 @@ class Phone(Kind):
         r"(?<![\w+])(?:(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
         r"|\+[0-9]{1,3}(?:[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})){2,6}"
         rf"|(?=[(0-9])(?<=\b{_CUE})"
-        r"(?![0-9]{4}-[0-9]{2}-[0-9]{2}\b)(?:\([0-9]{1,5}\) ?)?[0-9]++(?:[ ./-][0-9]++){0,4})(?!\w)"
+        r"(?![0-9]{4}-[0-9]{2}-[0-9]{2}\b)"
+        r"(?:\([0-9]{1,5}\) ?)?[0-9]++(?:[ ./-][0-9]++){0,4})(?!\w)"
     )
     hint = rf"\+[0-9]|[0-9]{{3}}[.-][0-9]{{4}}|{_CUE}[(0-9]"
 
@@ -286,33 +297,41 @@ class Email(Kind):
 class NamePart(Kind):
     """A given or family name, after a title or as part of a name with a common given name.
 
-    Once a part is known to be a name, it is one throughout its document.
+    A name may have two family names. Initials and particles such as "van" stay as they are. Once a
+    part is known to be a name, it is one throughout its document, also in capitals.
     """
 
     _WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)*+\b"
+    _ANY_CASE = rf"(?:{_WORD}|\p{{Lu}}{{3,}}+(?:-\p{{Lu}}++)*+\b)"
     _TITLE = "|".join(names.TITLES)
     _GIVEN = "|".join(name.title() for name in names.GENDERS)
+    _PARTICLE = f"(?:(?:{'|'.join(names.PARTICLES)}) )?"
+    _COMMON = f"(?:(?P<given_name>{_GIVEN}) )"
     pattern = (
-        rf"\b(?:(?:(?P<title>{_TITLE})\.? ){{1,3}}+(?:(?P<given_name>{_WORD}) ){{0,2}}"
-        rf"|(?:(?P<given_name>{_GIVEN}) ){{1,3}})(?P<family_name>{_WORD})"
+        rf"\b(?:(?:(?P<title>{_TITLE})\.? ){{1,3}}+(?:(?P<given_name>{_WORD}) {_COMMON}{{0,2}})?"
+        rf"|{_COMMON}{{1,3}})(?:\p{{Lu}}\. ?){{0,3}}{_PARTICLE}(?P<family_name>{_ANY_CASE})"
+        rf"(?: (?!(?:{_TITLE}|{_GIVEN})\b)(?P<family_name>{_WORD}))?"
     )
-    hint = rf"(?:(?:{_TITLE})\.?|{_GIVEN}) \p{{Lu}}"
+    hint = rf"(?:(?:{_TITLE})\.?|{_GIVEN}) {_PARTICLE}\p{{Lu}}"
 
     def find(self, text):
         shapes = {}
         for match in regex.finditer(self.pattern, text):
-            for word in match.captures(self.name):
+            for value in map(self.value, match.captures(self.name)):
                 addressed = names.TITLES.get(match["title"], names.UNKNOWN)
-                shapes[word] = f"{names.script_of(word[0])} {self.gender(word.lower(), addressed)}"
-        for match in regex.finditer(rf"\b{self._WORD}", text) if shapes else ():
-            if match[0] in shapes:
-                yield Mention(*match.span(), self.name, match[0].lower(), shapes[match[0]])
+                shapes[value] = f"{names.script_of(value[0])} {self.gender(value, addressed)}"
+        for match in regex.finditer(rf"\b{self._ANY_CASE}", text) if shapes else ():
+            if (value := self.value(match[0])) in shapes:
+                yield Mention(*match.span(), self.name, value, shapes[value])
+
+    def value(self, mention):
+        return mention.lower()
 
     def gender(self, value: str, addressed: str) -> str:
         raise NotImplementedError
 
     def render(self, value, mention):
-        return value.title()
+        return value.upper() if mention.isupper() else value.title()
 
 
 class GivenName(NamePart):

@@ -62,6 +62,9 @@ TITLES = {
     **dict.fromkeys(["Dr", "Prof", "Mx"], UNKNOWN),
 }
 
+# Words that stand before a family name.
+PARTICLES = ("da", "de", "de la", "del", "di", "du", "van", "van den", "van der", "von")
+
 GENDERS = {
     name: gender
     for script in SCRIPTS.values()

@@ -99,6 +99,37 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert [names.family_gender(part) for part in parts[1::2]] == [names.FEMALE, names.MALE]
 
 
+@pytest.mark.parametrize(
+    ("text", "given", "family"),
+    [
+        ("Dr. John F. Quince said", ["john"], ["quince"]),
+        ("Prof. J.R. Quince", [], ["quince"]),
+        ("Maria Membrillo Tarta", ["maria"], ["membrillo", "tarta"]),
+        ("Sra. Maria Membrillo Tarta", ["maria"], ["membrillo", "tarta"]),
+        ("Mrs. van der Kwee and Lucía de la Tarta", ["lucía"], ["kwee", "tarta"]),
+        ("Pierre COING", ["pierre"], ["coing"]),
+        ("Mary Stone Mr. Quince Peter Tart", ["mary", "peter"], ["stone", "quince", "tart"]),
+    ],
+)
+def test_no_part_of_a_longer_name_is_left(text, given, family):
+    found = mentions(text)
+    assert sorted(m.value for m in found) == sorted(given + family)
+    assert all(m.kind == "given_name" for m in found if m.value in given)
+    assert found[-1].kind == "family_name"
+
+
+def test_a_name_in_capitals_shares_its_surrogate(spark):
+    (text,) = replaced(spark, ["QUINCE: I am Mr. Quince."])
+    shouted, spoken = re.fullmatch(r"(\w+): I am Mr\. (\w+)\.", text).groups()
+    assert shouted == spoken.upper() != "QUINCE" and spoken.istitle()
+
+
+def test_an_account_number_ends_where_its_check_digits_say():
+    account = "BE68 5390 0754 7034"
+    text = f"{account} EUR 1200, {account} {account} BIC"
+    assert [text[m.start : m.end] for m in mentions(text)] == [account] * 3
+
+
 def test_spellings_of_one_entity_share_a_surrogate_that_depends_on_the_key(spark):
     texts = ["+1 (202) 555-0143", "202.555.0143", "JO@EXAMPLE.ORG", "jo@example.org"]
     long, short, upper, lower = replaced(spark, texts)
