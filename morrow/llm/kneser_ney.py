@@ -31,14 +31,15 @@ class Vocabulary:
     """
 
     def __init__(self, hashes: np.ndarray):
+        self.hashes = hashes
         self.size = len(hashes) + 1
-        self._hashes = HashSet(hashes)
+        self._lookup = HashSet(hashes)
 
     def bigrams(self, words: Words) -> np.ndarray:
         """Each word as ``previous symbol * size + symbol``."""
         symbols = np.full(len(words.lengths), self.size)
         for positions, hashes in expressions(words):
-            found, entries = self._hashes.find(hashes)
+            found, entries = self._lookup.find(hashes)
             np.minimum.at(symbols, positions[found], entries + 1)
         symbols[symbols == self.size] = SHARED
         return _previous(symbols, words.bounds) * self.size + symbols

@@ -8,21 +8,22 @@ of a bounded vocabulary are gathered and broadcast. Scoring is one pass without
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morrow.functions.hashing import GOLDEN, mix
-from morrow.llm.arrays import owners_of, record
+from morrow.llm.arrays import owners_of, record, unpack_lists
 from morrow.llm.batches import per_slab, per_text
 from morrow.llm.corpus import staged, whole_text
 from morrow.llm.kneser_ney import ClassModels, Vocabulary, expressions
 from morrow.llm.words import PUNCTUATION, Words
 from morrow.session import broadcast
+from morrow.sources.small import from_records
 
 THRESHOLD = 0.7
 
@@ -35,6 +36,7 @@ _LENGTH_EXPONENTS = (0.0, 0.25, 0.5, 0.75)
 _SATURATING_WORDS = 4096
 _RIDGE = 0.1
 _SCORES = "struct<score: double, toxic_log_likelihood: double, ordinary_log_likelihood: double>"
+_SAVED = "hashes array<bigint>, log_probabilities array<double>, calibration map<string, double>"
 
 
 @dataclass(frozen=True)
@@ -100,6 +102,24 @@ class ToxicityModel:
         margins = margins.sort_by([(name, "ascending") for name in margins.column_names])
         return cls(models, Calibration.fit(*(column.to_numpy() for column in margins.columns)))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to the new Parquet folder `path`. It holds hashes, not the words."""
+        parts = {
+            "hashes": self.models.vocabulary.hashes.view(np.int64),
+            "log_probabilities": self.models.log_probabilities.ravel(),
+            "calibration": list(asdict(self.calibration).items()),
+        }
+        from_records(spark, [parts], _SAVED).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """The model that `save` wrote, so that later corpora are judged by the same measure."""
+        parts = spark.read.schema(_SAVED).parquet(path).toArrow()
+        hashes, log_probabilities, calibration = (c.combine_chunks() for c in parts.columns)
+        vocabulary = Vocabulary(unpack_lists(hashes)[0].view(np.uint64))
+        tables = unpack_lists(log_probabilities)[0].reshape(2, vocabulary.size, vocabulary.size)
+        return cls(ClassModels(vocabulary, tables), Calibration(**dict(calibration[0].as_py())))
+
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """One row per row of `docs`: ``doc_id``, ``score`` from 0 to 1, ``predicted`` (1 from
         `threshold` on) and both log-likelihoods per word.

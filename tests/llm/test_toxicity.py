@@ -59,6 +59,12 @@ def test_insults_in_a_row_do_not_cancel_out(spark, model):
     assert tuples(model.score(docs), "predicted") == [(1,), (1,)]
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, output):
+    docs = documents(spark, [(1, insulting(1)), (2, prose(2, 50)), (3, None)])
+    model.save(spark, output)
+    assert tuples(ToxicityModel.load(spark, output).score(docs)) == tuples(model.score(docs))
+
+
 def test_abuse_made_of_ordinary_words_is_found(spark):
     def saying(seed: int, toxic: bool) -> tuple[int, str]:
         return seed, f"{prose(seed, 20)} {'get lost' if toxic else 'lost get'} {prose(-seed, 20)}"
