@@ -59,7 +59,11 @@ BASE_RULES = (
 # Also PEM private keys, JSON web tokens, bearer tokens and passwords in URLs.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+        r"(?:[A-Za-z0-9+/=\\\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+    ),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("bearer", r"Bearer [\w.~+/-]{20,}=*"),
     Rule("url_password", r"://[^\s/:@]{1,64}:[^\s/@]{3,128}@"),
