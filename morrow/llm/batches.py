@@ -5,6 +5,7 @@ Array code needs tens of bytes of working memory for each byte of text, so texts
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
@@ -41,12 +42,21 @@ def per_slab(
     rows: DataFrame, function: Callable[[pa.RecordBatch], pa.Array], schema: str
 ) -> DataFrame:
     """The rows that `function` makes, as a struct array, from each slab of `rows`."""
+    return per_task(rows, partial(map, function), schema)
+
+
+def per_task(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.Array]],
+    schema: str,
+    slab_bytes: int = SLAB_BYTES,
+) -> DataFrame:
+    """The rows that `function` makes, as struct arrays, from all slabs of a task in turn."""
     bound_batches(rows.sparkSession)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for cut in _slabs(batch["text"]):
-                yield pa.RecordBatch.from_struct_array(function(batch[cut]))
+        slabs = (batch[cut] for batch in batches for cut in _slabs(batch["text"], slab_bytes))
+        return map(pa.RecordBatch.from_struct_array, function(slabs))
 
     return rows.mapInArrow(apply, schema)
 
@@ -68,9 +78,9 @@ def per_groups(
     return rows.repartition(*key).sortWithinPartitions(*key).mapInArrow(apply, schema)
 
 
-def _slabs(texts: pa.Array) -> list[slice]:
+def _slabs(texts: pa.Array, slab_bytes: int = SLAB_BYTES) -> list[slice]:
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
-    cuts = [0, *run_starts(starts // SLAB_BYTES)[1:], len(texts)]
+    cuts = [0, *run_starts(starts // slab_bytes)[1:], len(texts)]
     return [slice(start, stop) for start, stop in pairwise(cuts)]
 
 

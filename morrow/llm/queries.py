@@ -16,9 +16,11 @@ from morrow.llm.bpe import Tokenizer, encode_documents, round_trip
 from morrow.llm.corpus import read, whole_text
 from morrow.llm.decontamination import find_contamination
 from morrow.llm.exact_dedup import find_copies
+from morrow.llm.language_model import LanguageModel
 from morrow.llm.near_dedup import find_near_copies
 from morrow.llm.packing import Layout, write_sequences
 from morrow.llm.pii import replace_personal_data
+from morrow.llm.search import SearchIndex
 from morrow.llm.secret_scan import BASE_RULES, BlobLedger
 from morrow.llm.sharding import assign_shards, shard_of
 from morrow.llm.suffix_dedup import remove_repeats
@@ -145,8 +147,33 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each item of the benchmark best, by BM25."""
+    index = SearchIndex.build(read(spark, data_dir, "documents"))
+    return index.search(read(spark, data_dir, "benchmark"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's log10 probability under a model of all documents but a held-out fifth.
+
+    A document with a null id is not held out.
+    """
+    docs, held_out = read(spark, data_dir, "documents"), F.ifnull(_held_out(5), F.lit(False))
+    model = LanguageModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.unigrams.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def _held_out(parts: int = 3) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 1
 
 
 def _count(items: Column) -> Column:

@@ -42,6 +42,12 @@ class Words:
     def hashes(self) -> np.ndarray:
         return hash_slices(self._data, self._starts, self.lengths)
 
+    def spellings(self) -> pa.Array:
+        """Each word as a binary value."""
+        edges = np.column_stack([self._starts, self._starts + self.lengths])
+        words_and_gaps = pack(self._data, np.append(edges, len(self._data)))
+        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
+
     def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The words of at least `size` bytes, and hashes of that many of their first bytes."""
         words = np.flatnonzero(self.lengths >= size)
