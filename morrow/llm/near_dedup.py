@@ -6,12 +6,15 @@
 3. A group is verified in *tiles* of bounded size, each with the pivot in it. A tile compares full
    shingle sets and emits a spanning forest, never all pairs. Most groups are one tile, and a crowd
    of near copies is joined up through its pivot in linear time.
-4. A crowded group that still spans several components is finished exactly. A prefix filter on rare
-   shingles dismisses documents that only share boilerplate, and what is left is compared tile by
-   tile, leaving out the tiles within its largest component.
+4. A group of several tiles that still has *outsiders*, members beside its largest component, is
+   finished exactly. Members of that component leave at once if their distance from the pivot shows
+   them to be out of every outsider's reach. For the others, the shingles that the crowd has in
+   common, its *core*, are only counted, and a prefix filter runs on the rest. So a near copy costs
+   as much as its edits. What the filter cannot dismiss is compared tile by tile.
 """
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -22,18 +25,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from morrow.llm.arrays import owners_of, pack_lists, record, run_starts
+from morrow.llm.arrays import HashSet, bounds_of, owners_of, pack_lists, record, run_starts
 from morrow.llm.batches import per_groups, per_slab
-from morrow.llm.components import LINKS, connected_components
+from morrow.llm.components import connected_components
 from morrow.llm.corpus import Corpus, by_row, staged, summarized
 from morrow.llm.superminhash import band_keys, signatures
 from morrow.llm.words import WHITE_SPACE, Words
+from morrow.session import task_count
 
 # A block of documents weighs about this much. A document weighs its shingles and a fixed amount.
 BLOCK_WEIGHT = 2**17
 _DOCUMENT_WEIGHT = 2**9
+_ROUNDING = 1e-9
 
 _SKETCHES = "row bigint, doc_id bigint, n_shingles bigint, digest binary, buckets array<bigint>"
+_VERDICTS = "pivot bigint, node bigint, root bigint, n_shingles bigint, distance double"
 
 
 @dataclass(frozen=True)
@@ -103,16 +109,14 @@ def _components(corpus: Corpus, similarity: Similarity) -> DataFrame:
     groups = staged(_pivot_groups(worded.join(copies, "row", "left_anti")), "groups")
     texts = documents.select("row", "text").join(by_row(groups.select("row").distinct()), "row")
     texts = staged(texts, "candidates")
-    blocks = _blocks(F.sum(_weight())).alias("blocks")
-    tiles = _pivot_tiles(groups.join(summarized(groups, "pivot", blocks), "pivot"))
-    roots = connected_components(_verify(tiles, texts, similarity))
+    verdicts = staged(_verify(_pivot_tiles(groups, texts), similarity), "verdicts")
+    roots = connected_components(_links(verdicts))
 
-    mixed = _mixed(_with_roots(groups, roots), "pivot", blocks).where(F.col("blocks") > 1)
-    unsettled = staged(mixed.select("row", "root").distinct(), "unsettled")
-    if not unsettled.isEmpty():
-        suspects = _prefix_groups(texts.join(unsettled, "row"), similarity)
-        more = _verify(_exhaustive_tiles(staged(suspects, "suspects")), texts, similarity)
-        roots = connected_components(roots.unionByName(more))
+    crowds = staged(_unsettled(verdicts, roots, similarity), "crowds")
+    if not crowds.isEmpty():
+        suspects = _prefix_groups(_apart_from_cores(crowds, texts, similarity), similarity)
+        tiles = _exhaustive_tiles(staged(suspects, "suspects")).join(texts, "row")
+        roots = connected_components(roots.unionByName(_links(_verify(tiles, similarity))))
 
     members = sketches.join(copies, "row", "left").withColumn("node", F.coalesce("first", "row"))
     root = F.coalesce("root", "node")
@@ -149,35 +153,90 @@ def _with_first(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(groups.where(F.col("size") > 1), key)
 
 
-def _pivot_tiles(groups: DataFrame) -> DataFrame:
-    """A tile for each block of a group, with the pivot added to it."""
-    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    own_block = F.array(_block_of(F.col("blocks")))
-    tiles = F.when(F.col("row") == F.col("pivot"), every_block).otherwise(own_block)
-    return groups.select("pivot", F.explode(tiles).alias("tile"), "row")
+def _in_blocks(groups: DataFrame) -> DataFrame:
+    """Add the number of ``blocks`` of each member's group, and its own as its ``tile``."""
+    sized = groups.join(summarized(groups, "pivot", _blocks(F.sum(_weight()))), "pivot")
+    return sized.withColumn("tile", _block_of(F.col("blocks")))
 
 
-def _prefix_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Groups in which every two similar `texts` of different components are sure to meet.
+def _in_every_tile(leaders: DataFrame) -> DataFrame:
+    """A copy of each row per block. They are made in two steps, so that no task makes many."""
+    blocks, relay = F.col("blocks"), F.col("relay")
+    relays = F.ceil(F.sqrt(blocks))
+    spread = leaders.withColumn("relay", F.explode(F.sequence(F.lit(0), relays - 1)))
+    spread = spread.repartition(task_count(leaders.sparkSession), "pivot", "relay")
+    return spread.withColumn("tile", F.explode(F.sequence(relay, blocks - 1, relays))).drop("relay")
+
+
+def _pivot_tiles(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """A tile of texts for each block of a group, with the pivot added to it."""
+    members = staged(_in_blocks(groups).drop("n_shingles"), "tiles").join(texts, "row")
+    leads_crowd = (F.col("row") == F.col("pivot")) & (F.col("blocks") > 1)
+    return members.where(~leads_crowd).unionByName(_in_every_tile(members.where(leads_crowd)))
+
+
+def _unsettled(verdicts: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+    """``pivot, row, root, n_shingles`` for the members that may still lack a link in their group.
+
+    Jaccard distance obeys the triangle inequality, so two members cannot be similar if one is much
+    nearer to the pivot than the other. Groups with the same largest component are merged, and
+    named after it.
+    """
+    members = verdicts.drop("root").distinct().join(roots, "node", "left")
+    members = staged(members.withColumn("root", F.coalesce("root", "node")), "rooted")
+    components = members.groupBy("pivot", "root").agg(F.sum(_weight()).alias("weight"))
+    mains = summarized(components, "pivot", _main(), _blocks(F.sum("weight")))
+    main, distance = F.col("main"), F.col("distance")
+    outsiders = members.join(mains, "pivot").where((F.col("blocks") > 1) & (F.col("root") != main))
+
+    nearest = F.min(distance).alias("nearest"), F.max(main).alias("main")
+    above, below = similarity.ratio
+    return (
+        members.join(summarized(outsiders, "pivot", *nearest), "pivot")
+        .where(F.col("nearest") - distance <= 1 - above / below + _ROUNDING)
+        .select(main.alias("pivot"), F.col("node").alias("row"), "root", "n_shingles")
+        .distinct()
+    )
+
+
+def _apart_from_cores(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of `crowds`, each with the ``rest`` of its shingles beside its crowd's core.
+
+    The core is what recurs within one block. Any other would give the same links, at another cost.
+    """
+    members = staged(_in_blocks(crowds), "tiles").join(texts, "row")
+    samples, schema = members.where("tile = 0"), "pivot bigint, blocks bigint, core array<bigint>"
+    cores = per_groups(samples, ["pivot"], partial(_find_cores, similarity), schema)
+    tiles = members.unionByName(_in_every_tile(cores), allowMissingColumns=True)
+    schema = "pivot bigint, row bigint, root bigint, n_shingles bigint, rest array<bigint>"
+    rests = per_groups(tiles, ["pivot", "tile"], partial(_strip_cores, similarity), schema)
+    return staged(rests, "rests")
+
+
+def _prefix_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Groups in which every two similar `members` of different components are sure to meet.
 
     With shingles ordered from rare to common, two sets can only be similar if enough of each is
     left from their first common shingle on (Xiao et al., 2008). That gives each shingle of a set a
-    ``reach``: the size of the largest set that it could be the first common shingle with.
+    ``reach``: the size of the largest set that it could be the first common shingle with. The core
+    comes last in that order, and one entry stands for all of it.
     """
-    schema = "row bigint, root bigint, n_shingles bigint, shingles array<bigint>"
-    shingles = per_slab(texts, partial(_list_shingles, similarity), schema).select(
-        "row", "root", "n_shingles", F.explode("shingles").alias("shingle")
-    )
-    shared = summarized(shingles, "shingle", F.count("*").alias("count")).where(F.col("count") > 1)
-    left = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("count"), "shingle"))
-    above, below = similarity.ratio
-    reach = F.floor(left.cast("bigint") * (above + below) / above) - F.col("n_shingles")
-    prefixes = shingles.join(shared, "shingle").withColumn("reach", reach).drop("count")
-    prefixes = staged(prefixes.where(F.col("reach") * below >= F.col("n_shingles") * above), "rare")
+    member, size = ["pivot", "row", "root", "n_shingles"], F.col("n_shingles")
+    members = members.withColumn("left", size - F.size("rest"))
+    rests = members.select(*member, "left", F.explode("rest").alias("shingle"))
+    rests = rests.withColumn("shingle", F.xxhash64("pivot", "shingle"))
+    shared = summarized(rests, "shingle", F.count("*").alias("count")).where(F.col("count") > 1)
+    commonest_first = Window.partitionBy("pivot", "row").orderBy(F.desc("count"), "shingle")
+    left = F.col("left") + F.row_number().over(commonest_first)
+    entries = rests.join(shared, "shingle").select(*member, "shingle", left.alias("left"))
+    entries = entries.union(members.select(*member, F.xxhash64("pivot"), "left"))
 
-    members = _mixed(prefixes, "shingle", F.min("n_shingles").alias("smallest"))
-    members = members.where(F.col("reach") >= F.col("smallest"))
-    return members.select(F.col("least").alias("pivot"), "row", "root", "n_shingles").distinct()
+    above, below = similarity.ratio
+    prefixes = entries.withColumn("reach", F.floor(F.col("left") * (above + below) / above) - size)
+    prefixes = staged(prefixes.where(F.col("reach") * below >= size * above), "prefixes")
+    mixed = _mixed(prefixes, "shingle", F.min(size).alias("smallest"))
+    suspects = mixed.where(F.col("reach") >= F.col("smallest"))
+    return suspects.select(F.col("least").alias("pivot"), "row", "root", "n_shingles").distinct()
 
 
 def _exhaustive_tiles(groups: DataFrame) -> DataFrame:
@@ -186,7 +245,7 @@ def _exhaustive_tiles(groups: DataFrame) -> DataFrame:
     layouts = summarized(
         weights,
         "pivot",
-        F.max(F.struct("weight", "root"))["root"].alias("main"),
+        _main(),
         _blocks(F.max("weight")).alias("main_blocks"),
         _blocks(F.sum("weight") - F.max("weight")).alias("other_blocks"),
     )
@@ -203,54 +262,86 @@ def _exhaustive_tiles(groups: DataFrame) -> DataFrame:
     return paired.select("pivot", tile.alias("tile"), "row")
 
 
-def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    filled = tiles.join(texts, "row")
-    return per_groups(filled, ["pivot", "tile"], partial(_link, similarity), LINKS)
+def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per member of a tile: its ``root`` there and, if the pivot is there, its ``distance``."""
+    tiles = tiles.select("pivot", "tile", "row", "text")
+    return per_groups(tiles, ["pivot", "tile"], partial(_link, similarity), _VERDICTS)
 
 
-def _link(similarity: Similarity, tiles: pa.RecordBatch) -> pa.Array:
-    hashes, bounds = shingle_sets(tiles["text"], similarity.shingle_words)
-    rows = tiles["row"].to_numpy()
-    roots = rows.copy()
+def _links(verdicts: DataFrame) -> DataFrame:
+    return verdicts.select("node", "root").where(F.col("node") != F.col("root"))
+
+
+def _tile_sets(
+    similarity: Similarity, tiles: pa.RecordBatch
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The rows of each tile, their shingle sets end to end, and the sizes of those."""
+    hashes, bounds = shingle_sets(tiles["text"].fill_null(""), similarity.shingle_words)
     starts = run_starts(tiles["pivot"].to_numpy(), tiles["tile"].to_numpy())
-    for start, stop in pairwise([*starts.tolist(), len(rows)]):
-        shingles = hashes[bounds[start] : bounds[stop]]
-        _unite_similar(roots[start:stop], shingles, np.diff(bounds[start : stop + 1]), similarity)
-    return record(node=rows[rows != roots], root=roots[rows != roots])
+    for start, stop in pairwise([*starts.tolist(), len(tiles)]):
+        sizes = np.diff(bounds[start : stop + 1])
+        yield slice(start, stop), hashes[bounds[start] : bounds[stop]], sizes
 
 
-def _unite_similar(
-    roots: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, similarity: Similarity
-) -> None:
-    """Give the similar sets of a tile the same root. Sets already united are not compared."""
+def _link(similarity: Similarity, tiles: pa.RecordBatch) -> pa.Array:
+    rows, pivots = tiles["row"].to_numpy(), tiles["pivot"].to_numpy()
+    roots, all_sizes, distances = rows.copy(), np.zeros_like(rows), np.zeros(len(rows))
+    for tile, shingles, sizes in _tile_sets(similarity, tiles):
+        bits, pivot = _shared_bits(shingles, sizes), (rows[tile] == pivots[tile]).argmax()
+        _unite_similar(roots[tile], bits, sizes, similarity)
+        common = _overlaps(bits, bits[pivot])
+        common[pivot] = sizes[pivot]
+        all_sizes[tile], distances[tile] = sizes, 1 - common / (sizes + sizes[pivot] - common)
+    return record(pivot=pivots, node=rows, root=roots, n_shingles=all_sizes, distance=distances)
+
+
+def _shared_bits(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each set as a bitmap of the shingles that occur in more than one."""
     _, numbers, counts = np.unique(shingles, return_inverse=True, return_counts=True)
     is_shared = (counts > 1)[numbers]
     owners = np.repeat(np.arange(len(sizes)), sizes)[is_shared]
     columns = np.cumsum(counts > 1)[numbers[is_shared]]
     bits = np.zeros((len(sizes), columns.max(initial=0) // 64 + 1), np.uint64)
     np.bitwise_or.at(bits, (owners, columns // 64), np.uint64(1) << (columns % 64).view(np.uint64))
+    return bits
+
+
+def _overlaps(bitmaps: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bitmaps & bitmap).sum(axis=1, dtype=np.int64)
 
+
+def _unite_similar(
+    roots: np.ndarray, bits: np.ndarray, sizes: np.ndarray, similarity: Similarity
+) -> None:
+    """Give the similar sets of a tile the same root. Sets already united are not compared."""
     above, below = similarity.ratio
     for member in range(1, len(sizes)):
         others = np.flatnonzero(roots[:member] != roots[member])
-        common = np.bitwise_count(bits[others] & bits[member]).sum(axis=1, dtype=np.int64)
+        common = _overlaps(bits[others], bits[member])
         similar = others[below * common >= above * (sizes[others] + sizes[member] - common)]
         if len(similar):
             united = np.append(roots[similar], roots[member])
             roots[np.isin(roots, united)] = united.min()
 
 
-def _list_shingles(similarity: Similarity, texts: pa.RecordBatch) -> pa.Array:
-    hashes, bounds = shingle_sets(texts["text"], similarity.shingle_words)
-    shingles = pack_lists(hashes.view(np.int64), bounds)
-    return record(
-        row=texts["row"], root=texts["root"], n_shingles=np.diff(bounds), shingles=shingles
-    )
+def _find_cores(similarity: Similarity, samples: pa.RecordBatch) -> pa.Array:
+    firsts, cores = [], []
+    for tile, shingles, _ in _tile_sets(similarity, samples):
+        distinct, counts = np.unique(shingles, return_counts=True)
+        firsts.append(tile.start)
+        cores.append(distinct[counts > 1].view(np.int64))
+    crowds = samples.take(firsts)
+    return record(pivot=crowds["pivot"], blocks=crowds["blocks"], core=pa.array(cores))
 
 
-def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
-    linked = members.join(roots.withColumnRenamed("node", "row"), "row", "left")
-    return linked.withColumn("root", F.coalesce("root", "row"))
+def _strip_cores(similarity: Similarity, tiles: pa.RecordBatch) -> pa.Array:
+    rests = []
+    for tile, shingles, sizes in _tile_sets(similarity, tiles):
+        core = HashSet(tiles["core"][tile].flatten().to_numpy().view(np.uint64))
+        rest = np.delete(np.arange(len(shingles)), core.find(shingles)[0])
+        rests.append(pack_lists(shingles[rest].view(np.int64), rest.searchsorted(bounds_of(sizes))))
+    members = tiles.select(["pivot", "row", "root", "n_shingles"])
+    return members.append_column("rest", pa.concat_arrays(rests)).drop_null().to_struct_array()
 
 
 def _mixed(members: DataFrame, key: str, *more: Column) -> DataFrame:
@@ -265,8 +356,13 @@ def _weight() -> Column:
     return F.least(F.col("n_shingles") + _DOCUMENT_WEIGHT, F.lit(BLOCK_WEIGHT // 2))
 
 
+def _main() -> Column:
+    """The root of the component with the greatest ``weight``."""
+    return F.max(F.struct("weight", "root"))["root"].alias("main")
+
+
 def _blocks(weight: Column) -> Column:
-    return F.ceil(weight / BLOCK_WEIGHT)
+    return F.ceil(weight / BLOCK_WEIGHT).alias("blocks")
 
 
 def _block_of(blocks: Column) -> Column:

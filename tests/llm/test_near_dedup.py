@@ -49,6 +49,35 @@ def test_crowded_groups_are_split_without_losing_a_link(spark, monkeypatch):
     assert tuples(find_near_copies(documents(spark, rows))) == brute_force.near_copies(rows)
 
 
+@pytest.fixture
+def reopened(monkeypatch) -> dict[int, int]:
+    """For each document that reaches the prefix filter, how many of its shingles are listed."""
+    listed, prefix_groups = {}, near_dedup._prefix_groups
+
+    def recorded(members, similarity):
+        listed.update((row, len(rest)) for row, rest in tuples(members, "row", "rest"))
+        return prefix_groups(members, similarity)
+
+    monkeypatch.setattr(near_dedup, "_prefix_groups", recorded)
+    monkeypatch.setattr(near_dedup, "BLOCK_WEIGHT", 30_000)
+    return listed
+
+
+def test_one_outsider_does_not_reopen_a_settled_crowd(spark, reopened):
+    base = prose("base", 200)
+    rows = numbered([base, *(edited(base, n, 1) for n in range(300)), f"{base} {prose(0, 150)}"])
+    assert tuples(find_near_copies(documents(spark, rows))) == brute_force.near_copies(rows)
+    assert list(reopened) == [301]
+
+
+def test_a_crowd_with_many_close_outsiders_lists_only_its_edits(spark, reopened):
+    base = prose("base", 200)
+    rows = numbered([edited(base, n, 1 + (n + 3) % 8) for n in range(400)])
+    assert tuples(find_near_copies(documents(spark, rows))) == brute_force.near_copies(rows)
+    assert len(reopened) > 100
+    assert all(listed <= 5 * (1 + (n + 3) % 8) for n, listed in reopened.items())
+
+
 def test_one_row_of_each_group_stays_with_all_columns(spark):
     text = prose("text", 200)
     stay = [(1, text), (3, ""), (4, None), (None, "alone")]
