@@ -7,6 +7,11 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from morrow.functions.templates import on_each
+
+# The one feature column that is an array, and the key of its length in the column's metadata.
+VARIABLE_FEATURES, WIDTH = "variable_features", "width"
+
 
 def is_finite(value: Column | str) -> Column:
     """False for NaN and the infinities (Spark orders NaN above infinity), null for null."""
@@ -29,9 +34,16 @@ def translate(key: Column, mapping: Mapping) -> Column:
     return F.try_element_at(F.create_map(*map(F.lit, chain(*mapping.items()))), key)
 
 
-def feature_vector(features: Sequence[str], precision: str = "double") -> Column:
-    """The features as one array. A null feature stays a null entry."""
-    return F.array(*features).cast(f"array<{precision}>")
+def feature_vector(features: Sequence[str], precision: str = "double", each: str = "{x}") -> Column:
+    """The features as one array, `VARIABLE_FEATURES` first, with the SQL template `each` applied.
+
+    A null feature stays a null entry.
+    """
+    scalars = on_each(each, (name for name in features if name != VARIABLE_FEATURES))
+    parts = [F.array(*scalars.values())]
+    if VARIABLE_FEATURES in features:
+        parts.insert(0, F.expr(f"transform({VARIABLE_FEATURES}, v -> {each.format(x='v')})"))
+    return F.concat(*(part.cast(f"array<{precision}>") for part in parts))
 
 
 def computed_once(value: Column) -> Column:

@@ -1,15 +1,16 @@
 """Passing numeric blocks between Spark rows and the NumPy code inside a task."""
 
 import io
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from morrow.functions.templates import on_each
+from morrow.functions.numeric import feature_vector
+from morrow.session import task_count
 
 _BOUNDED = "greatest(-1e30, least(nvl(nanvl({x}, 0), 0), 1e30))"
 _SNAPPED = f"float(rint({_BOUNDED} * {2**20}) / {2**20})"
@@ -21,7 +22,33 @@ def training_vector(features: Sequence[str]) -> Column:
     Values are snapped to a fine grid. The last bits of a distributed sum depend on how the data was
     partitioned, and a fitted model should not.
     """
-    return F.array(*on_each(_SNAPPED, features).values())
+    return feature_vector(features, "float", _SNAPPED)
+
+
+def per_person(rows: DataFrame) -> GroupedData:
+    """A group for each id, with a ``lot`` added, spread over all tasks however small they are."""
+    # The rows may arrive partitioned by id, in as few tasks as their bytes call for. Asking for the
+    # same partitioning again would be optimized away, so the people are spread by another key.
+    lots = rows.withColumn("lot", F.xxhash64("id"))
+    return lots.repartition(task_count(rows.sparkSession), "lot").groupBy("lot", "id")
+
+
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows that hold large packed values, converted one at a time."""
+    return (row.as_py() for batch in batches for row in batch.to_struct_array())
+
+
+def in_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows of `batches`, `size` at a time."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        while sum(map(len, held)) >= size:
+            rows = pa.Table.from_batches(held)
+            yield rows[:size]
+            held = rows[size:].to_batches()
+    if sum(map(len, held)):
+        yield pa.Table.from_batches(held)
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -48,3 +75,14 @@ def unpack_arrays(packed: bytes) -> list[np.ndarray]:
     while buffer.tell() < len(packed):
         arrays.append(np.load(buffer))
     return arrays
+
+
+def compress_arrays(*arrays: np.ndarray) -> bytes:
+    """`pack_arrays` for arrays that are to be shuffled, and have far fewer values than bits."""
+    packed = pack_arrays(*arrays)
+    return len(packed).to_bytes(8) + pa.compress(packed, "zstd", asbytes=True)
+
+
+def expand_arrays(compressed: bytes) -> list[np.ndarray]:
+    size = int.from_bytes(compressed[:8])
+    return unpack_arrays(pa.decompress(compressed[8:], size, "zstd", asbytes=True))

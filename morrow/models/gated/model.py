@@ -24,39 +24,54 @@ _WEIGHTS = "layer string, unit int, weights array<float>, bias float, state_bias
 
 @dataclass(frozen=True)
 class GatedModel:
-    """A network, whose size is fixed, and the ``vector`` of each ``id``, which stays a table."""
+    """A network, whose size is fixed, and the ``vector`` of each ``id``, which stays a table.
+
+    Attributes:
+        features: The feature columns, which hold `width` numbers in all.
+    """
 
     features: Sequence[str]
+    width: int
     network: Network
     embeddings: DataFrame
 
     @classmethod
     def from_tables(
-        cls, features: Sequence[str], weights: DataFrame, embeddings: DataFrame
+        cls,
+        features: Sequence[str],
+        weights: DataFrame,
+        embeddings: DataFrame,
+        width: int | None = None,
     ) -> Self:
         """Read a network with one row per ``layer`` and ``unit``, and check that its widths fit."""
         network = _assemble(collect_at_most(weights, MAX_UNITS, "network units"))
-        width = network.shape.inputs - len(features)
-        if width < 0 or not embeddings.where(F.size("vector") != width).isEmpty():
+        model = cls(features, len(features) if width is None else width, network, embeddings)
+        misfits = embeddings.where(F.size("vector") != model.embed_dim)
+        if model.embed_dim < 0 or not misfits.isEmpty():
             raise ValueError(
                 f"the network takes {network.shape.inputs} inputs, which is not the "
-                f"{len(features)} features plus the length of the embeddings"
+                f"{model.width} features plus the length of the embeddings"
             )
-        return cls(features, network, embeddings)
+        return model
+
+    @property
+    def embed_dim(self) -> int:
+        return self.network.shape.inputs - self.width
 
     def save(self, path: str) -> Self:
         """Write ``weights``, ``embeddings`` and the order of the ``features``."""
         spark = self.embeddings.sparkSession
         store(from_records(spark, _units(self.network), _WEIGHTS), f"{path}/weights")
-        store_json(spark, {"features": list(self.features)}, f"{path}/features")
+        inputs = {"features": list(self.features), "width": self.width}
+        store_json(spark, inputs, f"{path}/features")
         return replace(self, embeddings=store(self.embeddings, f"{path}/embeddings"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         return cls.from_tables(
-            read_json(spark, f"{path}/features")["features"],
-            spark.read.parquet(f"{path}/weights"),
-            spark.read.parquet(f"{path}/embeddings"),
+            weights=spark.read.parquet(f"{path}/weights"),
+            embeddings=spark.read.parquet(f"{path}/embeddings"),
+            **read_json(spark, f"{path}/features"),
         )
 
     def predict(self, sets: DataFrame) -> DataFrame:
@@ -71,7 +86,7 @@ class GatedModel:
             known = np.nan_to_num(to_matrix(inputs, 1 + network.shape.inputs))
             return to_vectors(network.forward(known).outputs.T)
 
-        zeros = F.array_repeat(F.lit(0.0), network.shape.inputs - len(self.features))
+        zeros = F.array_repeat(F.lit(0.0), self.embed_dim)
         inputs = F.concat(F.lit([1.0]), feature_vector(self.features), F.coalesce("vector", zeros))
         outputs = F.col("outputs")
         return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from morrow.functions import series
-from morrow.functions.numeric import feature_vector
+from morrow.functions.numeric import WIDTH, feature_vector
 from morrow.operators.ordering import dense_index
 from morrow.operators.splits import TRAIN, in_split
 from morrow.spec import PanelSpec, Trailing
@@ -22,6 +22,11 @@ def feature_names(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in _NOT_FEATURES]
 
 
+def feature_count(rows: DataFrame) -> int:
+    """How many numbers the features of a row are."""
+    return sum(rows.schema[name].metadata.get(WIDTH, 1) for name in feature_names(rows))
+
+
 def with_calendar(panel: DataFrame, spec: PanelSpec) -> DataFrame:
     """Add the ISO ``day_of_week``, ``is_weekend`` and a running ``timepoint`` per person."""
     day_of_week = F.weekday(F.col("date").cast("date")) + 1

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from morrow.functions.numeric import computed_once
-from morrow.functions.templates import on_each
+from morrow.functions.numeric import computed_once, feature_vector
 from morrow.operators.resample import resample_long
 from morrow.operators.scaling import NEGLIGIBLE_DEVIATION
 from morrow.operators.splits import TRAIN, in_split
@@ -22,8 +21,8 @@ OUTLIER_LIMIT = 6.0
 def with_extreme(scaled: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``extreme``, the row's largest absolute z-score; null if any feature is missing."""
     # NaN is the greatest number to Spark, so it can stand in for a missing feature.
-    sizes = on_each("nvl(abs({x}), double('NaN'))", features).values()
-    extreme = F.nanvl(F.greatest(F.lit(0.0), *sizes), F.lit(None))
+    sizes = feature_vector(features, each="nvl(abs({x}), double('NaN'))")
+    extreme = F.nanvl(F.greatest(F.lit(0.0), F.array_max(sizes)), F.lit(None))
     return scaled.withColumn("extreme", computed_once(extreme))
 
 

@@ -14,13 +14,11 @@ from morrow.functions.intervals import DAY, Interval
 from morrow.functions.numeric import finite, is_finite
 from morrow.operators.joins import Lookup
 from morrow.operators.resample import dated_readings, period_value, sum_readings
-from morrow.sources.small import collect_at_most
 from morrow.sources.workspace import checkpoint
 from morrow.spec import PanelSpec
 
 KEY_COLUMNS = ("id", "time", "variable")
 HISTOGRAM_BINS = 20
-MAX_COLUMNS = 1000
 
 
 def column_profile(log: DataFrame) -> DataFrame:
@@ -88,12 +86,6 @@ def coverage_matrix(log: DataFrame, spec: PanelSpec) -> DataFrame:
     )
 
 
-def list_variables(log: DataFrame) -> list[str]:
-    """The sorted variable names, to be used as columns; see `array_panel` if there are too many."""
-    names = log.select("variable").dropna().distinct()
-    return sorted(row.variable for row in collect_at_most(names, MAX_COLUMNS, "variables"))
-
-
 def missing_variables(log: DataFrame, spec: PanelSpec) -> list[str]:
     """The variables that the spec's label and trailing features need but the log never mentions."""
     present = log.where(F.col("variable").isin(spec.required)).agg(F.collect_set("variable"))

@@ -1,11 +1,11 @@
 """From a log to scaled training, validation and prediction sets.
 
 The whole chain is one lazy plan with one scan and two shuffles: the aggregation to periods, and
-the partitioning by person that all windows share.
+the partitioning by person that all windows share. Variables that are discovered rather than
+declared take a scan of their own; see `morrow.operators.variables`.
 """
 
 import logging
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Self
 
@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from morrow.functions.intervals import DAY, Interval
+from morrow.functions.numeric import VARIABLE_FEATURES
 from morrow.functions.ordinal import CLASS_STEP, to_class
 from morrow.functions.series import DECAY_RATE
 from morrow.functions.templates import on_each
-from morrow.operators import outliers, splits
+from morrow.operators import outliers, splits, variables
 from morrow.operators.features import feature_names, with_calendar, with_label, with_trailing
 from morrow.operators.impute import Technique, impute
-from morrow.operators.profile import list_variables
-from morrow.operators.resample import dated_readings, fill_gaps, wide_panel
+from morrow.operators.resample import fill_gaps, wide_panel
 from morrow.operators.scaling import standardize
 from morrow.sources.small import from_records, read_json, store_json
 from morrow.sources.tables import store
@@ -46,6 +46,8 @@ class Preparation:
             row as a feature, missing history features as 0, and a validation set.
         val_fraction: The share of each person's labeled days that validates.
         outlier_limit: The largest z-score that a training row may have.
+        variable_list: The folder of a list that `discover_variables` stored. If it is given, the
+            listed variables are one array, ``variable_features``, and none has a column.
     """
 
     spec: PanelSpec = MOOD_STUDY
@@ -59,19 +61,48 @@ class Preparation:
     sequential: bool = False
     val_fraction: float = splits.VAL_FRACTION
     outlier_limit: float = outliers.OUTLIER_LIMIT
+    variable_list: str | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "technique", Technique.parse(self.technique))
+        if self.variable_list and self.across_ids and self.technique is Technique.CARRY:
+            raise ValueError("only declared variables can be carried across ids")
+
+    @property
+    def features(self) -> list[str]:
+        """The feature columns of the prepared sets, in order."""
+        spec = self.spec
+        declared = [column for column in spec.columns.values() if column != spec.target_column]
+        return [
+            *([VARIABLE_FEATURES] if self.variable_list else declared),
+            spec.lagged_column,
+            *CALENDAR_FEATURES,
+            *spec.trailing_columns,
+            *(["days_since_last_obs"] if self.sequential else []),
+        ]
+
+    def feature_table(self, spark: SparkSession) -> DataFrame:
+        """The name of the ``feature`` at each ``position`` of a model's input."""
+        named = [name for name in self.features if name != VARIABLE_FEATURES]
+        records = [{"position": position, "feature": name} for position, name in enumerate(named)]
+        table = from_records(spark, records, "position int, feature string")
+        if not self.variable_list:
+            return table
+        listed = spark.read.parquet(self.variable_list).select("position", "variable")
+        return table.withColumn("position", F.col("position") + listed.count()).union(listed)
 
     def save(self, spark: SparkSession, model_path: str) -> None:
         """Keep these choices beside a model, so that later logs are prepared as it expects."""
         store_json(spark, asdict(self), f"{model_path}/preparation")
+        if self.variable_list not in (None, f"{model_path}/variables"):
+            store(spark.read.parquet(self.variable_list), f"{model_path}/variables")
 
     @classmethod
     def load(cls, spark: SparkSession, model_path: str) -> Self:
         saved = read_json(spark, f"{model_path}/preparation")
         saved["spec"] = PanelSpec.from_dict(saved["spec"])
         saved["interval"] = Interval(**saved["interval"])
+        saved["variable_list"] = saved.get("variable_list") and f"{model_path}/variables"
         return cls(**saved)
 
 
@@ -81,68 +112,31 @@ SEQUENTIAL_VALUES = Preparation(sequential=True)
 SEQUENTIAL_CLASSES = Preparation(sequential=True, classes=True)
 
 
-def discover_variables(
-    log: DataFrame, output: str, how: Preparation
-) -> tuple[Preparation, list[str]]:
-    """`how` with every variable of the log as a feature, and those variables in code point order.
+def discover_variables(log: DataFrame, output: str, how: Preparation) -> Preparation:
+    """`how` with every variable of the log as a feature; undeclared ones are summed per period.
 
-    Undeclared ones are summed per period. The list is also written to ``<output>/variables``.
+    Their list, in code point order, is written to ``<output>/variables``. It may be of any length.
     """
-    variables = [name for name in list_variables(dated_readings(log)) if name != how.spec.target]
-    spec = how.spec.including(variables)
-    records = [
-        {"position": position, "variable": name, "feature": spec.columns[name]}
-        for position, name in enumerate(variables)
-    ]
-    schema = "position int, variable string, feature string"
-    listed = from_records(log.sparkSession, records, schema)
-    store(listed.coalesce(1), f"{output}/variables")
-    return replace(how, spec=spec), variables
-
-
-def with_variable_array(sets: DataFrame, how: Preparation, variables: Sequence[str]) -> DataFrame:
-    """`sets` with a fixed schema: the features of `variables` become ``variable_features``."""
-    keys, columns = ["id", "date", "split", "label"], how.spec.columns
-    array = F.array([columns[name] for name in variables]).cast("array<double>")
-    derived = (name for name in sets.columns if name not in (*keys, *columns.values()))
-    return sets.select(*keys, array.alias("variable_features"), *derived)
+    store(variables.list_variables(log, how.spec.target), f"{output}/variables")
+    return replace(how, variable_list=f"{output}/variables")
 
 
 def supervised_table(log: DataFrame, how: Preparation = TABULAR_VALUES) -> DataFrame:
     """One row per person and period, without gaps: its features and the next period's ``label``."""
-    spec, target = how.spec, how.spec.target_column
-    panel = wide_panel(log, spec, how.interval)
-    if how.classes:
-        panel = panel.withColumn(target, to_class(F.col(target), how.class_step).cast("double"))
-    panel = fill_gaps(panel, how.interval).withColumn(spec.lagged_column, F.col(target))
-
-    levels, totals = [spec.lagged_column, *spec.level_columns], spec.total_columns
-    panel = impute(panel, levels, totals, how.technique, how.decay_rate, how.across_ids)
-    if how.fill_labels and how.technique.fills_every_series:
-        panel = panel.withColumn(target, F.col(spec.lagged_column))
-
-    table = with_calendar(with_label(with_trailing(panel, spec), spec), spec)
-    return table.select(
-        "id",
-        "date",
-        F.col("label").cast("int" if how.classes else "double"),
-        *(column for column in spec.columns.values() if column != target),
-        spec.lagged_column,
-        *CALENDAR_FEATURES,
-        *spec.trailing_columns,
-    )
+    return _with_listed_variables(_declared_table(log, how), log, how, scaled=False)
 
 
 def scaled_rows(log: DataFrame, how: Preparation) -> DataFrame:
     """The split and standardized rows with their ``extreme`` z-score, outliers still included."""
-    rows = splits.split_off_prediction(supervised_table(log, how))
+    rows = splits.split_off_prediction(_declared_table(log, how))
     if how.sequential:
         zero_in_history = f"IF(split = '{splits.PRED}', {{x}}, coalesce({{x}}, 0))"
         rows = rows.withColumns(on_each(zero_in_history, feature_names(rows)))
         rows = splits.split_in_sequence(rows, how.val_fraction)
     features = feature_names(rows)
     rows = rows.select("id", "date", "split", "label", *features)
-    return outliers.with_extreme(standardize(rows, features), features)
+    rows = _with_listed_variables(standardize(rows, features), log, how, scaled=True)
+    return outliers.with_extreme(rows, how.features)
 
 
 def prepared_sets(log: DataFrame, how: Preparation) -> DataFrame:
@@ -166,3 +160,46 @@ def store_prepared_sets(log: DataFrame, output: str, how: Preparation) -> DataFr
     schema = rows.agg(*counts).schema
     store(from_records(log.sparkSession, [report], schema), f"{output}/outlier_report")
     return sets
+
+
+def correlate_variables(
+    log: DataFrame, output: str, how: Preparation = SEQUENTIAL_VALUES
+) -> DataFrame:
+    """Prepare `log` with all its variables, and say how each goes with the next period's target.
+
+    Writes the ``variables``, all that `store_prepared_sets` does, and the ``correlations`` over the
+    training rows, which are also returned.
+    """
+    how = discover_variables(log, output, how)
+    train = store_prepared_sets(log, output, how).where(splits.in_split(splits.TRAIN))
+    listed = log.sparkSession.read.parquet(how.variable_list)
+    return store(variables.label_correlations(train, listed), f"{output}/correlations")
+
+
+def _declared_table(log: DataFrame, how: Preparation) -> DataFrame:
+    spec, target = how.spec, how.spec.target_column
+    panel = wide_panel(log, spec, how.interval)
+    if how.classes:
+        panel = panel.withColumn(target, to_class(F.col(target), how.class_step).cast("double"))
+    panel = fill_gaps(panel, how.interval).withColumn(spec.lagged_column, F.col(target))
+
+    levels, totals = [spec.lagged_column, *spec.level_columns], spec.total_columns
+    panel = impute(panel, levels, totals, how.technique, how.decay_rate, how.across_ids)
+    if how.fill_labels and how.technique.fills_every_series:
+        panel = panel.withColumn(target, F.col(spec.lagged_column))
+
+    table = with_calendar(with_label(with_trailing(panel, spec), spec), spec)
+    label = F.col("label").cast("int" if how.classes else "double")
+    return table.select("id", "date", label, *Preparation(spec).features)
+
+
+def _with_listed_variables(
+    rows: DataFrame, log: DataFrame, how: Preparation, scaled: bool
+) -> DataFrame:
+    if not how.variable_list:
+        return rows
+    listed = log.sparkSession.read.parquet(how.variable_list)
+    treatment = variables.Treatment(
+        how.interval, how.technique, how.decay_rate, scaled, scaled and how.sequential
+    )
+    return variables.with_variable_features(rows, log, listed, how.spec, treatment)

@@ -6,6 +6,7 @@ from morrow.queries.preparation_sql import (
     PREPARE_SEQUENTIAL_VALUES,
     SEQUENTIAL_FEATURES,
 )
+from morrow.queries.uploads_sql import MERGE_LATE_UPLOADS
 
 
 def _outputs(sets: str, model: str) -> str:
@@ -47,3 +48,15 @@ SCORE_SAVED_CLASSIFIER = f"""
 SCORE_SAVED_REGRESSOR = f"""
     SELECT id, date, split, actual, output AS predicted
     FROM ({_outputs(PREPARE_SEQUENTIAL_VALUES, "regressor")})"""
+
+SETTLE_FORECASTS = f"""
+    WITH forecasts AS (
+        SELECT id, date + 1 AS forecast_date, predicted
+        FROM ({SCORE_SAVED_REGRESSOR}) WHERE split = 'pred'),
+    ratings AS (
+        SELECT id, time::DATE AS forecast_date, value
+        FROM ({MERGE_LATE_UPLOADS}) WHERE variable = 'mood' AND isfinite(value))
+    SELECT id, forecast_date, predicted, count(value) AS rating_count, avg(value) AS actual,
+           actual - predicted AS error
+    FROM forecasts LEFT JOIN ratings USING (id, forecast_date)
+    GROUP BY id, forecast_date, predicted"""

@@ -92,8 +92,8 @@ def prepare_all_variables(
 ) -> DataFrame:
     """`prepare_sequential_values` with a feature for every variable that the log mentions."""
     log, output = read_log(spark, data_dir), output or result_folder(spark, "sets")
-    how, variables = prepare.discover_variables(log, output, prepare.SEQUENTIAL_VALUES)
-    return prepare.with_variable_array(store_prepared_sets(log, output, how), how, variables)
+    how = prepare.discover_variables(log, output, prepare.SEQUENTIAL_VALUES)
+    return store_prepared_sets(log, output, how)
 
 
 def scaler_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

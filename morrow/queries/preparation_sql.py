@@ -102,6 +102,33 @@ def sequential_sets(table: str) -> str:
     return _prepared(_train_val_and_pred(table), SEQUENTIAL_FEATURES)
 
 
+def all_variable_sets(log: str = "observations") -> str:
+    derived = [name for name in SEQUENTIAL_FEATURES if name not in MOOD_STUDY.columns.values()]
+    return f"""
+        WITH daily AS ({period_values(log)}),
+        days AS ({_train_val_and_pred(supervised(log))}),
+        cells AS (
+            SELECT id, date, split, variable,
+                   CASE variable WHEN 'activity' THEN activity
+                                 WHEN 'circumplex.arousal' THEN circumplex_arousal
+                                 WHEN 'circumplex.valence' THEN circumplex_valence
+                                 ELSE coalesce(value, 0) END AS x
+            FROM (SELECT *, unnest((SELECT list(DISTINCT variable) FROM daily)) AS variable
+                  FROM days)
+            LEFT JOIN daily USING (id, date, variable) WHERE variable <> 'mood'),
+        scales AS (
+            SELECT id, variable, avg(x) AS mean, {_DEVIATION.format("x")} AS deviation
+            FROM cells WHERE split = 'train' GROUP BY id, variable),
+        vectors AS (
+            SELECT id, date, list((x - mean) / deviation ORDER BY variable) AS variable_features,
+                   max(abs((x - mean) / deviation)) AS extreme
+            FROM cells JOIN scales USING (id, variable) GROUP BY id, date)
+        SELECT id, date, split, label, variable_features,
+               {", ".join(derived)}
+        FROM ({sequential_sets(supervised(log))}) JOIN vectors USING (id, date)
+        WHERE split <> 'train' OR extreme <= 6"""
+
+
 _CARRIED = "coalesce(forward, backward)"
 _EVENTS = "(SELECT user_id AS id, ts AS time, event_type AS variable, value FROM events)"
 
@@ -125,29 +152,7 @@ PREPARE_TABULAR_VALUES = tabular_sets(SUPERVISED_FEATURES)
 PREPARE_TABULAR_CLASSES = tabular_sets(supervised(classes=True))
 PREPARE_SEQUENTIAL_VALUES = sequential_sets(SUPERVISED_FEATURES)
 PREPARE_SEQUENTIAL_CLASSES = sequential_sets(supervised(classes=True))
-
-PREPARE_ALL_VARIABLES = f"""
-    WITH daily AS ({period_values()}),
-    days AS ({_train_val_and_pred(SUPERVISED_FEATURES)}),
-    cells AS (
-        SELECT id, date, split, variable,
-               CASE variable WHEN 'activity' THEN activity
-                             WHEN 'circumplex.arousal' THEN circumplex_arousal
-                             WHEN 'circumplex.valence' THEN circumplex_valence
-                             ELSE coalesce(value, 0) END AS x
-        FROM (SELECT *, unnest((SELECT list(DISTINCT variable) FROM daily)) AS variable FROM days)
-        LEFT JOIN daily USING (id, date, variable) WHERE variable <> 'mood'),
-    scales AS (
-        SELECT id, variable, avg(x) AS mean, {_DEVIATION.format("x")} AS deviation
-        FROM cells WHERE split = 'train' GROUP BY id, variable),
-    vectors AS (
-        SELECT id, date, list((x - mean) / deviation ORDER BY variable) AS variable_features,
-               max(abs((x - mean) / deviation)) AS extreme
-        FROM cells JOIN scales USING (id, variable) GROUP BY id, date)
-    SELECT id, date, split, label, variable_features,
-           {", ".join(n for n in SEQUENTIAL_FEATURES if n not in MOOD_STUDY.columns.values())}
-    FROM ({PREPARE_SEQUENTIAL_VALUES}) JOIN vectors USING (id, date)
-    WHERE split <> 'train' OR extreme <= 6"""
+PREPARE_ALL_VARIABLES = all_variable_sets()
 
 SCALER_STATISTICS = f"""
     SELECT id, feature, count(x) AS value_count, avg(x) AS mean,

@@ -2,6 +2,7 @@
 
 import logging
 import tempfile
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from morrow.sources.files import qualified
 
 RESULTS_SETTING = "spark.morrow.results.dir"
+STEPS_PER_CHECKPOINT = 5
 
 _logger = logging.getLogger(__name__)
 
@@ -54,5 +56,42 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class RollingTable:
+    """The state of an iterative job, as a context: each step's `rows` derive from the last one's.
+
+    They stay in the caches of the executors that computed them. Every few steps they go to the
+    shared folder instead, so a lost executor costs at most those steps for its own partitions.
+    Steps must therefore be deterministic.
+    """
+
+    def __init__(self, stored: DataFrame):
+        self.rows, self._steps, self._cached, self._pinned = stored, 0, [], None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Go on to `rows`, which the caller is to evaluate before the next step."""
+        self._release(self.rows, self._pinned)
+        self._steps += 1
+        if self._steps % STEPS_PER_CHECKPOINT:
+            self.rows = rows.persist()
+            self._cached.append(self.rows)
+        else:
+            self.rows = checkpoint(rows)
+        return self.rows
+
+    def pin(self, rows: DataFrame) -> None:
+        """Keep the rows of this or the last step cached, until others are pinned."""
+        self._pinned = rows
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._release()
+
+    def _release(self, *needed: DataFrame | None) -> None:
+        for rows in [each for each in reversed(self._cached) if each not in needed]:
+            self._cached.remove(rows.unpersist())
+
+
 def _parent(path: str) -> str:
     return path.rpartition("/")[0]

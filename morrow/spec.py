@@ -10,6 +10,7 @@ CALENDAR_FEATURES = ("day_of_week", "timepoint", "is_weekend")
 _BOOKKEEPING = (
     *("id", "date", "step", "is_added", "label", "split", "fold", "days_since_last_obs", "extreme"),
     *("history_days", "vector", "outputs", "predicted", "_first", "_gap", "_offset"),
+    "variable_features",
 )
 _LONGEST_COLUMN_NAME = 64
 

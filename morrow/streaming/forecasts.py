@@ -17,7 +17,7 @@ from morrow.sources.workspace import checkpoint
 from morrow.streaming.runner import start
 
 _SUMS = ("value_count", "value_sum")
-# Undeclared variables matter only in that they mark a period as observed, so they share one name.
+# Unused variables matter only in that they mark a period as observed, so they share one name.
 _OTHER = "\0"
 
 
@@ -66,8 +66,9 @@ class LiveForecasts:
 
     def _period_sums(self, readings: DataFrame) -> DataFrame:
         variable = F.col("variable")
-        declared = F.when(variable.isin(*self.how.spec.columns), variable).otherwise(_OTHER)
-        dated = dated_readings(readings, self.how.interval).withColumn("variable", declared)
+        if not self.how.variable_list:
+            variable = F.when(variable.isin(*self.how.spec.columns), variable).otherwise(_OTHER)
+        dated = dated_readings(readings, self.how.interval).withColumn("variable", variable)
         return sum_readings(dated).drop("row_count")
 
     def _forecasts(self, sums: DataFrame) -> DataFrame:

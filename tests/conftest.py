@@ -71,6 +71,22 @@ def output(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def configure(spark):
+    """A function that changes a setting of the session until the test ends."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.unset(name)
+        if value is not None:
+            spark.conf.set(name, value)
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep small tables spread over all shuffle partitions, as large ones are."""

@@ -6,30 +6,48 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from morrow.models.gated import training
+from morrow.models import sums
+from morrow.models.gated import cohorts, training
+from morrow.models.gated.enrolment import learn_embeddings
+from morrow.models.gated.learner import Embeddings, Examples, Learner, Trial, stride
 from morrow.models.gated.model import GatedModel
 from morrow.models.gated.network import Network, OrdinalLoss, Shape, SquaredLoss
 from morrow.models.gated.settings import GatedSettings, random_settings
-from morrow.models.gated.shard import Examples, Learner, Trial
 from morrow.operators import metrics
+from morrow.sources import workspace
 from morrow.sources.tables import read_table
 from tests.compare import assert_same_rows
 from tests.frames import planted_sets
 
-# Even a few thousand rows train in several shards.
+# Even a few thousand rows give each learner several cohorts.
 SMALL = GatedSettings(
-    hidden_dim=16, embed_dim=2, learning_rate=0.02, batch_size=32, shard_rows=2048
+    hidden_dim=16, embed_dim=2, learning_rate=0.02, batch_size=32, learners=3, cohort_rows=1000
 )
 LOSSES = pytest.mark.parametrize("loss", [SquaredLoss(), OrdinalLoss(5, alpha=0.2)])
 
 
 def random_learner(loss):
-    """A learner in double precision, and one batch in which a person appears twice."""
+    """A lone learner in double precision, its people, and a batch in which one appears twice."""
     rng, shape = np.random.default_rng(0), Shape(3 + SMALL.embed_dim, 4, loss.outputs)
-    learner = Learner(Trial(SMALL, loss, shape, np.zeros(shape.size)), people=3)
-    learner.values[:] = rng.normal(size=len(learner.values))
+    learner = Learner(Trial(replace(SMALL, learners=1), loss, shape, rng.normal(size=shape.size)))
+    people = Embeddings(np.zeros((3, 3 * SMALL.embed_dim + 1)))
+    people.vectors[:] = rng.normal(size=people.vectors.shape)
     x = np.column_stack([np.ones(3), rng.normal(size=(3, 3))])
-    return learner, Examples(x, np.array([0, 2, 0]), np.array([1.0, 4, 0]))
+    return learner, people, Examples(x, np.array([0, 2, 0]), np.array([1.0, 4, 0]))
+
+
+def gradients(learner, people, examples) -> list[np.ndarray]:
+    """The slopes of the batch's mean loss by the network's weights and by all embeddings."""
+    x, person, label = examples
+    _, slopes = learner.differentiate(x, people.vectors[person], learner.trial.loss.targets(label))
+    by_vector = np.zeros_like(people.vectors)
+    np.add.at(by_vector, person, slopes)
+    return [learner.gradient.parameters.copy(), by_vector]
+
+
+def mse(model, rows) -> float:
+    scored = model.predict(rows).withColumnRenamed("label", "actual")
+    return metrics.error_metrics(scored).first().mse
 
 
 def test_a_single_unit_by_hand():
@@ -40,31 +58,48 @@ def test_a_single_unit_by_hand():
 
 @LOSSES
 def test_gradients_match_finite_differences(loss):
-    learner, (x, person, label) = random_learner(loss)
-    learner.differentiate(x, person, loss.targets(label))
-    start = learner.values.copy()
+    learner, people, examples = random_learner(loss)
+    slopes = gradients(learner, people, examples)
+    for values, by_value in zip([learner.network.parameters, people.vectors], slopes, strict=True):
+        for place in np.ndindex(values.shape):
+            losses = []
+            for nudge in (1e-6, -2e-6, 1e-6):
+                values[place] += nudge
+                losses.append(loss.losses(learner.outputs(examples, people), examples.label).mean())
+            assert by_value[place] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-6)
 
-    def loss_at(values):
-        learner.values[:] = values
-        return loss.losses(learner.network.forward(learner.inputs(x, person)).outputs, label).mean()
 
-    nudges = 1e-6 * np.eye(len(start))
-    slopes = [(loss_at(start + nudge) - loss_at(start - nudge)) / 2e-6 for nudge in nudges]
-    assert learner.gradient == pytest.approx(slopes, abs=1e-6)
+@LOSSES
+def test_a_lone_learner_follows_the_textbook_adam(loss):
+    (learner, people, examples), (by_hand, its_people, _) = map(random_learner, [loss] * 2)
+    values, means, squares = [by_hand.network.parameters, its_people.vectors], [0, 0], [0, 0]
+    for step in range(1, 6):
+        learner.train(examples, people)
+        for part, gradient in enumerate(gradients(by_hand, its_people, examples)):
+            means[part] = 0.9 * means[part] + 0.1 * gradient
+            squares[part] = 0.999 * squares[part] + 0.001 * gradient**2
+            spread = np.sqrt(squares[part] / (1 - 0.999**step)) + 1e-8
+            values[part] -= SMALL.learning_rate * means[part] / (1 - 0.9**step) / spread
+    assert learner.network.parameters == pytest.approx(values[0], abs=1e-9)
+    assert people.vectors == pytest.approx(values[1], abs=1e-9)
 
 
 @LOSSES
-def test_steps_follow_the_textbook_adam(loss):
-    (learner, examples), (by_hand, _) = random_learner(loss), random_learner(loss)
-    mean = square = 0
-    for step in range(1, 6):
-        learner.train(examples, step, np.random.default_rng(step))
-        by_hand.differentiate(examples.x, examples.person, loss.targets(examples.label))
-        mean = 0.9 * mean + 0.1 * by_hand.gradient
-        square = 0.999 * square + 0.001 * by_hand.gradient**2
-        spread = np.sqrt(square / (1 - 0.999**step)) + 1e-8
-        by_hand.values -= SMALL.learning_rate * mean / (1 - 0.9**step) / spread
-    assert learner.values == pytest.approx(by_hand.values, abs=1e-5)
+def test_a_step_leaves_the_people_outside_its_batch_alone(loss):
+    learner, people, examples = random_learner(loss)
+    learner.train(examples, people)
+    before = people.table.copy()
+    learner.train(examples._replace(person=np.array([1, 1, 1])), people)
+    assert (people.table[[0, 2]] == before[[0, 2]]).all()
+    # However late it comes, a person's first step is a full one.
+    first_step = np.abs(people.table - before)[1, : SMALL.embed_dim]
+    assert first_step == pytest.approx(SMALL.learning_rate, rel=1e-4)
+
+
+def test_strides_make_up_for_the_learners_as_far_as_is_stable_and_then_fade():
+    slow = GatedSettings(learning_rate=1e-4)
+    assert [stride(replace(slow, learners=n), 0) for n in (1, 8, 256)] == [1, 8, 200]
+    assert stride(replace(slow, learners=256), 10**7) == pytest.approx(1, abs=0.01)
 
 
 def test_drawn_settings_differ_and_stay_in_range():
@@ -93,23 +128,35 @@ def test_the_saved_model_is_the_best_epoch_and_knows_its_people(spark, output, c
     assert errors.mse < 0.2
 
 
-def test_training_repeats_on_other_partitions_and_with_staged_sums(spark, monkeypatch):
-    sets = planted_sets(spark, classes=False, people=60)
-    _, history = training.fit(sets, SMALL, epochs=2)
-    monkeypatch.setattr(training, "_REPORTS_COLLECTED", 1)
-    _, again = training.fit(sets.repartition(5), SMALL, epochs=2)
-    assert_same_rows(again, history)
+def test_training_is_the_same_for_any_partitions_chunks_and_sums(spark, monkeypatch, configure):
+    sets, settings = planted_sets(spark, classes=False, people=60), replace(SMALL, rounds=2)
+    model, history = training.fit(sets, settings, epochs=2)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    configure("spark.sql.execution.arrow.maxBytesPerBatch", "10000")
+    monkeypatch.setattr(sums, "COLLECTED_BYTES", 0)
+    monkeypatch.setattr(cohorts, "task_count", lambda spark: 2)
+    other, again = training.fit(sets.repartition(5), settings, epochs=2)
+    assert again.collect() == history.collect()
+    assert (other.network.parameters == model.network.parameters).all()
+
+
+def test_more_rows_make_more_cohorts_but_neither_larger_ones_nor_more_learners(spark):
+    for people in (30, 120):
+        data = training._Data.describe(planted_sets(spark, classes=False, people=people, days=70))
+        table = training._deal(data, [SMALL])[1].select("unit", F.size("people")).collect()
+        units, sizes = zip(*table, strict=True)
+        assert set(units) == {0, 1, 2} and sum(sizes) == people and max(sizes) <= 15
 
 
-def test_progress_does_not_fall_with_more_shards(spark):
+def test_progress_hardly_lags_with_up_to_256_learners(spark, side_by_side):
     """With small steps, where plain averaging would lag most, progress agrees within 10%."""
-    sets = planted_sets(spark, classes=False, people=64).checkpoint()
-    slow = replace(SMALL, learning_rate=0.0005)
-    ways = [{"shard_rows": 6400}, {"shard_rows": 1600, "rounds": 2}, {"shard_rows": 400}]
-    alone, *sharded = (training.fit(sets, replace(slow, **way), 4)[1].collect() for way in ways)
+    sets = planted_sets(spark, classes=False, people=1024, days=25).checkpoint()
+    slow = replace(SMALL, learning_rate=0.0001, cohort_rows=2**13)
+    ways = [replace(slow, learners=learners) for learners in (1, 16, 256)]
+    alone, *shared = side_by_side.map(lambda way: training.fit(sets, way, 6)[1].collect(), ways)
     assert alone[-1].val_loss < 0.25 * alone[0].val_loss
     progress = alone[0].val_loss - alone[-1].val_loss
-    for history in sharded:
+    for history in shared:
         assert history[-1].val_loss == pytest.approx(alone[-1].val_loss, abs=0.1 * progress)
         assert history[-1].val_loss < 1.15 * alone[-1].val_loss
 
@@ -124,33 +171,48 @@ def test_the_last_epoch_can_be_kept_although_an_earlier_one_was_better(spark):
     assert metrics.error_metrics(scored).first().mse == pytest.approx(last.val_loss, rel=1e-5)
 
 
-def test_a_pass_shuffles_the_learners_but_not_the_examples(spark, monkeypatch):
-    passes, visit = [], training._visit
+def test_a_search_shuffles_no_state_and_checkpoints_it_only_now_and_then(spark, monkeypatch):
+    plans, checkpoints = [], []
+    reports, checkpoint = cohorts.Pass.reports, workspace.checkpoint
 
-    def recorded(*arguments):
-        passes.append(visit(*arguments))
-        return passes[-1]
+    def recorded(visit, table):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return reports(visit, table)
 
-    monkeypatch.setattr(training, "_visit", recorded)
-    training.fit(planted_sets(spark, classes=False), SMALL, epochs=1)
-    plan = passes[-1]._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
-    assert not {"train", "val"} & set(passes[-1].columns)
+    monkeypatch.setattr(cohorts.Pass, "reports", recorded)
+    monkeypatch.setattr(workspace, "checkpoint", lambda t: checkpoints.append(1) or checkpoint(t))
+    training.search(planted_sets(spark, classes=False), random_settings(3, SMALL), epochs=6)
+    assert len(plans) == 7 and not any("Exchange" in plan for plan in plans)
+    assert len(checkpoints) == 1
 
 
-def test_training_survives_losing_its_cached_shards(spark, monkeypatch):
+def test_training_recovers_its_state_when_the_executors_lose_it(spark, monkeypatch):
     sets, sum_reports = planted_sets(spark, classes=False), training._sum_reports
-    model, history = training.fit(sets, SMALL, epochs=3)
+    model, history = training.fit(sets, SMALL, epochs=7)
+    context, lost = spark.sparkContext._jsc, []
+
+    def sum_and_lose_blocks(*arguments):
+        totals = sum_reports(*arguments)
+        for cached in context.getPersistentRDDs().keys():
+            context.sc().env().blockManager().master().removeRdd(cached, True)
+            lost.append(cached)
+        return totals
+
+    monkeypatch.setattr(training, "_sum_reports", sum_and_lose_blocks)
+    rebuilt, again = training.fit(sets, SMALL, epochs=7)
+    assert len(set(lost)) >= 7 and again.collect() == history.collect()
+    assert_same_rows(rebuilt.embeddings, model.embeddings)
 
-    def sum_and_lose_cache(*arguments):
-        sums = sum_reports(*arguments)
-        spark.catalog.clearCache()
-        return sums
 
-    monkeypatch.setattr(training, "_sum_reports", sum_and_lose_cache)
-    rebuilt, again = training.fit(sets, SMALL, epochs=3)
-    assert_same_rows(again, history)
-    assert_same_rows(rebuilt.embeddings, model.embeddings)
+@pytest.mark.parametrize("classes", [False, True])
+def test_enrolment_finds_each_newcomers_offset_from_their_own_rows(spark, classes):
+    sets = planted_sets(spark, classes, people=70).checkpoint()
+    model, _ = training.fit(sets.where("id < 60"), SMALL, epochs=4)
+    train, val = (sets.where(f"id >= 60 AND split = '{split}'") for split in ("train", "val"))
+    vectors = learn_embeddings(model, train, shrinkage=0.1).checkpoint()
+    assert mse(replace(model, embeddings=vectors), val) < mse(model, val) - 0.15
+    alone = learn_embeddings(model, train.where("id = 63").repartition(3), shrinkage=0.1)
+    assert alone.collect() == vectors.where("id = 63").collect()
 
 
 def test_validation_rows_teach_nothing_but_can_stop_training(spark):
@@ -164,7 +226,7 @@ def test_validation_rows_teach_nothing_but_can_stop_training(spark):
 
 
 def test_a_trial_of_a_search_equals_training_it_alone(spark):
-    sets, candidates = planted_sets(spark, classes=True), random_settings(15)
+    sets, candidates = planted_sets(spark, classes=True), random_settings(15, SMALL)
     trials = training.search(sets, candidates, epochs=2).collect()
     alone = training.fit(sets, candidates[7], epochs=2)[1].collect()
     assert trials[7].val_loss == pytest.approx(alone[-1].val_loss)
