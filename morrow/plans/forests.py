@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morrow.functions.intervals import WEEK, Interval
+from morrow.models.forest.importance import errors_without, impurity_shares
 from morrow.models.forest.personal import fit_and_predict, refit_and_predict
 from morrow.models.forest.pooled import PooledForest
+from morrow.models.forest.rules import RULE_DEPTH, grow_rules
 from morrow.models.forest.search import CLASSIFIER_GRID, REGRESSOR_GRID, Grid, grid_search
 from morrow.models.forest.settings import ForestSettings
 from morrow.models.selection import best_settings, reuse_search
@@ -66,6 +68,50 @@ def forecast_pooled(
     return scored
 
 
+def explain_pooled(
+    log: DataFrame,
+    output: str,
+    settings: ForestSettings = BALANCED_CLASSIFIER,
+    how: Preparation = TABULAR_CLASSES,
+) -> DataFrame:
+    """Fit and save the ``model`` of `forecast_pooled`; write and return its ``explanation``.
+
+    Each ``feature`` has its ``importance``, its mean share of what a tree's splits achieve in
+    training. ``mae_without`` is the error on the validation days with the feature set to the
+    person's mean, to be held against ``val_mae``; both are in the units of the target.
+    """
+    forest, rows = train_pooled(log, f"{output}/model", settings, how)
+    sizes = dict(rows.groupBy("split").count().collect())
+    unit = how.class_step if how.classes else 1
+    errors = checkpoint(errors_without(forest, rows.where(in_split(VAL))))
+    [intact] = errors.where("position = -1").agg(F.max("mae")).first()
+    features = how.feature_table(log.sparkSession)
+    explained = features.join(impurity_shares(forest), "position", "left")
+    explanation = explained.join(errors, "position", "left").select(
+        "feature",
+        *(F.lit(sizes.get(s, 0)).cast("bigint").alias(f"{s}_rows") for s in (TRAIN, VAL)),
+        F.zeroifnull("importance").alias("importance"),
+        (F.lit(intact).cast("double") * unit).alias("val_mae"),
+        (F.col("mae") * unit).alias("mae_without"),
+    )
+    return store(explanation, f"{output}/explanation")
+
+
+def tree_rules(
+    log: DataFrame, max_depth: int = RULE_DEPTH, how: Preparation = TABULAR_CLASSES
+) -> DataFrame:
+    """`morrow.models.forest.rules.grow_rules` on the rows that `train_pooled` fits on.
+
+    Each rule names its ``feature``; thresholds are z-scores within the person.
+    """
+    if not how.classes:
+        raise ValueError("rules are grown for classes only")
+    train = _pooled_rows(checkpoint(prepared_sets(log, how)), how).where(in_split(TRAIN))
+    features = how.feature_table(log.sparkSession)
+    rules = grow_rules(train, max_depth).join(features, "position", "left")
+    return rules.select("node", "feature", "threshold", "row_count", "impurity", "predicted")
+
+
 def rescore(log: DataFrame, model_path: str, output: str) -> DataFrame:
     """Write and return the ``forecast`` of a saved forest for a newer log, new people included."""
     spark = log.sparkSession

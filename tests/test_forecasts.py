@@ -18,6 +18,7 @@ from morrow.queries.preparation_sql import (
     PREPARE_TABULAR_CLASSES,
     PREPARE_TABULAR_VALUES,
     SUPERVISED_FEATURES_CAUSAL,
+    TABULAR_FEATURES,
     sequential_sets,
     supervised,
     tabular_sets,
@@ -43,6 +44,7 @@ JOBS = [
     forests.forecast_pooled_forest,
     forests.rescore_with_saved_forest,
     forests.validate_pooled_forest,
+    forests.explain_pooled_forest,
     forests.tune_forest_regressor,
     forests.forecast_person_forest_squared,
     forests.forecast_person_forest_absolute,
@@ -144,6 +146,17 @@ def test_the_pooled_forest_forecasts_and_rescores_alike(runs, predictable_dir):
     assert len(untouched) and untouched.equals(rescored.predicted[untouched.index])
 
 
+def test_the_explanation_is_of_the_forest_that_forecasts(runs):
+    features = runs[forests.explain_pooled_forest].result()[0].toPandas().set_index("feature")
+    train, val = train_and_val(in_moods(runs[forests.forecast_pooled_forest].result()[0]))
+    assert sorted(features.index) == sorted(TABULAR_FEATURES)
+    assert set(zip(features.train_rows, features.val_rows, strict=True)) == {(len(train), len(val))}
+    assert list(features.val_mae.unique()) == pytest.approx([mae(val, val.predicted)])
+    assert features.importance.min() >= 0 and features.importance.sum() == pytest.approx(1)
+    telling, apps = features.loc["lagged_mood"], features.filter(like="app_", axis=0).mean()
+    assert telling.importance > apps.importance
+
+
 def test_the_validation_report_adds_up_and_beats_chance(runs, predictable_dir):
     result, _ = runs[forests.validate_pooled_forest].result()
     report = result.toPandas().set_index("mood_class")
@@ -333,7 +346,7 @@ def test_tuned_networks(runs, predictable_dir, query, sets):
         assert list(table.val_loss[table.is_best]) == [table.val_loss.min()]
     saved = json.loads("".join(f.read_text() for f in Path(output, "model/settings").glob("part*")))
     assert saved["hidden_dim"] == search.hidden_dim[search.is_best].item()
-    assert {"shard_rows", "rounds"} <= saved.keys()
+    assert {"learners", "rounds", "cohort_rows"} <= saved.keys()
     first, *_, last = history.sort_values("epoch").train_loss
     assert last < first
 
