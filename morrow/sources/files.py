@@ -1,7 +1,16 @@
 """Names and empty marker files on any file system that Spark can reach."""
 
+import re
+from collections.abc import Iterator, Sequence
+from pathlib import PurePosixPath
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# What Hadoop's and Spark's writers leave beside the data.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -30,19 +39,41 @@ def mark(spark: SparkSession, path: str) -> None:
 
 
 def hidden_files(spark: SparkSession, folder: str) -> list[str]:
-    """The non-empty files below `folder` that Spark's readers skip for a leading ``_`` or ``.``."""
+    """The URIs of the data files below `folder` that Spark skips for a leading ``_`` or ``.``."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
+
+    def files_among(statuses: Sequence[JavaObject]) -> Iterator[str]:
+        for status in statuses:
+            if _BOOKKEEPING.fullmatch(status.getPath().getName()):
+                continue
+            if status.isDirectory():
+                yield from files_among(file_system.listStatus(status.getPath()))
+            elif status.getLen():
+                yield status.getPath().toUri().toString()
+
     hidden, pattern = [], f"{folder}/"
     while file_system.globStatus(_locate(spark, f"{pattern}*")[1]):
-        for status in file_system.globStatus(_locate(spark, f"{pattern}[_.]*")[1]):
-            if file_system.getContentSummary(status.getPath()).getLength():
-                hidden.append(status.getPath().toString())
+        hidden += files_among(file_system.globStatus(_locate(spark, f"{pattern}[_.]*")[1]))
         pattern += "[^_.]*/"
     return hidden
 
 
+def read_hidden_lines(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """Each ``line`` of some `hidden_files`, with the URI of its file as ``path``.
+
+    Spark filters by name even the files that it is pointed at. So they are mounted under plain
+    names in one of Hadoop's view file systems, for this read only; nothing is copied or renamed.
+    """
+    view = f"morrow{uuid4().hex}"
+    names = {uri.encode().hex() + PurePosixPath(uri).suffix.lower(): uri for uri in uris}
+    mounts = {f"fs.viewfs.mounttable.{view}.link./{name}": uri for name, uri in names.items()}
+    lines = spark.read.options(**mounts).text([f"viewfs://{view}/{name}" for name in names])
+    path = F.unhex(F.substring_index("_metadata.file_name", ".", 1)).cast("string")
+    return lines.select(path.alias("path"), F.col("value").alias("line"))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects, which PySpark has no public way to reach."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
