@@ -9,9 +9,12 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from morrow.functions.intervals import Interval
-from morrow.functions.ordinal import CLASS_STEP
+from morrow.functions.ordinal import CLASS_STEP, SMOOTHING
+from morrow.models.forest.rules import RULE_DEPTH
+from morrow.models.gated.enrolment import SHRINKAGE
 from morrow.models.gated.model import GatedModel
 from morrow.models.gated.settings import GatedSettings
 from morrow.models.gated.training import FINAL_EPOCHS, SEARCH_EPOCHS, SEARCH_TRIALS
@@ -19,9 +22,10 @@ from morrow.models.selection import best_settings
 from morrow.operators.impute import Technique
 from morrow.plans import comparison, forests, from_csv, networks, refresh
 from morrow.plans.prepare import Preparation, discover_variables
+from morrow.plans.settlement import settle
 from morrow.session import start_session
 from morrow.sources.files import exists
-from morrow.sources.tables import LOG_SCHEMA, SCHEMAS
+from morrow.sources.tables import LOG_SCHEMA, SCHEMAS, store
 from morrow.spec import MOOD_STUDY, PanelSpec
 from morrow.streaming import aggregates
 from morrow.streaming.forecasts import LiveForecasts
@@ -37,6 +41,7 @@ _PATHS = {
     "uploads": "Parquet table of late uploads",
     "inbox": "folder in which new files appear",
     "model": "the `model` folder in the output of `forecast`",
+    "forecast": "the `forecast` folder in the output of `forecast` or `rescore`",
     "output": "folder for the results",
 }
 
@@ -66,11 +71,19 @@ def _prepare(spark: SparkSession, options: Namespace) -> DataFrame:
     return from_csv.prepare_csv(spark, options.exports, options.output, how, options.all_variables)
 
 
+def _correlate(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Prepare CSV exports with all their variables, and rank those by their link to the label."""
+    how = _preparation(options, sequential=True)
+    links = from_csv.correlate_csv(spark, options.exports, options.output, how)
+    return links.orderBy(F.abs("correlation").desc())
+
+
 def _tune(spark: SparkSession, options: Namespace) -> DataFrame:
     """Search for the best settings of a forest or a network."""
     log, how = _study(spark, options, options.kind == "network")
     if options.kind == "network":
-        search = networks.tune(log, options.output, how, options.trials, options.epochs)
+        base = GatedSettings(learners=options.learners)
+        search = networks.tune(log, options.output, how, options.trials, options.epochs, base)
     else:
         tune = forests.tune_classifier if how.classes else forests.tune_regressor
         search = tune(log, options.output, how=how)
@@ -95,6 +108,21 @@ def _forecast(spark: SparkSession, options: Namespace) -> DataFrame:
     return spark.read.parquet(f"{options.output}/metrics")
 
 
+def _explain(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Fit the pooled forest and rank the features that its forecasts rest on."""
+    log, how = _study(spark, options, sequential=False)
+    settings = forests.BALANCED_CLASSIFIER if how.classes else forests.POOLED_REGRESSOR
+    settings = replace(settings, **options.settings)
+    return forests.explain_pooled(log, options.output, settings, how).orderBy(F.desc("importance"))
+
+
+def _rules(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Grow one decision tree with exact splits for everybody, and list its rules."""
+    log, how = _study(spark, options, sequential=False)
+    rules = forests.tree_rules(log, options.depth, how)
+    return store(rules, f"{options.output}/rules").orderBy("node")
+
+
 def _compare(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rank all forests and networks on the same held-out days, and keep the winner's forecast."""
     log, how = _study(spark, options, sequential=False)
@@ -115,6 +143,21 @@ def _rescore(spark: SparkSession, options: Namespace) -> DataFrame:
     return rescore(_open_log(spark, options.log), options.model, options.output)
 
 
+def _enrol(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Give a saved network embeddings for the people that it lacks, and change nothing else."""
+    model, how = GatedModel.load(spark, options.model), Preparation.load(spark, options.model)
+    log = _open_log(spark, options.log)
+    return networks.enrol(model, log, options.output, how, options.shrinkage, options.alpha)
+
+
+def _settle(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Compare stored forecasts with what a newer log reports for those periods."""
+    forecast, log = spark.read.parquet(options.forecast), _open_log(spark, options.log)
+    classes = dict(forecast.dtypes)["predicted"] == "int"
+    settle(forecast, log, options.output, replace(_preparation(options, False), classes=classes))
+    return spark.read.parquet(f"{options.output}/summary")
+
+
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Apply the late uploads that a stored table lacks."""
     log, uploads = spark.read.parquet(options.log), spark.read.parquet(options.uploads)
@@ -154,7 +197,7 @@ def _study(
 ) -> tuple[DataFrame, Preparation]:
     log, how = _open_log(spark, options.log), _preparation(options, sequential)
     if options.all_variables:
-        how, _ = discover_variables(log, options.output, how)
+        how = discover_variables(log, options.output, how)
     return log, how
 
 
@@ -212,15 +255,21 @@ def _parser() -> ArgumentParser:
         help="add day gaps and a validation set, as networks need (default: yes)",
     )
 
+    add(_correlate, "", "exports output", spec, how)
+
     tune = add(_tune, "forest network", "log output", spec, how, found)
     tune.add_argument("--trials", type=int, default=SEARCH_TRIALS, help="networks to try")
     tune.add_argument("--epochs", type=int, default=SEARCH_EPOCHS, help="epochs per network")
+    tune.add_argument(
+        "--learners", type=int, default=GatedSettings.learners, help="copies trained side by side"
+    )
 
     forecast = add(_forecast, "forest personal network", "log output", spec, how, found)
     forecast.add_argument("--tuned", help="take the settings from this output of `tune`")
-    forecast.add_argument(
-        "--settings", type=json.loads, default={}, help='model settings, such as {"trees": 50}'
-    )
+    for fit in (forecast, add(_explain, "", "log output", spec, how, found)):
+        fit.add_argument(
+            "--settings", type=json.loads, default={}, help='model settings, such as {"trees": 50}'
+        )
     forecast.add_argument("--epochs", type=int, default=FINAL_EPOCHS, help="epochs of a network")
     forecast.add_argument(
         "--keep-best",
@@ -229,6 +278,9 @@ def _parser() -> ArgumentParser:
         help="keep a network's best epoch rather than its last (default: yes)",
     )
 
+    rules = add(_rules, "", "log output", spec, how, found)
+    rules.add_argument("--depth", type=int, default=RULE_DEPTH, help="most conditions in a rule")
+
     compare = add(_compare, "", "log output", spec, how, found)
     compare.add_argument("--tuned", help="reuse the searches in this output of `compare`")
     backtest = add(_backtest, "", "log output", spec, how, found)
@@ -237,6 +289,14 @@ def _parser() -> ArgumentParser:
     )
 
     add(_rescore, "forest network", "log model output")
+    enrol = add(_enrol, "", "log model output")
+    enrol.add_argument(
+        "--shrinkage", type=float, default=SHRINKAGE, help="pull of new embeddings toward zero"
+    )
+    enrol.add_argument(
+        "--alpha", type=float, default=SMOOTHING, help="label smoothing of a classifier"
+    )
+    add(_settle, "", "log forecast output", spec, how)
     add(_refresh, "log daily-values features", "log uploads output", spec, how)
 
     watch = add(_watch, "exports panel summary features errors", "inbox output", spec)
