@@ -183,16 +183,16 @@ def _unsettled(verdicts: DataFrame, roots: DataFrame, similarity: Similarity) ->
     named after it.
     """
     members = verdicts.drop("root").distinct().join(roots, "node", "left")
-    members = staged(members.withColumn("root", F.coalesce("root", "node")), "rooted")
+    members = members.withColumn("root", F.coalesce("root", "node"))
     components = members.groupBy("pivot", "root").agg(F.sum(_weight()).alias("weight"))
     mains = summarized(components, "pivot", _main(), _blocks(F.sum("weight")))
-    main, distance = F.col("main"), F.col("distance")
-    outsiders = members.join(mains, "pivot").where((F.col("blocks") > 1) & (F.col("root") != main))
+    members = staged(members.join(mains.where(F.col("blocks") > 1), "pivot"), "crowded")
 
-    nearest = F.min(distance).alias("nearest"), F.max(main).alias("main")
+    main, distance = F.col("main"), F.col("distance")
+    outsiders = members.where(F.col("root") != main)
     above, below = similarity.ratio
     return (
-        members.join(summarized(outsiders, "pivot", *nearest), "pivot")
+        members.join(summarized(outsiders, "pivot", F.min(distance).alias("nearest")), "pivot")
         .where(F.col("nearest") - distance <= 1 - above / below + _ROUNDING)
         .select(main.alias("pivot"), F.col("node").alias("row"), "root", "n_shingles")
         .distinct()
