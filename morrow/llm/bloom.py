@@ -17,7 +17,7 @@ BITS_PER_KEY, PROBES = 8, 3
 
 
 class Signatures(NamedTuple):
-    """Some `shelves` of slices, one for each width, and the `columns` of the sets in all of them."""
+    """Some `shelves` of slices, one for each width, and each set's place among their `columns`."""
 
     columns: np.ndarray
     shelves: list[np.ndarray]
@@ -38,7 +38,7 @@ class Signatures(NamedTuple):
         return cls(columns, shelves)
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        """For each of `keys`, a packed bitmap by column, in which no set that holds it is missed."""
+        """For each of `keys`, a packed bitmap by column, which misses no set that holds it."""
         probes = _probes(keys)
         slices = [shelf.take(probes & (len(shelf) - 1), axis=0) for shelf in self.shelves]
         return np.bitwise_and.reduce(np.concatenate(slices, axis=-1))

@@ -59,7 +59,7 @@ class Scoring(NamedTuple):
 
 
 def saturation(frequencies: np.ndarray, dampers: np.ndarray) -> np.ndarray:
-    """The millionths of a term's weight that a document earns. It never falls with the frequency."""
+    """The millionths of a term's weight that a document earns. They rise with the frequency."""
     return 10**9 * frequencies // (1000 * frequencies + dampers)
 
 

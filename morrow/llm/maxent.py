@@ -6,8 +6,8 @@ an option's probability is its share of the training tokens times the exponentia
 the active features. So a model without weights is the unigram model, and the context's effect on a
 token's log-probability is a term of its own, the *lift*.
 
-A feature is some of the preceding tokens together with the choice at hand. It is hashed to a *slot*,
-which has a weight per option (Mikolov et al., 2011).
+A feature is some of the preceding tokens together with the choice at hand. It is hashed to a
+*slot*, which has a weight per option (Mikolov et al., 2011).
 """
 
 import math
@@ -74,7 +74,7 @@ class MaxentSettings:
 
 
 class Tokens(NamedTuple):
-    """The `hashes` of the words of some texts, each text's followed by `END`, and their `bounds`."""
+    """The `hashes` of each text's words and then `END`, and the `bounds` of the texts."""
 
     hashes: np.ndarray
     bounds: np.ndarray

@@ -159,7 +159,7 @@ class _Trees(NamedTuple):
         return cls(tiers, nodes)
 
     def proofs(self, above: DataFrame) -> DataFrame:
-        """The bottom nodes, given the ``proof`` and any other columns to hand down from the tops."""
+        """The bottom nodes, given the tops' ``proof`` and any other columns to hand down."""
         inherited = [name for name in above.columns if name not in (*_PLACE, "proof")]
         if not self.tiers:
             return self.tops.join(above, _PLACE)

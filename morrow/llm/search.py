@@ -26,6 +26,7 @@ from morrow.llm.arrays import record, run_starts
 from morrow.llm.batches import per_task
 from morrow.llm.corpus import staged, whole_text
 from morrow.llm.index_blocks import BLOCKS, Bags, Block, Bm25, Scoring, Vocabulary, build_block
+from morrow.models.arrays import each_row
 from morrow.session import broadcast
 from morrow.sources.workspace import new_folder
 
@@ -166,7 +167,7 @@ def _search_blocks(
 ) -> Iterator[pa.RecordBatch]:
     queries, terms, scoring = shared.value
     rankings = [Ranking(query, k) for query in queries]
-    for row in _rows(batches):
+    for row in each_row(batches):
         block = Block(row, terms, scoring)
         names = np.array([(doc_id is None, doc_id or 0) for doc_id in row["doc_ids"]], np.int64)
         for ranking in rankings:
@@ -178,9 +179,11 @@ def _search_blocks(
         yield pa.RecordBatch.from_struct_array(hits)
 
 
-def _count_holders(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_holders(
+    shared: Broadcast, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     holders = np.zeros(len(shared.value), np.int64)
-    for row in _rows(batches):
+    for row in each_row(batches):
         vocabulary = Vocabulary(row["vocabulary"])
         numbers = vocabulary.find(shared.value)
         holders += vocabulary.holders[numbers] * (numbers >= 0)
@@ -188,10 +191,6 @@ def _count_holders(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iter
     yield pa.record_batch({"term": held, "holders": holders[held]})
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (row.as_py() for batch in batches for row in batch.to_struct_array())
-
-
 def _best(hits: DataFrame, k: int, *also_by: str) -> DataFrame:
     order = Window.partitionBy("query", *also_by).orderBy(
         F.desc("score"), F.asc_nulls_last("doc_id")
