@@ -64,8 +64,8 @@ def grow_rules(train: DataFrame, max_depth: int = RULE_DEPTH) -> DataFrame:
     The root is ``node`` 1. Node k sends the rows whose feature at ``position`` is at most its
     ``threshold`` to 2k and the others to 2k + 1; a leaf has neither. Each node has its
     ``row_count``, Gini ``impurity`` and ``predicted`` class. Ties go to the lowest class, or to
-    the first feature and then the lowest threshold. A node is split, even for no gain, unless it has
-    one class, no two values apart, or `max_depth` nodes above it. Missing features count as 0.
+    the first feature and then the lowest threshold. A node is split, even for no gain, unless it
+    has one class, no two values apart, or `max_depth` nodes above it. Missing features count as 0.
     `train` is read several times, so store it first.
     """
     if not 0 <= max_depth <= MAX_DEPTH:

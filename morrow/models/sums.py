@@ -7,11 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# No task adds up more vectors than this, and no more bytes than this are collected at once.
+# No task adds up more vectors than this, and the driver no more bytes than this.
 FAN_IN, COLLECTED_BYTES = 64, 32 * 2**20
 
 
-def sum_vectors(parts: DataFrame, senders: int, sender_bytes: int) -> dict[int, np.ndarray]:
+def sum_vectors(
+    parts: DataFrame, senders: int, sender_bytes: float = math.inf
+) -> dict[int, np.ndarray]:
     """The sum of the single-precision ``vector`` bytes of each ``key``, in order of the keys.
 
     Vectors are added in order of their ``sender``, in a tree whose shape depends on nothing else,
@@ -20,7 +22,8 @@ def sum_vectors(parts: DataFrame, senders: int, sender_bytes: int) -> dict[int,
     Args:
         parts: At most one row per key and sender.
         senders: A number above that of every sender.
-        sender_bytes: The size of one sender's vectors, which must fit in the driver.
+        sender_bytes: The size of one sender's vectors. If it is given, and all that remain to be
+            added are small enough, the driver does that. Otherwise it collects only the sums.
     """
     parts = parts.select("key", F.col("sender").cast("bigint"), "vector")
     while senders > 1 and senders * sender_bytes > COLLECTED_BYTES:
