@@ -112,9 +112,9 @@ def _gradient(texts: DataFrame, tasks: int, softmax: Softmax) -> np.ndarray:
     shared = broadcast(texts.sparkSession, softmax)
     schema = "key bigint, vector binary"
     parts = per_task(texts.coalesce(tasks), partial(_differentiate, shared), schema)
-    gradient = softmax.gradient([])
-    sums = sum_vectors(parts.withColumn("sender", F.spark_partition_id()), tasks, gradient.nbytes)
+    sums = sum_vectors(parts.withColumn("sender", F.spark_partition_id()), tasks)
     shared.destroy()
+    gradient = softmax.gradient([])
     for line, total in sums.items():
         gradient.reshape(-1, len(total))[line] = total
     return gradient
