@@ -1,7 +1,7 @@
-"""Names and empty marker files on any file system that Spark can reach."""
+"""Names, sizes and empty marker files on any file system that Spark can reach."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import PurePosixPath
 from uuid import uuid4
 
@@ -32,6 +32,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def total_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
+    """The size of some files and folders together."""
+    located = (_locate(spark, path) for path in paths)
+    return sum(system.getContentSummary(location).getLength() for system, location in located)
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folder, unless it exists."""
     file_system, location = _locate(spark, path)

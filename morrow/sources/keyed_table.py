@@ -1,9 +1,10 @@
 """Repeatable upserts on plain Parquet folders, for clusters without a table format's MERGE."""
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
 from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from morrow.session import task_count
 from morrow.sources import bucketed
-from morrow.sources.files import children, exists
+from morrow.sources.files import children, exists, total_bytes
 
 _SNAPSHOT, _CHANGE = "snapshot", "change"
 # The version of the starting rows, below that of any change.
@@ -39,20 +40,29 @@ class KeyedTable:
     Attributes:
         key: The unit of replacement. Rows may share a key; they are then replaced together.
         compact_after: How many changes may pile up before they are folded into a new snapshot.
+        bucket_bytes: The size that the buckets stay within on average. The table is measured at
+            each snapshot, and all of it is written to more buckets if it has outgrown them.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
     compact_after: int = 32
+    bucket_bytes: int = 128 * 2**20
 
     def create(self, rows: DataFrame, buckets: int | None = None) -> None:
-        """Store the starting rows, unless the table exists; by default in a bucket per task."""
+        """Store the starting rows, unless the table exists.
+
+        By default there is a bucket per task, or as many as the files behind `rows` would fill.
+        """
         if not any(self._folders()):
             rows = self._hashed(rows)
             # An empty snapshot has no file to tell the columns by.
             rows.limit(0).write.parquet(f"{self.path}/columns", "append")
-            self._write(rows, _SNAPSHOT, _START, buckets or task_count(self.spark))
+            sources = map(unquote, rows.inputFiles())
+            buckets = buckets or self._enough_buckets(task_count(self.spark), sources)
+            self._write(rows, _SNAPSHOT, _START, buckets)
+            self._compact()
 
     def version(self) -> int:
         """The number of the newest change."""
@@ -72,10 +82,8 @@ class KeyedTable:
             change = change.unionByName(tombstones, allowMissingColumns=True)
         change = change.withColumn("_version", F.lit(version).cast("long"))
         self._write(change, _CHANGE, version, newest.buckets)
-        if len(paths := self._change_paths()) >= self.compact_after:
-            # The tombstones stay, so that an emptied bucket still hides its older files.
-            touched = self._current(self._buckets_of(self.spark.read.parquet(*paths)))
-            self._write(touched, _SNAPSHOT, version, newest.buckets)
+        if len(self._change_paths()) >= self.compact_after:
+            self._compact()
         return True
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
@@ -86,6 +94,25 @@ class KeyedTable:
         buckets = range(self._newest().buckets) if near is None else self._buckets_of(near)
         return self._current(buckets).where(~F.col("_deleted")).drop("_hash", "_deleted")
 
+    def _compact(self) -> None:
+        """Fold the changes into their buckets, or everything into more buckets if it needs them."""
+        newest, changes = self._newest(), self._change_paths()
+        files = (f"{self.path}/{name}" for name in self._snapshot_files(range(newest.buckets)))
+        buckets = self._enough_buckets(newest.buckets, [*files, *changes])
+        if buckets > newest.buckets:
+            self._write(self._hashed(self.read()), _SNAPSHOT, newest.version, buckets)
+        elif changes:
+            # The tombstones stay, so that an emptied bucket still hides its older files.
+            touched = self._current(self._buckets_of(self.spark.read.parquet(*changes)))
+            self._write(touched, _SNAPSHOT, newest.version, buckets)
+
+    def _enough_buckets(self, buckets: int, paths: Iterable[str]) -> int:
+        """`buckets`, doubled until `paths` fit. Doubling keeps whole rewrites rare."""
+        size = total_bytes(self.spark, paths)
+        while size > buckets * self.bucket_bytes:
+            buckets *= 2
+        return buckets
+
     def _current(self, buckets: Collection[int]) -> DataFrame:
         """The rows of some buckets, with the tombstones of the changes not yet folded in."""
         snapshot = self._snapshot(buckets).where(~F.col("_deleted"))
@@ -105,15 +132,19 @@ class KeyedTable:
         return untouched.unionByName(current.select(snapshot.columns))
 
     def _snapshot(self, buckets: Collection[int]) -> DataFrame:
-        """Each of `buckets` as the newest snapshot that holds it has it."""
-        files, missing = [], set(buckets)
-        for folder in filter(lambda each: each.is_snapshot, self._folders()):
+        files, count = self._snapshot_files(buckets), self._newest().buckets
+        schema = self.spark.read.parquet(f"{self.path}/columns").schema
+        return bucketed.read(self.spark, self.path, files, schema, "_hash", count)
+
+    def _snapshot_files(self, buckets: Collection[int]) -> list[str]:
+        """Each of `buckets` as the newest snapshot has it, of those since their number changed."""
+        files, missing, count = [], set(buckets), self._newest().buckets
+        for folder in filter(lambda f: f.is_snapshot and f.buckets == count, self._folders()):
             held = bucketed.files_by_bucket(self.spark, f"{self.path}/{folder.name}")
             files += [f"{folder.name}/{name}" for n in missing & held.keys() for name in held[n]]
             if not (missing := missing - held.keys()):
                 break
-        schema = self.spark.read.parquet(f"{self.path}/columns").schema
-        return bucketed.read(self.spark, self.path, files, schema, "_hash", folder.buckets)
+        return files
 
     def _buckets_of(self, keys: DataFrame) -> set[int]:
         bucket = bucketed.bucket_of(self._hash(), self._newest().buckets)
