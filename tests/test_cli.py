@@ -70,6 +70,35 @@ def test_backtest_can_use_variables_that_the_spec_lacks(spark, morrow, tmp_path,
     assert spark.read.parquet(f"{tmp_path}/out/variables").first().variable == "coffee"
 
 
+def test_correlate_explain_and_rules_name_the_discovered_variables(spark, morrow, tmp_path):
+    morrow("correlate ~/exports ~/out --spec ~/spec.json --no-classes")
+    options = "--spec ~/spec.json --all-variables"
+    morrow(f"""explain ~/out/log ~/why {options} --settings '{{"trees": 3, "bins": 16}}'""")
+    morrow(f"rules ~/out/log ~/tree {options} --depth 1")
+    links, reasons, rules = (
+        spark.read.parquet(f"{tmp_path}/{table}").collect()
+        for table in ("out/correlations", "why/explanation", "tree/rules")
+    )
+    features = {reason.feature for reason in reasons}
+    assert [link.variable for link in links] == ["coffee"] and {"coffee", "cups_3d"} < features
+    assert [rule.feature in features for rule in sorted(rules)] == [True, False, False]
+
+
+def test_a_newcomer_is_enrolled_and_earlier_forecasts_are_settled(spark, morrow, tmp_path):
+    morrow("load ~/exports ~/log")
+    log = CsvIngest(spark, f"{tmp_path}/log").log()
+    log.where(f"id <> 'c' AND time < TIMESTAMP_NTZ '{at(25)}'").write.parquet(f"{tmp_path}/early")
+    morrow("forecast network ~/early ~/out --spec ~/spec.json --epochs 1")
+    morrow("enrol ~/log ~/out/model ~/more")
+    morrow("settle ~/log ~/out/forecast ~/settled --spec ~/spec.json")
+    enrolled, known, summary = (
+        spark.read.parquet(f"{tmp_path}/{table}").collect()
+        for table in ("more/enrolled", "more/model/embeddings", "settled/summary")
+    )
+    assert [person.id for person in enrolled] == ["c"] and len(known) == 3
+    assert summary[0].outcome_count == 2 and summary[0].mae < 4
+
+
 def test_forecast_takes_model_settings(morrow, capsys):
     morrow("load ~/exports ~/log")
     settings = """--settings '{"criterion": "absolute", "trees": 5}'"""
