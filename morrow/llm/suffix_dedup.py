@@ -42,6 +42,7 @@ from morrow.session import task_count
 BLOCK_ENTRIES = 4096
 # Hot triggers are spotted in this share of the documents. That decides only where work is done.
 HOT_SAMPLE = 0.01
+PIECE_BYTES = 2**20
 
 _ALONE, _WHOLE = -1, 0
 _PHRASES = "trigger bigint, entry bigint, row bigint, at bigint, head bigint, copies bigint"
@@ -127,13 +128,28 @@ def _hot_triggers(documents: DataFrame, parser: Parser, tasks: int) -> list[int]
 
 
 def _parse(parser: Parser, documents: pa.RecordBatch) -> pa.Array:
-    """The distinct entries of a slab, each with its first place and its number of copies."""
+    """The entries of a slab, each with its first place and its number of copies."""
     data, bounds = unpack(documents["text"])
-    texts, at, heads, tails = parser.phrases(data, bounds)
+    rows, parts = documents["row"].to_numpy(), []
+    # In periodic text every byte can be a trigger, so a long text is parsed a piece at a time.
+    for start in range(0, max(len(data), 1), PIECE_BYTES):
+        origin = max(0, start - parser.depth)
+        own = range(start - origin, start - origin + PIECE_BYTES)
+        window = data[origin : start + PIECE_BYTES + parser.depth]
+        parts.append(_parse_piece(parser, window, bounds - origin, rows, own))
+    return pa.concat_arrays(parts)
+
+
+def _parse_piece(
+    parser: Parser, data: np.ndarray, bounds: np.ndarray, rows: np.ndarray, own: range
+) -> pa.Array:
+    """The distinct entries whose triggers start in the `own` part of `data`."""
+    phrases = np.array(parser.phrases(data, bounds))
+    texts, at, heads, tails = phrases[:, slice(*phrases[1].searchsorted([own.start, own.stop]))]
     triggers = _trigger_prints(parser, data, at)
     entries = hash_slices(data, at - heads, heads, seed=1) * GOLDEN
     entries = (entries + hash_slices(data, at + parser.width, tails, seed=2)).view(np.int64)
-    rows = documents["row"].to_numpy()[texts]
+    rows = rows[texts]
 
     order = np.lexsort((rows, entries, triggers))
     starts = run_starts(triggers[order], entries[order])

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -43,6 +45,16 @@ def test_crowded_triggers_are_split_and_merged(spark, monkeypatch, many_partitio
     assert tuples(remove_repeats(documents(spark, rows), 61)) == brute_force.repeats(rows, 61)
 
 
+def test_a_long_run_of_one_byte_is_parsed_in_bounded_memory():
+    parser, size = Parser(200), 6 * 2**20
+    slab = pa.record_batch({"row": [0], "text": [" " * size]})
+    tracemalloc.start()
+    entries = suffix_dedup._parse(parser, slab)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert entries.field("copies").sum().as_py() == size - 199 and peak < 250 * 2**20
+
+
 def test_empty_table(spark):
     assert tuples(remove_repeats(documents(spark, []))) == []
 
