@@ -58,6 +58,10 @@ class Kind:
         alphabets = {"9": string.digits, "A": string.ascii_uppercase}
         return "".join(random.choice(alphabets[mark]) for mark in shape)
 
+    def fits(self, value: str, shape: str) -> bool:
+        """Whether an invented value has kept the shape, rather than been widened."""
+        return self.shape(value) == shape
+
     def render(self, value: str, mention: str) -> str:
         """`value` written like `mention`, which keeps its separators and any prefix."""
         written, left = list(mention), list(value)
@@ -139,7 +143,7 @@ class Phone(Kind):
     """
 
     name = "phone"
-    _CUE = r"(?i:t[eé]l|(?:t[eé]l[eé])?phone|tel[eé]fono?|mobile?|fax)\.?:? "
+    _CUE = r"(?i:t[eé]l|(?:t[eé]l[eé])?phone|tel[eé]fono?|mobile?|fax|call)\.?:? "
     pattern = (
         r"(?<![\w+])(?:(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
         r"|\+[0-9]{1,3}(?:[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})){2,6}"
@@ -274,7 +278,7 @@ class Email(Kind):
     """An address. Its surrogate keeps the punctuation, the scripts and the top-level domain."""
 
     name = "email"
-    pattern = r"(?<![\w%+-])[\w%+-][\w.%+-]{0,63}+@(?:[\p{L}0-9-]{1,63}\.){1,8}\p{L}{2,24}(?!\p{L})"
+    pattern = r"(?<![\w.%+-])\.*+\K[\w%+-][\w.%+-]*+@(?:[\p{L}\p{M}0-9-]++\.)+[\p{L}\p{M}]{2,}+"
     hint = "@"
 
     def value(self, mention):
@@ -295,24 +299,36 @@ class Email(Kind):
 
 
 class NamePart(Kind):
-    """A given or family name, after a title or as part of a name with a common given name.
+    """A given or family name, known by a common part of the name or by what surrounds it.
 
+    That is a title or an introduction before it, or after it a verb that is typical of people.
     A name may have two family names. Initials and particles such as "van" stay as they are. Once a
     part is known to be a name, it is one throughout its document, also in capitals.
     """
 
     _WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)*+\b"
-    _ANY_CASE = rf"(?:{_WORD}|\p{{Lu}}{{3,}}+(?:-\p{{Lu}}++)*+\b)"
+    ANY_CASE = rf"(?:{_WORD}|\p{{Lu}}{{3,}}+(?:-\p{{Lu}}++)*+\b)"
     _TITLE = "|".join(names.TITLES)
     _GIVEN = "|".join(name.title() for name in names.GENDERS)
     _PARTICLE = f"(?:(?:{'|'.join(names.PARTICLES)}) )?"
     _COMMON = f"(?:(?P<given_name>{_GIVEN}) )"
+    _FAMILY = "|".join(names.FAMILY_NAMES)
+    _INTRODUCTION = f"(?i:{'|'.join(names.INTRODUCTIONS)}) "
+    _DEED = rf" (?:{'|'.join(names.DEEDS)})\b"
+    _RARE = rf"(?!(?:{_TITLE}|{'|'.join(names.OPENERS)})\b)(?P<given_name>{_WORD})"
     pattern = (
         rf"\b(?:(?:(?P<title>{_TITLE})\.? ){{1,3}}+(?:(?P<given_name>{_WORD}) {_COMMON}{{0,2}})?"
-        rf"|{_COMMON}{{1,3}})(?:\p{{Lu}}\. ?){{0,3}}{_PARTICLE}(?P<family_name>{_ANY_CASE})"
+        rf"|{_COMMON}{{1,3}})(?:\p{{Lu}}\. ?){{0,3}}{_PARTICLE}(?P<family_name>{ANY_CASE})"
         rf"(?: (?!(?:{_TITLE}|{_GIVEN})\b)(?P<family_name>{_WORD}))?"
+        rf"|\b(?P<given_name>{_GIVEN.upper()}) (?P<family_name>{ANY_CASE})"
+        rf"|\b(?P<family_name>{_FAMILY}), (?P<given_name>{_GIVEN})\b(?! \p{{Lu}})"
+        rf"|\b{_RARE} (?P<family_name>(?:{_FAMILY})\b|{_WORD}(?={_DEED}))"
+        rf"|\b{_INTRODUCTION}{_RARE}(?: {_PARTICLE}(?P<family_name>{_WORD})){{0,2}}"
+    )
+    hint = (
+        rf"(?:(?:{_TITLE})\.?|{_GIVEN}|{_GIVEN.upper()}) {_PARTICLE}\p{{Lu}}"
+        rf"|{_FAMILY}|{_INTRODUCTION}|\p{{Lu}}\S* \p{{Lu}}\S*{_DEED}"
     )
-    hint = rf"(?:(?:{_TITLE})\.?|{_GIVEN}) {_PARTICLE}\p{{Lu}}"
 
     def find(self, text):
         shapes = {}
@@ -320,7 +336,7 @@ class NamePart(Kind):
             for value in map(self.value, match.captures(self.name)):
                 addressed = names.TITLES.get(match["title"], names.UNKNOWN)
                 shapes[value] = f"{names.script_of(value[0])} {self.gender(value, addressed)}"
-        for match in regex.finditer(rf"\b{self._ANY_CASE}", text) if shapes else ():
+        for match in regex.finditer(rf"\b{self.ANY_CASE}", text) if shapes else ():
             if (value := self.value(match[0])) in shapes:
                 yield Mention(*match.span(), self.name, value, shapes[value])
 
@@ -330,6 +346,9 @@ class NamePart(Kind):
     def gender(self, value: str, addressed: str) -> str:
         raise NotImplementedError
 
+    def fits(self, value, shape):
+        return True
+
     def render(self, value, mention):
         return value.upper() if mention.isupper() else value.title()
 
@@ -342,7 +361,7 @@ class GivenName(NamePart):
 
     def invent(self, shape, random, attempt):
         script, gender = shape.split()
-        return names.invent_given(names.SCRIPTS[script], gender, random, attempt)
+        return names.invent_given(names.script_named(script), gender, random, attempt)
 
 
 class FamilyName(NamePart):
@@ -353,7 +372,7 @@ class FamilyName(NamePart):
 
     def invent(self, shape, random, attempt):
         script, gender = shape.split()
-        return names.invent_family(names.SCRIPTS[script], gender, random, attempt)
+        return names.invent_family(names.script_named(script), gender, random, attempt)
 
 
 KINDS = {
@@ -398,7 +417,7 @@ def _filled(mask: str, random: Random) -> str:
 
 
 def _script(letter: str) -> names.Script:
-    return names.SCRIPTS[names.script_of(letter)]
+    return names.script_named(names.script_of(letter))
 
 
 def _luhn_digit(body: str) -> str:

@@ -1,4 +1,4 @@
-"""Personal names in three scripts: what marks one, and how to make one up."""
+"""Personal names: what marks one, and how to make one up."""
 
 import unicodedata
 from dataclasses import dataclass
@@ -23,12 +23,12 @@ SCRIPTS = {
         consonants="bcdfghjklmnprstvz",
         vowels="aeiou",
         given={
-            FEMALE: "alice anna barbara camille carmen charlotte claire elena elizabeth emily emma "
-            "hannah isabel jane jennifer julia laura linda lucía margaret maria marie mary maría "
-            "monika olivia patricia sarah sophie susan ursula",
-            MALE: "andrew antonio carlos charles daniel david françois george hans jacques james "
-            "javier john joseph josé juan jürgen klaus luis matthew michael miguel paul peter "
-            "pierre richard robert stefan thomas william wolfgang",
+            FEMALE: "aisha alice anna barbara camille carmen charlotte claire elena elizabeth "
+            "emily emma fatima hannah isabel jane jennifer jessica julia karen laura linda lucía "
+            "margaret maria marie mary maría monika olivia patricia sarah sophie susan ursula",
+            MALE: "ahmed andrew antonio brian carlos charles daniel david françois george hans "
+            "jacques james javier john joseph josé juan jürgen kevin klaus luis matthew michael "
+            "miguel mohammed paul peter pierre richard robert stefan thomas william wolfgang",
         },
         given_endings={FEMALE: "a ia ina elle", MALE: "o an us ert", UNKNOWN: "y el in"},
         family_endings={UNKNOWN: "son er ez ini ley mann ard"},
@@ -65,6 +65,23 @@ TITLES = {
 # Words that stand before a family name.
 PARTICLES = ("da", "de", "de la", "del", "di", "du", "van", "van den", "van der", "von")
 
+# Some of the world's commonest family names.
+FAMILY_NAMES = (
+    "Brown Davis Dubois Fernández García González Hassan Hernández Hussain Johnson Jones Khan "
+    "Kumar López Martínez Miller Müller Nguyen Patel Rodríguez Rossi Sato Schmidt Sharma Silva "
+    "Singh Smith Suzuki Taylor Wang Williams Wilson Yang Zhang"
+).split()
+
+# What people say before their own name, and what is typically said of a person.
+INTRODUCTIONS = ("my name is", "mein name ist", "ich heiße", "je m'appelle", "me llamo")
+DEEDS = ("asked", "married", "met", "replied", "said", "says", "signed", "told", "wrote")
+
+# Words that are capitalised where they open a sentence, and are no names.
+OPENERS = (
+    "After An And As At But By Dear For From He Hello Her Hi His If In It My Now Of On Our She So "
+    "Thanks That The Their Then They This To Today We When With Yesterday Your"
+).split()
+
 GENDERS = {
     name: gender
     for script in SCRIPTS.values()
@@ -72,16 +89,28 @@ GENDERS = {
     for name in names.split()
 }
 
+_LETTERS: dict[str, str] = {}
+
 
 def script_of(letter: str) -> str:
-    """The name of the letter's script in `SCRIPTS`; letters of other scripts count as Latin."""
+    """The script with which the letter's Unicode name begins; Latin if it has no other letters."""
     name = unicodedata.name(letter, "").partition(" ")[0]
-    return name if name in SCRIPTS else "LATIN"
+    return name if name in SCRIPTS or len(_letters_by_script().get(name, "")) > 9 else "LATIN"
+
+
+def script_named(name: str) -> Script:
+    """One of `SCRIPTS`, or else a script of which only the letters are known."""
+    if name in SCRIPTS:
+        return SCRIPTS[name]
+    letters = _letters_by_script()[name]
+    endings = " ".join(letters[:9])
+    by_gender = dict.fromkeys((FEMALE, MALE, UNKNOWN), endings)
+    return Script(letters, letters, {}, by_gender, {UNKNOWN: endings})
 
 
 def family_gender(name: str) -> str:
     """The gender that the ending of a lower-case family name shows."""
-    endings = SCRIPTS[script_of(name[0])].family_endings
+    endings = script_named(script_of(name[0])).family_endings
     return next((g for g in endings if name.endswith(tuple(endings[g].split()))), UNKNOWN)
 
 
@@ -99,3 +128,14 @@ def invent_family(script: Script, gender: str, random: Random, attempt: int) ->
 def _stem(script: Script, random: Random, attempt: int) -> str:
     letters = [script.consonants, *[script.vowels, script.consonants] * (attempt + 1)]
     return "".join(map(random.choice, letters))
+
+
+def _letters_by_script() -> dict[str, str]:
+    """The plain small or caseless letters of Unicode's basic plane, listed when first needed."""
+    if not _LETTERS:
+        for letter in map(chr, range(2**16)):
+            is_plain = letter == unicodedata.normalize("NFKC", letter).upper().lower()
+            if is_plain and unicodedata.category(letter) in ("Ll", "Lo"):
+                script = unicodedata.name(letter, "").partition(" ")[0]
+                _LETTERS[script] = _LETTERS.get(script, "") + letter
+    return _LETTERS

@@ -8,8 +8,10 @@ the real values.
 
 import hmac
 from functools import partial, reduce
+from itertools import count
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +19,15 @@ from pyspark.sql import functions as F
 from morrow.llm.arrays import record
 from morrow.llm.batches import per_slab
 from morrow.llm.corpus import Corpus, by_row, staged
-from morrow.llm.entities import KINDS, find_mentions
+from morrow.llm.entities import KINDS, NamePart, find_mentions
+from morrow.llm.known_names import with_known_names, word_keys
 
-MAX_ATTEMPTS = 40
+# A format counts as used up after so many rounds in a row in which no entity finds a free value.
+IDLE_ROUNDS = 40
 
-_MENTIONS = "row bigint, start bigint, end bigint, kind string, entity binary, shape string"
+_MENTIONS = (
+    "row bigint, start bigint, end bigint, kind string, entity binary, shape string, word bigint"
+)
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
@@ -32,7 +38,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     Returns one row per document: ``doc_id``, the new ``text``, ``n_entities`` and ``entities``, the
     ``kind, start, end`` of each mention in the old text, in code points, end exclusive. A text
-    without mentions stays as it is, a null or empty one too.
+    without mentions stays as it is, a null or empty one too. ``n_widened`` counts the mentions
+    whose surrogate departs from their format, because that had too few values to go round.
 
     The same secret `key` and corpus give the same result. An entity also keeps its surrogate in
     another corpus, unless it meets a collision in just one of them.
@@ -45,14 +52,14 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     entities = mentions.groupBy("entity", "kind").agg(F.min("shape").alias("shape"))
     surrogates = _assign(staged(entities, "entities"), key)
 
-    edit = F.struct("start", "end", "kind", "surrogate")
-    edits = mentions.join(surrogates, "entity").groupBy("row")
+    edit = F.struct("start", "end", "kind", "surrogate", "is_widened")
+    edits = with_known_names(mentions, texts, key).join(surrogates, "entity").groupBy("row")
     edits = by_row(edits.agg(F.sort_array(F.collect_list(edit)).alias("edits")))
     edited = F.when(F.isnotnull("edits"), F.make_valid_utf8("text"))
     rewritten = F.arrow_udf(_rewrite, "string")(edited, "edits")
+    done = F.ifnull(F.col("edits"), F.array())
     spans = F.transform(
-        F.ifnull(F.col("edits"), F.array()),
-        lambda done: F.struct(*(done[name].alias(name) for name in ("kind", "start", "end"))),
+        done, lambda one: F.struct(*(one[name].alias(name) for name in ("kind", "start", "end")))
     )
     originals = corpus.rows.withColumn("text", F.col("original.text").cast("string"))
     return originals.join(edits, "row", "left").select(
@@ -60,27 +67,35 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         F.coalesce(rewritten, "text").alias("text"),
         F.size(spans).cast("bigint").alias("n_entities"),
         spans.alias("entities"),
+        F.size(F.filter(done, lambda one: one["is_widened"])).cast("bigint").alias("n_widened"),
     )
 
 
 def _assign(entities: DataFrame, key: bytes) -> DataFrame:
     """``entity, surrogate``. Of the entities that draw one free value, the least digest gets it."""
     pending, taken, rounds = entities, entities.select(F.col("entity").alias("claim")), []
-    for attempt in range(MAX_ATTEMPTS):
-        draw = F.arrow_udf(_drawing(key, attempt), "surrogate string, claim binary")
+    idle = 0
+    for attempt in count():
+        schema = "surrogate string, claim binary, is_widened boolean"
+        draw = F.arrow_udf(_drawing(key, attempt), schema)
         drawn = pending.select("entity", draw("entity", "kind", "shape").alias("drawn"))
         free = drawn.select("entity", "drawn.*").join(taken, "claim", "left_anti")
-        won = free.groupBy("claim", "surrogate").agg(F.min("entity").alias("entity"))
+        winner = F.min(F.struct("entity", "surrogate", "is_widened")).alias("winner")
+        won = free.groupBy("claim").agg(winner).select("claim", "winner.*")
         rounds.append(staged(won, "surrogates"))
         pending = staged(pending.join(rounds[-1], "entity", "left_anti"), "pending")
         if pending.isEmpty():
             return reduce(DataFrame.unionByName, rounds).drop("claim")
+        idle = idle + 1 if rounds[-1].isEmpty() else 0
+        if idle == IDLE_ROUNDS:
+            raise ValueError(f"too many distinct values of kind {pending.first().kind}")
         taken = taken.union(rounds[-1].select("claim"))
-    raise ValueError(f"too many distinct values of kind {pending.first().kind} for its format")
 
 
 def _detect(key: bytes, documents: pa.RecordBatch) -> pa.Array:
     found = list(find_mentions(documents["text"]))
+    words = word_keys(key, pa.array([m.value for _, m in found], pa.string()))
+    is_other = np.array([not isinstance(KINDS[m.kind], NamePart) for _, m in found], bool)
     return record(
         row=documents["row"].take(pa.array([text for text, _ in found], pa.int64())),
         start=pa.array([m.start for _, m in found], pa.int64()),
@@ -88,6 +103,7 @@ def _detect(key: bytes, documents: pa.RecordBatch) -> pa.Array:
         kind=pa.array([m.kind for _, m in found], pa.string()),
         entity=pa.array([_digest(key, m.kind, m.value) for _, m in found], pa.binary()),
         shape=pa.array([m.shape for _, m in found], pa.string()),
+        word=pa.array(words, mask=is_other),
     )
 
 
@@ -95,13 +111,17 @@ def _drawing(key: bytes, attempt: int):
     """A function that gives each entity its ``surrogate`` of this attempt, with its digest."""
 
     def draw(entities: pa.Array, kinds: pa.Array, shapes: pa.Array) -> pa.Array:
-        surrogates, claims = [], []
+        surrogates, claims, widened = [], [], []
+        counter = attempt.to_bytes(1 if attempt < 256 else 8)
         for entity, kind, shape in zip(*(x.to_pylist() for x in (entities, kinds, shapes))):
-            random = Random(hmac.digest(key, entity + bytes([attempt]), "sha256"))
+            random = Random(hmac.digest(key, entity + counter, "sha256"))
             surrogates.append(KINDS[kind].invent(shape, random, attempt))
             claims.append(_digest(key, kind, surrogates[-1]))
+            widened.append(not KINDS[kind].fits(surrogates[-1], shape))
         return record(
-            surrogate=pa.array(surrogates, pa.string()), claim=pa.array(claims, pa.binary())
+            surrogate=pa.array(surrogates, pa.string()),
+            claim=pa.array(claims, pa.binary()),
+            is_widened=pa.array(widened, pa.bool_()),
         )
 
     return draw

@@ -1,6 +1,7 @@
 """All names, addresses and numbers in these tests are made up."""
 
 import re
+import unicodedata
 from random import Random
 
 import pytest
@@ -14,6 +15,8 @@ KEY = b"made up for the test"
 MENTIONS = {
     "Jo.Doe+7@Mail.example.org": "email",
     "почта@пример.рф": "email",
+    "用户@例子.中国": "email",
+    f"john.smith.{'x' * 80}@example.org": "email",
     "+1 (202) 555-0143": "phone",
     "+49 30 5550143": "phone",
     "202.555.0143": "phone",
@@ -107,6 +110,14 @@ def test_names_keep_gender_script_and_coreference(spark):
         ("Maria Membrillo Tarta", ["maria"], ["membrillo", "tarta"]),
         ("Sra. Maria Membrillo Tarta", ["maria"], ["membrillo", "tarta"]),
         ("Mrs. van der Kwee and Lucía de la Tarta", ["lucía"], ["kwee", "tarta"]),
+        ("My name is Tariq Quince", ["tariq"], ["quince"]),
+        ("Then Ngozi Quince wrote", ["ngozi"], ["quince"]),
+        ("JOHN SMITH", ["john"], ["smith"]),
+        (
+            "Priya Sharma met Wei Zhang, Mohammed Hassan, Kevin Miller and Jessica Brown",
+            ["priya", "wei", "mohammed", "kevin", "jessica"],
+            ["sharma", "zhang", "hassan", "miller", "brown"],
+        ),
         ("Pierre COING", ["pierre"], ["coing"]),
         ("Mary Stone Mr. Quince Peter Tart", ["mary", "peter"], ["stone", "quince", "tart"]),
     ],
@@ -118,6 +129,32 @@ def test_no_part_of_a_longer_name_is_left(text, given, family):
     assert found[-1].kind == "family_name"
 
 
+def test_inverted_names_and_numbers_to_call_are_found_but_offices_are_not():
+    found = mentions("The Council said: Smith, John. Call 202 555 0143")
+    assert [mention.value for mention in found] == ["smith", "john", "2025550143"]
+    assert [mention.value for mention in mentions("a." * 200_000 + " ...b@c.de")] == ["b@c.de"]
+
+
+def test_a_name_that_one_document_gives_away_is_replaced_in_all(spark, no_broadcasts):
+    ordinary = "Stone is heavy, and a stone on a stone on a stone is heavier than a stone."
+    texts = ["Mrs. Ngozi Stone came.", "Ngozi Stone again.", "For NGOZI, ngozi@x.org", ordinary]
+    titled, bare, shouted, unchanged = replaced(spark, texts)
+    given, family = re.fullmatch(r"Mrs\. (\w+) (\w+) came\.", titled).groups()
+    assert bare == f"{given} {family} again." and not {given, family} & {"Ngozi", "Stone"}
+    assert shouted.startswith(f"For {given.upper()}, ") and "ngozi" not in shouted
+    assert unchanged == ordinary
+
+
+@pytest.mark.parametrize("text", ["用户@例子.中国", "사용자@예시.한국", "مستخدم@مثال.مصر", "Dr. Արամյան"])
+def test_surrogates_are_drawn_from_the_script_of_the_mention(text):
+    def scripts(value: str) -> set[str]:
+        return {unicodedata.name(letter).split()[0] for letter in value if letter.isalpha()}
+
+    (mention,) = mentions(text)
+    surrogate = KINDS[mention.kind].invent(mention.shape, Random(0), 0)
+    assert surrogate != mention.value and scripts(surrogate) == scripts(mention.value)
+
+
 def test_a_name_in_capitals_shares_its_surrogate(spark):
     (text,) = replaced(spark, ["QUINCE: I am Mr. Quince."])
     shouted, spoken = re.fullmatch(r"(\w+): I am Mr\. (\w+)\.", text).groups()
@@ -142,8 +179,12 @@ def test_a_crowded_format_stays_distinct_and_avoids_real_values(spark):
     texts = [f"{letter}@x.org" for letter in "abcdefghijklmnopqrstuvwxyz"]
     texts += [f"1.{n // 100}.{n // 10 % 10}.{n % 10}" for n in range(600)]
     texts += [f"{n} {a}{b} Road" for n in range(1, 10) for a in "AEIOU" for b in "bcdfghjklmnprstv"]
-    surrogates = replaced(spark, texts)
+    result = replace_personal_data(documents(spark, numbered(texts)), KEY)
+    rows = sorted(tuples(result, "doc_id", "text", "n_widened"))
+    _, surrogates, widened = zip(*rows, strict=True)
     assert len(set(surrogates) - set(texts)) == len(texts)
+    departs = [layout(new) != layout(old) for new, old in zip(surrogates, texts, strict=True)]
+    assert list(widened) == departs and any(departs)
 
 
 def test_odd_rows_and_empty_tables(spark):
