@@ -5,6 +5,7 @@ The folder holds ``documents.parquet`` and, for some reports, ``labels.parquet``
 """
 
 import hashlib
+import logging
 from itertools import pairwise
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from morrow.llm.arrays import unpack_lists
 from morrow.llm.bpe import Tokenizer, encode_documents, round_trip
-from morrow.llm.corpus import read, whole_text
+from morrow.llm.corpus import read, staged, whole_text
 from morrow.llm.decontamination import find_contamination
 from morrow.llm.exact_dedup import find_copies
 from morrow.llm.language_model import LanguageModel
@@ -30,6 +31,8 @@ from morrow.sources.workspace import result_folder
 SHARDS = 40
 KEY_SETTING = "spark.morrow.surrogate.secret"
 
+_logger = logging.getLogger(__name__)
+
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of all documents but the third that is held out for evaluation."""
@@ -101,7 +104,7 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     grown = shard_of(F.col("doc_id"), SHARDS + 1)
-    return assign_shards(entries, SHARDS).withColumn("grown_shard", grown)
+    return assign_shards(staged(entries, "entries"), SHARDS).withColumn("grown_shard", grown)
 
 
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +113,9 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     Without that setting the key is a public one, which is good for trials only: anyone could then
     test a guess of what a surrogate stands for.
     """
-    key = spark.conf.get(KEY_SETTING, "public trial key")
+    if not (key := spark.conf.get(KEY_SETTING, None)):
+        _logger.warning("%s is not set; the surrogates use a key that is public", KEY_SETTING)
+        key = "public trial key"
     return replace_personal_data(read(spark, data_dir, "documents"), key.encode())
 
 

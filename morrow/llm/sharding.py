@@ -4,12 +4,11 @@ A key's shard depends on nothing but the key and the number of shards. When shar
 only the rows that the new shards must take move, and no row moves between old shards.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from morrow.operators.joins import Lookup
+from morrow.llm.positions import numbered_within
 from morrow.sources.tables import store
-from morrow.sources.workspace import checkpoint
 
 # The multiplier of the paper's 64-bit linear congruential generator.
 MULTIPLIER = 2862933555777941757
@@ -44,25 +43,16 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     """`rows` with their ``shard`` and their ``slot`` in it, gapless from 0 in order of the key.
 
     Rows with equal or null keys share a shard and get a slot each. Input columns named ``shard``
-    or ``slot`` are replaced. No task holds a whole shard: the rows are sorted into blocks, and only
-    one offset per block and shard is exchanged, by broadcast unless there are very many shards.
+    or ``slot`` are replaced. No task holds a whole shard. `rows` are read twice, to be sampled and
+    then sorted, so they should be cheap to read.
     """
     keyed = rows.drop("shard", "slot").select(
         F.struct("*").alias("original"),
         shard_of(F.col(key), shards).alias("shard"),
         F.col(key).alias("key"),
-        F.spark_partition_id().alias("origin"),
-    )
-    numbering = {"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    blocks = checkpoint(keyed.orderBy("shard", "key", "origin").withColumns(numbering))
-
-    piece = ["shard", "block"]
-    sizes = blocks.groupBy(piece).agg(F.count("*").alias("size"), F.min("serial").alias("first"))
-    earlier = F.sum("size").over(Window.partitionBy("shard").orderBy("block")) - F.col("size")
-    shifts = sizes.select(*piece, (earlier - F.col("first")).alias("shift"))
-    return blocks.join(Lookup(shifts, piece).side, piece).select(
-        "original.*", "shard", (F.col("serial") + F.col("shift")).alias("slot")
     )
+    numbered = numbered_within(keyed, "shard", "key")
+    return numbered.select("original.*", "shard", F.col("position").alias("slot"))
 
 
 def rows_to_move(rows: DataFrame, shards: int, grown: int, key: str = "doc_id") -> DataFrame:
