@@ -1,10 +1,10 @@
 """Turn a corpus of documents into training data for language models.
 
 *Documents* are a DataFrame with an integer ``doc_id`` and a string ``text``. The operators filter,
-deduplicate, scrub, tokenize, pack and shard them. All of them agree on these cases:
+deduplicate, scrub, score, search, tokenize, pack, shard and seal them. All agree on these cases:
 
-- A null text counts as an empty one, and an empty table gives an empty result.
+- A null text counts as an empty one, except in a manifest. An empty table gives an empty result.
 - Every row is a document of its own, also when its id is null or the whole row is repeated.
 - Texts are processed whole. A task's memory grows with its longest text, not with the corpus.
-- Other columns are never read, whatever their names. Filters hand them on unchanged.
+- Other columns are not read unless asked for, whatever their names. Filters hand them on.
 """
