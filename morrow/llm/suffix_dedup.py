@@ -1,4 +1,4 @@
-"""Remove every long byte string that occurs more than once, by sorting the corpus's suffixes.
+"""Remove every long byte string that recurs, by sorting the suffixes that share a trigger.
 
 The corpus is parsed into phrases (see `prefix_free`). Equal strings start in phrases with the same
 closing trigger, so the suffix order falls apart by trigger and is built piece by piece:
@@ -11,7 +11,8 @@ closing trigger, so the suffix order falls apart by trigger and is built piece b
 3. A trigger with too many entries for one task is sorted in blocks, whose distinct suffixes are
    then merged by a shuffle.
 
-Triggers and entries are identified by 64-bit and 128-bit fingerprints.
+Triggers and entries are identified by 64-bit and 128-bit fingerprints. Suffixes are compared only
+as deep as a repeat is long, and no suffix array of the corpus is built.
 """
 
 from functools import partial
