@@ -1,111 +1,239 @@
-"""Two class-conditional Kneser-Ney bigram models that back off to shared counts."""
+"""Two class-conditional Kneser-Ney models over all words and word pairs of a labelled sample.
 
+Both are interpolated models (Chen and Goodman, 1999) of three levels. Word pairs back off to words,
+which are counted once for each word that they follow. Those back off to *stems*, the first bytes of
+a word, counted once for each word that they begin, and those to random spelling.
+
+The smaller class has seen most expressions rarely or never, so counts of its own would be mostly
+noise, which drowns a few insults in a long text. Each count is therefore taken over both classes,
+and divided between them by the expression's *lean*: the log-odds of the toxic class, beyond those
+of all text. Without evidence of its own, a word leans like its stem and a pair like its two words,
+so a rare expression has the shared counts in both models.
+"""
+
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from morrow.functions.hashing import mix
-from morrow.llm.arrays import HashSet, owners_of, ranges
+from morrow.llm.arrays import owners_of, record
+from morrow.llm.batches import per_slab
+from morrow.llm.corpus import staged
 from morrow.llm.words import PUNCTUATION, Words
 
+CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
-STEM_BYTES = (4, 5, 6, 7, 8)
-SHARED = 0
+STEM_BYTES = 5
+# Random spelling draws among all bytes and the end of the word.
+SYMBOLS = 257
+# The factors by which the odds of an expression may depart from what the level below expects.
+DEPARTURES = tuple(8.0**power for power in (-4, -3, -2, -1, 1, 2, 3, 4))
+# However often one document repeats an expression, that weighs less than its use in so many.
+SATURATION = 3
+# Evidence and leans are whole numbers of this unit, so that the order of a sum does not matter.
+UNIT = 2**-6
+
+_STEM, _WORD, _PAIR = range(3)
+# Stand-ins for the hash of a word: three contexts, and the two sums that every context has.
+_ANY_STEM, _ANY_WORD, _START, _TOTAL, _FREED = (2**power for power in range(8, 48, 8))
+_COUNTS = "level tinyint, context bigint, event bigint, count bigint, ordinary bigint, toxic bigint"
 
 
-def expressions(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The positions and hashes of the words, of their stems, and of the pairs that they end."""
-    (_, singles), (_, pairs) = words.window_hashes(2)
-    seconds = ranges(words.bounds[:-1] + 1, np.maximum(words.counts - 1, 0))
-    whole = [(np.arange(len(singles)), singles), (seconds, pairs[seconds - 1])]
-    return [*whole, *map(words.stems, STEM_BYTES)]
+@dataclass(frozen=True)
+class ClassModels:
+    """Both models as one table. Words are known by 64-bit hashes.
 
+    Attributes:
+        keys: A sorted key for each event in each context, and two for the sums of each context.
+        log_counts: For each class and key, the logarithm of a discounted count or of such a sum.
+    """
 
-class Vocabulary:
-    """The expressions that the classes have counts of their own for, the most telling first.
+    keys: np.ndarray
+    log_counts: np.ndarray
 
-    A word's symbol is the number, from 1, of the first expression that it has; all other words are
-    `SHARED`. Which word stands behind a symbol is left to the pooled counts of both classes, so it
-    cancels when the classes are compared and need not be stored.
-    """
+    @classmethod
+    def estimate(cls, sample: DataFrame) -> "ClassModels":
+        """Count the ``text`` of `sample` by its ``label``, 0 or 1.
 
-    def __init__(self, hashes: np.ndarray):
-        self.hashes = hashes
-        self.size = len(hashes) + 1
-        self._lookup = HashSet(hashes)
-
-    def bigrams(self, words: Words) -> np.ndarray:
-        """Each word as ``previous symbol * size + symbol``."""
-        symbols = np.full(len(words.lengths), self.size)
-        for positions, hashes in expressions(words):
-            found, entries = self._lookup.find(hashes)
-            np.minimum.at(symbols, positions[found], entries + 1)
-        symbols[symbols == self.size] = SHARED
-        return _previous(symbols, words.bounds) * self.size + symbols
-
-    def cells(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The two cells of a table of counts that each word falls in, and what it spells there.
-
-        The table has a column per symbol. A word counts as a pair in the row of the previous
-        symbol, and by itself in one more row at the end.
+        The caller must bound the words of `sample`: each adds at most five keys of 16 bytes.
         """
-        bigrams = self.bigrams(words)
-        pairs = mix(_previous(words.hashes, words.bounds)) + words.hashes
-        alone = self.size**2 + bigrams % self.size
-        return np.stack([bigrams, alone]), np.stack([pairs, words.hashes])
+        counts = per_slab(sample, _count, _COUNTS).groupBy("level", "context", "event")
+        counts = staged(counts.agg(*(F.sum(n).alias(n) for n in ("count", *CLASSES))), "counts")
+        of_words = (F.sum(F.when(F.col("level") == _WORD, F.col(name))) for name in CLASSES)
+        expressions, ordinary, toxic = counts.agg(F.count("*"), *of_words).first()
+        if not (ordinary and toxic):
+            return cls(np.zeros(1, np.int64), np.zeros((2, 1), np.float32))
+        odds = math.log(toxic / ordinary)
+        return cls.from_table(_discounted(_levels(counts, odds, expressions), odds).toArrow())
 
+    @classmethod
+    def from_table(cls, table: pa.Table) -> "ClassModels":
+        keys = table["key"].to_numpy()
+        order = np.argsort(keys)
+        return cls(keys[order], np.stack([table[name].to_numpy()[order] for name in CLASSES]))
 
-@dataclass(frozen=True)
-class ClassModels:
-    """Log-probabilities by class, previous symbol and symbol."""
-
-    vocabulary: Vocabulary
-    log_probabilities: np.ndarray
+    def to_table(self) -> pa.Table:
+        return pa.table([self.keys, *self.log_counts], ["key", *CLASSES])
 
-    @classmethod
-    def estimate(
-        cls, vocabulary: Vocabulary, counts: np.ndarray, pairs: np.ndarray, words: np.ndarray
-    ) -> "ClassModels":
-        """Interpolated Kneser-Ney (Chen and Goodman, 1999) over words, summed up by symbol.
-
-        Bigrams back off to the class's continuation counts, those to the continuation counts of
-        both classes together, and those to a uniform choice. An expression that one class has
-        hardly seen is thus as likely there as the shared counts make it, and never impossible.
-
-        Discounts and continuations go by distinct words, not symbols. Otherwise `SHARED` would
-        weigh like one word, and ordinary text would find an insult likely after another insult.
-
-        Args:
-            counts: The occurrences by class, previous symbol and symbol.
-            pairs: How many distinct word pairs make up each of these counts.
-            words: The distinct words by class and symbol.
-        """
-        uniform = np.full(vocabulary.size, 1 / vocabulary.size)
-        shared = _interpolate(pairs.max(axis=0).sum(axis=0), 1, uniform)
-        continuations = _interpolate(pairs.sum(axis=1), words, shared)
-        return cls(vocabulary, np.log(_interpolate(counts, pairs, continuations[:, None, :])))
+    def without_singletons(self) -> "ClassModels":
+        """The models less the events counted once, to which a counted text looks like a new one."""
+        stays = np.exp(self.log_counts).sum(axis=0) > 2 * (1 - DISCOUNT)
+        return ClassModels(self.keys[stays], self.log_counts[:, stays])
 
     def mean_log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each class's log-likelihood per word of each text, 0 without words, and word counts."""
         words = Words(texts, PUNCTUATION)
-        bigrams, owners = self.vocabulary.bigrams(words), owners_of(words.bounds)
-        totals = [
-            np.bincount(owners, table.ravel()[bigrams], len(texts))
-            for table in self.log_probabilities
-        ]
+        owners = owners_of(words.bounds)
+        totals = [np.bincount(owners, each, len(texts)) for each in self.log_probabilities(words)]
         return np.array(totals) / np.maximum(words.counts, 1), words.counts
 
-
-def _previous(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The value of the word before each word, and `SHARED` at the start of a text."""
-    previous = np.insert(values, 0, SHARED)
-    previous[bounds] = SHARED
+    def log_probabilities(self, words: Words) -> np.ndarray:
+        """For each class, the natural log-probability of each word after the one before it."""
+        hashes, examples, numbers = _distinct(words.hashes.view(np.int64))
+        symbols = words.lengths[examples] + 1
+        in_stem = np.minimum(symbols, STEM_BYTES)
+        stems = words.stems(examples, STEM_BYTES).view(np.int64)
+
+        spelled = -math.log(SYMBOLS)
+        of_stems = self._interpolate(np.array([_ANY_STEM]), [0], stems, spelled * in_stem)
+        of_words = self._interpolate(
+            np.array([_ANY_WORD]), [0], hashes, of_stems + spelled * (symbols - in_stem)
+        )
+        before = _previous(numbers, words.bounds, len(hashes))
+        contexts = np.append(hashes, _START)
+        return self._interpolate(contexts, before, hashes[numbers], of_words[:, numbers])
+
+    def _interpolate(
+        self, contexts: np.ndarray, which: np.ndarray | list, events: np.ndarray, lower: np.ndarray
+    ) -> np.ndarray:
+        """The log-probabilities of `events` in ``contexts[which]``; `lower` in unseen contexts."""
+        total, freed = (self._find(contexts, name, 0)[:, which] for name in (_TOTAL, _FREED))
+        return np.logaddexp(self._find(contexts[which], events, -np.inf), freed + lower) - total
+
+    def _find(self, contexts: np.ndarray, events: np.ndarray | int, absent: float) -> np.ndarray:
+        probes = (contexts << 1) ^ events
+        # Probes in order walk through the table once, instead of missing the cache at every step.
+        order = np.argsort(probes)
+        places = np.empty_like(order)
+        places[order] = np.searchsorted(self.keys[:-1], probes[order])
+        return np.where(self.keys[places] == probes, self.log_counts[:, places], absent)
+
+
+def _count(sample: pa.RecordBatch) -> pa.Array:
+    """The occurrences of a slab's stems, words and pairs, and each class's evidence for them.
+
+    The context of a pair is its first word, and that of a word its stem.
+    """
+    words = Words(sample["text"], PUNCTUATION)
+    hashes, owners = words.hashes.view(np.int64), owners_of(words.bounds)
+    stems = words.stems(np.arange(len(hashes)), STEM_BYTES).view(np.int64)
+    levels = {
+        _STEM: (np.full_like(stems, _ANY_STEM), stems),
+        _WORD: (stems, hashes),
+        _PAIR: (_previous(hashes, words.bounds, _START), hashes),
+    }
+    parts = []
+    for level, (contexts, events) in levels.items():
+        _, examples, numbers = _distinct((contexts << 1) ^ events)
+        uses, repeats = np.unique(numbers * len(sample) + owners, return_counts=True)
+        used, users = np.divmod(uses, len(sample))
+        evidence = np.rint(SATURATION * repeats / (repeats + SATURATION - 1) / UNIT)
+        labels = sample["label"].to_numpy()[users]
+        parts.append(
+            record(
+                level=np.full(len(examples), level, np.int8),
+                context=contexts[examples],
+                event=events[examples],
+                count=np.bincount(numbers),
+                ordinary=np.bincount(used, evidence * (1 - labels)).astype(np.int64),
+                toxic=np.bincount(used, evidence * labels).astype(np.int64),
+            )
+        )
+    return pa.concat_arrays(parts)
+
+
+def _levels(counts: DataFrame, odds: float, expressions: int) -> DataFrame:
+    """``context, event, count, lean`` on all levels; the lower two have continuation counts."""
+    stems, words, pairs = (counts.where(F.col("level") == n) for n in (_STEM, _WORD, _PAIR))
+    begun = words.groupBy(F.col("context").alias("event")).count()
+    followed = pairs.groupBy("event").count()
+
+    stems = _with_lean(stems, F.lit(0.0), odds, expressions)
+    words = _inherit(words, _leaning(stems), "context")
+    words = _with_lean(words, F.col("context_lean"), odds, expressions)
+    leaning = _leaning(words)
+    pairs = _inherit(_inherit(pairs, leaning, "context"), leaning, "event")
+    pairs = _with_lean(pairs, F.col("context_lean") + F.col("event_lean"), odds, expressions)
+
+    levels = pairs.select("context", "event", "count", "lean")
+    for context, level, continuations in ((_ANY_STEM, stems, begun), (_ANY_WORD, words, followed)):
+        counted = _inherit(continuations, _leaning(level), "event")
+        levels = levels.union(counted.select(F.lit(context), "event", "count", "event_lean"))
+    return levels
+
+
+def _leaning(level: DataFrame) -> DataFrame:
+    """The few expressions that lean at all. The sample's bound on words bounds them too."""
+    return F.broadcast(level.where(F.col("lean") != 0).select("event", "lean"))
+
+
+def _inherit(rows: DataFrame, leaning: DataFrame, by: str) -> DataFrame:
+    return rows.join(leaning.toDF(by, f"{by}_lean"), by, "left").fillna(0, f"{by}_lean")
+
+
+def _with_lean(rows: DataFrame, expected: Column, odds: float, expressions: int) -> DataFrame:
+    """Add ``lean``: the `expected` one plus the mean departure from it, given the evidence.
+
+    Beforehand, just one of all `expressions` is thought to depart, so chance moves hardly any.
+    """
+    rows = rows.withColumn("expected", expected)
+    toxic, total = F.col("toxic") * UNIT, (F.col("toxic") + F.col("ordinary")) * UNIT
+    rarity = math.log(expressions * len(DEPARTURES))
+    shifts = {f"fit_{n}": math.log(factor) for n, factor in enumerate((1, *DEPARTURES))}
+    fits = {}
+    for name, shift in shifts.items():
+        logit = F.col("expected") + odds + shift
+        fits[name] = toxic * logit - total * F.log1p(F.exp(logit)) - (rarity if shift else 0)
+    rows = rows.withColumns(fits).withColumn("best", F.greatest(*fits))
+    rows = rows.withColumns({name: F.exp(F.col(name) - F.col("best")) for name in fits})
+    mean = sum(F.col(name) * shift for name, shift in shifts.items()) / sum(map(F.col, fits))
+    # A generator keeps Spark from copying this whole calculation into the filters that follow.
+    lean = F.explode(F.array(F.col("expected") + F.rint(mean / UNIT) * UNIT))
+    return rows.select("context", "event", "count", lean.alias("lean"))
+
+
+def _discounted(levels: DataFrame, odds: float) -> DataFrame:
+    """The rows of the models' table, with each count divided between the classes."""
+    signs = dict(zip(CLASSES, (1, -1), strict=True))
+    shares = {name: 1 / (1 + F.exp(sign * (odds + F.col("lean")))) for name, sign in signs.items()}
+    levels = levels.withColumns(shares)
+
+    def entry(event: Column, ordinary: Column, toxic: Column) -> Column:
+        key = F.shiftleft("context", 1).bitwiseXOR(event).alias("key")
+        logs = (F.log(each).cast("float") for each in (ordinary, toxic))
+        return F.struct(key, *(log.alias(name) for log, name in zip(logs, CLASSES, strict=True)))
+
+    kept = entry(F.col("event"), *(F.col(name) * (F.col("count") - DISCOUNT) for name in CLASSES))
+    total = entry(F.lit(_TOTAL), *(F.sum(F.col(name) * F.col("count")) for name in CLASSES))
+    freed = entry(F.lit(_FREED), *(F.sum(name) * DISCOUNT for name in CLASSES))
+    sums = levels.groupBy("context").agg(F.array(total, freed).alias("entries"))
+    return levels.select(F.inline(F.array(kept))).union(sums.select(F.inline("entries")))
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct `values`, a position of each, and which of them stands at each position."""
+    encoded = pa.array(values).dictionary_encode()
+    numbers = encoded.indices.to_numpy().astype(np.int64)
+    examples = np.empty(len(encoded.dictionary), np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    return values[examples], examples, numbers
+
+
+def _previous(values: np.ndarray, bounds: np.ndarray, start: int) -> np.ndarray:
+    """The value of the word before each word, and `start` at the start of a text."""
+    previous = np.insert(values, 0, start)
+    previous[bounds] = start
     return previous[:-1]
-
-
-def _interpolate(counts: np.ndarray, distinct: np.ndarray | int, lower: np.ndarray) -> np.ndarray:
-    """Discount each count once per `distinct` event in it, and hand what that frees to `lower`."""
-    totals = np.maximum(counts.sum(axis=-1, keepdims=True), 1)
-    discounted = (counts - DISCOUNT * np.minimum(distinct, counts)) / totals
-    return discounted + (1 - discounted.sum(axis=-1, keepdims=True)) * lower

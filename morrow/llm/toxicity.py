@@ -3,40 +3,33 @@
 A text's *margin* is its toxic less its ordinary log-likelihood per word. A logistic curve turns the
 margin into a score, trusting it more the more words it was averaged over, up to a few thousand.
 
-The models are fitted on a bounded sample of the labelled rows, which Spark counts. Only the counts
-of a bounded vocabulary are gathered and broadcast. Scoring is one pass without a shuffle.
+The models are fitted on a sample of the labelled rows that is bounded in rows and in words, which
+bounds the table that is broadcast. Spark counts and smooths. Scoring is one pass without a shuffle.
 """
 
-import math
 from dataclasses import asdict, dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from morrow.functions.hashing import GOLDEN, mix
-from morrow.llm.arrays import owners_of, record, unpack_lists
+from morrow.llm.arrays import owners_of, record
 from morrow.llm.batches import per_slab, per_text
 from morrow.llm.corpus import staged, whole_text
-from morrow.llm.kneser_ney import ClassModels, Vocabulary, expressions
+from morrow.llm.kneser_ney import ClassModels
 from morrow.llm.words import PUNCTUATION, Words
 from morrow.session import broadcast
-from morrow.sources.small import from_records
+from morrow.sources.small import read_json, store_json
 
 THRESHOLD = 0.7
 
 _FAMILY_KEYS = ("family_a", "family_b", "family_c")
-_LEAST_LIFT = 4
-_LEAST_DOCUMENTS = 3
-# Weights are summed as whole numbers of this unit, so that the order of the sum does not matter.
-_WEIGHT_UNIT = 2**-6
 _LENGTH_EXPONENTS = (0.0, 0.25, 0.5, 0.75)
 _SATURATING_WORDS = 4096
 _RIDGE = 0.1
 _SCORES = "struct<score: double, toxic_log_likelihood: double, ordinary_log_likelihood: double>"
-_SAVED = "hashes array<bigint>, log_probabilities array<double>, calibration map<string, double>"
 
 
 @dataclass(frozen=True)
@@ -82,7 +75,7 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_rows: int = 20_000,
-        max_expressions: int = 1_000,
+        max_words: int = 2**22,
     ) -> "ToxicityModel":
         """Learn from the documents that `labels`, with ``doc_id`` and ``toxic``, marks 0 or 1.
 
@@ -92,33 +85,28 @@ class ToxicityModel:
 
         Args:
             max_rows: The most labelled rows to learn from, chosen by a hash of their ids.
-            max_expressions: The most words, stems and word pairs that the classes count apart.
+            max_words: The most words in those rows together. Texts are taken whole, and none may
+                have more than a quarter of these. A model takes about 12 bytes a word, 80 at most.
         """
-        sample = _training_sample(docs, labels, max_rows)
-        models = _estimate(sample, _choose_vocabulary(sample, max_expressions))
+        sample = _training_sample(docs, labels, max_rows, max_words)
+        models = ClassModels.estimate(sample)
 
         schema = "margin double, length bigint, label bigint"
-        margins = per_slab(sample, partial(_margins, models), schema).toArrow()
+        shared = broadcast(docs.sparkSession, models.without_singletons())
+        margins = per_slab(sample, lambda slab: _margins(shared.value, slab), schema).toArrow()
         margins = margins.sort_by([(name, "ascending") for name in margins.column_names])
         return cls(models, Calibration.fit(*(column.to_numpy() for column in margins.columns)))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to the new Parquet folder `path`. It holds hashes, not the words."""
-        parts = {
-            "hashes": self.models.vocabulary.hashes.view(np.int64),
-            "log_probabilities": self.models.log_probabilities.ravel(),
-            "calibration": list(asdict(self.calibration).items()),
-        }
-        from_records(spark, [parts], _SAVED).write.parquet(path)
+        """Write the model below the new folder `path`. It holds hashes, not the words."""
+        spark.createDataFrame(self.models.to_table()).write.parquet(f"{path}/counts")
+        store_json(spark, asdict(self.calibration), f"{path}/calibration")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
         """The model that `save` wrote, so that later corpora are judged by the same measure."""
-        parts = spark.read.schema(_SAVED).parquet(path).toArrow()
-        hashes, log_probabilities, calibration = (c.combine_chunks() for c in parts.columns)
-        vocabulary = Vocabulary(unpack_lists(hashes)[0].view(np.uint64))
-        tables = unpack_lists(log_probabilities)[0].reshape(2, vocabulary.size, vocabulary.size)
-        return cls(ClassModels(vocabulary, tables), Calibration(**dict(calibration[0].as_py())))
+        models = ClassModels.from_table(spark.read.parquet(f"{path}/counts").toArrow())
+        return cls(models, Calibration(**read_json(spark, f"{path}/calibration")))
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """One row per row of `docs`: ``doc_id``, ``score`` from 0 to 1, ``predicted`` (1 from
@@ -153,8 +141,10 @@ class ToxicityModel:
         )
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """``text, label, n_words`` of at most `max_rows` documents, one of each family of near copies.
+def _training_sample(
+    docs: DataFrame, labels: DataFrame, max_rows: int, max_words: int
+) -> DataFrame:
+    """``text`` and ``label`` of at most `max_rows` documents, one of each family of near copies.
 
     Otherwise every rare word of a much-copied toxic document would look toxic itself.
     """
@@ -169,11 +159,16 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     described = staged(described.select("doc_id", "label", "text", "keys.*"), "labelled")
 
     keys = F.posexplode(F.array(*_FAMILY_KEYS)).alias("which", "key")
-    families = described.select("doc_id", keys)
-    firsts = families.groupBy("which", "key").agg(F.min("doc_id").alias("doc_id"))
-    heads = firsts.groupBy("doc_id").count().where(F.col("count") == len(_FAMILY_KEYS))
-    sample = described.join(F.broadcast(heads), "doc_id").where(F.col("n_words") > 0)
-    return sample.select("text", "label", "n_words")
+    families = described.select(F.struct("doc_id", "n_words").alias("member"), keys)
+    firsts = families.groupBy("which", "key").agg(F.min("member").alias("member"))
+    heads = firsts.select("member.*").groupBy("doc_id", "n_words").count()
+    fits = F.col("n_words").between(1, max_words // 4)
+    heads = heads.where(fits & (F.col("count") == len(_FAMILY_KEYS)))
+
+    # One task adds up the lengths of at most `max_rows` rows.
+    so_far = F.sum("n_words").over(Window.partitionBy("count").orderBy(F.xxhash64("doc_id")))
+    taken = heads.withColumn("so_far", so_far).where(F.col("so_far") <= max_words)
+    return described.join(F.broadcast(taken.select("doc_id")), "doc_id").select("text", "label")
 
 
 def _family_keys(texts: pa.Array) -> pa.Array:
@@ -188,78 +183,6 @@ def _family_keys(texts: pa.Array) -> pa.Array:
     return record(n_words=words.counts, **keys)
 
 
-def _choose_vocabulary(sample: DataFrame, limit: int) -> Vocabulary:
-    """The expressions that several toxic documents use far more than chance explains, by a G-test.
-
-    Separate counts for the others would add only noise, which in a long text drowns a few insults.
-    """
-    toxic_words = F.sum(F.col("n_words") * F.col("label"))
-    rows, share = sample.agg(F.count("*"), F.try_divide(toxic_words, F.sum("n_words"))).first()
-    if share in (None, 0, 1):
-        return Vocabulary(np.zeros(0, np.uint64))
-
-    schema = "expression bigint, toxic_documents bigint, toxic bigint, total bigint"
-    found = per_slab(sample, _weigh_expressions, schema)
-    found = found.groupBy("expression").agg(*(F.sum(n).alias(n) for n in found.columns[1:]))
-    found = found.where(F.col("toxic_documents") >= _LEAST_DOCUMENTS)
-    toxic, total = F.col("toxic") * _WEIGHT_UNIT, F.col("total") * _WEIGHT_UNIT
-    ordinary = total - toxic
-    surprise = 2 * sum(
-        F.ifnull(observed * F.log(observed / (total * expected)), F.lit(0))
-        for observed, expected in ((toxic, share), (ordinary, 1 - share))
-    )
-    leans_toxic = toxic / share >= _LEAST_LIFT * ordinary / (1 - share)
-    telling = found.where(leans_toxic & (surprise >= 3 * math.log(rows)))
-    best = telling.orderBy(surprise.desc(), "expression").limit(limit).toArrow()
-    return Vocabulary(best["expression"].to_numpy().view(np.uint64))
-
-
-def _weigh_expressions(sample: pa.RecordBatch) -> pa.Array:
-    """Each expression's weight in the toxic documents and in all, and how many toxic ones have it.
-
-    A document adds 1 plus the logarithm of its count: repeating a word tells something, but less
-    than another author's use of it.
-    """
-    words = Words(sample["text"], PUNCTUATION)
-    positions, hashes = map(np.concatenate, zip(*expressions(words), strict=True))
-    encoded = pa.array(hashes.view(np.int64)).dictionary_encode()
-    owners = owners_of(words.bounds)[positions]
-    pairs = encoded.indices.to_numpy() * np.int64(len(sample)) + owners
-    pairs, counts = np.unique(pairs, return_counts=True)
-    numbers, owners = np.divmod(pairs, len(sample))
-    labels = sample["label"].to_numpy()[owners]
-    weights = np.rint((1 + np.log(counts)) / _WEIGHT_UNIT)
-    return record(
-        expression=encoded.dictionary,
-        toxic_documents=np.bincount(numbers, labels).astype(np.int64),
-        toxic=np.bincount(numbers, labels * weights).astype(np.int64),
-        total=np.bincount(numbers, weights).astype(np.int64),
-    )
-
-
-def _estimate(sample: DataFrame, vocabulary: Vocabulary) -> ClassModels:
-    """Both classes' models. Distinct words and pairs are sketched, so that none is shuffled."""
-    schema = "label bigint, cell bigint, spelling bigint, count bigint"
-    seen = per_slab(sample, partial(_count_spellings, vocabulary), schema).groupBy("label", "cell")
-    seen = seen.agg(F.sum("count"), F.approx_count_distinct("spelling")).toArrow()
-    labels, cells, *totals = (column.to_numpy() for column in seen.columns)
-    tables = np.zeros((2, 2, vocabulary.size + 1, vocabulary.size), np.int64)
-    tables[:, labels, *np.divmod(cells, vocabulary.size)] = totals
-    counts, distinct = tables
-    return ClassModels.estimate(vocabulary, counts[:, :-1], distinct[:, :-1], distinct[:, -1])
-
-
-def _count_spellings(vocabulary: Vocabulary, sample: pa.RecordBatch) -> pa.Array:
-    """How often each word and word pair falls in each cell of each class's table."""
-    words = Words(sample["text"], PUNCTUATION)
-    cells, spellings = vocabulary.cells(words)
-    keys = (2 * cells + sample["label"].to_numpy()[owners_of(words.bounds)]).ravel()
-    spellings, firsts, counts = np.unique(
-        spellings.ravel().view(np.int64) ^ keys, return_index=True, return_counts=True
-    )
-    return record(label=keys[firsts] % 2, cell=keys[firsts] // 2, spelling=spellings, count=counts)
-
-
 def _margins(models: ClassModels, sample: pa.RecordBatch) -> pa.Array:
     (ordinary, toxic), lengths = models.mean_log_likelihoods(sample["text"])
     return record(margin=toxic - ordinary, length=lengths, label=sample["label"])

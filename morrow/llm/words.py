@@ -48,11 +48,10 @@ class Words:
         words_and_gaps = pack(self._data, np.append(edges, len(self._data)))
         return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
 
-    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The words of at least `size` bytes, and hashes of that many of their first bytes."""
-        words = np.flatnonzero(self.lengths >= size)
-        sizes = np.full(len(words), size)
-        return words, hash_slices(self._data, self._starts[words], sizes, seed=1)
+    def stems(self, words: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of the first `size` bytes of some `words`, or of all bytes of a shorter one."""
+        sizes = np.minimum(self.lengths[words], size)
+        return hash_slices(self._data, self._starts[words], sizes, seed=1)
 
     def window_hashes(self, longest: int) -> Iterator[tuple[int, np.ndarray]]:
         """For each size from 1 to `longest`, a hash of that many words from every word on.

@@ -3,10 +3,20 @@ import pytest
 
 from morrow.llm import queries
 from morrow.llm.corpus import read
-from morrow.llm.kneser_ney import ClassModels, Vocabulary
+from morrow.llm.kneser_ney import ClassModels
 from morrow.llm.toxicity import ToxicityModel
 from morrow.sources.small import from_records
-from tests.llm.corpora import assert_kept, documents, edited, in_order, odd_rows, prose, tuples
+from tests.llm.corpora import (
+    assert_kept,
+    documents,
+    edited,
+    in_order,
+    odd_rows,
+    prose,
+    strings,
+    tuples,
+)
+from tests.llm.plain_kneser_ney import PlainKneserNey
 
 
 def insulting(seed: int, words: int = 60) -> str:
@@ -39,6 +49,7 @@ def test_held_out_documents_of_the_sample_corpus_are_classed_well(spark, study_d
     held_out = judged[judged.held_out].dropna(subset="toxic")
     assert (held_out.predicted == held_out.toxic).mean() > 0.92
     assert held_out[held_out.predicted == 1].toxic.mean() > 0.9
+    assert held_out[held_out.toxic == 1].predicted.mean() > 0.75
     trained_on = {n for (n,) in tuples(queries.training_labels(spark, study_dir), "doc_id")}
     assert not trained_on & set(held_out.doc_id)
 
@@ -95,26 +106,42 @@ def test_without_both_classes_nothing_is_rejected(spark, labels):
     assert tuples(scores, "score") == [(0.5,), (0.5,)]
 
 
-def test_probabilities_follow_kneser_ney_by_hand():
-    counts = np.array([[[8, 0], [0, 0]], [[3, 1], [1, 0]]])
-    pairs, words = np.sign(counts), np.sign(counts.sum(axis=1))
-    models = ClassModels.estimate(Vocabulary(np.ones(1, np.uint64)), counts, pairs, words)
-    probabilities = np.exp(models.log_probabilities)
-    shared = 0.25 / 3 + 0.5 * 0.5
-    ordinary, toxic = 0.75 * shared, 0.25 / 3 + 0.5 * shared
-    assert probabilities[0, :, 1] == pytest.approx([0.75 / 8 * ordinary, ordinary])
-    assert probabilities[1, :, 1] == pytest.approx([0.25 / 4 + 1.5 / 4 * toxic, 0.75 * toxic])
-    assert probabilities.sum(axis=2) == pytest.approx(np.ones((2, 2)))
-
-
-def test_a_symbol_is_discounted_once_for_each_word_behind_it():
-    counts = np.array([[[100, 0], [0, 0]], [[16, 4], [4, 0]]])
-    pairs = np.array([[[40, 0], [0, 0]], [[10, 4], [2, 0]]])
-    words = np.array([[10, 0], [6, 2]])
-    models = ClassModels.estimate(Vocabulary(np.ones(1, np.uint64)), counts, pairs, words)
-    probabilities = np.exp(models.log_probabilities)
-    shared = 4 / 46
-    ordinary, toxic = 7.5 / 40 * shared, 2.5 / 16 + 6 / 16 * shared
-    assert probabilities[0, :, 1] == pytest.approx([30 / 100 * ordinary, ordinary])
-    assert probabilities[1, :, 1] == pytest.approx([1 / 20 + 10.5 / 20 * toxic, 1.5 / 4 * toxic])
-    assert probabilities.sum(axis=2) == pytest.approx(np.ones((2, 2)))
+def test_likelihoods_equal_those_of_a_plain_kneser_ney(spark):
+    examples = [(f"{prose(n, 30)} lost get", 0) for n in range(1, 90)]
+    examples += [(f"{insulting(n, 30)} get lost", 1) for n in range(100, 130)] + [("", 1)]
+    records = [{"text": text, "label": label} for text, label in examples]
+    sample = from_records(spark, records, "text string, label bigint").repartition(5)
+    texts = [examples[0][0], examples[100][0], insulting(7), "get lost", "zarfeling Grobnik"]
+    texts += [prose(500, 200), "x" * 2000, "", "?"]
+
+    likelihoods, _ = ClassModels.estimate(sample).mean_log_likelihoods(strings(texts))
+    plain = PlainKneserNey(examples)
+    expected = [[plain.mean_log_likelihood(text, label) for text in texts] for label in (0, 1)]
+    assert likelihoods == pytest.approx(np.array(expected), abs=1e-5)
+
+
+def test_the_ordinary_model_knows_words_and_their_order(spark):
+    def saying(seed: int) -> str:
+        return f"{prose(seed, 20)} the cat sat on the mat {prose(-seed, 20)}"
+
+    rows = [(n, insulting(n) if n % 5 == 0 else saying(n)) for n in range(1, 80)]
+    labels = labelled(spark, [(n, int(n % 5 == 0)) for n, _ in rows])
+    model = ToxicityModel.fit(documents(spark, rows), labels)
+    texts = ["the cat sat on the mat", "mat the on sat cat the", "qxj wvz kkq zx qxj jjv"]
+    scores = model.score(documents(spark, list(enumerate(texts)))).orderBy("doc_id").toPandas()
+    ordered, shuffled, gibberish = scores.ordinary_log_likelihood
+    assert ordered > shuffled + 1 > gibberish + 2 and not scores.predicted.any()
+
+
+def test_the_bound_on_words_bounds_the_model_on_any_partitioning(spark):
+    rows = [(n, insulting(n) if n % 3 == 0 else prose(n, 60)) for n in range(1, 200)]
+    rows.append((200, prose(200, 5000)))
+    labels = labelled(spark, [(n, int(n % 3 == 0)) for n, _ in rows])
+    one, many = (
+        ToxicityModel.fit(documents(spark, rows, partitions), labels, max_words=4000)
+        for partitions in (1, 9)
+    )
+    assert 4000 < len(one.models.keys) < 3 * 4000
+    assert np.array_equal(one.models.keys, many.models.keys)
+    assert np.allclose(one.models.log_counts, many.models.log_counts, atol=1e-6)
+    assert tuples(one.score(documents(spark, [(1, insulting(900))])), "predicted") == [(1,)]
