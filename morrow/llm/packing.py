@@ -1,25 +1,43 @@
 """Pack token ids into training sequences by best-fit-decreasing (Ding et al., 2024).
 
-A document is cut only if it is longer than a sequence, and no token is lost. Each task packs its
-own documents in windows of a bounded number of tokens, so the ids are never shuffled.
+A document is cut only if it is longer than a sequence, and no token is lost. The pieces are dealt
+into groups of about equal size by a hash, in one shuffle, and each group is packed by itself. The
+sequences therefore depend on the rows alone, not on their order or on the files they came from.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from morrow.llm.arrays import bounds_of, owners_of, pack, pack_lists, ranges, unpack, unpack_lists
-from morrow.llm.batches import bound_batches
+from morrow.llm.arrays import (
+    bounds_of,
+    owners_of,
+    pack,
+    pack_lists,
+    record,
+    run_starts,
+    unpack,
+    unpack_lists,
+)
+from morrow.llm.batches import bound_batches, per_slab
+from morrow.llm.bpe import Tokenizer
+from morrow.llm.corpus import whole_text
+from morrow.session import broadcast
 from morrow.sources.tables import store
 
+_PIECES = "doc_id bigint, doc_offset bigint, ids binary"
 _SEQUENCES = (
-    "n_tokens int, input_ids binary, position_ids binary, cu_seqlens array<int>, "
-    "doc_ids array<bigint>, doc_offsets array<bigint>"
+    "sequence_id bigint, n_tokens int, input_ids binary, position_ids binary, "
+    "cu_seqlens array<int>, doc_ids array<bigint>, doc_offsets array<bigint>"
 )
+_IDS_PER_GROUP = 2**32
+# A task sorts its groups before it packs them, so it is given only a few.
+_GROUPS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -30,17 +48,17 @@ class Layout:
         end_id: Ends every document and fills the unused end of a sequence.
         length: The ids in a sequence.
         id_bytes: The width of a stored id, 2 or 4.
-        window_tokens: About how many tokens are packed together. More waste less and need more
-            memory.
+        group_documents: About how many documents are packed together. More waste less and need
+            more memory.
     """
 
     end_id: int
     length: int = 2048
     id_bytes: int = 2
-    window_tokens: int = 2**21
+    group_documents: int = 1024
 
     def __post_init__(self):
-        if self.id_bytes not in (2, 4) or min(self.length, self.window_tokens) < 1:
+        if self.id_bytes not in (2, 4) or min(self.length, self.group_documents) < 1:
             raise ValueError("id_bytes must be 2 or 4, and the sizes positive")
         if not 0 <= self.end_id < 256**self.id_bytes or self.length > 256**self.id_bytes:
             raise ValueError("the end id and all positions must fit into id_bytes")
@@ -66,25 +84,30 @@ def pack_sequences(encoded: DataFrame, layout: Layout) -> DataFrame:
     - ``doc_ids`` and ``doc_offsets``, the document of each segment and where in it that starts.
 
     Null and empty lists become a lone end id. Null and repeated document ids are packed like any
-    other. An id that does not fit into `id_bytes` is an error. Which documents share a sequence
-    depends on the partitions of `encoded`; repartition and sort it to fix that.
+    other. An id that does not fit into `id_bytes` is an error. Pieces of equal length are placed
+    in the order of their document ids, null first, and then of their offsets and token ids.
+
+    The rows of `encoded` are counted first, so it should be cheap to read without its token ids.
     """
-    bound_batches(encoded.sparkSession)
 
-    def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        window, tokens = [], 0
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            window.append(batch)
-            tokens += len(batch["token_ids"].flatten()) + len(batch)
-            if tokens >= layout.window_tokens:
-                yield _pack_window(pa.concat_batches(window), layout)
-                window, tokens = [], 0
-        if tokens:
-            yield _pack_window(pa.concat_batches(window), layout)
+            yield pa.RecordBatch.from_struct_array(_cut(*batch.columns, layout))
 
     documents = encoded.select(F.col("doc_id").cast("bigint"), "token_ids")
-    sequences = documents.mapInArrow(pack_partition, _SEQUENCES)
-    return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
+    return _pack_pieces(documents.mapInArrow(cut, _PIECES), encoded.count(), layout)
+
+
+def pack_documents(docs: DataFrame, tokenizer: Tokenizer, layout: Layout) -> DataFrame:
+    """`encode_documents` and then `pack_sequences`, with one Python worker instead of two."""
+    shared = broadcast(docs.sparkSession, tokenizer)
+
+    def cut(slab: pa.RecordBatch) -> pa.Array:
+        return _cut(slab["doc_id"], shared.value.encode(slab["text"]), layout)
+
+    text = F.make_valid_utf8(whole_text()).alias("text")
+    pieces = per_slab(docs.select(F.col("doc_id").cast("bigint"), text), cut, _PIECES)
+    return _pack_pieces(pieces, docs.count(), layout)
 
 
 def write_sequences(encoded: DataFrame, layout: Layout, output: str) -> DataFrame:
@@ -136,8 +159,9 @@ def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, n
     return bins, offsets
 
 
-def _pack_window(documents: pa.RecordBatch, layout: Layout) -> pa.RecordBatch:
-    ids, bounds = unpack_lists(documents["token_ids"])
+def _cut(doc_ids: pa.Array, token_ids: pa.Array, layout: Layout) -> pa.Array:
+    """Documents with their end ids, as pieces of a whole sequence each and one last piece."""
+    ids, bounds = unpack_lists(token_ids)
     if ids.min(initial=0) < 0 or ids.max(initial=0) > np.iinfo(layout.dtype).max:
         raise ValueError(f"some token ids do not fit into {layout.id_bytes} bytes")
     ids = np.insert(ids.astype(layout.dtype), bounds[1:], layout.end_id)
@@ -147,14 +171,61 @@ def _pack_window(documents: pa.RecordBatch, layout: Layout) -> pa.RecordBatch:
     owners = owners_of(piece_bounds)
     doc_offsets = (np.arange(len(owners)) - piece_bounds[owners]) * layout.length
     sizes = np.minimum(lengths[owners] - doc_offsets, layout.length)
+    pieces = pack(ids.view(np.uint8), bounds_of(sizes) * layout.id_bytes)
+    return record(doc_id=doc_ids.take(owners), doc_offset=doc_offsets, ids=pieces)
+
+
+def _pack_pieces(pieces: DataFrame, documents: int, layout: Layout) -> DataFrame:
+    """Deal the pieces of so many `documents` into groups, and pack these in bounded windows.
+
+    A group's short pieces come first, and there is at most one for each document. They all fall
+    into its first window, unless one row is repeated very often. Whole pieces need no company.
+    """
+    bound_batches(pieces.sparkSession)
+
+    def pack_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        next_id = 0
+        for window in _windows(batches, 2 * layout.group_documents):
+            next_id = max(next_id, window["group"][0].as_py() * _IDS_PER_GROUP)
+            sequences = _pack_window(window, next_id, layout)
+            next_id += len(sequences)
+            yield sequences
+
+    groups = max(1, -(-documents // layout.group_documents))
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
+    dealt = dealt.repartition(-(-groups // _GROUPS_PER_TASK), "group")
+    dealt = dealt.sortWithinPartitions("group", F.length("ids"), *pieces.columns)
+    return dealt.mapInArrow(pack_groups, _SEQUENCES)
+
+
+def _windows(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The rows of each group, `limit` at a time, wherever the batches happen to end."""
+    held, room = [], limit
+    for batch in batches:
+        for start, stop in pairwise([*run_starts(batch["group"].to_numpy()), len(batch)]):
+            while start < stop:
+                if held and (not room or held[0]["group"][0] != batch["group"][start]):
+                    yield pa.concat_batches(held)
+                    held, room = [], limit
+                held.append(batch[start : min(stop, start + room)])
+                start, room = start + len(held[-1]), room - len(held[-1])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _pack_window(pieces: pa.RecordBatch, first_id: int, layout: Layout) -> pa.RecordBatch:
+    data, bounds = unpack(pieces["ids"])
+    ids, bounds = data.view(layout.dtype), bounds // layout.id_bytes
+    sizes = np.diff(bounds)
     bins, offsets = best_fit_decreasing(sizes, layout.length)
 
     count = bins.max() + 1
-    cells = ranges(bins * layout.length + offsets, sizes)
     input_ids = np.full(count * layout.length, layout.end_id, layout.dtype)
-    input_ids[cells] = ids
-    position_ids = np.zeros_like(input_ids)
-    position_ids[cells] = ranges(np.zeros_like(sizes), sizes)
+    position_ids, positions = np.zeros_like(input_ids), np.arange(layout.length)
+    cells = bins * layout.length + offsets
+    for cell, start, size in np.column_stack([cells, bounds[:-1], sizes]).tolist():
+        input_ids[cell : cell + size] = ids[start : start + size]
+        position_ids[cell : cell + size] = positions[:size]
 
     order = np.lexsort((offsets, bins))
     every_bin = np.arange(count + 1)
@@ -163,13 +234,14 @@ def _pack_window(documents: pa.RecordBatch, layout: Layout) -> pa.RecordBatch:
     row_bounds = every_bin * layout.length * layout.id_bytes
     return pa.record_batch(
         {
+            "sequence_id": first_id + np.arange(count),
             "n_tokens": ends[segment_bounds[1:] - 1],
             "input_ids": pack(input_ids.view(np.uint8), row_bounds),
             "position_ids": pack(position_ids.view(np.uint8), row_bounds),
             "cu_seqlens": pack_lists(
                 np.insert(ends, segment_bounds[:-1], 0), segment_bounds + every_bin
             ),
-            "doc_ids": pack_lists(documents["doc_id"].take(owners[order]), segment_bounds),
-            "doc_offsets": pack_lists(doc_offsets[order], segment_bounds),
+            "doc_ids": pack_lists(pieces["doc_id"].take(order), segment_bounds),
+            "doc_offsets": pack_lists(pieces["doc_offset"].take(order), segment_bounds),
         }
     )

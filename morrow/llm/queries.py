@@ -13,19 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morrow.llm.arrays import unpack_lists
-from morrow.llm.bpe import Tokenizer, encode_documents, round_trip
+from morrow.llm.bpe import Tokenizer, round_trip
 from morrow.llm.corpus import read, staged, whole_text
 from morrow.llm.decontamination import find_contamination
 from morrow.llm.exact_dedup import find_copies
 from morrow.llm.language_model import LanguageModel
 from morrow.llm.near_dedup import find_near_copies
-from morrow.llm.packing import Layout, write_sequences
+from morrow.llm.packing import Layout, pack_documents
 from morrow.llm.pii import replace_personal_data
 from morrow.llm.search import SearchIndex
 from morrow.llm.secret_scan import BASE_RULES, BlobLedger
 from morrow.llm.sharding import assign_shards, shard_of
 from morrow.llm.suffix_dedup import remove_repeats
 from morrow.llm.toxicity import ToxicityModel
+from morrow.sources.tables import store
 from morrow.sources.workspace import result_folder
 
 SHARDS = 40
@@ -81,9 +82,9 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The corpus as stored training sequences of 2,048 ids; the first free id ends a document."""
     tokenizer = Tokenizer.load()
-    encoded = encode_documents(read(spark, data_dir, "documents"), tokenizer)
+    docs, layout = read(spark, data_dir, "documents"), Layout(end_id=tokenizer.size)
     output = output or result_folder(spark, "sequences")
-    return write_sequences(encoded, Layout(end_id=tokenizer.size), output)
+    return store(pack_documents(docs, tokenizer, layout), output)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from morrow.llm import queries
-from morrow.llm.packing import Layout, best_fit_decreasing, pack_sequences, write_sequences
+from morrow.llm.bpe import encode_documents
+from morrow.llm.packing import (
+    Layout,
+    best_fit_decreasing,
+    pack_documents,
+    pack_sequences,
+    write_sequences,
+)
 from morrow.sources.small import from_records
+from tests.llm.corpora import documents, odd_rows, tuples
 
 
 def segments(sequences, layout: Layout) -> Counter:
@@ -53,14 +61,38 @@ def test_sample_corpus_is_packed_tightly_and_whole(spark, study_dir, sample_rows
 
 @pytest.mark.parametrize("id_bytes", [2, 4])
 def test_odd_rows_are_split_losslessly(spark, output, id_bytes):
-    layout = Layout(end_id=65535, length=8, id_bytes=id_bytes, window_tokens=20)
+    layout = Layout(end_id=65535, length=8, id_bytes=id_bytes, group_documents=3)
     rows = [(1, None), (2, []), (None, [5]), (3, [1, 2]), (3, [1, 2]), (4, [0] * 7), (5, [0] * 8)]
     rows.append((6, list(range(50_000))))
     sequences = write_sequences(encoded(spark, rows), layout, output)
     assert segments(sequences, layout) == cut_up(rows, layout)
 
 
-def test_empty_table(spark):
+def test_sequences_depend_on_the_rows_alone(spark, configure):
+    layout = Layout(end_id=0, length=32, group_documents=20)
+    rows = [(n if n % 9 else None, [n] * (n * 7 % 75)) for n in range(400)] + [(7, [1, 2, 3])] * 200
+    whole = pack_sequences(encoded(spark, rows).coalesce(1), layout)
+    assert segments(whole, layout) == cut_up(rows, layout)
+    expected = tuples(whole)
+
+    configure("spark.sql.execution.arrow.maxBytesPerBatch", "500")
+    assert tuples(pack_sequences(encoded(spark, rows[::-1]).repartition(64), layout)) == expected
+
+
+def test_pieces_of_equal_length_are_placed_by_document_id(spark):
+    rows = [(doc_id, [1, 1, 1]) for doc_id in (4, 2, None, 3, 1)]
+    sequences = pack_sequences(encoded(spark, rows), Layout(end_id=0, length=8))
+    assert tuples(sequences, "sequence_id", "doc_ids") == [(0, [None, 1]), (1, [2, 3]), (2, [4])]
+
+
+def test_packing_odd_texts_equals_packing_their_ids(spark, tokenizer):
+    docs, layout = documents(spark, odd_rows()), Layout(end_id=tokenizer.size)
+    in_two_steps = pack_sequences(encode_documents(docs, tokenizer), layout)
+    assert tuples(pack_documents(docs, tokenizer, layout)) == tuples(in_two_steps)
+
+
+def test_empty_table(spark, tokenizer):
+    assert pack_documents(documents(spark, []), tokenizer, Layout(end_id=0)).isEmpty()
     assert pack_sequences(encoded(spark, []), Layout(end_id=0)).isEmpty()
 
 
