@@ -37,8 +37,10 @@ SATURATION = 3
 UNIT = 2**-6
 
 _STEM, _WORD, _PAIR = range(3)
-# Stand-ins for the hash of a word: three contexts, and the two sums that every context has.
-_ANY_STEM, _ANY_WORD, _START, _TOTAL, _FREED = (2**power for power in range(8, 48, 8))
+# Stand-ins for the hash of a word: three contexts, and the two sums that every context has. The
+# keys of those sums differ in the last bit only, so they lie side by side.
+_ANY_STEM, _ANY_WORD, _START = 2**8, 2**16, 2**24
+_TOTAL, _FREED = 0, 1
 _COUNTS = "level tinyint, context bigint, event bigint, count bigint, ordinary bigint, toxic bigint"
 
 
@@ -104,22 +106,27 @@ class ClassModels:
         )
         before = _previous(numbers, words.bounds, len(hashes))
         contexts = np.append(hashes, _START)
-        return self._interpolate(contexts, before, hashes[numbers], of_words[:, numbers])
+        return self._interpolate(contexts, before, hashes[numbers], of_words.take(numbers, axis=1))
 
     def _interpolate(
         self, contexts: np.ndarray, which: np.ndarray | list, events: np.ndarray, lower: np.ndarray
     ) -> np.ndarray:
         """The log-probabilities of `events` in ``contexts[which]``; `lower` in unseen contexts."""
-        total, freed = (self._find(contexts, name, 0)[:, which] for name in (_TOTAL, _FREED))
+        sums = self._find(np.tile(contexts, 2), np.repeat([_TOTAL, _FREED], len(contexts)), 0)
+        total, freed = (half.take(which, axis=1) for half in np.hsplit(sums, 2))
         return np.logaddexp(self._find(contexts[which], events, -np.inf), freed + lower) - total
 
-    def _find(self, contexts: np.ndarray, events: np.ndarray | int, absent: float) -> np.ndarray:
+    def _find(self, contexts: np.ndarray, events: np.ndarray, absent: float) -> np.ndarray:
         probes = (contexts << 1) ^ events
         # Probes in order walk through the table once, instead of missing the cache at every step.
         order = np.argsort(probes)
-        places = np.empty_like(order)
-        places[order] = np.searchsorted(self.keys[:-1], probes[order])
-        return np.where(self.keys[places] == probes, self.log_counts[:, places], absent)
+        probes = probes[order]
+        places = np.searchsorted(self.keys[:-1], probes)
+        hits = np.flatnonzero(self.keys[places] == probes)
+        found = np.full((len(CLASSES), len(probes)), absent, np.float32)
+        for row, log_counts in zip(found, self.log_counts, strict=True):
+            row[order[hits]] = log_counts[places[hits]]
+        return found
 
 
 def _count(sample: pa.RecordBatch) -> pa.Array:
@@ -161,23 +168,22 @@ def _levels(counts: DataFrame, odds: float, expressions: int) -> DataFrame:
     begun = words.groupBy(F.col("context").alias("event")).count()
     followed = pairs.groupBy("event").count()
 
-    stems = _with_lean(stems, F.lit(0.0), odds, expressions)
-    words = _inherit(words, _leaning(stems), "context")
-    words = _with_lean(words, F.col("context_lean"), odds, expressions)
-    leaning = _leaning(words)
-    pairs = _inherit(_inherit(pairs, leaning, "context"), leaning, "event")
+    stems = _leaning(_with_lean(stems, F.lit(0.0), odds, expressions))
+    words = _inherit(words, stems, "context")
+    words = _leaning(_with_lean(words, F.col("context_lean"), odds, expressions))
+    pairs = _inherit(_inherit(pairs, words, "context"), words, "event")
     pairs = _with_lean(pairs, F.col("context_lean") + F.col("event_lean"), odds, expressions)
 
     levels = pairs.select("context", "event", "count", "lean")
     for context, level, continuations in ((_ANY_STEM, stems, begun), (_ANY_WORD, words, followed)):
-        counted = _inherit(continuations, _leaning(level), "event")
+        counted = _inherit(continuations, level, "event")
         levels = levels.union(counted.select(F.lit(context), "event", "count", "event_lean"))
     return levels
 
 
 def _leaning(level: DataFrame) -> DataFrame:
     """The few expressions that lean at all. The sample's bound on words bounds them too."""
-    return F.broadcast(level.where(F.col("lean") != 0).select("event", "lean"))
+    return F.broadcast(staged(level.where(F.col("lean") != 0).select("event", "lean"), "leans"))
 
 
 def _inherit(rows: DataFrame, leaning: DataFrame, by: str) -> DataFrame:
