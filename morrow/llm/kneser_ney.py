@@ -26,6 +26,9 @@ from morrow.llm.words import PUNCTUATION, Words
 
 CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
+# Every context hands so many more counts to the level below (Teh, 2006), divided like all text. A
+# class with next to no share in a context's own counts therefore backs off entirely.
+STRENGTH = 1.0
 STEM_BYTES = 5
 # Random spelling draws among all bytes and the end of the word.
 SYMBOLS = 257
@@ -223,8 +226,9 @@ def _discounted(levels: DataFrame, odds: float) -> DataFrame:
         return F.struct(key, *(log.alias(name) for log, name in zip(logs, CLASSES, strict=True)))
 
     kept = entry(F.col("event"), *(F.col(name) * (F.col("count") - DISCOUNT) for name in CLASSES))
-    total = entry(F.lit(_TOTAL), *(F.sum(F.col(name) * F.col("count")) for name in CLASSES))
-    freed = entry(F.lit(_FREED), *(F.sum(name) * DISCOUNT for name in CLASSES))
+    extra = {name: STRENGTH / (1 + math.exp(sign * odds)) for name, sign in signs.items()}
+    total = entry(F.lit(_TOTAL), *(F.sum(F.col(n) * F.col("count")) + extra[n] for n in CLASSES))
+    freed = entry(F.lit(_FREED), *(F.sum(n) * DISCOUNT + extra[n] for n in CLASSES))
     sums = levels.groupBy("context").agg(F.array(total, freed).alias("entries"))
     return levels.select(F.inline(F.array(kept))).union(sums.select(F.inline("entries")))
 

@@ -6,7 +6,15 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from morrow.llm.kneser_ney import DEPARTURES, DISCOUNT, SATURATION, STEM_BYTES, SYMBOLS, UNIT
+from morrow.llm.kneser_ney import (
+    DEPARTURES,
+    DISCOUNT,
+    SATURATION,
+    STEM_BYTES,
+    STRENGTH,
+    SYMBOLS,
+    UNIT,
+)
 
 
 def pairs_of(text: str) -> list[tuple[bytes | None, bytes]]:
@@ -65,6 +73,7 @@ class PlainKneserNey:
         sign = -1 if label else 1
         shares = {e: 1 / (1 + math.exp(sign * (self.odds + self.leans[context, e]))) for e in seen}
         total = sum(shares[e] * count for e, count in seen.items())
+        total += STRENGTH / (1 + math.exp(sign * self.odds))
         kept = {e: shares[e] * (count - DISCOUNT) / total for e, count in seen.items()}
         # Whatever the discounts leave of the probability goes to the level below.
         rest = math.log(1 - sum(kept.values())) + lower
