@@ -26,7 +26,8 @@ from morrow.sources.small import read_json, store_json
 THRESHOLD = 0.7
 
 _FAMILY_KEYS = ("family_a", "family_b", "family_c")
-_LENGTH_EXPONENTS = (0.0, 0.25, 0.5, 0.75)
+# The fit chooses from the whole range: at 0 the density of abuse decides, at 1 its amount.
+_LENGTH_EXPONENTS = (0.0, 0.25, 0.5, 0.75, 1.0)
 _SATURATING_WORDS = 4096
 _RIDGE = 0.1
 _SCORES = "struct<score: double, toxic_log_likelihood: double, ordinary_log_likelihood: double>"

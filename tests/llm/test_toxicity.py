@@ -4,7 +4,7 @@ import pytest
 from morrow.llm import queries
 from morrow.llm.corpus import read
 from morrow.llm.kneser_ney import ClassModels
-from morrow.llm.toxicity import ToxicityModel
+from morrow.llm.toxicity import Calibration, ToxicityModel
 from morrow.sources.small import from_records
 from tests.llm.corpora import (
     assert_kept,
@@ -64,6 +64,14 @@ def test_insults_are_found_in_new_forms_and_in_long_texts(spark, model):
     assert model.score(documents(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize("dilution", [0.0, 1.0])
+def test_the_calibration_learns_whether_density_or_amount_marks_a_toxic_text(dilution):
+    draw = np.random.default_rng(0)
+    lengths, labels = np.geomspace(5, 2000, 600).round(), np.arange(600) % 2
+    margins = (labels + draw.normal(0, 0.25, 600)) / lengths**dilution
+    assert Calibration.fit(margins, lengths, labels).exponent == dilution
+
+
 def test_insults_in_a_row_do_not_cancel_out(spark, model):
     tirade = "Grobnik zarfel grobnik grobnik zarfeling zarfelled " * 3
     docs = documents(spark, [(1, tirade), (2, f"{prose(1, 150)} {tirade} {prose(2, 150)}")])
