@@ -1,7 +1,8 @@
-"""Names, sizes and empty marker files on any file system that Spark can reach."""
+"""Names, sizes, marker files and temporary folders on any file system that Spark can reach."""
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import PurePosixPath
 from uuid import uuid4
 
@@ -44,6 +45,18 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a folder of a new name in `parent`, and remove just that folder afterwards."""
+    folder = f"{parent}/{purpose}-{uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def hidden_files(spark: SparkSession, folder: str) -> list[str]:
     """The URIs of the data files below `folder` that Spark skips for a leading ``_`` or ``.``."""
     file_system, location = _locate(spark, folder)

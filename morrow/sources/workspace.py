@@ -2,17 +2,21 @@
 
 import logging
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from morrow.sources.files import qualified
+from morrow.sources.files import qualified, temporary_folder
 
 RESULTS_SETTING = "spark.morrow.results.dir"
 STEPS_PER_CHECKPOINT = 5
 
 _logger = logging.getLogger(__name__)
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,8 +38,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    """An unused path in the shared folder, within this thread's `scratch` if it has one."""
+    return f"{_scratch.get() or shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch(spark: SparkSession, job: str) -> Iterator[None]:
+    """Gather this thread's intermediate tables in one new folder, and release them at the end.
+
+    Whatever is needed afterwards must be stored elsewhere before the context ends. Checkpoints are
+    not affected; Spark reclaims those by itself.
+    """
+    with temporary_folder(spark, shared_folder(spark), job) as folder:
+        outer = _scratch.set(folder)
+        try:
+            yield
+        finally:
+            _scratch.reset(outer)
 
 
 def result_folder(spark: SparkSession, purpose: str) -> str:
