@@ -130,10 +130,11 @@ def _compare(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _backtest(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Replay the log, refitting each person's forest as time goes by."""
+    """Replay the log, refitting each person's forest, or one for everybody, as time goes by."""
     log, how = _study(spark, options, sequential=False)
-    settings = forests.BALANCED_CLASSIFIER if how.classes else forests.PERSONAL_SQUARED
-    forests.backtest(log, options.output, settings, how, options.refit_every)
+    regressor = forests.PRUNED_REGRESSOR if options.pooled else forests.PERSONAL_SQUARED
+    settings = forests.BALANCED_CLASSIFIER if how.classes else regressor
+    forests.backtest(log, options.output, settings, how, options.refit_every, options.pooled)
     return spark.read.parquet(f"{options.output}/metrics")
 
 
@@ -287,6 +288,7 @@ def _parser() -> ArgumentParser:
     backtest.add_argument(
         "--refit-every", type=Interval.parse, default="1w", help="time between fits (default: 1w)"
     )
+    backtest.add_argument("--pooled", action="store_true", help="fit one forest for everybody")
 
     add(_rescore, "forest network", "log model output")
     enrol = add(_enrol, "", "log model output")

@@ -82,3 +82,4 @@ def _zoneless(time: datetime) -> Column:
 
 DAY = Interval.parse("1d")
 WEEK = Interval.parse("1w")
+MONTH = Interval.parse("1mo")

@@ -9,6 +9,7 @@ from morrow.functions.intervals import WEEK, Interval
 from morrow.models.forest.importance import errors_without, impurity_shares
 from morrow.models.forest.personal import fit_and_predict, refit_and_predict
 from morrow.models.forest.pooled import PooledForest
+from morrow.models.forest.replay import refit_pooled
 from morrow.models.forest.rules import RULE_DEPTH, grow_rules
 from morrow.models.forest.search import CLASSIFIER_GRID, REGRESSOR_GRID, Grid, grid_search
 from morrow.models.forest.settings import ForestSettings
@@ -26,11 +27,13 @@ from morrow.plans.prepare import (
 )
 from morrow.plans.reports import store_forecast, store_results
 from morrow.sources.tables import store
-from morrow.sources.workspace import checkpoint
+from morrow.sources.workspace import checkpoint, scratch
 
 PLAIN_CLASSIFIER = ForestSettings()
 BALANCED_CLASSIFIER = ForestSettings(balanced=True)
 POOLED_REGRESSOR = ForestSettings("squared", max_features="all")
+# A backtest fits again and again, so its pooled trees are pruned and try few features.
+PRUNED_REGRESSOR = ForestSettings("squared", max_depth=10, min_leaf=4)
 # A person has only a few dozen days, so their trees are kept small.
 PERSONAL_SQUARED = replace(POOLED_REGRESSOR, max_depth=3, min_split=10, min_leaf=4)
 PERSONAL_ABSOLUTE = replace(PERSONAL_SQUARED, criterion="absolute")
@@ -200,20 +203,25 @@ def backtest(
     settings: ForestSettings = PERSONAL_SQUARED,
     how: Preparation = TABULAR_VALUES,
     every: Interval = WEEK,
+    pooled: bool = False,
 ) -> DataFrame:
-    """How per-person forests would have fared if refitted `every` so often, without look-ahead.
+    """How forests would have fared if refitted `every` so often, without look-ahead.
+
+    Each person has their own, or with `pooled` one serves everybody, newcomers included.
 
     Gaps are filled causally and nothing is scaled, since a scale would know the future. Writes and
     returns the ``scored`` rows; ``metrics`` sets the forests against "tomorrow equals today".
     """
     table = supervised_table(log, replace(how, technique=Technique.CAUSAL, across_ids=False))
-    scored = refit_and_predict(table, settings, every).select(
-        *("id", "date", "refit_date", "train_rows", "train_mean"),
-        F.col("features")[how.spec.lagged_column].alias("persistence"),
-        F.col("label").alias("actual"),
-        "predicted",
-    )
-    scored = store(scored, f"{output}/scored")
+    replay = refit_pooled if pooled else refit_and_predict
+    with scratch(log.sparkSession, "backtest"):
+        scored = replay(table, settings, every).select(
+            *("id", "date", "refit_date", "train_rows", "train_mean"),
+            F.col("features")[how.spec.lagged_column].alias("persistence"),
+            F.col("label").alias("actual"),
+            "predicted",
+        )
+        scored = store(scored, f"{output}/scored")
     guesses = scored.withColumnRenamed("predicted", "forest").unpivot(
         "actual", ["forest", "persistence"], "model", "predicted"
     )
