@@ -4,7 +4,6 @@ import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
 from typing import Self
 from uuid import uuid4
 
@@ -15,8 +14,8 @@ from morrow.sources.files import qualified, temporary_folder
 RESULTS_SETTING = "spark.morrow.results.dir"
 STEPS_PER_CHECKPOINT = 5
 
+_SCRATCH_PROPERTY = "morrow.scratch"
 _logger = logging.getLogger(__name__)
-_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,7 +38,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, within this thread's `scratch` if it has one."""
-    return f"{_scratch.get() or shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY) or shared_folder(spark)
+    return f"{parent}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager
@@ -49,12 +49,14 @@ def scratch(spark: SparkSession, job: str) -> Iterator[None]:
     Whatever is needed afterwards must be stored elsewhere before the context ends. Checkpoints are
     not affected; Spark reclaims those by itself.
     """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
     with temporary_folder(spark, shared_folder(spark), job) as folder:
-        outer = _scratch.set(folder)
+        context.setLocalProperty(_SCRATCH_PROPERTY, folder)
         try:
             yield
         finally:
-            _scratch.reset(outer)
+            context.setLocalProperty(_SCRATCH_PROPERTY, outer)
 
 
 def result_folder(spark: SparkSession, purpose: str) -> str:

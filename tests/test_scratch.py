@@ -4,6 +4,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import cloudpickle
 
 from morrow.sources.files import exists, mark
 from morrow.sources.tables import store
@@ -35,3 +36,7 @@ def test_a_job_in_another_thread_keeps_its_tables(spark, side_by_side):
     with scratch(spark, "job"):
         mark(spark, other := side_by_side.submit(new_folder, spark, "other").result())
     assert exists(spark, other)
+
+
+def test_code_that_stores_tables_can_travel_to_executors_with_a_model():
+    assert cloudpickle.loads(cloudpickle.dumps(new_folder)).__name__ == "new_folder"
