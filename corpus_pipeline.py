@@ -20,7 +20,7 @@ from morrow.llm.queries import training_labels
 from morrow.llm.toxicity import ToxicityModel
 from morrow.session import start_session
 from morrow.sources.tables import store
-from morrow.sources.workspace import result_folder
+from morrow.sources.workspace import result_folder, scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,11 +69,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply `STAGES` to the documents, storing each stage's result as Parquet below `output`."""
+    """Apply `STAGES` to the documents, storing each stage's result as Parquet below `output`.
+
+    A stage's intermediate tables are released as soon as its result is stored.
+    """
     output = output or result_folder(spark, "corpus")
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{output}/{name}")
+        with scratch(spark, name):
+            docs = store(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
 
 

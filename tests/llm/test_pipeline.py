@@ -1,7 +1,9 @@
 import pytest
 
 import corpus_pipeline
+from morrow.sources.files import children
 from morrow.sources.small import from_records
+from morrow.sources.workspace import shared_folder
 from tests.llm.brute_force import sha256
 from tests.llm.corpora import assert_kept, documents, edited, in_order, odd_rows, prose, tuples
 from tests.llm.test_toxicity import insulting, labelled
@@ -32,7 +34,10 @@ def test_each_stage_removes_its_own_cases_only(spark, corpus_dir, output, librar
     rows = survivors + [row for cases in removed.values() for row in cases]
     documents(spark, rows).write.parquet(f"{corpus_dir}/documents.parquet")
 
+    before = set(children(spark, shared_folder(spark)))
     tokens = corpus_pipeline.run(spark, corpus_dir, output)
+    left_behind = set(children(spark, shared_folder(spark))) - before
+    assert all(name.startswith("rdd-") for name in left_behind)
     for stage, cases in removed.items():
         for row in cases:
             rows.remove(row)
