@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
@@ -45,4 +46,7 @@ class _WithCode:
         self.value = value
 
     def __reduce__(self):
-        return pickle.loads, (cloudpickle.dumps(self.value),)
+        # Arrays travel beside the code, so that neither end holds a second copy of them.
+        buffers = []
+        code = cloudpickle.dumps(self.value, buffer_callback=buffers.append)
+        return partial(pickle.loads, buffers=buffers), (code,)
