@@ -76,9 +76,18 @@ class ClassModels:
 
     @classmethod
     def from_table(cls, table: pa.Table) -> "ClassModels":
-        keys = table["key"].to_numpy()
-        order = np.argsort(keys)
-        return cls(keys[order], np.stack([table[name].to_numpy()[order] for name in CLASSES]))
+        """The models in `table`, sorted in place so that few copies are held at a time."""
+
+        def column(name: str) -> np.ndarray:
+            return np.concatenate([chunk.to_numpy() for chunk in table[name].chunks])
+
+        keys, log_counts = column("key"), np.empty((len(CLASSES), len(table)), np.float32)
+        order = np.argsort(keys).astype(np.min_scalar_type(len(keys)))
+        keys.sort()
+        for row, name in zip(log_counts, CLASSES, strict=True):
+            row[:] = column(name)
+            row[:] = row[order]
+        return cls(keys, log_counts)
 
     def to_table(self) -> pa.Table:
         return pa.table([self.keys, *self.log_counts], ["key", *CLASSES])
