@@ -69,17 +69,21 @@ class Parser:
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
         return np.flatnonzero((least == hashes[: len(least)]) | (least == hashes[span - 1 :]))
 
-    def suffix_ranks(self, triggers: np.ndarray, heads: pa.Array, tails: pa.Array) -> np.ndarray:
+    def suffix_ranks(
+        self, triggers: np.ndarray, heads: pa.Array, tails: pa.Array, reach: int | None = None
+    ) -> np.ndarray:
         """Rank the suffixes that start in some phrases; ranks are equal iff `depth` bytes are.
 
         Row ``d`` holds the suffixes that start ``d`` bytes before the closing trigger, and -1 where
         there is none that long. Only suffixes of one row can be equal, as the set is prefix-free.
         Each rank combines a rank among the dictionary's suffixes with one among the parse's.
+        Triggers that were widened leave a shorter `reach` than the parser's own.
         """
-        dictionary = _SortedStrings(triggers, heads, self.reach, backwards=True)
-        parse = _SortedStrings(triggers, tails, self.reach, backwards=False)
-        ranks = np.empty((self.reach + 1, len(triggers)), np.int64)
-        for before, after in enumerate(range(self.reach, -1, -1)):
+        reach = self.reach if reach is None else reach
+        dictionary = _SortedStrings(triggers, heads, max(reach, 1), backwards=True)
+        parse = _SortedStrings(triggers, tails, max(reach, 1), backwards=False)
+        ranks = np.empty((reach + 1, len(triggers)), np.int64)
+        for before, after in enumerate(range(reach, -1, -1)):
             combined = dictionary.ranks(before) * len(triggers) + parse.ranks(after)
             exists = (dictionary.lengths >= before) & (parse.lengths >= after)
             ranks[before] = np.where(exists, combined, -1)

@@ -5,38 +5,44 @@ closing trigger, so the suffix order falls apart by trigger and is built piece b
 
 1. A shuffle of fingerprints builds the dictionary. An *entry* is a distinct phrase, less the bytes
    that start no suffix of it, together with the start of the parse that follows. However often a
-   passage is copied, it leaves one entry per phrase, with a count.
+   passage is copied, it leaves one entry per phrase, with a count. Phrases are many and small, so
+   they are shuffled in packs, by *bucket*, rather than as a row each.
 2. An entry that has its trigger to itself is in order already. For the others the bytes are
    fetched, and tasks combine the suffix orders of dictionary and parse to find equal neighbours.
-3. A trigger with too many entries for one task is sorted in blocks, whose distinct suffixes are
-   then merged by a shuffle.
+3. Where a trigger has too many entries to sort together, each is cut into a few *bands* of
+   neighbouring suffixes. The bytes that all suffixes of a band cover are its new, longer trigger,
+   so equal suffixes still meet. That is repeated for the triggers that stay crowded.
 
 Triggers and entries are identified by 64-bit and 128-bit fingerprints. Suffixes are compared only
 as deep as a repeat is long, and no suffix array of the corpus is built.
 """
 
-from functools import partial
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from morrow.functions.hashing import GOLDEN
+from morrow.functions.hashing import GOLDEN, mix
 from morrow.llm.arrays import (
     bounds_of,
     hash_slices,
     owners_of,
     pack,
+    pack_lists,
     ranges,
     record,
     run_starts,
     unpack,
 )
-from morrow.llm.batches import per_groups, per_slab
+from morrow.llm.batches import per_groups, per_slab, per_task
 from morrow.llm.corpus import Corpus, staged
 from morrow.llm.prefix_free import Parser
 from morrow.llm.spans import cut_spans
+from morrow.operators.joins import Lookup
 from morrow.session import task_count
 
 # About the most entries of one trigger that are sorted together.
@@ -44,14 +50,28 @@ BLOCK_ENTRIES = 4096
 # Hot triggers are spotted in this share of the documents. That decides only where work is done.
 HOT_SAMPLE = 0.01
 PIECE_BYTES = 2**20
+# About the most phrases in a bucket, which a task holds at once.
+BUCKET_PHRASES = 2**18
 
 _ALONE, _WHOLE = -1, 0
+_BANDS, _SLABS_PER_PACK = 5, 16
+_PLACE = [("row", "i8"), ("at", "i4"), ("head", "i2"), ("repeated", "?")]
+_PHRASE = np.dtype([("trigger", "i8"), ("entry", "i8"), *_PLACE])
+_PLACED = np.dtype([("block", "i4"), *_PLACE])
+_PACKS = "bucket bigint, pack binary"
+_DICTIONARY = (
+    "row bigint, alone array<struct<start bigint, end bigint>>, "
+    "entries array<struct<at bigint, head bigint, block bigint, repeated boolean>>"
+)
 _PHRASES = "trigger bigint, entry bigint, row bigint, at bigint, head bigint, copies bigint"
 _ENTRIES = (
     "trigger bigint, block bigint, row bigint, at bigint, repeated boolean, "
     "head binary, tail binary"
 )
-_SUFFIXES = "trigger bigint, suffix bigint, copies bigint, row bigint, start bigint, end bigint"
+_SORTED = (
+    "run struct<row bigint, start bigint, end bigint>, "
+    "band struct<trigger bigint, row bigint, at bigint, repeated boolean, head binary, tail binary>"
+)
 
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -66,19 +86,15 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     parser = Parser(length)
     documents = Corpus(docs).rows.select("row", "doc_id", "text")
-    placed = _dictionary(documents.select("row", "text"), parser).repartition("row")
-    is_alone = F.col("block") == _ALONE
-    starts = _span(F.col("at") - F.col("head"), F.col("at") + 1)
-    to_sort = F.struct("at", "head", "block", "repeated")
-    placed = placed.groupBy("row").agg(
-        _merged(F.collect_list(F.when(is_alone, starts))).alias("alone"),
-        F.collect_list(F.when(~is_alone, to_sort)).alias("entries"),
-    )
-    documents = documents.join(staged(placed, "dictionary"), "row", "left")
+    texts = documents.select("row", "text")
+    placed = staged(_dictionary(texts, parser), "dictionary")
+    documents = documents.join(placed, "row", "left")
 
-    entries = per_slab(documents, partial(_fetch, parser), _ENTRIES)
-    suffixes = per_groups(entries, ["trigger", "block"], partial(_sort, parser), _SUFFIXES)
-    unique = _merge_blocks(suffixes).groupBy("row").agg(F.collect_list("starts").alias("unique"))
+    # This part stays lazy, so that it shares its shuffle of the texts with the result.
+    whole = documents.withColumn("entries", F.filter("entries", lambda e: e["block"] == _WHOLE))
+    found = _settled(per_slab(whole, partial(_fetch, parser), _ENTRIES), parser, parser.reach)
+    runs = reduce(DataFrame.union, _crowded_runs(texts, placed, parser), found.select("run.*"))
+    unique = runs.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("unique"))
 
     unique_starts = F.concat(*(F.ifnull(F.col(name), F.array()) for name in ("alone", "unique")))
     n_bytes = F.octet_length("text").cast("bigint")
@@ -90,41 +106,108 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
 
 def _dictionary(documents: DataFrame, parser: Parser) -> DataFrame:
-    """``row, at, head`` of the first place of each entry that matters, and where to sort it.
+    """Per ``row``: the spans of starts that are ``alone``, and the ``entries`` left to be sorted.
 
-    ``block`` is `_ALONE` for an entry that occurs once and shares its trigger with none, `_WHOLE`
-    where one block holds all entries of the trigger, and positive where there are several.
+    An entry is alone if it occurs once and shares its trigger with none. Any other that matters is
+    listed at its first place. Its ``block`` is `_WHOLE` where one block holds all entries of the
+    trigger, and positive where there are several.
     """
-    salts = task_count(documents.sparkSession)
-    hot = _hot_triggers(documents, parser, salts)
-    salt = F.when(F.col("trigger").isin(hot), 1 + F.pmod("entry", F.lit(salts))).otherwise(0)
-    # A constant in the key would keep Spark from seeing that one shuffle serves all that follows.
-    key = ["trigger", "salt"] if hot else ["trigger"]
-    phrases = per_slab(documents, partial(_parse, parser), _PHRASES).withColumn("salt", salt)
-    entries = phrases.repartition(*key).groupBy("trigger", "salt", "entry")
-    entries = entries.agg(
-        F.min(F.struct("row", "at", "head")).alias("place"), (F.sum("copies") > 1).alias("repeated")
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    expected = 2 * size // parser.reach
+    buckets = max(task_count(documents.sparkSession), 1 + expected // BUCKET_PHRASES)
+    hot = np.array(_hot_triggers(documents, parser, buckets), np.int64)
+    phrases = per_task(documents, partial(_send_phrases, parser, hot, buckets), _PACKS)
+    placed = per_groups(phrases, ["bucket"], partial(_place, hot, buckets), _PACKS)
+    return per_groups(placed, ["bucket"], _by_document, _DICTIONARY)
+
+
+def _send_phrases(
+    parser: Parser, hot: np.ndarray, buckets: int, slabs: Iterator[pa.RecordBatch]
+) -> Iterator[pa.Array]:
+    """Phrases packed by trigger. Those of a `hot` one are spread over all buckets, by entry."""
+    for parsed in batched(map(partial(_parse, parser), slabs), _SLABS_PER_PACK):
+        found = pa.Table.from_struct_array(pa.chunked_array(parsed))
+        phrases = np.empty(len(found), _PHRASE)
+        for name in _PHRASE.names[:-1]:
+            phrases[name] = found[name].to_numpy()
+        phrases["repeated"] = found["copies"].to_numpy() > 1
+        keys = np.where(np.isin(phrases["trigger"], hot), phrases["entry"], phrases["trigger"])
+        yield _packed(phrases, keys, buckets)
+
+
+def _place(hot: np.ndarray, buckets: int, packs: pa.RecordBatch) -> pa.Array:
+    """The entries of whole buckets that matter, each with its block, packed by document."""
+    phrases = _unpacked(packs, _PHRASE)
+    phrases = phrases.take(phrases["trigger"].argsort())
+    sizes = np.diff(run_starts(phrases["trigger"]), append=len(phrases))
+    shared = np.flatnonzero((sizes > 1).repeat(sizes))
+    rivals = phrases.take(shared)
+    # Sorting by place too lets a task that is run again send each entry to the same document.
+    order = np.lexsort([rivals[name] for name in ("at", "row", "entry", "trigger")])
+    phrases.put(shared, rivals.take(order))
+    firsts = run_starts(phrases["trigger"], phrases["entry"])
+    entries = phrases.take(firsts)
+    entries["repeated"] |= np.diff(firsts, append=len(phrases)) > 1
+
+    starts = run_starts(entries["trigger"])
+    sizes = np.diff(starts, append=len(entries))
+    size, is_cold = sizes.repeat(sizes), ~np.isin(entries["trigger"], hot)
+    parts = np.where(is_cold, 1, buckets) * -(-size // BLOCK_ENTRIES)
+    placed = np.empty(len(entries), _PLACED)
+    for name, _ in _PLACE:
+        placed[name] = entries[name]
+    placed["block"] = np.select(
+        [is_cold & (size == 1), is_cold & (size <= BLOCK_ENTRIES)],
+        [_ALONE, _WHOLE],
+        1 + entries["entry"] % parts,
     )
-
-    siblings = Window.partitionBy(*key)
-    size, is_cold = F.count("*").over(siblings), F.col("salt") == 0
-    part = F.pmod(F.xxhash64("entry"), F.ceil(size / BLOCK_ENTRIES))
-    block = (
-        F.when(is_cold & F.bool_and("repeated").over(siblings), None)
-        .when(is_cold & (size == 1), _ALONE)
-        .when(is_cold & (size <= BLOCK_ENTRIES), _WHOLE)
-        .otherwise(1 + F.col("salt") + (salts + 1) * part)
+    is_settled = is_cold & np.logical_and.reduceat(entries["repeated"], starts).repeat(sizes)
+    placed = placed.compress(~is_settled)
+    return _packed(placed, placed["row"], buckets)
+
+
+def _by_document(packs: pa.RecordBatch) -> pa.Array:
+    """The rows of `_dictionary` for whole buckets of documents. Spans that touch are joined."""
+    placed = _unpacked(packs, _PLACED)
+    rows, owners = np.unique(placed["row"], return_inverse=True)
+    order = (owners << 32 | placed["at"]).argsort()
+    placed, owners = placed.take(order), owners[order]
+    at, head, block = (placed[name].astype(np.int64) for name in ("at", "head", "block"))
+
+    def lists(places: np.ndarray, **fields: np.ndarray) -> pa.Array:
+        return pack_lists(record(**fields), owners[places].searchsorted(np.arange(len(rows) + 1)))
+
+    alone, rest = np.flatnonzero(block == _ALONE), np.flatnonzero(block != _ALONE)
+    starts, ends, opens = (at - head)[alone], at[alone] + 1, np.ones(len(alone), bool)
+    opens[1:] = (starts[1:] != ends[:-1]) | (np.diff(owners[alone]) != 0)
+    repeated = placed["repeated"][rest]
+    return record(
+        row=rows,
+        alone=lists(alone[opens], start=starts[opens], end=ends[np.roll(opens, -1)]),
+        entries=lists(rest, at=at[rest], head=head[rest], block=block[rest], repeated=repeated),
     )
-    return entries.select("place.*", block.alias("block"), "repeated").dropna(subset="block")
 
 
-def _hot_triggers(documents: DataFrame, parser: Parser, tasks: int) -> list[int]:
-    """The triggers with more than a quarter of a task's share of the phrases, in a sample."""
+def _packed(items: np.ndarray, keys: np.ndarray, buckets: int) -> pa.Array:
+    """The bytes of `items` as one ``pack`` for each ``bucket`` that their `keys` hash to."""
+    own = (mix(keys.astype(np.uint64)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = own.argsort(kind="stable")
+    starts = run_starts(own[order])
+    packs = pack(items.take(order).view(np.uint8), np.append(starts, len(items)) * items.itemsize)
+    return record(bucket=own[order[starts]].astype(np.int64), pack=packs)
+
+
+def _unpacked(packs: pa.RecordBatch, layout: np.dtype) -> np.ndarray:
+    return unpack(packs["pack"])[0].view(layout)
+
+
+def _hot_triggers(documents: DataFrame, parser: Parser, buckets: int) -> list[int]:
+    """The triggers with more than a quarter of a bucket's share of the phrases, in a sample."""
     sample = documents.sample(HOT_SAMPLE, seed=0)
     counts = per_slab(sample, partial(_parse, parser), _PHRASES).groupBy("trigger").count()
     counts = staged(counts, "triggers")
     total = counts.agg(F.sum("count")).first()[0] or 0
-    least = max(total / (4 * tasks), HOT_SAMPLE * BLOCK_ENTRIES / 4)
+    least = max(total / (4 * buckets), HOT_SAMPLE * BLOCK_ENTRIES / 4)
     return [trigger for trigger, _ in counts.where(F.col("count") > least).collect()]
 
 
@@ -183,59 +266,99 @@ def _fetch(parser: Parser, documents: pa.RecordBatch) -> pa.Array:
     )
 
 
-def _sort(parser: Parser, entries: pa.RecordBatch) -> pa.Array:
-    """Sort the suffixes of some blocks and report on them.
+def _crowded_runs(texts: DataFrame, placed: DataFrame, parser: Parser) -> list[DataFrame]:
+    """``row, start, end`` of the runs of unique suffixes in triggers that have several blocks."""
+    split = placed.select("row", F.filter("entries", lambda e: e["block"] > _WHOLE).name("entries"))
+    split = split.where(F.size("entries") > 0)
+    if split.isEmpty():
+        return []
+    owners, runs, reach = Lookup(split, ["row"]), [], parser.reach
+    texts = texts if owners.is_small else owners.narrow(texts)
+    entries = per_slab(texts.join(owners.side, "row"), partial(_fetch, parser), _ENTRIES)
+    while True:
+        found = staged(_settled(entries, parser, reach), "sorted")
+        runs.append(found.where(F.isnotnull("run")).select("run.*"))
+        bands = found.where(F.isnotnull("band")).select("band.*")
+        if bands.isEmpty():
+            return runs
+
+        reach, size = reach // _BANDS, F.col("count")
+        crowded = Lookup(bands.groupBy("trigger").count().where(size > BLOCK_ENTRIES), ["trigger"])
+        part = F.pmod(F.xxhash64("row", "at"), F.ceil(size / BLOCK_ENTRIES))
+        block = F.ifnull(1 + part, F.lit(_WHOLE))
+        entries = crowded.join(bands, "left").withColumn("block", block).drop("count")
+        if not reach:
+            # The trigger is now the whole string, so a crowded one is a repeat.
+            entries = entries.where(F.col("block") == _WHOLE)
+
+
+def _settled(entries: DataFrame, parser: Parser, reach: int) -> DataFrame:
+    return per_groups(entries, ["trigger", "block"], partial(_settle, parser, reach), _SORTED)
+
+
+def _settle(parser: Parser, reach: int, entries: pa.RecordBatch) -> pa.Array:
+    """Each unique ``run`` of the whole triggers among `entries`, and each ``band`` of the rest."""
+    is_whole = entries["block"].to_numpy() == _WHOLE
+    runs = _sort(parser, reach, entries.filter(is_whole))
+    bands = _cut_into_bands(reach, entries.filter(~is_whole))
+    return record(
+        run=pa.concat_arrays([runs, pa.nulls(len(bands), runs.type)]),
+        band=pa.concat_arrays([pa.nulls(len(runs), bands.type), bands]),
+    )
 
-    From a whole trigger come the runs of suffixes that equal neither neighbour. From a block of a
-    split one comes each distinct suffix, with its fingerprint and its number of copies.
-    """
-    triggers, blocks, rows, at = (entries[n].to_numpy() for n in ("trigger", "block", "row", "at"))
+
+def _sort(parser: Parser, reach: int, entries: pa.RecordBatch) -> pa.Array:
+    """Sort the suffixes of whole triggers, and return the runs that equal neither neighbour."""
+    triggers, rows, at = (entries[name].to_numpy() for name in ("trigger", "row", "at"))
     weights = 1 + np.asarray(entries["repeated"])
-    ranks = parser.suffix_ranks(triggers, entries["head"], entries["tail"])
-    copies = np.zeros(ranks.shape, np.int8)
+    ranks = parser.suffix_ranks(triggers, entries["head"], entries["tail"], reach)
+    is_unique = np.zeros(ranks.shape, bool)
     for before, row_ranks in enumerate(ranks):
         present = np.flatnonzero(row_ranks >= 0)
         order = present[np.argsort(row_ranks[present])]
         starts = run_starts(row_ranks[order])
-        copies[before, order[starts]] = np.minimum(np.add.reduceat(weights[order], starts), 2)
+        is_unique[before, order[starts]] = np.add.reduceat(weights[order], starts) == 1
 
-    settled = (copies == 1) & (blocks == _WHOLE)
-    owners, edges = np.nonzero(np.diff(settled.T, axis=1, prepend=False, append=False))
+    owners, edges = np.nonzero(np.diff(is_unique.T, axis=1, prepend=False, append=False))
     owners, ends = owners[::2], at[owners[::2]] + 1
-    none = pa.nulls(len(owners), pa.int64())
-    runs = record(
-        trigger=none,
-        suffix=none,
-        copies=np.ones(len(owners), np.int64),
-        row=rows[owners],
-        start=ends - edges[1::2],
-        end=ends - edges[::2],
-    )
-
-    before, owners = np.nonzero((copies > 0) & (blocks != _WHOLE))
-    (heads, head_bounds), (tails, tail_bounds) = unpack(entries["head"]), unpack(entries["tail"])
-    prints = hash_slices(heads, head_bounds[owners + 1] - before, before, seed=1) * GOLDEN
-    prints += hash_slices(tails, tail_bounds[owners], parser.reach - before, seed=2)
-    undecided = record(
-        trigger=triggers[owners],
-        suffix=prints.view(np.int64),
-        copies=copies[before, owners].astype(np.int64),
-        row=rows[owners],
-        start=at[owners] - before,
-        end=at[owners] - before + 1,
-    )
-    return pa.concat_arrays([runs, undecided])
+    return record(row=rows[owners], start=ends - edges[1::2], end=ends - edges[::2])
 
 
-def _merge_blocks(suffixes: DataFrame) -> DataFrame:
-    """``row`` and a span of ``starts`` for the suffixes that occur once over all blocks."""
-    own_group = F.when(F.isnull("suffix"), F.struct("row", "start"))
-    merged = suffixes.groupBy("trigger", "suffix", own_group).agg(
-        F.sum("copies").alias("copies"),
-        *(F.min(name).alias(name) for name in ("row", "start", "end")),
+def _cut_into_bands(reach: int, entries: pa.RecordBatch) -> pa.Array:
+    """The distinct bands of `entries`, as entries whose reach is `_BANDS` times shorter."""
+    (heads, head_bounds), (tails, tail_bounds) = unpack(entries["head"]), unpack(entries["tail"])
+    size, most, least = reach // _BANDS + 1, np.diff(head_bounds), reach - np.diff(tail_bounds)
+    counts = most // size - least // size + 1
+    owners = owners_of(bounds_of(counts))
+    # The trigger grows by so many bytes on either side. Less than none pads the tail with zeros.
+    before = ranges(least // size, counts) * size
+    after = reach - before - (size - 1)
+    head_sizes = np.minimum(most[owners] - before, size - 1)
+    tail_sizes = reach - np.maximum(least[owners], before) - after
+    head_ends, tail_starts = head_bounds[owners + 1], tail_bounds[owners]
+    origins = entries["trigger"].to_numpy().view(np.uint64)[owners]
+
+    def prints(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        widened = mix(origins ^ hash_slices(heads, head_ends - left, left, seed=1))
+        return (widened + hash_slices(tails, tail_starts, right.clip(0), seed=2)).view(np.int64)
+
+    triggers, contents = prints(before, after), prints(before + head_sizes, after + tail_sizes)
+    order = np.lexsort((contents, triggers))
+    starts = run_starts(triggers[order], contents[order])
+    copies = np.add.reduceat(1 + np.asarray(entries["repeated"])[owners[order]], starts)
+    first = order[starts]
+    head_sizes, tail_sizes = head_sizes[first], tail_sizes[first]
+    in_head = ranges((head_ends - before)[first] - head_sizes, head_sizes)
+    in_tail = ranges(after[first], tail_sizes)
+    in_tail = np.where(in_tail < 0, len(tails), in_tail + tail_starts[first].repeat(tail_sizes))
+    return record(
+        trigger=triggers[first],
+        row=entries["row"].take(owners[first]),
+        at=entries["at"].to_numpy()[owners[first]] - before[first],
+        repeated=copies > 1,
+        head=pack(heads[in_head], bounds_of(head_sizes)),
+        tail=pack(np.append(tails, np.uint8(0))[in_tail], bounds_of(tail_sizes)),
     )
-    starts = _span(F.col("start"), F.col("end"))
-    return merged.where(F.col("copies") == 1).select("row", starts.alias("starts"))
 
 
 def _merged(spans: Column) -> Column:

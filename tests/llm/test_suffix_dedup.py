@@ -45,6 +45,36 @@ def test_crowded_triggers_are_split_and_merged(spark, monkeypatch, many_partitio
     assert tuples(remove_repeats(documents(spark, rows), 61)) == brute_force.repeats(rows, 61)
 
 
+def test_a_common_passage_is_not_settled_byte_by_byte(spark, monkeypatch):
+    per_groups, reported = suffix_dedup.per_groups, []
+
+    def counted(*arguments):
+        reported.append(per_groups(*arguments).count())
+        return per_groups(*arguments)
+
+    monkeypatch.setattr(suffix_dedup, "BLOCK_ENTRIES", 20)
+    monkeypatch.setattr(suffix_dedup, "per_groups", counted)
+    rng = np.random.default_rng(0)
+    passage = rng.bytes(110).hex()
+    rows = numbered([rng.bytes(100).hex() + passage + rng.bytes(100).hex() for _ in range(600)])
+    assert tuples(remove_repeats(documents(spark, rows))) == brute_force.repeats(rows)
+    assert sum(reported) < 50 * len(rows)
+
+
+def test_phrases_are_shuffled_in_packs_and_more_text_makes_more_buckets(spark, monkeypatch):
+    per_groups, shuffled = suffix_dedup.per_groups, []
+    monkeypatch.setattr(suffix_dedup, "BUCKET_PHRASES", 500)
+    monkeypatch.setattr(
+        suffix_dedup, "per_groups", lambda *given: shuffled.append(given[0]) or per_groups(*given)
+    )
+    rng = np.random.default_rng(0)
+    rows = numbered([rng.bytes(4000).hex() for _ in range(100)])
+    assert tuples(remove_repeats(documents(spark, rows))) == brute_force.repeats(rows)
+    packs = shuffled[0].toPandas()
+    phrases = packs["pack"].map(len) / suffix_dedup._PHRASE.itemsize
+    assert phrases.mean() > 5 and phrases.groupby(packs["bucket"]).sum().max() < 750
+
+
 def test_a_long_run_of_one_byte_is_parsed_in_bounded_memory():
     parser, size = Parser(200), 6 * 2**20
     slab = pa.record_batch({"row": [0], "text": [" " * size]})
