@@ -244,3 +244,12 @@ def test_saved_weights_must_fit_the_features_and_each_other(spark, awkward_dir):
         GatedModel.from_tables(features, weights.where("unit <> 1"), embeddings)
     with pytest.raises(ValueError, match="differ in width"):
         GatedModel.from_tables(features, weights.where("unit <> 3"), embeddings)
+
+
+def test_shuffle_partitions_do_not_multiply_the_examples_of_a_search(spark, configure):
+    data, sizes = training._Data.describe(planted_sets(spark, classes=False)), []
+    for partitions in ("8", "200"):
+        configure("spark.sql.shuffle.partitions", partitions)
+        _, table = training._deal(data, random_settings(100))
+        sizes.append(table.agg(F.sum(F.length("train"))).first()[0])
+    assert sizes[0] == sizes[1]
