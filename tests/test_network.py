@@ -253,3 +253,8 @@ def test_shuffle_partitions_do_not_multiply_the_examples_of_a_search(spark, conf
         _, table = training._deal(data, random_settings(100))
         sizes.append(table.agg(F.sum(F.length("train"))).first()[0])
     assert sizes[0] == sizes[1]
+
+
+def test_trials_are_grouped_just_enough_to_keep_the_cores_busy():
+    assert [training._group_count(100, 8, cores) for cores in (1, 8, 12, 64)] == [1, 1, 3, 8]
+    assert training._group_count(1, 8, 64) == 1
