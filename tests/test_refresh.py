@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from morrow.operators.uploads import apply_uploads
 from morrow.plans import refresh
 from morrow.plans.prepare import Preparation
 from morrow.queries import uploads_sql
@@ -88,3 +89,13 @@ def test_untouched_people_are_never_recomputed(log, uploads, output, no_broadcas
 def test_features_filled_across_ids_cannot_be_refreshed_by_person(log, uploads, output):
     with pytest.raises(ValueError, match="rebuild instead"):
         refresh.refresh_features(log, uploads, output, Preparation(across_ids=True))
+
+
+def test_scattered_uploads_move_little_of_the_log(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr("morrow.operators.uploads.MAX_RANGES", 64)
+    log = spark.range(30_000, numPartitions=2).selectExpr("id AS row_no", "id DIV 15000 AS origin")
+    uploads = log.where("row_no % 30 = 0").withColumn("batch_no", F.lit(1))
+    merged = apply_uploads(log, uploads).withColumn("task", F.spark_partition_id()).toPandas()
+    kept = merged[merged.batch_no.isna()]
+    assert sorted(merged.row_no) == list(range(30_000)) and len(kept) == 29_000
+    assert (kept.groupby("task").origin.transform("nunique") > 1).mean() < 0.02
