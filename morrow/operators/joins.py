@@ -58,10 +58,12 @@ class Lookup:
     def narrow(self, large: DataFrame) -> DataFrame:
         """The rows of `large` with the lookup's keys, and by a rare accident of hashing others.
 
-        Only the hashes of the keys are broadcast. If even they do not fit, this is a salted join.
+        Only the hashes of the keys are broadcast. If even they do not fit, `large` is sifted, and
+        what remains of it goes through a salted join.
         """
         if self.count * _BYTES_PER_HASH > BROADCAST_BYTES:
-            return self.join(large, "left_semi").select(large.columns)
+            likely, _ = self.sift(large)
+            return self.join(likely, "left_semi").select(large.columns)
         wanted = F.broadcast(self.rows.select(self._digest().alias("_wanted")))
         return large.join(wanted, self._digest() == F.col("_wanted"), "left_semi")
 
