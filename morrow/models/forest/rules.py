@@ -6,28 +6,40 @@ feature. That gives the exact purity of the cuts between stretches, and an upper
 inside each. A second pass goes value by value through just the stretches that could hold the best
 cut. The *purity* of some rows is the sum of their squared class weights divided by their weight, so
 that a cut with more of it has less weighted Gini impurity.
+
+The rows are stored once, in blocks that know the stretch of each value. A pass finds the rows'
+nodes from the cuts so far, and a block sends one packed tally per node.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 from itertools import groupby
 from operator import attrgetter
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morrow.functions.numeric import feature_vector, translate
-from morrow.models.arrays import to_matrix, to_vectors
-from morrow.models.forest.bins import stretch_of
+from morrow.models.arrays import (
+    compress_arrays,
+    each_row,
+    expand_arrays,
+    in_chunks,
+    to_matrix,
+    to_vectors,
+)
+from morrow.models.forest.blocks import groups_of
+from morrow.models.forest.trunk import counting_tasks
 from morrow.operators.classes import count_classes
 from morrow.operators.features import feature_names
-from morrow.operators.joins import Lookup
-from morrow.session import task_count
+from morrow.session import broadcast, task_count
 from morrow.sources.small import from_records
-from morrow.sources.workspace import RollingTable
+from morrow.sources.workspace import checkpoint
 
 RULE_DEPTH = 10
 # The rules are put together on the driver, so their number is bounded by this depth.
@@ -37,9 +49,13 @@ GAP, TIE = 1e-7, 1e-9
 
 # Stretches get shorter as rows are added, and a task takes about so many of their values at once.
 _LEAST_RESOLUTION, _PART_ROWS = 64, 2**19
-_STRETCH = ["node", "position", "stretch"]
+_BLOCK_VALUES = 2**22
+# With this much added per position, one number orders the stretches of all features.
+_FEATURE_STEP = 2**40
+_VALUES = ["position", "stretch", "value", "label", "count"]
+_ENTRIES = "node int, part bigint, values binary"
 _HOPEFUL = (
-    "node int, position int, stretch bigint, part bigint, "
+    "node int, position int, stretch bigint, part bigint, run bigint, "
     "before array<bigint>, whole array<bigint>, next double"
 )
 _CUTS = "node int, position int, threshold double, score double, left array<bigint>"
@@ -58,6 +74,83 @@ class Cut(NamedTuple):
     left: list[int]
 
 
+class _Stretches(NamedTuple):
+    """Stretches of some features, each with its extreme values and a line of class `counts`."""
+
+    position: np.ndarray
+    stretch: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def merged(cls, tallies: Iterable[Self]) -> Self:
+        """Each stretch once, in order, with the class counts of all `tallies` added up."""
+        whole = cls(*map(np.concatenate, zip(*tallies, strict=True)))
+        order = np.lexsort([whole.stretch, whole.position])
+        position, stretch, low, high, counts = (field.take(order, axis=0) for field in whole)
+        firsts = np.flatnonzero(np.append(True, (np.diff(position) | np.diff(stretch)) != 0))
+        ends = np.minimum.reduceat(low, firsts), np.maximum.reduceat(high, firsts)
+        counts = np.add.reduceat(counts, firsts, dtype=np.int64)
+        return cls(position[firsts], stretch[firsts], *ends, counts)
+
+
+class _Block(NamedTuple):
+    """Rows `x` with a `label`. Their `codes` point into a list of each `position` and `stretch`."""
+
+    x: np.ndarray
+    label: np.ndarray
+    codes: np.ndarray
+    position: np.ndarray
+    stretch: np.ndarray
+
+    @classmethod
+    def of(cls, x: np.ndarray, label: np.ndarray, resolution: int) -> Self:
+        stretches = np.sign(x) * np.ceil(np.log1p(np.abs(np.nan_to_num(x))) * resolution)
+        keys = stretches.astype(np.int64) * x.shape[1] + np.arange(x.shape[1])
+        coded = pa.array(keys.ravel()).dictionary_encode()
+        stretch, position = np.divmod(coded.dictionary.to_numpy(), x.shape[1])
+        codes = coded.indices.to_numpy().astype(np.min_scalar_type(len(stretch)))
+        return cls(x, label, codes.reshape(x.shape), position.astype(np.int32), stretch)
+
+    def by_node(self, level: "_Level") -> Iterator[tuple[int, np.ndarray]]:
+        """The rows in each open node of `level`."""
+        nodes, starts = np.ones(len(self.x), np.int32), np.arange(len(self.x)) * self.x.shape[1]
+        for _ in range(level.depth):
+            values = self.x.take(starts + level.position.take(nodes))
+            nodes = 2 * nodes + (values > level.threshold.take(nodes))
+        return ((node, rows) for node, rows in groups_of(nodes) if node in level.nodes)
+
+    def tally(self, rows: np.ndarray, classes: int) -> _Stretches:
+        codes, values = self.codes.take(rows, axis=0).astype(np.intp), self.x.take(rows, axis=0)
+        low, high = np.full(len(self.stretch), np.inf), np.full(len(self.stretch), -np.inf)
+        np.minimum.at(low, codes.ravel(), values.ravel())
+        np.maximum.at(high, codes.ravel(), values.ravel())
+        used = np.flatnonzero(low <= high)
+        cells = (((low <= high).cumsum() - 1) * classes).take(codes) + self.label[rows, None]
+        counts = np.bincount(cells.ravel(), minlength=len(used) * classes).reshape(-1, classes)
+        fields = (field[used] for field in (self.position, self.stretch, low, high))
+        return _Stretches(*fields, counts.astype(np.min_scalar_type(counts.max(initial=0))))
+
+    def counted(self, rows: np.ndarray, codes: np.ndarray) -> list[np.ndarray]:
+        """The `_VALUES` of some `rows` in the stretches with these `codes`, equal ones once."""
+        values = self.x[rows, self.position[codes]]
+        entries = pa.table({"code": codes, "value": values, "label": self.label[rows]})
+        groups = entries.group_by(entries.column_names, use_threads=False)
+        counts = groups.aggregate([([], "count_all")]).select([*entries.column_names, "count_all"])
+        code, *others = (column.to_numpy() for column in counts.columns)
+        return [self.position[code], self.stretch[code], *others]
+
+
+class _Level(NamedTuple):
+    """The open `nodes` at a `depth`, and by node number the cuts that lead to them."""
+
+    depth: int
+    nodes: frozenset[int]
+    position: np.ndarray
+    threshold: np.ndarray
+
+
 def grow_rules(train: DataFrame, max_depth: int = RULE_DEPTH) -> DataFrame:
     """The nodes of a tree on all rows of `train`, in which every class weighs the same.
 
@@ -77,36 +170,84 @@ def grow_rules(train: DataFrame, max_depth: int = RULE_DEPTH) -> DataFrame:
     label = translate(F.col("label"), {label: n for n, label in enumerate(sizes)}).alias("label")
     counts, cuts = {1: np.array(list(sizes.values()))}, {}
 
-    with RollingTable(train.select(F.lit(1).alias("node"), label, x).dropna()) as table:
-        for depth in range(max_depth):
-            mixed = [n for n in counts if n >> depth == 1 and np.count_nonzero(counts[n]) > 1]
-            if not mixed:
-                break
-            if depth:
-                table.advance(_moved_down(table.rows, cuts, mixed))
-            for cut in _best_cuts(table.rows, counts[1]):
-                cuts[cut.node], left = cut._asdict(), np.array(cut.left)
-                counts[2 * cut.node], counts[2 * cut.node + 1] = left, counts[cut.node] - left
+    blocks = _store_blocks(train.select(label, x).dropna(), sum(sizes.values()))
+    position, threshold = np.zeros(2**max_depth, np.int32), np.zeros(2**max_depth)
+    for depth in range(max_depth):
+        mixed = frozenset(n for n in counts if n >> depth == 1 and np.count_nonzero(counts[n]) > 1)
+        if not mixed:
+            break
+        for cut in _best_cuts(blocks, _Level(depth, mixed, position, threshold), counts[1]):
+            cuts[cut.node], left = cut._asdict(), np.array(cut.left)
+            counts[2 * cut.node], counts[2 * cut.node + 1] = left, counts[cut.node] - left
+            position[cut.node], threshold[cut.node] = cut.position, cut.threshold
     rules = [_describe(node, counts[node], sizes) | cuts.get(node, {}) for node in sorted(counts)]
     return from_records(spark, rules, _RULES)
 
 
-def _best_cuts(rows: DataFrame, sizes: np.ndarray) -> Iterator[Cut]:
+def _store_blocks(rows: DataFrame, row_count: int) -> DataFrame:
+    resolution = max(_LEAST_RESOLUTION, math.ceil(row_count / _PART_ROWS))
+    width = rows.select(F.size("x")).first()[0]
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, math.ceil(_BLOCK_VALUES / width)) if width else []:
+            block = _Block.of(to_matrix(chunk["x"], width), chunk["label"].to_numpy(), resolution)
+            yield pa.record_batch({"block": [compress_arrays(*block)]})
+
+    tasks = counting_tasks(rows.sparkSession, row_count)
+    return checkpoint(rows.coalesce(tasks).mapInArrow(pack, "block binary"))
+
+
+def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
+    return (_Block(*expand_arrays(row["block"])) for row in each_row(batches))
+
+
+def _tallies(
+    level: _Level, classes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for block in _opened(batches):
+        for node, rows in block.by_node(level):
+            tally = compress_arrays(*block.tally(rows, classes))
+            yield pa.record_batch({"node": np.int32([node]), "tally": [tally]})
+
+
+def _entries(
+    level: _Level, runs: Broadcast, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per node and part, the packed `_VALUES` that lie in its `runs` of hopeful stretches."""
+    for block in _opened(batches):
+        keys = block.position.astype(np.int64) * _FEATURE_STEP + block.stretch
+        for node, rows in block.by_node(level):
+            if node not in runs.value:
+                continue
+            first, last, part = runs.value[node]
+            run, codes = first.searchsorted(keys, "right") - 1, block.codes.take(rows, axis=0)
+            places = np.flatnonzero(((run >= 0) & (keys <= last[run])).take(codes))
+            row, code = rows[places // codes.shape[1]], codes.take(places)
+            for number, own in groups_of(part[run[code]]):
+                values = compress_arrays(*block.counted(row[own], code[own]))
+                found = {"node": np.int32([node]), "part": [number], "values": [values]}
+                yield pa.record_batch(found)
+
+
+def _best_cuts(blocks: DataFrame, level: _Level, sizes: np.ndarray) -> Iterator[Cut]:
     """The best cut of each node that has any, given the `sizes` of the classes at the root."""
-    tasks = task_count(rows.sparkSession)
-    resolution = max(_LEAST_RESOLUTION, math.ceil(sizes.sum() / _PART_ROWS))
-    entries = rows.select("node", "label", F.posexplode("x").alias("position", "value"))
-    entries = entries.withColumn("stretch", stretch_of(F.col("value"), resolution))
+    spark, tasks = blocks.sparkSession, task_count(blocks.sparkSession)
 
-    summary = F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")
-    stretches = entries.groupBy(*_STRETCH, "label").agg(*summary)
-    nodes = stretches.repartition(tasks, "node").groupBy("node")
-    hopeful = Lookup(nodes.applyInArrow(lambda own: _find_hopeful(sizes, own), _HOPEFUL), _STRETCH)
+    def find_hopeful(tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _find_hopeful(sizes, *_added_up(tallies)).to_batches()
 
-    values = hopeful.join(entries).groupBy(*_STRETCH, "part", "value", "label").count()
+    tallies = blocks.mapInArrow(partial(_tallies, level, len(sizes)), "node int, tally binary")
+    nodes = tallies.repartition(min(tasks, len(level.nodes)), "node").groupBy("node")
+    hopeful = checkpoint(nodes.applyInArrow(find_hopeful, _HOPEFUL))
+
+    key = F.col("position") * _FEATURE_STEP + F.col("stretch")
+    ends = hopeful.groupBy("node", "part", "run").agg(F.min(key).alias("first"), F.max(key))
+    node, part, _, first, last = map(np.asarray, ends.toArrow().sort_by("first").columns)
+    runs = {number: (first[own], last[own], part[own]) for number, own in groups_of(node)}
+    values = blocks.mapInArrow(partial(_entries, level, broadcast(spark, runs)), _ENTRIES)
     values, parts = (
         side.toDF(*side.columns).repartition(tasks, "node", "part").groupBy("node", "part")
-        for side in (values, hopeful.rows)
+        for side in (values, hopeful)
     )
     meetings = values.cogroup(parts)
     found = meetings.applyInArrow(lambda own, part: _try_cuts(sizes, own, part), _CUTS)
@@ -115,17 +256,26 @@ def _best_cuts(rows: DataFrame, sizes: np.ndarray) -> Iterator[Cut]:
         yield rivals[_contenders(np.array([cut.score for cut in rivals]))[0]]
 
 
-def _find_hopeful(sizes: np.ndarray, node: pa.Table) -> pa.Table:
+def _added_up(tallies: Iterable[pa.RecordBatch]) -> tuple[int, _Stretches]:
+    """A node's number and the sum of its tallies, of which a bounded part is held at a time."""
+    held, values = [], 0
+    for row in each_row(tallies):
+        held.append(_Stretches(*expand_arrays(row["tally"])))
+        if (values := values + held[-1].counts.size) >= _BLOCK_VALUES:
+            held, values = [_Stretches.merged(held)], 0
+    return row["node"], _Stretches.merged(held)
+
+
+def _find_hopeful(sizes: np.ndarray, node: int, tally: _Stretches) -> pa.Table:
     """The stretches of one node in or after which a cut may tie with its best.
 
     Each has the class counts ``before`` it and in the ``whole`` node, and the ``next`` value.
+    Neighbours share a ``run``.
+
     Purity only rises when rows are parted. So a cut inside a stretch has no more than the rows
     before, the rows after and the stretch's two parts, and a part no more than its heaviest class.
     """
-    node, firsts, inside = _class_counts(node, ["position", "stretch"], len(sizes))
-    position = node["position"].to_numpy()[firsts]
-    low = np.minimum.reduceat(node["low"].to_numpy(), firsts)
-    high = np.maximum.reduceat(node["high"].to_numpy(), firsts)
+    position, stretch, low, high, inside = tally
     following = np.append(np.where(np.diff(position), np.nan, low[1:]), np.nan)
     whole = inside[position == 0].sum(axis=0)
     before = inside.cumsum(axis=0) - inside - np.outer(position, whole)
@@ -138,8 +288,11 @@ def _find_hopeful(sizes: np.ndarray, node: pa.Table) -> pa.Table:
     kept = np.flatnonzero(np.maximum(reached, bound) >= bar)
     return pa.table(
         {
-            **{name: node[name].take(firsts[kept]) for name in _STRETCH},
+            "node": np.full(len(kept), node, np.int32),
+            "position": position[kept],
+            "stretch": stretch[kept],
             "part": inside[kept].sum(axis=1).cumsum() // _PART_ROWS,
+            "run": kept - np.arange(len(kept)),
             "before": to_vectors(before[kept]),
             "whole": to_vectors(np.tile(whole, (len(kept), 1))),
             "next": following[kept],
@@ -147,8 +300,10 @@ def _find_hopeful(sizes: np.ndarray, node: pa.Table) -> pa.Table:
     )
 
 
-def _try_cuts(sizes: np.ndarray, values: pa.Table, stretches: pa.Table) -> pa.Table:
+def _try_cuts(sizes: np.ndarray, entries: pa.Table, stretches: pa.Table) -> pa.Table:
     """Of the cuts after each value of some stretches, the few that could be their node's best."""
+    pieces = (pa.table(expand_arrays(each.as_py()), _VALUES) for each in entries["values"])
+    values = pa.concat_tables(pieces).combine_chunks()
     values, firsts, counts = _class_counts(values, ["position", "value"], len(sizes))
     stretches = stretches.sort_by([("position", "ascending"), ("stretch", "ascending")])
     values = values.take(firsts)
@@ -165,7 +320,8 @@ def _try_cuts(sizes: np.ndarray, values: pa.Table, stretches: pa.Table) -> pa.Ta
     best = apart[contenders := _contenders(scores)]
     return pa.table(
         {
-            **{name: values[name].take(best) for name in ("node", "position")},
+            "node": pa.repeat(stretches["node"][0], len(best)),
+            "position": values["position"].take(best),
             "threshold": (value[best] + following[best]) / 2,
             "score": scores[contenders],
             "left": to_vectors(left[best]),
@@ -187,7 +343,7 @@ def _class_counts(
     firsts = _run_starts(rows, key)
     lines = np.arange(len(firsts)).repeat(np.diff(firsts, append=len(rows)))
     counts = np.zeros((len(firsts), classes), np.int64)
-    counts[lines, rows["label"].to_numpy()] = rows["count"].to_numpy()
+    np.add.at(counts.ravel(), lines * classes + rows["label"].to_numpy(), rows["count"].to_numpy())
     return rows, firsts, counts
 
 
@@ -200,20 +356,6 @@ def _purity(weights: np.ndarray) -> np.ndarray:
     return np.square(weights).sum(axis=1) / weights.sum(axis=1).clip(np.finfo(float).tiny)
 
 
-def _moved_down(rows: DataFrame, cuts: Mapping[int, dict], nodes: list[int]) -> DataFrame:
-    """The rows that the `cuts` of their nodes send to one of `nodes`, now with that one."""
-    first = min(nodes) // 2
-    level = [cuts.get(node, {}) for node in range(first, max(nodes) // 2 + 1)]
-
-    def of_own_node(field: str) -> Column:
-        listed = ", ".join(f"{cut[field]}D" if cut else "NULL" for cut in level)
-        return F.get(F.expr(f"array({listed})"), F.col("node") - first)
-
-    goes_right = F.get("x", of_own_node("position").cast("int")) > of_own_node("threshold")
-    children = rows.withColumn("node", 2 * F.col("node") + goes_right.cast("int"))
-    return children.where(f"node IN ({', '.join(map(str, nodes))})")
-
-
 def _describe(node: int, counts: np.ndarray, sizes: Mapping[int, int]) -> dict:
     weights = counts / np.array(list(sizes.values()))
     shares = weights / weights.sum()

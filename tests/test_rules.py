@@ -7,6 +7,7 @@ import pytest
 from morrow.models.forest.rules import grow_rules
 from morrow.queries.forests import pooled_tree_rules
 from morrow.queries.preparation_sql import PREPARE_TABULAR_CLASSES, TABULAR_FEATURES
+from morrow.sources.workspace import checkpoint
 from tests.compare import assert_same_rows, run_sql
 from tests.frames import frame, tuples
 from tests.test_forecasts import POOLED_ROWS
@@ -73,3 +74,15 @@ def test_a_node_is_split_even_for_no_gain_but_not_without_a_gap(spark):
     assert tuples(grow_rules(alike)) == [(1, None, None, 3, 0.5, 0)]
     with pytest.raises(ValueError):
         grow_rules(alike, max_depth=40)
+
+
+def test_rows_are_stored_once_in_blocks_whose_tallies_add_up(spark, monkeypatch):
+    stored, rules = [], "morrow.models.forest.rules"
+    monkeypatch.setattr(f"{rules}._BLOCK_VALUES", 100)
+    monkeypatch.setattr(f"{rules}.checkpoint", lambda t: stored.append(t) or checkpoint(t))
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(500, 2)).round(1)
+    y = np.where(x[:, 0] > 1, 3, rng.integers(2, size=500) + (x[:, 1] > 0))
+    train = frame(spark, "label int, a double, b double", list(zip(y, *x.T, strict=True)))
+    assert_rules(grow_rules(train.coalesce(1), 3), rules_by_hand(x, y, 3, [0, 1]))
+    assert [table.count() for table in stored if "block" in table.columns] == [10]
