@@ -3,10 +3,12 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from morrow.models import sums
+from morrow.models.arrays import to_vectors
 from morrow.models.gated import cohorts, training
 from morrow.models.gated.enrolment import learn_embeddings
 from morrow.models.gated.learner import Embeddings, Examples, Learner, Trial, stride
@@ -258,3 +260,28 @@ def test_shuffle_partitions_do_not_multiply_the_examples_of_a_search(spark, conf
 def test_trials_are_grouped_just_enough_to_keep_the_cores_busy():
     assert [training._group_count(100, 8, cores) for cores in (1, 8, 12, 64)] == [1, 1, 3, 8]
     assert training._group_count(1, 8, 64) == 1
+
+
+@pytest.mark.parametrize("classes", [None, 5])
+def test_trials_share_their_batches_and_learn_exactly_as_they_do_alone(monkeypatch, classes):
+    rng, data = np.random.default_rng(0), training._Data(None, [], 3, 300, 0, 2.0, classes)
+    candidates = [replace(each, batch_size=32) for each in random_settings(5, SMALL)]
+    candidates += [replace(SMALL, seed=1), replace(SMALL, batch_size=64)]
+    trials = [training._fresh_trial(settings, data) for settings in candidates]
+    rows = {
+        **dict.fromkeys(("unit", "lot"), np.zeros(400, int)),
+        "id": rng.integers(20, size=400),
+        "is_train": np.arange(400) < 300,
+        "label": rng.integers(5, size=400).astype(float),
+        "x": to_vectors(np.float32(np.column_stack([np.ones(400), rng.normal(size=(400, 3))]))),
+    }
+    cohort, shuffles, order = cohorts._pack(pa.record_batch(rows), 4), [], cohorts.Pass._order
+    monkeypatch.setattr(cohorts.Pass, "_order", lambda *how: shuffles.append(1) or order(*how))
+
+    def learned(group):
+        people, unit = cohorts.Pass(trials, [group], 0, True, True)._visit(0, cohort.to_pylist())
+        return list(zip(people["states"], unit["states"], unit["reports"], strict=True))
+
+    together = learned(range(len(trials)))
+    assert len(shuffles) == 3
+    assert together == [learned([number])[0] for number in range(len(trials))]
