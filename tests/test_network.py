@@ -285,3 +285,24 @@ def test_trials_share_their_batches_and_learn_exactly_as_they_do_alone(monkeypat
     together = learned(range(len(trials)))
     assert len(shuffles) == 3
     assert together == [learned([number])[0] for number in range(len(trials))]
+
+
+def test_examples_are_stored_in_fewer_bytes_than_their_numbers_take(spark):
+    data = training._Data.describe(planted_sets(spark, classes=True, people=60))
+    _, table = training._deal(data, [replace(SMALL, cohort_rows=2**13)])
+    plain_bytes = data.train_rows * (4 * (1 + data.width) + 4 + 8)
+    assert table.agg(F.sum(F.length("train"))).first()[0] < 0.6 * plain_bytes
+
+
+def test_the_end_of_a_search_makes_no_further_copies_of_the_examples(spark, monkeypatch):
+    cohort_counts, checkpoints = [], []
+    reports, checkpoint = cohorts.Pass.reports, workspace.checkpoint
+
+    def recorded(visit, table):
+        cohort_counts.append(table.dropna(subset="train").count())
+        return reports(visit, table)
+
+    monkeypatch.setattr(cohorts.Pass, "reports", recorded)
+    monkeypatch.setattr(workspace, "checkpoint", lambda t: checkpoints.append(1) or checkpoint(t))
+    training.search(planted_sets(spark, classes=False), [SMALL], workspace.STEPS_PER_CHECKPOINT)
+    assert not checkpoints and all(cohort_counts[:-1]) and cohort_counts[-1] == 0
