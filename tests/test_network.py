@@ -11,7 +11,7 @@ from morrow.models import sums
 from morrow.models.arrays import to_vectors
 from morrow.models.gated import cohorts, training
 from morrow.models.gated.enrolment import learn_embeddings
-from morrow.models.gated.learner import Embeddings, Examples, Learner, Trial, stride
+from morrow.models.gated.learner import Embeddings, Examples, Learner, Trial, stride, train_together
 from morrow.models.gated.model import GatedModel
 from morrow.models.gated.network import Network, OrdinalLoss, Shape, SquaredLoss
 from morrow.models.gated.settings import GatedSettings, random_settings
@@ -306,3 +306,43 @@ def test_the_end_of_a_search_makes_no_further_copies_of_the_examples(spark, monk
     monkeypatch.setattr(workspace, "checkpoint", lambda t: checkpoints.append(1) or checkpoint(t))
     training.search(planted_sets(spark, classes=False), [SMALL], workspace.STEPS_PER_CHECKPOINT)
     assert not checkpoints and all(cohort_counts[:-1]) and cohort_counts[-1] == 0
+
+
+def fresh_team(classes, rows):
+    """Three untrained learners with batches of 32, examples of 20 people, and their embeddings."""
+    rng, data = np.random.default_rng(0), training._Data(None, [], 3, rows, 0, 2.0, classes)
+    candidates = [replace(each, batch_size=32) for each in random_settings(3, SMALL)]
+    learners = [Learner(training._fresh_trial(settings, data)) for settings in candidates]
+    x = np.float32(np.column_stack([np.ones(rows), rng.normal(size=(rows, 3))]))
+    examples = Examples(x, rng.integers(20, size=rows), rng.integers(5, size=rows).astype(float))
+    return learners, examples, [Embeddings.unpack(None, 20, each.embed_dim) for each in candidates]
+
+
+def test_trials_reuse_their_memory_and_take_the_slope_of_the_loss_together(monkeypatch):
+    layers, slopes, forward, slope = [], [], Network.forward, OrdinalLoss.slope
+
+    def recorded(*arguments):
+        seen = forward(*arguments)
+        layers.append(seen.reset)
+        return seen
+
+    monkeypatch.setattr(Network, "forward", recorded)
+    monkeypatch.setattr(OrdinalLoss, "slope", lambda *given: slopes.append(1) or slope(*given))
+    train_together(*fresh_team(5, rows=315))
+    assert len(layers) == 30 and {layer.shape[1] for layer in layers} == {31, 32}
+    assert len({layer.ctypes.data for layer in layers}) == 3 and len(slopes) == 10
+
+
+def test_a_search_works_out_the_training_loss_of_its_last_epoch_only(spark, monkeypatch):
+    sets, measured, sum_reports = planted_sets(spark, classes=True), [], training._sum_reports
+
+    def recorded(*arguments):
+        totals = sum_reports(*arguments)
+        measured.append(totals[0][0, 0] > 0)
+        return totals
+
+    history = training.fit(sets, SMALL, epochs=2)[1].collect()
+    monkeypatch.setattr(training, "_sum_reports", recorded)
+    [trial] = training.search(sets, [SMALL], epochs=2).collect()
+    assert measured == [False, True, False] and all(epoch.train_loss > 0 for epoch in history)
+    assert trial.val_loss == history[-1].val_loss
