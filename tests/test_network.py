@@ -11,7 +11,15 @@ from morrow.models import sums
 from morrow.models.arrays import to_vectors
 from morrow.models.gated import cohorts, training
 from morrow.models.gated.enrolment import learn_embeddings
-from morrow.models.gated.learner import Embeddings, Examples, Learner, Trial, stride, train_together
+from morrow.models.gated.learner import (
+    Embeddings,
+    Examples,
+    Learner,
+    Trial,
+    _Visits,
+    stride,
+    train_together,
+)
 from morrow.models.gated.model import GatedModel
 from morrow.models.gated.network import Network, OrdinalLoss, Shape, SquaredLoss
 from morrow.models.gated.settings import GatedSettings, random_settings
@@ -346,3 +354,32 @@ def test_a_search_works_out_the_training_loss_of_its_last_epoch_only(spark, monk
     [trial] = training.search(sets, [SMALL], epochs=2).collect()
     assert measured == [False, True, False] and all(epoch.train_loss > 0 for epoch in history)
     assert trial.val_loss == history[-1].val_loss
+
+
+@pytest.mark.parametrize("people", [1, 7, 500])
+def test_visits_count_each_persons_steps_and_add_up_their_rows(people):
+    rng, edges = np.random.default_rng(0), np.array([0, 31, 63, 64, 96])
+    person, lines = rng.integers(people, size=96), rng.normal(size=(96, 3))
+    visits, steps = _Visits(person, edges), np.zeros(people, int)
+    for batch, rows in enumerate(np.split(np.arange(96), edges[1:-1])):
+        present, span = np.unique(person[rows]), visits.spans[batch]
+        steps[present] += 1
+        by_hand = np.array([lines[rows][person[rows] == one].sum(axis=0) for one in present])
+        assert visits.person[span].tolist() == present.tolist()
+        assert visits.nth[span].tolist() == steps[present].tolist()
+        assert visits.add_up(batch, lines[rows]) == pytest.approx(by_hand)
+
+
+def test_people_are_sorted_equally_often_for_any_number_of_batches():
+    sorts = []
+
+    class Watched(np.ndarray):
+        def argsort(self, *arguments, **options):
+            sorts[-1] += 1
+            return np.asarray(self).argsort(*arguments, **options)
+
+    for rows in (32, 640):
+        learners, examples, people = fresh_team(None, rows)
+        sorts.append(0)
+        train_together(learners, examples._replace(person=examples.person.view(Watched)), people)
+    assert sorts[0] == sorts[1] > 0
